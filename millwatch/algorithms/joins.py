@@ -1,4 +1,4 @@
-"""Joins that broadcast the small side only after measuring it, and split hot keys when it is too large."""
+"""Joins that broadcast the small side only after checking its size, and split hot keys when it is too large."""
 
 from collections.abc import Sequence
 
@@ -22,8 +22,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     keys are broadcast, at most `skew.MAX_SLICES` of them, so what is shuffled is evenly spread.
     """
     keys = list(keys)
-    size = dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES.of(facts.sparkSession):
+    if skew.is_small(dimension) or _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = skew.is_hot(keys, skew.find_cuts(facts, keys))
     of_hot_keys = facts.where(hot).join(F.broadcast(dimension.where(hot)), keys, how)
@@ -37,17 +36,27 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
     instead. Versions are flat, have a key, and are unique by key and `since`. `row_id` is a whole number that
     tells rows of equal key and time apart, so that even those can be split over tasks.
     """
-    per_key = versions.groupBy(key).agg(F.count("*").alias("count"), F.sum(_row_bytes(versions)).alias("bytes"))
-    longest, size = (value or 0 for value in per_key.selectExpr("max(count)", "sum(bytes)").first())
     attached = ", ".join(name for name in versions.columns if name != key)
     packed = versions.selectExpr(key, f"bigint({since}) AS _time", f"struct({attached}) AS _version")
-    if size <= MAX_BROADCAST_BYTES.of(rows.sparkSession) and longest <= MAX_BROADCAST_VERSIONS:
+    if not skew.is_small(rows) and _suits_lookup(versions, key):
         joined = _look_up_versions(rows, packed, key, at)
     else:
         joined = _interleave_versions(rows, packed, key, at, row_id)
     return joined.select(*rows.columns, "_version.*")
 
 
+def _fits_in_memory(dimension: DataFrame) -> bool:
+    size = dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES.of(dimension.sparkSession)
+
+
+def _suits_lookup(versions: DataFrame, key: str) -> bool:
+    """Whether the versions fit in memory, and no key has too many of them to search."""
+    per_key = versions.groupBy(key).agg(F.count("*").alias("count"), F.sum(_row_bytes(versions)).alias("bytes"))
+    longest, size = (value or 0 for value in per_key.selectExpr("max(count)", "sum(bytes)").first())
+    return size <= MAX_BROADCAST_BYTES.of(versions.sparkSession) and longest <= MAX_BROADCAST_VERSIONS
+
+
 def _look_up_versions(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Two broadcast range joins and no shuffle of the rows: find the block of versions, then the version in it."""
     of_key = Window.partitionBy(key)

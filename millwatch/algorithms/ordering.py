@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from millwatch.algorithms import runs, skew
 from millwatch.algorithms.runs import Recurrence
-
-SLICE = "_slice"
+from millwatch.algorithms.skew import SLICE
 
 
 @dataclass(frozen=True)
@@ -57,9 +56,9 @@ class Ordering:
             result = result.withColumns({name: F.expr(term) for name, term in combined.items()})
         return self._without_seeds(result).select(*terms.columns)
 
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's position within its key, counted from 0."""
-        return self.preceding(rows, sums={name: "1L"}).withColumn(name, F.expr(f"coalesce({name}, 0L)"))
+    def numbered(self, rows: DataFrame, name: str, first: int = 0) -> DataFrame:
+        """Add each row's position within its key, counted from `first`."""
+        return self.preceding(rows, sums={name: "1L"}).withColumn(name, F.expr(f"coalesce({name}, 0L) + {first}"))
 
     def fold(
         self,
@@ -90,7 +89,7 @@ class Ordering:
         """Seeds join the rows with a null order, which puts them first in their key's first slice."""
         if seed is not None:
             rows = rows.unionByName(seed.select(*self.keys, *state), allowMissingColumns=True)
-        return rows.withColumn(SLICE, skew.slice_number(self.keys, self.order, self.cuts)) if self.cuts else rows
+        return skew.with_slices(rows, self.keys, self.order, self.cuts) if self.cuts else rows
 
     def _without_seeds(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"({self.order[0]}) IS NOT NULL")

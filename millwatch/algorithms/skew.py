@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.session import MIN_SLICE_ROWS
+from millwatch.session import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 
 # The product of these two bounds the sample, however large the input is.
 MAX_SLICES = 16_384
@@ -20,12 +20,23 @@ SAMPLES_PER_SLICE = 16
 # Slices are hashed to tasks, so several small ones per task balance better than one large one.
 SLICES_PER_TASK = 4
 
+SLICE = "_slice"
+
 # The hash of a key, followed by the order values of the first row of a slice.
 Cut = tuple[int, ...]
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table that a frame reads is small. This goes by file sizes, and runs no job."""
+    limit = SMALL_INPUT_BYTES.of(rows.sparkSession)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(int(str(tables.apply(index).stats().sizeInBytes())) <= limit for index in range(tables.size()))
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
     """The sorted cuts of all hot keys. `order` holds whole-number SQL expressions that are never null."""
+    if is_small(rows):
+        return []
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     total = rows.count()
@@ -46,14 +57,17 @@ def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
     return F.expr(f"{_key_hash(keys)} IN ({hashes})" if cuts else "false")
 
 
-def slice_number(keys: Sequence[str], order: Sequence[str], cuts: Sequence[Cut]) -> Column:
-    """A number that never decreases along a key's order: the cuts at or before the row, found by bisection."""
-    place = f"array({', '.join([_key_hash(keys), *order])})"
-    cut_list = f"from_json('{json.dumps(cuts)}', 'array<array<bigint>>')"
-    steps = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
-    advance = f"if(get({cut_list}, _below + _step - 1) <= {place}, _below + _step, _below)"
-    bisection = F.expr(f"aggregate(array({steps}), 0, (_below, _step) -> {advance})")
-    return F.when(is_hot(keys, cuts), bisection).otherwise(0)
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Cut]) -> DataFrame:
+    """Add `SLICE`, a number that never decreases along a key's order: the cuts at or before a hot key's row.
+
+    They are counted by bisection, with one projection per halving, because a lambda would break up code generation.
+    """
+    place = F.when(is_hot(keys, cuts), F.expr(f"array({', '.join([_key_hash(keys), *order])})"))
+    cut_list = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    rows = rows.withColumns({"_place": place, "_cuts": cut_list, SLICE: F.lit(0)})
+    for step in (1 << power for power in reversed(range(len(cuts).bit_length()))):
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if(_place >= get(_cuts, {SLICE} + {step - 1}), {step}, 0)"))
+    return rows.drop("_place", "_cuts")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -24,12 +24,15 @@ DEFAULT_SEVERITY = "CRITICAL"
 SEQUENCE_SPAN_MS = 30_000
 QUIET_MS = 300_000
 
-# Hot store: measurement name, the only attributes that may be indexed, points per write and retention.
+# Hot store: measurement name, the only attributes that may be indexed, points per write request and retention.
 MEASUREMENT = "device_telemetry"
 ALLOWED_TAGS = ("site_id", "asset_id", "metric_name", "device_class")
 POINTS_PER_BATCH = 1_000
 HOT_RETENTION_DAYS = 7
 
+# A bulk loader cuts its own write requests, so the files meant for it hold far more points.
+POINTS_PER_BULK_FILE = 1_000_000
+
 # Gateways send their backlog in batches of this many entries.
 BACKLOG_BATCH_SIZE = 100
 

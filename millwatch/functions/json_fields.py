@@ -1,46 +1,65 @@
-"""Strictly typed access to the top-level fields of a JSON object that is held as a variant.
+"""Strictly typed access to the top-level fields of JSON objects.
 
-Spark's casts are lenient: they read `"5"` as a number and `5` as a string. A payload like that comes from a
-misconfigured device, so here a field counts only if it has the JSON type that its column calls for.
+`from_json` alone is lenient: it reads `5` as a string, and ignores whatever follows the first value. A payload like
+that comes from a misconfigured device, so here a field counts only if it has the JSON type that its column calls for.
+
+To tell the types apart in a single parse, every JSON string, keys included, first gets a leading mark, and all values
+are then read as text: `{"a": "5", "b": 5}` becomes the document `~a -> ~5, ~b -> 5`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The variant types from which a column of each type may be read, as a SQL pattern.
-_ACCEPTED_TYPES = {
-    "string": "= 'STRING'",
-    "boolean": "= 'BOOLEAN'",
-    "int": "= 'BIGINT'",
-    "bigint": "= 'BIGINT'",
-    "double": "LIKE ANY ('DECIMAL%', 'BIGINT', 'DOUBLE')",
-}
+_MARK = "~"
 
+# A JSON string. The closing quote is optional, so that even cut-off text is scanned only once.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
-def strict_cast(variant: str, kind: str) -> Column:
-    """A variant as a column of type `kind`; null if it has another JSON type or does not fit.
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-    A timestamp is written as whole epoch microseconds.
+
+def parse(text: str, keys: Iterable[str] | None = None) -> Column:
+    """Parse a text column, keeping the given keys or else all. `document_in` takes the object from the result.
+
+    The text becomes the first item of a list. The second has an unmarked key, which no text can forge, so finding it
+    in its place proves that the text was exactly one value.
     """
-    if kind == "timestamp":
-        return F.timestamp_micros(strict_cast(variant, "bigint"))
-    return F.expr(f"if(schema_of_variant({variant}) {_ACCEPTED_TYPES[kind]}, try_cast({variant} AS {kind}), NULL)")
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    listed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
+    item = "map<string, string>"
+    if keys is not None:
+        item = "struct<" + "".join(f"`{_MARK}{key}`: string, " for key in keys) + "end: string>"
+    return F.from_json(listed, f"items array<{item}>, error string", _STANDARD_JSON)
+
 
+def document_in(parsed: str) -> Column:
+    """The parsed object; null unless the text was one well-formed JSON object."""
+    is_whole = f"{parsed}.error IS NULL AND get({parsed}.items, 1)['end'] IS NOT NULL"
+    return F.expr(f"if({is_whole}, get({parsed}.items, 0), NULL)")
 
-def typed_field(document: str, key: str, kind: str) -> Column:
-    return strict_cast(_field(document, key), kind)
 
+def field(document: str, key: str) -> str:
+    """SQL for the content of a key, which is null if the key is absent or holds a JSON null."""
+    return f"{document}['{_MARK}{key}']"
 
-def has_key(document: str, key: str) -> str:
-    """SQL for whether the object has the key, even with a JSON null."""
-    return f"{_field(document, key)} IS NOT NULL"
 
+def typed(content: str, kind: str) -> Column:
+    """A field's content as a column of type `kind`; null if it has another JSON type or does not fit.
 
-def is_mistyped(document: str, key: str, decoded: str) -> Column:
-    """Whether the key holds a value other than null although its `decoded` column has none."""
-    value = _field(document, key)
-    return F.expr(f"{decoded} IS NULL AND {value} IS NOT NULL AND NOT is_variant_null({value})")
+    A timestamp is written as whole epoch microseconds.
+    """
+    if kind == "string":
+        return F.expr(f"if(startswith({content}, '{_MARK}'), substr({content}, 2), NULL)")
+    if kind == "boolean":
+        return F.expr(f"CASE {content} WHEN 'true' THEN true WHEN 'false' THEN false END")
+    if kind == "timestamp":
+        return F.timestamp_micros(typed(content, "bigint"))
+    # The parser spells a number beyond the range of a double as "Infinity", in quotes.
+    return F.expr(f"""if(startswith({content}, '{_MARK}'), NULL, try_cast(btrim({content}, '"') AS {kind}))""")
 
 
-def _field(document: str, key: str) -> str:
-    return f"try_variant_get({document}, '$.{key}')"
+def has_key(text: str, key: str) -> str:
+    """SQL for whether the object in a text column has the key, even with a JSON null. This parses the text again."""
+    return f"array_contains(json_object_keys({text}), '{key}')"

@@ -17,7 +17,11 @@ POINT = ("asset_id", "metric_name", "device_class", "event_ts")
 
 
 def maintain(
-    spark: SparkSession, data_dir: str, hot_table: str, days: int = HOT_RETENTION_DAYS, retention: Retention = Retention()
+    spark: SparkSession,
+    data_dir: str,
+    hot_table: str,
+    days: int = HOT_RETENTION_DAYS,
+    retention: Retention = Retention(),
 ) -> Cleanup:
     """Upsert the readings of a data folder into the hot table, and expire the points older than `days`."""
     upsert(read_table(spark, data_dir, READINGS), hot_table, days)
@@ -54,6 +58,17 @@ def expire_points(
     return expire(table, retention)
 
 
+def read_series(spark: SparkSession, hot_table: str, asset_id: str, start_ms: int, stop_ms: int) -> DataFrame:
+    """One asset's stored points from `start_ms` up to `stop_ms`. Only the files of those days are opened."""
+    return (
+        VersionedTable(spark, hot_table)
+        .read()
+        .where(F.col("event_day").between(start_ms // DAY_MS, (stop_ms - 1) // DAY_MS))
+        .where((F.col("asset_id") == asset_id) & F.col("event_ts").between(start_ms, stop_ms - 1))
+        .select(*POINT, "value", "quality_flag")
+    )
+
+
 def sketch_series(spark: SparkSession, data_dir: str, sketches: str) -> None:
     """Merge the series of a data folder's readings into a table with one small sketch per day, once."""
 

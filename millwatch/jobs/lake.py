@@ -1,4 +1,4 @@
-"""Jobs on the lake: loading archives into it, maintaining it, scoring it and correcting it.
+"""Jobs on the lake: loading archives into it, compacting it and expiring its old versions.
 
 A raw lake holds readings as they arrived, partitioned by `ingest_date`. An enriched lake, which the streams write,
 holds them clamped and calibrated, partitioned by `event_date`.
@@ -10,25 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.algorithms.joins import join_as_of, join_dimension
-from millwatch.algorithms.ordering import Ordering
-from millwatch.algorithms.picking import first_per_key
 from millwatch.constants import MAX_FILE_BYTES
-from millwatch.functions.scores import wear_score
 from millwatch.functions.times import utc_date
 from millwatch.jobs.compaction import compact, partition_files, segment_files
-from millwatch.operators.decoding import READING_REQUIREMENTS, with_fields
 from millwatch.operators.enrichment import enrich, lake_rows
-from millwatch.operators.readings import first_unmet, usable
-from millwatch.operators.registry import changed_states, effective_states, with_defaults, with_site
-from millwatch.schemas import ASSETS, GATEWAY_QUEUE, READING_FIELDS, READINGS, REGISTRY_CHANGES, SITES
+from millwatch.operators.readings import usable
+from millwatch.operators.registry import with_site
+from millwatch.schemas import ASSETS, READINGS, SITES
 from millwatch.sources.expiry import Retention, expire
-from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_table, read_tables
-from millwatch.sources.versioned import Version, VersionedTable, partition_of
-
-# Counters restart at a reboot, so it takes both to identify a reading.
-READING_IDENTITY = ["event_id", "event_ts"]
+from millwatch.sources.versioned import Version, VersionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -102,112 +93,6 @@ def expire_lake(spark: SparkSession, lake: str, retention: Retention = Retention
     return spark.createDataFrame(pa.table(history))
 
 
-def compact_and_score(spark: SparkSession, lake: str, scores: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
-    """The hourly batch: compact a lake, then append its readings that have no wear score yet to the scores table."""
-    compact(VersionedTable(spark, lake), max_file_bytes)
-    score_wear(spark, lake, scores)
-
-
-def score_wear(spark: SparkSession, lake: str, scores: str) -> None:
-    """Append a lake's unscored readings to the scores table, with their `predictive_wear_score`.
-
-    Only the segments that the last run did not see are read. Compaction mixes old rows into those, so they are
-    checked against the scores of the same partitions.
-    """
-    source = VersionedTable(spark, lake)
-    current = source.latest()
-    target = VersionedTable(spark, scores, current.partition_by)
-    scored = target.latest()
-    unseen = sorted(set(current.segments).difference(scored.notes.get("lake_segments", ())))
-    if scored.number and not unseen:
-        return
-    rows = source.read(current, unseen)
-    if scored.number:
-        nearby = target.read(scored, scored.segments_in(set(map(partition_of, unseen))))
-        rows = rows.join(nearby, "record_id", "left_anti")
-    rows = rows.withColumn("predictive_wear_score", wear_score())
-    target.append(rows, progress={"scoring": scored.number}, notes={"lake_segments": current.segments})
-
-
-def merge_backlog(spark: SparkSession, data_dir: str, lake: str, quarantine: str) -> DataFrame:
-    """Insert the readings in the gateways' queues that a raw lake lacks, in one commit, and return them.
-
-    They get new record ids, and as their arrival time the moment they were queued. The table at `quarantine` is
-    replaced by the entries that hold no usable reading.
-    """
-    requirements = READING_REQUIREMENTS | {"no_event_id": "event_id IS NOT NULL"}
-    entries = with_fields(read_table(spark, data_dir, GATEWAY_QUEUE).distinct(), READING_FIELDS)
-    entries = materialize(entries.withColumn("reason", first_unmet(requirements)).drop("document"))
-    unusable = entries.where("reason IS NOT NULL").select(*GATEWAY_QUEUE.columns, "reason")
-    VersionedTable(spark, quarantine).replace(unusable)
-
-    table = VersionedTable(spark, lake)
-    base = table.latest()
-    stored = table.read(base)
-    spooled = entries.where("reason IS NULL").selectExpr(
-        *READING_FIELDS, "created_at AS ingest_ts", "gateway_id", "id AS queue_id"
-    )
-    identities = spooled.select(READING_IDENTITY).distinct()
-    arrived = join_dimension(stored.select(READING_IDENTITY), identities, READING_IDENTITY, "left_semi").distinct()
-    firsts = first_per_key(spooled, READING_IDENTITY, ["gateway_id", "queue_id"])
-    missing = materialize(firsts.join(arrived, READING_IDENTITY, "left_anti"))
-    if missing.isEmpty():
-        return missing
-
-    rows_before, last_id = stored.agg(F.count("*"), F.max("record_id")).first()
-    numbered = Ordering.of(missing, [], ["ingest_ts", "queue_id", "xxhash64(gateway_id)"]).numbered(missing, "ahead")
-    rows = numbered.withColumn("record_id", F.expr(f"{last_id or 0} + 1 + ahead")).select(*READINGS.columns)
-    added = table.stage(with_ingest_date(rows))
-    if table.read(base, base.segments + added).count() != rows_before + missing.count():
-        raise RuntimeError(f"{lake} would not grow by exactly the missing readings, so nothing was committed")
-    table.commit("append", stored.schema, added)
-    return missing
-
-
-def recalibrate(spark: SparkSession, data_dir: str, lake: str) -> DataFrame:
-    """Correct the rows of an enriched lake whose constant the change log had replaced by their time.
-
-    The partitions that hold such rows are rewritten in one commit. Returns the corrected readings with their old
-    and new constant and value.
-    """
-    changes = changed_states(read_table(spark, data_dir, REGISTRY_CHANGES), ASSETS, ["calibration_constant"])
-    constants = materialize(
-        with_defaults(effective_states(changes)).selectExpr(
-            "row_key AS asset_id", "ts_ms", "calibration_constant AS new_constant"
-        )
-    )
-
-    def with_new_constant(rows: DataFrame) -> DataFrame:
-        return join_as_of(rows, constants, "asset_id", "event_ts", "ts_ms", "record_id")
-
-    table = VersionedTable(spark, lake)
-    base = table.latest()
-    stale = "new_constant <> calibration_constant"
-    corrections = materialize(
-        with_new_constant(table.read(base))
-        .where(stale)
-        .selectExpr(
-            "record_id",
-            "asset_id",
-            "calibration_constant AS old_constant",
-            "new_constant",
-            "value AS old_value",
-            "sent_value * new_constant AS new_value",
-            "string(event_date) AS event_date",
-        )
-    )
-    touched = base.segments_in({date for (date,) in corrections.select("event_date").distinct().collect()})
-    if touched:
-        before = table.read(base, touched)
-        corrected = {
-            "value": F.expr(f"if({stale}, sent_value * new_constant, value)"),
-            "calibration_constant": F.expr(f"if({stale}, new_constant, calibration_constant)"),
-        }
-        after = with_new_constant(before).withColumns(corrected).select(*before.columns)
-        table.commit("update", before.schema, table.stage(after), touched)
-    return corrections.drop("event_date")
-
-
 def _row_counts(table: VersionedTable, versions: list[Version]) -> dict[int, int]:
     """The rows of several versions by number, from one pass over the segments that they share."""
     segments = sorted({segment for version in versions for segment in version.segments})

@@ -48,7 +48,11 @@ def predict_hours(
 
 
 def build_features(
-    spark: SparkSession, data_dir: str, features: str, first_hour_end: int | None = None, last_hour_end: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    features: str,
+    first_hour_end: int | None = None,
+    last_hour_end: int | None = None,
 ) -> None:
     """Write the hourly feature table, replacing the hours that it covers. The day before them is read as context."""
     context_from = None if first_hour_end is None else first_hour_end - DAY_MS
@@ -68,7 +72,8 @@ def publish_once(predictions: DataFrame, log: AppendLog) -> None:
     if log.batches():
         predictions = materialize(predictions)
         first, last = predictions.agg(F.min("hour_end"), F.max("hour_end")).first()
-        predictions = predictions.join(log.read().where(F.col("hour_end").between(first, last)), ASSET_HOUR, "left_anti")
+        published = log.read().where(F.col("hour_end").between(first, last))
+        predictions = predictions.join(published, ASSET_HOUR, "left_anti")
         if predictions.isEmpty():
             return
     log.append(predictions.select("*", *keyed_record(predictions.columns)), log.next_batch())

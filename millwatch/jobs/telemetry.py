@@ -9,13 +9,10 @@ from millwatch.operators import anomalies
 from millwatch.operators.decoding import decode_readings
 from millwatch.operators.readings import ARRIVAL_ORDER, SERIES, usable
 from millwatch.operators.traffic import LOG_PARTITIONS, with_log_positions
-from millwatch.schemas import BROKER_MESSAGES, READING_FIELDS, READINGS
+from millwatch.schemas import BROKER_MESSAGES, READINGS, READING_FIELDS
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
 
-# A log partition is written in pieces of this many offsets, so that a busy one is shared by many tasks.
-OFFSETS_PER_PIECE = 1_000_000
-
 
 def decode_archive(spark: SparkSession, data_dir: str, decoded: str) -> None:
     """Decode archived broker messages into a table partitioned by `status`. Rejected ones keep their payload."""
@@ -29,7 +26,6 @@ def route_by_asset(spark: SparkSession, data_dir: str, log: str, partitions: int
     positions = ["key_position", "partition_no", "partition_offset"]
     records = (
         with_log_positions(read_table(spark, data_dir, READINGS), partitions)
-        .repartition("partition_no", F.expr(f"partition_offset DIV {OFFSETS_PER_PIECE}"))
         .sortWithinPartitions("partition_no", "partition_offset")
         .select("record_id", *keyed_record(READING_FIELDS), *positions, "ingest_ts")
     )

@@ -49,7 +49,8 @@ def predict(examples: DataFrame, model: str) -> DataFrame:
     stored = WearModel.load(examples.sparkSession, model, RandomForestClassificationModel)
     scored, probability = examples, F.lit(NORMAL_PROBABILITY)
     if stored.predictor is not None:
-        scored, probability = stored.predictor.transform(stored.with_features(examples)), vector_to_array("probability")[1]
+        scored = stored.predictor.transform(stored.with_features(examples))
+        probability = vector_to_array("probability")[1]
     rated = scored.select(*examples.columns, probability.alias("risk_probability"))
     return rated.withColumn("action", recommended_action(F.col("risk_probability")))
 

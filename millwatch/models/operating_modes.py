@@ -94,7 +94,8 @@ def _with_nearest_centre(scaled: DataFrame, centres: DataFrame, modes: int) -> D
         f"rpm_{index} AS rpm_centre, pressure_{index} AS pressure_centre)"
         for index in range(modes)
     )
-    nearest = join_dimension(scaled, centres, ["device_class"]).withColumn("nearest", F.expr(f"array_min(array({candidates}))"))
+    paired = join_dimension(scaled, centres, ["device_class"])
+    nearest = paired.withColumn("nearest", F.expr(f"array_min(array({candidates}))"))
     return nearest.select(*scaled.columns, "nearest.rpm_centre", "nearest.pressure_centre")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.json_fields import is_mistyped, strict_cast, typed_field
+from millwatch.functions.json_fields import document_in, field, parse, typed
 from millwatch.schemas import ALERT_FIELDS, ALERT_KEYS, READING_FIELDS
 
 # What a decoded message needs to count as a reading, by the reason given when it lacks it.
@@ -25,20 +25,11 @@ ALERT_REQUIREMENTS = {
 }
 
 
-def with_document(rows: DataFrame, text: str = "payload", document: str = "document") -> DataFrame:
-    """Parse a text column once into a variant column, which is null unless the text is exactly one JSON object.
-
-    Of a key that is given twice the last counts, for which this switches on a session setting.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. Inside a list, a mark must come directly after it.
-    mark = f"xxhash64({text})"
-    listed = f"try_parse_json(concat('[', {text}, ',', {mark}, ']'))"
-    is_object = rf"{text} RLIKE r'\A\s*\{{' AND try_variant_get(_listed, '$[1]', 'bigint') = {mark}"
-    parsed = _computed_once(rows, {"_listed": F.expr(listed)})
-    return _computed_once(parsed, {document: F.expr(f"if({is_object}, variant_get(_listed, '$[0]'), NULL)")}).drop(
-        "_listed"
-    )
+def with_document(rows: DataFrame, keys: Iterable[str] | None = None, text: str = "payload") -> DataFrame:
+    """Add `document`: the given keys of the JSON object in a text column, or all; null if it holds anything else."""
+    # A one-row generator keeps the optimizer from copying the parser into every later filter.
+    parsed = rows.withColumn("document", F.explode(F.array(parse(text, keys))))
+    return parsed.withColumn("document", document_in("document"))
 
 
 def with_fields(
@@ -46,10 +37,12 @@ def with_fields(
 ) -> DataFrame:
     """Add `document` and one column per field, null where the key is absent or holds another JSON type.
 
-    `fields` maps columns to types, and `keys` gives the JSON key of each column that is named differently.
+    `fields` maps columns to types, and `keys` maps them to their JSON keys if these are named differently. Of a key
+    that is given twice the last counts.
     """
-    columns = {name: typed_field("document", (keys or {}).get(name, name), kind) for name, kind in fields.items()}
-    return _computed_once(with_document(rows.drop("document"), text), columns)
+    keys = {name: keys[name] if keys else name for name in fields}
+    columns = {name: typed(field("document", keys[name]), kind) for name, kind in fields.items()}
+    return with_document(rows, keys.values(), text).withColumns(columns)
 
 
 def with_alert_fields(messages: DataFrame, names: Iterable[str] = ALERT_FIELDS) -> DataFrame:
@@ -61,13 +54,12 @@ def decode_strictly(messages: DataFrame, fields: dict[str, str], keys: dict[str,
 
     Fields may be absent or null. One field of the wrong type rejects the message, and all its fields are null.
     """
-    mistyped = F.lit(False)
-    for name in fields:
-        mistyped |= is_mistyped("document", (keys or {}).get(name, name), name)
+    contents = {name: field("document", keys[name] if keys else name) for name in fields}
+    mistyped = " OR ".join(f"({name} IS NULL AND {content} IS NOT NULL)" for name, content in contents.items())
     status = (
         F.when(F.expr("payload IS NULL OR payload = ''"), "empty")
         .when(F.isnull("document"), "malformed")
-        .when(mistyped, "wrong_type")
+        .when(F.expr(mistyped), "wrong_type")
         .otherwise("ok")
     )
     judged = with_fields(messages, fields, keys).withColumn("status", status).drop("document")
@@ -85,16 +77,20 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
 def scalar_attributes(messages: DataFrame) -> DataFrame:
     """One row per message and top-level key that holds a string, number or boolean, whatever the key is.
 
-    The key is `attribute`, and exactly one of `string_value`, `number_value` and `boolean_value` is set.
+    The key is `attribute`, and exactly one of `string_value`, `number_value` and `boolean_value` is set. Of a key
+    that is given twice the last counts.
     """
-    entries = with_document(messages).selectExpr(
-        *messages.columns, "explode(try_cast(document AS map<string, variant>)) AS (attribute, content)"
+    entries = (
+        with_document(messages)
+        .withColumn("keys_from_last", F.expr("reverse(map_keys(document))"))
+        .selectExpr("*", "posexplode(document) AS (position, key, content)")
+        .where("position + array_position(keys_from_last, key) = size(keys_from_last)")
+        .where("NOT startswith(content, '{') AND NOT startswith(content, '[')")
+    )
+    return entries.select(
+        *messages.columns,
+        typed("key", "string").alias("attribute"),
+        typed("content", "string").alias("string_value"),
+        typed("content", "double").alias("number_value"),
+        typed("content", "boolean").alias("boolean_value"),
     )
-    values = {"string_value": "string", "number_value": "double", "boolean_value": "boolean"}
-    typed = _computed_once(entries, {name: strict_cast("content", kind) for name, kind in values.items()})
-    return typed.drop("content").where(" OR ".join(f"{name} IS NOT NULL" for name in values))
-
-
-def _computed_once(rows: DataFrame, columns: dict) -> DataFrame:
-    """Add columns through a one-row generator, so that the optimizer cannot copy them into later filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

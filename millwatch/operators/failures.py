@@ -50,12 +50,13 @@ def rule_lead_times(alerts: DataFrame, reports: DataFrame, horizon_hours: int =
     running = materialize(
         Ordering.of(failures, ["asset_id"], ["failed_ms"])
         .preceding(failures, sums={"count": "1L", "total": wide_ms})
-        .selectExpr("asset_id", "failed_ms", "coalesce(count, 0) + 1 AS count", f"coalesce(total, 0) + {wide_ms} AS total")
+        .withColumns({"count": F.expr("coalesce(count, 0) + 1"), "total": F.expr(f"coalesce(total, 0) + {wide_ms}")})
     )
 
     def with_failures_until(rows: DataFrame, time: str, name: str) -> DataFrame:
         found = join_as_of(rows, running, "asset_id", time, "failed_ms", "id")
-        return found.selectExpr(*rows.columns, f"struct(coalesce(count, 0) AS count, coalesce(total, 0) AS total) AS {name}")
+        so_far = "struct(coalesce(count, 0) AS count, coalesce(total, 0) AS total)"
+        return found.selectExpr(*rows.columns, f"{so_far} AS {name}")
 
     raised = alerts.where("asset_id IS NOT NULL").select("id", "asset_id", "rule_id", "event_ms")
     looked_up = with_failures_until(raised, "event_ms", "past")

@@ -34,7 +34,8 @@ class Pager:
 
     def last_pages(self, decided: DataFrame, earlier: DataFrame | None, now: int) -> DataFrame:
         """The pages whose quiet time is still running at `now`: all that later decisions depend on."""
-        pages = decided.where("paged").selectExpr(*self.keys, f"{self.time} AS passed_ts", f"{self.alert_id} AS passed_id")
+        page = f"{self.time} AS passed_ts", f"{self.alert_id} AS passed_id"
+        pages = decided.where("paged").selectExpr(*self.keys, *page)
         both = pages if earlier is None else pages.unionByName(earlier)
         return last_per_key(both.where(f"passed_ts > {now - self.quiet_ms}"), self.keys, ["passed_ts"])
 

@@ -60,8 +60,9 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
 
     Copies agree in all seven sent fields; the event id alone is not enough, because counters restart at a reboot.
     """
+    # The aggregation sorts, which is fastest if the first column tells most rows apart by its first eight bytes.
     return (
-        readings.groupBy(*READING_FIELDS)
+        readings.groupBy("event_ts", *[name for name in READING_FIELDS if name != "event_ts"])
         .agg(
             F.expr("min(struct(ingest_ts, record_id)) AS first"),
             F.expr("count(*) AS delivery_count"),

@@ -1,11 +1,11 @@
-"""The flow of readings into the platform: its health, its heaviest senders and its partitioning by asset."""
+"""The flow of readings into the platform: its health, its heaviest senders, its pauses and its partitioning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.algorithms.ordering import Ordering
 from millwatch.constants import HOUR_MS, MAX_CLOCK_DRIFT_MS, SECOND_MS
-from millwatch.functions.times import period_end
+from millwatch.functions.times import period_end, period_number
 from millwatch.operators.readings import ARRIVAL_ORDER, USABLE
 
 LOG_PARTITIONS = 64
@@ -15,8 +15,11 @@ HEAVY_SHARE = 0.002
 def hourly_health(readings: DataFrame, max_drift_ms: int = MAX_CLOCK_DRIFT_MS) -> DataFrame:
     """Per hour of arrival: volume, senders, peak rate, and the incomplete, bad and clamped readings."""
     hour = period_end("ingest_ts", HOUR_MS).alias("hour_end")
-    strays = f"event_ts < ingest_ts - {max_drift_ms} OR event_ts > ingest_ts + {max_drift_ms}"
-    faults = {"incomplete_count": f"NOT ({USABLE})", "bad_quality_count": "NOT quality_flag <=> 1", "clamped_count": strays}
+    faults = {
+        "incomplete_count": f"NOT ({USABLE})",
+        "bad_quality_count": "NOT quality_flag <=> 1",
+        "clamped_count": f"event_ts < ingest_ts - {max_drift_ms} OR event_ts > ingest_ts + {max_drift_ms}",
+    }
     seconds = readings.groupBy(hour, period_end("ingest_ts", SECOND_MS).alias("second_end")).agg(
         F.expr("count(*) AS row_count"), *[F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()]
     )
@@ -43,13 +46,35 @@ def heavy_senders(readings: DataFrame, min_share: float = HEAVY_SHARE) -> DataFr
     return counts.withColumn("total_rows", total).where(f"row_count >= {min_share} * total_rows")
 
 
+def active_spans(readings: DataFrame, max_pause_ms: int) -> DataFrame:
+    """Arrivals reduced to each asset's `first_seen_ts` and `last_seen_ts` per period. No longer pause fits into one."""
+    return (
+        readings.where("asset_id IS NOT NULL")
+        .groupBy("asset_id", period_number("ingest_ts", max_pause_ms + 1).alias("period"))
+        .agg(F.expr("min(ingest_ts) AS first_seen_ts"), F.expr("max(ingest_ts) AS last_seen_ts"))
+        .drop("period")
+    )
+
+
+def with_resumption(spans: DataFrame, now: int) -> DataFrame:
+    """Add `resumed_ts`, the start of the asset's next span; null if none has begun by `now`.
+
+    A span that lies within an earlier one takes over its end.
+    """
+    in_time = Window.partitionBy("asset_id").orderBy("first_seen_ts", "last_seen_ts")
+    resumed = F.lead("first_seen_ts").over(in_time)
+    reach = F.max("last_seen_ts").over(in_time)
+    return spans.withColumns({"last_seen_ts": reach, "resumed_ts": F.when(resumed <= now, resumed)})
+
+
 def with_log_positions(readings: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Place each reading in a log that is partitioned by asset.
 
     Adds `partition_no`, the gapless `partition_offset` from 0 and the `key_position` from 1, both in arrival order.
+    Each task ends up with whole partitions, or with ranges of offsets of a busy one.
     """
-    keyed = readings.withColumn("partition_no", F.expr(f"int(pmod(xxhash64(asset_id), {partitions}))"))
-    by_asset = Ordering.of(keyed, ["partition_no", "asset_id"], ARRIVAL_ORDER)
-    by_partition = Ordering.of(keyed, ["partition_no"], ARRIVAL_ORDER)
-    placed = by_asset.numbered(by_partition.numbered(keyed, "partition_offset"), "key_position")
-    return placed.withColumn("key_position", F.expr("key_position + 1"))
+    partition = F.expr(f"int(pmod(xxhash64(asset_id), {partitions}))")
+    by_asset = Ordering.of(readings, ["asset_id"], ARRIVAL_ORDER)
+    by_partition = Ordering.of(readings.withColumn("partition_no", partition), ["partition_no"], ARRIVAL_ORDER)
+    keyed = by_asset.numbered(readings, "key_position", first=1).withColumn("partition_no", partition)
+    return by_partition.numbered(keyed, "partition_offset")

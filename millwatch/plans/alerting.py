@@ -7,8 +7,8 @@ from millwatch.operators.failures import WARNING_HORIZON_HOURS, rule_lead_times
 from millwatch.operators.paging import ASSET_AND_RULE, Pager
 from millwatch.plans import sql
 from millwatch.schemas import (
-    ALERT_MESSAGES,
     ALERTS_HISTORY,
+    ALERT_MESSAGES,
     ASSETS,
     BROKER_MESSAGES,
     FAILURE_REPORTS,
@@ -75,7 +75,8 @@ PLANNED_DOWNTIME_SQL = f"""
         FROM planned_outages WHERE asset_id IS NOT NULL AND since < till
     ), openers AS (
         SELECT DISTINCT asset_id, since AS start_ms FROM spans s
-        WHERE NOT EXISTS (SELECT 1 FROM spans e WHERE e.asset_id = s.asset_id AND e.since < s.since AND e.till >= s.since)
+        WHERE NOT EXISTS (
+            SELECT 1 FROM spans e WHERE e.asset_id = s.asset_id AND e.since < s.since AND e.till >= s.since)
     ), periods AS (
         SELECT s.asset_id, start_ms, max(till) AS end_ms, count(*) AS outage_count
         FROM spans s ASOF JOIN openers o ON o.asset_id = s.asset_id AND o.start_ms <= s.since GROUP BY ALL)

@@ -26,7 +26,8 @@ def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated vibration and temperature readings above their asset's limit."""
     readings, assets = read_tables(spark, data_dir, READINGS, ASSETS)
     breached = breaches(enrich(readings.where("asset_id IS NOT NULL"), assets))
-    return breached.selectExpr("record_id", *SERIES, "event_ts", "calibrated_value AS triggered_value", "threshold_value")
+    triggered = "calibrated_value AS triggered_value"
+    return breached.selectExpr("record_id", *SERIES, "event_ts", triggered, "threshold_value")
 
 
 THRESHOLD_BREACHES_SQL = f"""
@@ -41,7 +42,7 @@ def breach_episodes(spark: SparkSession, data_dir: str, max_gap_ms: int = MAX_EP
 
 BREACH_EPISODES_SQL = f"""
     WITH marked AS (
-        SELECT *, NOT coalesce(lag(x > threshold_value) OVER series AND t - lag(t) OVER series <= 300000, false) AS opens
+        SELECT *, (lag(x > threshold_value) OVER series AND t - lag(t) OVER series <= 300000) IS NOT TRUE AS opens
         FROM {sql.calibrated()} WINDOW series AS (PARTITION BY asset_id, metric_name ORDER BY t, record_id)
     ), numbered AS (
         SELECT *, sum(opens::INTEGER) OVER (PARTITION BY asset_id, metric_name ORDER BY t, record_id) AS episode
@@ -171,7 +172,8 @@ def ewma_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EWMA_SWEEP_SQL = " UNION ALL ".join(
     f"""SELECT {alpha} AS alpha_percent, {beta} AS beta_percent, metric_name, count(*) AS reading_count,
-               count(*) FILTER (alerted) AS alert_count, count(DISTINCT asset_id) FILTER (alerted) AS alerting_asset_count
+               count(*) FILTER (alerted) AS alert_count,
+               count(DISTINCT asset_id) FILTER (alerted) AS alerting_asset_count
         FROM {sql.moving_averages(sql.USABLE, "value", "event_ts", alpha / 100, beta / 100)} GROUP BY metric_name"""
     for alpha in (2, 5, 10)
     for beta in (2, 5, 10)

@@ -16,8 +16,8 @@ from millwatch.schemas import (
     BROKER_MESSAGES,
     GATEWAY_ACKS,
     GATEWAY_QUEUE,
-    READING_FIELDS,
     READINGS,
+    READING_FIELDS,
 )
 from millwatch.sources.logs import AppendLog
 from millwatch.sources.scratch import scratch_folder
@@ -142,7 +142,7 @@ HEAVY_ASSETS_SQL = """
 def silent_assets_stream(spark: SparkSession, data_dir: str, limit_ms: int = HOUR_MS) -> DataFrame:
     """Every time that a machine stopped sending for more than an hour, and when it came back."""
     output = replay(silences.run, spark, data_dir, readings=READINGS, limit_ms=limit_ms)
-    return VersionedTable(spark, f"{output}/silences").read().select(*silences.SILENCES.columns)
+    return VersionedTable(spark, f"{output}/silences").read().select(*silences.SILENCE)
 
 
 SILENT_ASSETS_SQL = """

@@ -139,7 +139,8 @@ VIBRATION_TREND_SQL = f"""
     WITH points AS (
         SELECT asset_id, threshold_value, t // 3600000 AS h, avg(x) AS y FROM {sql.calibrated()}
         WHERE quality_flag = 1 AND metric_name = 'vibration' GROUP BY ALL)
-    SELECT asset_id, count(*) AS hour_count, if(abs(regr_slope(y, ago)) < 1e-9, 0, regr_slope(y, ago)) AS slope_per_hour,
+    SELECT asset_id, count(*) AS hour_count,
+           if(abs(regr_slope(y, ago)) < 1e-9, 0, regr_slope(y, ago)) AS slope_per_hour,
            regr_intercept(y, ago) AS fitted_value,
            CASE WHEN fitted_value >= threshold_value THEN 0
                 WHEN slope_per_hour > 0 THEN (threshold_value - fitted_value) / slope_per_hour END AS hours_to_limit

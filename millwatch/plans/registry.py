@@ -108,7 +108,8 @@ REGISTRY_COVERAGE_SQL = """
                AS status,
            count(record_id) AS reading_count, min(ingest_ts) AS first_seen_ts, max(ingest_ts) AS last_seen_ts,
            count(*) FILTER (r.device_class <> a.device_class) AS class_conflict_count
-    FROM (SELECT * FROM telemetry_raw WHERE asset_id IS NOT NULL) r FULL JOIN assets a ON a.id = r.asset_id GROUP BY 1"""
+    FROM (SELECT * FROM telemetry_raw WHERE asset_id IS NOT NULL) r FULL JOIN assets a ON a.id = r.asset_id
+    GROUP BY 1"""
 
 
 def topic_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def decoded(table: str, fields: dict[str, str], text: str = "payload") -> str:
 
 
 def well_typed(fields: dict[str, str]) -> str:
-    return " AND ".join(f"""("{key}" IS NOT NULL OR coalesce(json_type(doc, '$.{key}'), 'NULL') = 'NULL')""" for key in fields)
+    is_fine = """("{key}" IS NOT NULL OR coalesce(json_type(doc, '$.{key}'), 'NULL') = 'NULL')"""
+    return " AND ".join(is_fine.format(key=key) for key in fields)
 
 
 READING_FIELDS = {
@@ -130,7 +131,8 @@ def versions(table: str, fields: dict[str, str], exported: str | None = None) ->
 
 
 def current(states: str) -> str:
-    return f"(SELECT * FROM {states} QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY ts_ms DESC) = 1 AND present)"
+    is_last = "row_number() OVER (PARTITION BY row_key ORDER BY ts_ms DESC) = 1"
+    return f"(SELECT * FROM {states} QUALIFY {is_last} AND present)"
 
 
 ASSET_VERSIONS = versions("assets", ASSET_FIELDS)

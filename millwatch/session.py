@@ -16,12 +16,24 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# Input of at most this many bytes on disk is neither measured nor searched for hot keys.
+SMALL_INPUT_BYTES = Setting("spark.millwatch.smallInputBytes", 10 * 1024 * 1024)
+
+# A hot key is cut into slices of at least this many rows.
 MIN_SLICE_ROWS = Setting("spark.millwatch.minSliceRows", 50_000)
+
+# A measured table is broadcast if it takes at most this many bytes in memory.
 MAX_BROADCAST_BYTES = Setting("spark.millwatch.maxBroadcastBytes", 128 * 1024 * 1024)
+
+# A replay feeds an archive to a streaming job in at least this many parts.
 MIN_REPLAY_DELIVERIES = Setting("spark.millwatch.minReplayDeliveries", 2)
 
+# While this is on, every stream compiles its code anew and starts Python workers of its own.
+ARTIFACT_ISOLATION = "spark.sql.artifact.isolation.enabled"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    ARTIFACT_ISOLATION: "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwatch.operators.decoding import with_fields
-from millwatch.schemas import READING_FIELDS, READINGS, REGISTRY_CHANGES, Table
+from millwatch.schemas import READINGS, READING_FIELDS, REGISTRY_CHANGES, Table
 
 # A message id holds the partition above this many bits of offset, so ids ascend within a partition.
 OFFSET_BITS = 48

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.constants import POINTS_PER_BATCH
+from millwatch.constants import POINTS_PER_BULK_FILE
 from millwatch.sources.storage import Storage
 
 
@@ -61,10 +61,14 @@ class AppendLog:
 
 
 class PointLog(AppendLog):
-    """Line-protocol text for the hot store. Each file is one write request of at most `POINTS_PER_BATCH` lines."""
+    """Line-protocol text for the hot store, in files of at most `points_per_file` lines."""
+
+    def __init__(self, spark: SparkSession, location: str, points_per_file: int = POINTS_PER_BULK_FILE):
+        super().__init__(spark, location)
+        self._points_per_file = points_per_file
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.select("line").write.option("maxRecordsPerFile", POINTS_PER_BATCH).text(folder)
+        rows.select("line").write.option("maxRecordsPerFile", self._points_per_file).text(folder)
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.text(folders, recursiveFileLookup=True).toDF("line")

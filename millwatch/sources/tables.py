@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwatch.schemas import Table
-from millwatch.sources import kafka
+from millwatch.sources import jdbc, kafka
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -14,7 +14,12 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema. Zoneless timestamps are taken as UTC, whatever the session's zone."""
+    """Read a table of a data folder, or of a `jdbc:` database, with its declared schema.
+
+    Zoneless timestamps are taken as UTC, whatever the session's zone.
+    """
+    if jdbc.is_database(data_dir):
+        return jdbc.as_table(jdbc.read_stored(spark, data_dir, table), table)
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
@@ -24,18 +29,19 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 def read_complete_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Like `read_table`, but a declared column that the files lack is an error instead of a column of nulls."""
-    stored = spark.read.parquet(table_path(data_dir, table)).columns
-    missing = [name for name in table.columns if name not in stored]
-    if missing:
-        raise ValueError(f"{table.name} lacks the columns {', '.join(missing)}")
+    if not jdbc.is_database(data_dir):
+        stored = spark.read.parquet(table_path(data_dir, table)).columns
+        if missing := [name for name in table.columns if name not in stored]:
+            raise ValueError(f"{table.name} lacks the columns {', '.join(missing)}")
     return read_table(spark, data_dir, table)
 
 
-def read_stream(spark: SparkSession, location: str, table: Table) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, table: Table, max_files: int | None = None) -> DataFrame:
     """Stream a table from the Parquet files that appear under a folder, or from a `kafka://` topic."""
     if kafka.is_topic(location):
         return kafka.as_table(kafka.read_topic(spark, location), table)
-    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true").parquet(location)
+    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(location)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

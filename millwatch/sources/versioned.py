@@ -121,8 +121,9 @@ class VersionedTable:
             return {}
         version = self.latest()
         rows = self._scan(StructType.fromJson(version.schema), segments)
-        located = rows.selectExpr("concat('write=', write) AS folder", f"string({version.partition_by or 'NULL'}) AS part")
-        counts = {(folder, part): count for folder, part, count in located.groupBy("folder", "part").count().collect()}
+        located = rows.selectExpr("concat('write=', write)", f"string({version.partition_by or 'NULL'})")
+        counted = located.toDF("write", "partition").groupBy("write", "partition").count()
+        counts = {(write, partition): count for write, partition, count in counted.collect()}
         return {segment: counts.get((write_of(segment), partition_of(segment)), 0) for segment in segments}
 
     def folders(self, segments: Sequence[str]) -> list[str]:
@@ -158,7 +159,8 @@ class VersionedTable:
         if base.partition_by and touched:
             values = updates.select(base.partition_by).distinct().select(F.col(base.partition_by).cast("string"))
             touched = base.segments_in({value for (value,) in values.collect()})
-        merged = combine(self.read(base, touched) if base.number else updates.limit(0), updates).select(updates.columns)
+        stored = self.read(base, touched) if base.number else updates.limit(0)
+        merged = combine(stored, updates).select(updates.columns)
         gathered = merged.hint("rebalance", base.partition_by) if base.partition_by else merged
         return self.commit("merge", merged.schema, self.stage(gathered), touched, progress, notes, exclusive)
 

@@ -14,11 +14,12 @@ from millwatch.algorithms.picking import first_per_key
 from millwatch.operators.alerts import with_event_ms
 from millwatch.operators.decoding import ALERT_REQUIREMENTS, with_alert_fields
 from millwatch.operators.registry import with_defaults
-from millwatch.schemas import ALERT_MESSAGES, ALERTS_HISTORY, ASSETS
+from millwatch.schemas import ALERTS_HISTORY, ALERT_MESSAGES, ASSETS
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps
+from millwatch.streaming.batches import MicroBatch, run_steps
 from millwatch.streaming.intake import accepted
+from millwatch.streaming.schedule import Schedule
 
 REQUIREMENTS = ALERT_REQUIREMENTS | {"no_time": "alert_ts IS NOT NULL", "unknown_asset": "registered"}
 
@@ -29,7 +30,7 @@ IDENTITY = ("asset_id", "rule_id", "metric_name", "event_ms")
 def run(
     spark: SparkSession, alerts: str, registry: str, output: str, checkpoint: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Insert each alert of a registered asset that the history lacks. The first run starts from the exported history."""
+    """Insert each alert of a registered asset that the history lacks. The first run starts from the export."""
     history = VersionedTable(spark, f"{output}/history")
     if not history.latest().number:
         exported = with_event_ms(read_table(spark, registry, ALERTS_HISTORY))
@@ -58,9 +59,9 @@ def _not_yet_stored(arrived: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _as_history(alerts: DataFrame, last_id: int) -> DataFrame:
-    numbered = Ordering.of(alerts, [], ["message_id"]).numbered(with_defaults(alerts, ALERTS_HISTORY.defaults), "id")
+    defaulted = with_defaults(alerts, ALERTS_HISTORY.defaults)
+    numbered = Ordering.of(alerts, [], ["message_id"]).numbered(defaulted, "id", first=last_id + 1)
     derived = {
-        "id": F.expr(f"{last_id} + 1 + id"),
         "event_timestamp": F.expr("timestamp_micros(try_multiply(event_ms, 1000))"),
         "created_at": F.timestamp_millis("ingest_ts"),
     }

@@ -5,88 +5,86 @@ Jobs that need their rows in order therefore apply the batch operators, which sp
 and carry what they must remember to the next one as small tables beside the checkpoint.
 """
 
-import enum
 import functools
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.concurrency import SideBySide
-from millwatch.constants import BEGINNING, COMMIT_INTERVAL, FOREVER, MAX_CLOCK_DRIFT_MS
+from millwatch.constants import FOREVER, MAX_CLOCK_DRIFT_MS
 from millwatch.schemas import Table
+from millwatch.sources import kafka
 from millwatch.sources.expiry import expire
-from millwatch.sources.logs import AppendLog, batch_name, batch_progress
+from millwatch.sources.logs import AppendLog, PointLog, batch_name, batch_progress
 from millwatch.sources.storage import Storage
 from millwatch.sources.tables import empty_frame, read_stream
 from millwatch.sources.versioned import VersionedTable
+from millwatch.streaming.carried import CarriedState, declare_last_step, mark_drained, refuse_if_drained
+from millwatch.streaming.schedule import Schedule, Until
 
 # A table that a stream keeps rewriting has its old versions expired after this many commits.
 COMMITS_PER_EXPIRY = 60
 
-
-class Until(enum.Enum):
-    """How long a job runs."""
-
-    STOPPED = "stopped"
-    CAUGHT_UP = "caught-up"
-    DRAINED = "drained"
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """When a streaming job works, and for how long.
-
-    Until `STOPPED` it commits every `interval` in the background. Until `CAUGHT_UP` it works off what has arrived
-    and returns, to go on in a later run. Until `DRAINED` it then also settles all that waits for later input; that
-    declares the input complete, and the checkpoint accepts no more. Input is expected in arrival order, and
-    `arrival_slack_ms` is how far a later batch may still reach back, as it may when partitions are read unevenly.
-    """
-
-    until: Until = Until.STOPPED
-    interval: str = COMMIT_INTERVAL
-    arrival_slack_ms: int = 0
+# A step's cached frames live for seconds: not worth compressing, and no reason to keep every tiny partition.
+STEP_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 class MicroBatch:
     """One step of a job: its new rows, what the previous step carried over, and its outputs.
 
     Writes start at once and run side by side. What is carried counts only when all of them have succeeded, so a
-    repeated step starts from the same state, and its outputs recognise it by its name.
+    repeated step starts from the same state, and its outputs recognise it by its `name`.
     """
 
-    def __init__(self, rows: DataFrame, name: str, output: str, memory: "_Memory", writes: SideBySide, slack_ms: int):
+    def __init__(self, rows: DataFrame, name: str, output: str, state: CarriedState, slack_ms: int):
         self.spark = rows.sparkSession
         self.name = name
-        self.output = output
-        self.writes = writes
-        self.cached: list[DataFrame] = []
         self._rows = rows
-        self._memory = memory
+        self._output = output
+        self._state = state
         self._slack_ms = slack_ms
+        self._writes = SideBySide(self.spark)
+        self._cached: list[DataFrame] = []
+        self._inputs: dict[str, DataFrame] = {}
+        self._clocks: dict[str, int] = {}
+
+    def run(self, step: Callable[["MicroBatch"], None], tables: list[Table]) -> None:
+        """Take the step. The inputs after the first are set aside once, or each use would scan the first as well."""
+        try:
+            for position, table in enumerate(tables):
+                rows = self._rows.where(f"_input = '{table.name}'").select(*table.columns)
+                self._inputs[table.name] = self.cache(rows.hint("rebalance")) if position else rows
+            with self._writes:
+                step(self)
+            self._state.save()
+        finally:
+            self._state.discard_unsaved()
+            for frame in reversed(self._cached):
+                frame.unpersist()
 
     def rows(self, table: Table) -> DataFrame:
         """The new rows of one of the job's inputs."""
-        return self._rows.where(f"_input = '{table.name}'").select(*table.columns)
+        return self._inputs[table.name]
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep a frame that several outputs share, until the step ends."""
-        self.cached.append(rows.persist())
+        self._cached.append(rows.persist())
         return rows
 
     def clock(self, table: Table) -> int:
         """The time before which all rows of an input have arrived. In the draining step that is `FOREVER`."""
-        if self._memory.is_last:
+        if self._state.is_last:
             return FOREVER
-        if table.name not in self._memory.clocks:
+        if table.name not in self._clocks:
             newest = self.rows(table).agg(F.max(table.arrival)).first()[0]
-            before = self._memory.previous["clocks"].get(table.name, BEGINNING)
-            self._memory.clocks[table.name] = before if newest is None else max(before, newest)
-        return self._memory.clocks[table.name] - self._slack_ms
+            self._clocks[table.name] = self._state.advance_clock(table.name, newest)
+        return self._clocks[table.name] - self._slack_ms
 
     def event_clock(self, table: Table) -> int:
         """The safe time before which all readings of an input have arrived. The clamp makes this a certainty."""
@@ -94,10 +92,8 @@ class MicroBatch:
 
     def carried(self, name: str, initial: DataFrame | None = None) -> DataFrame | None:
         """What the previous step carried under a name; in the first step, `initial`."""
-        schema = self._memory.previous["schemas"].get(name)
-        if schema is None:
-            return initial
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self._memory.previous_folder}/{name}")
+        inherited = self._state.inherited_table(name)
+        return initial if inherited is None else inherited
 
     def with_carried(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> DataFrame:
         carried = self.carried(name, initial)
@@ -105,23 +101,26 @@ class MicroBatch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand rows to the next step."""
-        if not self._memory.is_last:
-            self._memory.schemas[name] = rows.schema.jsonValue()
-            self.writes.start(rows.write.parquet, f"{self._memory.staged}/{name}")
+        if not self._state.is_last:
+            self._writes.start(rows.write.parquet, self._state.folder_for(name, rows.schema))
 
     def release(self, name: str, rows: DataFrame, ready: str) -> DataFrame:
         """Of the new rows and those held so far, the ones that meet the SQL condition. The others are held."""
-        waiting = self.cache(self.with_carried(name, rows))
+        waiting = self.with_carried(name, rows)
         self.carry(name, waiting.where(f"NOT ({ready})"))
         return waiting.where(ready)
 
-    def append(self, name: str, rows: DataFrame, log: type[AppendLog] = AppendLog) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to the log of that name in the output folder."""
-        self.writes.start(log(self.spark, f"{self.output}/{name}").append, rows, self.name)
+        self._writes.start(AppendLog(self.spark, f"{self._output}/{name}").append, rows, self.name)
+
+    def append_points(self, name: str, points: DataFrame, points_per_file: int) -> None:
+        """Append the lines of points to the folder of text files of that name."""
+        self._writes.start(PointLog(self.spark, f"{self._output}/{name}", points_per_file).append, points, self.name)
 
     def commit(self, name: str, rows: DataFrame, partition_by: str | None = None, notes: dict | None = None) -> None:
         """Append rows to the versioned table of that name in the output folder."""
-        self.writes.start(self.table(name, partition_by).append, rows, batch_progress(self.name), notes)
+        self._writes.start(self.table(name, partition_by).append, rows, batch_progress(self.name), notes)
 
     def merge(self, name: str, rows: DataFrame, combine: Callable, partition_by: str | None = None) -> None:
         """Merge rows into the versioned table of that name, as `VersionedTable.merge` does."""
@@ -130,107 +129,50 @@ class MicroBatch:
             if table.merge(rows, combine, batch_progress(self.name)).number % COMMITS_PER_EXPIRY == 0:
                 expire(table)
 
-        self.writes.start(merge_and_tidy, self.table(name, partition_by))
+        self._writes.start(merge_and_tidy, self.table(name, partition_by))
 
     def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/{name}", partition_by)
-
-
-Step = Callable[[MicroBatch], None]
+        return VersionedTable(self.spark, f"{self._output}/{name}", partition_by)
 
 
 def run_steps(
     spark: SparkSession,
-    inputs: list[tuple[Table, str | DataFrame]],
-    step: Step,
+    inputs: list[tuple[Table, str]],
+    step: Callable[[MicroBatch], None],
     output: str,
     checkpoint: str,
     schedule: Schedule,
     holds_rows: bool = False,
 ) -> StreamingQuery:
-    """Stream the inputs, each a table with its location or its stream, and call `step` on every micro-batch.
+    """Stream the inputs, each a table with its location and the largest first, and call `step` on every micro-batch.
 
-    A job that `holds_rows` back gets one more step without rows when it is drained.
+    When a job that `holds_rows` back is drained, its last step sees the clocks at `FOREVER` and so releases them all.
     """
     streams = [
-        (read_stream(spark, source, table) if isinstance(source, str) else source).withColumn("_input", F.lit(table.name))
-        for table, source in inputs
+        read_stream(spark, location, table, schedule.max_files).withColumn("_input", F.lit(table.name))
+        for table, location in inputs
     ]
     stream = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
-    storage = Storage(spark, checkpoint)
-
-    def take_step(rows: DataFrame, number: int, is_last: bool = False) -> None:
-        memory = _Memory(storage, checkpoint, number, is_last)
-        if memory.is_saved():
-            return
-        # This session belongs to the stream alone. Without the setting, cached frames keep every tiny partition.
-        if rows.sparkSession is not spark:
-            rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        name = batch_name(json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"], number)
-        writes = SideBySide(rows.sparkSession)
-        batch = MicroBatch(rows, name, output, memory, writes, schedule.arrival_slack_ms)
-        try:
-            with writes:
-                step(batch)
-            memory.save()
-        finally:
-            storage.remove_own(memory.staged)
-            for frame in reversed(batch.cached):
-                frame.unpersist()
 
-    query = start(stream.writeStream.foreachBatch(take_step), checkpoint, schedule)
-    if holds_rows and schedule.until is Until.DRAINED and (number := _Memory.undrained_steps(storage, checkpoint)):
-        take_step(empty_frame(spark, stream.schema), number, is_last=True)
+    def take_step(rows: DataFrame, number: int) -> None:
+        state = CarriedState(rows.sparkSession, checkpoint, number)
+        if not state.is_saved():
+            stream_id = json.loads(Storage(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
+            batch = MicroBatch(rows, batch_name(stream_id, number), output, state, schedule.arrival_slack_ms)
+            batch.run(step, [table for table, _ in inputs])
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        refuse_if_drained(spark, checkpoint)
+        for key, value in STEP_SETTINGS.items():
+            rows.sparkSession.conf.set(key, value)
+        take_step(rows, number)
+
+    drains = holds_rows and schedule.until is Until.DRAINED
+    comes_in_one_batch = schedule.max_files is None and not any(kafka.is_topic(location) for _, location in inputs)
+    if drains and comes_in_one_batch:
+        declare_last_step(spark, checkpoint)
+    query = schedule.start(spark, stream.writeStream.foreachBatch(on_batch), checkpoint)
+    if drains:
+        take_step(empty_frame(spark, stream.schema), declare_last_step(spark, checkpoint))
+        mark_drained(spark, checkpoint)
     return query
-
-
-def start(writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> StreamingQuery:
-    """Start a stream on a schedule. Unless it is to run until stopped, wait until it has caught up."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    if schedule.until is Until.STOPPED:
-        return writer.trigger(processingTime=schedule.interval).start()
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
-
-
-class _Memory:
-    """What step `number` inherits from the one before it, and the folder in which it collects its own legacy."""
-
-    def __init__(self, storage: Storage, checkpoint: str, number: int, is_last: bool):
-        self._storage = storage
-        self._root = f"{checkpoint}/carried"
-        self._folder = f"{self._root}/{'drained' if is_last else f'{number:010d}'}"
-        self.is_last = is_last
-        self.staged = storage.new_path(self._root, "_staged-")
-        self.previous_folder = f"{self._root}/{number - 1:010d}"
-        self.clocks: dict[str, int] = {}
-        self.schemas: dict[str, dict] = {}
-        self._is_first = number == 0
-        if not is_last and storage.exists(f"{self._root}/drained"):
-            raise RuntimeError(f"the job at {checkpoint} was drained and cannot take further input")
-
-    @staticmethod
-    def undrained_steps(storage: Storage, checkpoint: str) -> int:
-        """The number of steps taken, or 0 if the job has been drained since."""
-        saved = storage.names(f"{checkpoint}/carried")
-        return int(saved[-1]) + 1 if saved and "drained" not in saved else 0
-
-    @functools.cached_property
-    def previous(self) -> dict:
-        if self._is_first:
-            return {"clocks": {}, "schemas": {}}
-        return json.loads(self._storage.read_text(f"{self.previous_folder}/contents.json"))
-
-    def is_saved(self) -> bool:
-        return self._storage.exists(self._folder)
-
-    def save(self) -> None:
-        if self.clocks or self.schemas or self.is_last:
-            contents = json.dumps({"clocks": self.clocks, "schemas": self.schemas})
-            self._storage.create_text(f"{self.staged}/contents.json", contents)
-            self._storage.publish(self.staged, self._folder)
-            self._storage.remove_own(self.previous_folder)

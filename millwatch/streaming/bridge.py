@@ -13,7 +13,8 @@ from millwatch.operators.decoding import decode_readings
 from millwatch.schemas import BROKER_MESSAGES, READING_FIELDS
 from millwatch.sources import kafka
 from millwatch.sources.logs import AppendLog
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps, start
+from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.schedule import Schedule
 
 
 def run(
@@ -42,7 +43,9 @@ def read_telemetry(spark: SparkSession, output: str) -> DataFrame:
     return log.withColumn("reading", F.from_json("payload", schema)).select("message_id", "record_key", "reading.*")
 
 
-def forward(spark: SparkSession, log: str, topic: str, checkpoint: str, schedule: Schedule = Schedule()) -> StreamingQuery:
+def forward(
+    spark: SparkSession, log: str, topic: str, checkpoint: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Produce the records of a telemetry, alert or prediction log to a `kafka://` topic, at least once each."""
     records = spark.readStream.schema("record_key string, payload string").parquet(log, recursiveFileLookup=True)
-    return start(kafka.topic_writer(records, topic), checkpoint, schedule)
+    return schedule.start(spark, kafka.topic_writer(records, topic), checkpoint)

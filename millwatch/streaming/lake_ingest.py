@@ -10,8 +10,9 @@ from millwatch.operators.enrichment import enrich, lake_rows
 from millwatch.operators.registry import with_site
 from millwatch.schemas import ASSETS, READINGS, SITES
 from millwatch.sources.tables import read_tables
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps
+from millwatch.streaming.batches import MicroBatch, run_steps
 from millwatch.streaming.intake import usable_readings
+from millwatch.streaming.schedule import Schedule
 
 
 def run(

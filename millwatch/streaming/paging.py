@@ -15,10 +15,14 @@ from millwatch.operators.outages import OUTAGE_STATE, unmuted, with_muted_as_pla
 from millwatch.operators.paging import ASSET_AND_RULE, Pager
 from millwatch.schemas import ALERT_KEYS, ALERT_MESSAGES, ASSETS, BROKER_MESSAGES, PLANNED_OUTAGES, REGISTRY_CHANGES
 from millwatch.sources.tables import read_tables
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps
+from millwatch.streaming.batches import MicroBatch, run_steps
 from millwatch.streaming.detectors import DETECTOR_COLUMNS, heat_alerts
 from millwatch.streaming.enrichment import follow_table, registry_clock
 from millwatch.streaming.intake import alerts_in, readings_in
+from millwatch.streaming.schedule import Schedule
+
+# An alert must have a key for its value, whatever that key holds.
+NAMES_A_VALUE = f"triggered_value IS NOT NULL OR {has_key('payload', ALERT_KEYS['triggered_value'])}"
 
 
 def run(
@@ -36,7 +40,7 @@ def run(
     pager = Pager("ingest_ts", "message_id", quiet_ms=quiet_ms)
 
     def step(batch: MicroBatch) -> None:
-        arrived = alerts_in(batch, ["triggered_value"], {"no_value": has_key("document", ALERT_KEYS["triggered_value"])})
+        arrived = alerts_in(batch, ["triggered_value"], {"no_value": NAMES_A_VALUE})
         decided = _page(batch, pager, arrived, batch.clock(ALERT_MESSAGES))
         counted = batch.carried("suppressed_counts")
         ordering = Ordering.of(arrived, ASSET_AND_RULE, ["ingest_ts", "message_id"])
@@ -44,8 +48,9 @@ def run(
         so_far = F.expr("coalesce(suppressed_count, 0L) + bigint(NOT paged)")
         batch.append("decisions", running.withColumn("suppressed_count", so_far))
 
-        added = batch.with_carried("suppressed_counts", pager.tally(decided).select(*ASSET_AND_RULE, "suppressed_count"))
-        totals = added.groupBy(*ASSET_AND_RULE).agg(F.expr("sum(suppressed_count) AS suppressed_count"))
+        added = pager.tally(decided).select(*ASSET_AND_RULE, "suppressed_count")
+        both = batch.with_carried("suppressed_counts", added)
+        totals = both.groupBy(*ASSET_AND_RULE).agg(F.expr("sum(suppressed_count) AS suppressed_count"))
         batch.carry("suppressed_counts", totals)
         batch.merge("suppressed_counts", totals, lambda _, newer: newer)
 
@@ -75,7 +80,8 @@ def run_with_outages(
         known_until = registry_clock(batch, ALERT_MESSAGES, max_change_delay_ms)
         decided_until = min(known_until, batch.clock(ALERT_MESSAGES))
         outages = follow_table(batch, registry, PLANNED_OUTAGES, OUTAGE_STATE, decided_until)
-        judged = batch.cache(with_muted_as_planned(batch.release("alerts", arrived, f"ingest_ts < {known_until}"), outages))
+        ready = batch.release("alerts", arrived, f"ingest_ts < {known_until}")
+        judged = batch.cache(with_muted_as_planned(ready, outages))
         decided = _page(batch, pager, judged.where("NOT muted").drop("muted"), decided_until)
         audible = decided.selectExpr(*arrived.columns, "if(paged, 'paged', 'suppressed') AS outcome")
         batch.append("decisions", audible.union(judged.where("muted").selectExpr(*arrived.columns, "'muted'")))

@@ -8,11 +8,12 @@ from millwatch.algorithms.picking import last_per_key
 from millwatch.algorithms.throttle import Throttle
 from millwatch.operators.readings import ARRIVAL_ORDER
 from millwatch.schemas import READINGS
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps
+from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.schedule import Schedule
 
 MEMORY_MS = 600_000
 
-IDENTITY = ("event_id", "event_ts")
+IDENTITY = ("event_ts", "event_id")
 IDENTIFIED = "event_id IS NOT NULL AND event_ts IS NOT NULL"
 
 

@@ -20,7 +20,8 @@ from millwatch.operators.registry import (
 from millwatch.schemas import ASSETS, CAPTURED_TABLES, ORGANIZATIONS, REGISTRY_CHANGES, SITES, Table
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps
+from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.schedule import Schedule
 
 
 def run_sync(
@@ -62,7 +63,8 @@ def run_records(
         organizations = _follow(batch, registry, ORGANIZATIONS, ["name"])
         sites = _follow(batch, registry, SITES, ["org_id", "name", "location", "timezone"])
         assets = _follow(batch, registry, ASSETS, ["device_class", *ASSET_STATE])
-        affected = assets.select("id") if is_first else batch.cache(_affected(batch.rows(REGISTRY_CHANGES), assets, sites))
+        arrived = batch.rows(REGISTRY_CHANGES)
+        affected = assets.select("id") if is_first else batch.cache(_affected(arrived, assets, sites))
         records = flat_records(assets.join(affected, "id", "left_semi"), sites, organizations)
 
         def upsert(stored: DataFrame, newer: DataFrame) -> DataFrame:
@@ -100,7 +102,9 @@ def _affected(changes: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFr
 
 def _suspect(changes: DataFrame) -> DataFrame:
     """The changes to unknown tables, and those that lack an image that their operation calls for."""
-    parsed = with_document(with_document(changes, "before_image", "before"), "after_image", "after")
+    parsed = changes
+    for side in ("before", "after"):
+        parsed = with_document(parsed, keys=[], text=f"{side}_image").withColumnRenamed("document", side)
     requirements = {
         "unknown_table": f"source_table IN {tuple(table.name for table in CAPTURED_TABLES)}",
         "unreadable_after_image": "op = 'd' OR after IS NOT NULL",

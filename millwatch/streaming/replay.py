@@ -13,7 +13,7 @@ from millwatch.sources.arrivals import load_bounds
 from millwatch.sources.scratch import scratch_folder
 from millwatch.sources.storage import Storage
 from millwatch.sources.tables import read_table
-from millwatch.streaming.batches import Schedule, Until
+from millwatch.streaming.schedule import Schedule, Until
 
 
 def replay(job: Callable, spark: SparkSession, data_dir: str, **arguments) -> str:
@@ -23,13 +23,14 @@ def replay(job: Callable, spark: SparkSession, data_dir: str, **arguments) -> st
     on. The job is stopped after every delivery and resumes from its checkpoint for the next.
     """
     folder = scratch_folder(spark, "replay")
+    output = f"{folder}/output"
     inboxes = {name: f"{folder}/inbox/{name}" for name, value in arguments.items() if isinstance(value, Table)}
     tables = {inbox: arguments[name] for name, inbox in inboxes.items()}
     for is_last in deliveries(spark, data_dir, tables):
         schedule = Schedule(Until.DRAINED if is_last else Until.CAUGHT_UP)
-        job(spark, **arguments | inboxes, output=f"{folder}/output", checkpoint=f"{folder}/checkpoint", schedule=schedule)
+        job(spark, **arguments | inboxes, output=output, checkpoint=f"{folder}/checkpoint", schedule=schedule)
     Storage(spark, folder).remove_own(f"{folder}/inbox")
-    return f"{folder}/output"
+    return output
 
 
 def deliveries(spark: SparkSession, data_dir: str, tables: dict[str, Table]) -> Iterator[bool]:
@@ -41,7 +42,8 @@ def deliveries(spark: SparkSession, data_dir: str, tables: dict[str, Table]) ->
     bounds = load_bounds(read_table(spark, data_dir, leading), leading.arrival, MIN_REPLAY_DELIVERIES.of(spark))
     with SideBySide(spark) as copies:
         for inbox, table in tables.items():
-            span = f"greatest(0, least({len(bounds)}, ({table.arrival} - {bounds.start - bounds.step}) DIV {bounds.step}))"
+            elapsed = f"{table.arrival} - {bounds.start - bounds.step}"
+            span = f"greatest(0, least({len(bounds)}, ({elapsed}) DIV {bounds.step}))"
             rows = spread(read_table(spark, data_dir, table)).withColumn("delivery", F.expr(span))
             copies.start(rows.write.partitionBy("delivery").parquet, f"{inbox}/_waiting")
 

@@ -7,10 +7,13 @@ from millwatch.functions.records import keyed_record
 from millwatch.operators.condition import action_changes, newest_readings, of_metrics
 from millwatch.operators.readings import usable
 from millwatch.schemas import READINGS
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps
+from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.schedule import Schedule
 
 
-def run(spark: SparkSession, readings: str, output: str, checkpoint: str, schedule: Schedule = Schedule()) -> StreamingQuery:
+def run(
+    spark: SparkSession, readings: str, output: str, checkpoint: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Apply the risk rule after every arrival, and publish each asset's first recommended action and every change."""
 
     def step(batch: MicroBatch) -> None:

@@ -1,26 +1,17 @@
-"""Noticing machines that stop sending. The output is the versioned table `silences`.
+"""Noticing machines that stop sending. The output is the versioned table `silences`."""
 
-This job uses Spark's keyed state and its event-time timers. Each input partition first shrinks to one row per
-asset and period, so a talkative machine is no burden to the task that holds its state.
-"""
-
-import functools
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millwatch.constants import HOUR_MS
-from millwatch.functions.times import period_number, utc_date
-from millwatch.schemas import READINGS, Table
-from millwatch.sources.tables import read_stream
-from millwatch.streaming.batches import MicroBatch, Schedule, run_steps
+from millwatch.functions.times import utc_date
+from millwatch.operators.traffic import active_spans, with_resumption
+from millwatch.schemas import READINGS
+from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.schedule import Schedule
 
-SILENCES = Table("silences", {"asset_id": "string", "last_seen_ts": "bigint", "resumed_ts": "bigint"})
+SILENCE = ("asset_id", "last_seen_ts", "resumed_ts")
 
 
 def run(
@@ -31,65 +22,23 @@ def run(
     limit_ms: int = HOUR_MS,
     schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
-    """Store a silence once an asset has sent nothing for more than `limit_ms`, and complete it when the asset resumes."""
-
-    def step(batch: MicroBatch) -> None:
-        news = batch.cache(batch.rows(SILENCES))
-        # Spark commits keyed state only as the batch is read to its end, even if the table has it already.
-        news.count()
-        batch.merge("silences", news.withColumn("last_seen_date", utc_date("last_seen_ts")), _complete, "last_seen_date")
+    """Store a silence once an asset has sent nothing for more than `limit_ms`, and complete it when the asset resumes.
 
-    news = silence_news(read_stream(spark, readings, READINGS), limit_ms, schedule.arrival_slack_ms)
-    return run_steps(spark, [(SILENCES, news)], step, output, checkpoint, schedule)
+    Each asset's latest span of activity is remembered, and whether the silence after it has been stored.
+    """
 
+    def step(batch: MicroBatch) -> None:
+        now = batch.clock(READINGS)
+        arrived = active_spans(batch.rows(READINGS), limit_ms).withColumn("stored", F.lit(False))
+        followed = batch.cache(with_resumption(batch.with_carried("spans", arrived), now))
+        is_silence = F.expr(f"coalesce(resumed_ts, {now}) - last_seen_ts > {limit_ms}")
+        batch.carry("spans", followed.where("resumed_ts IS NULL").withColumn("stored", is_silence).drop("resumed_ts"))
 
-def silence_news(readings: DataFrame, limit_ms: int = HOUR_MS, slack_ms: int = 0) -> DataFrame:
-    """A stream with a row when a silence is noticed, with a null `resumed_ts`, and another when it ends."""
-    # Spark drops rows at the watermark itself, and further rows may still arrive in the clock's own millisecond.
-    delay_ms = slack_ms + 1
-    return (
-        readings.select("asset_id", period_number("ingest_ts", limit_ms + 1).alias("period"), "ingest_ts")
-        .mapInArrow(_active_spans, "asset_id string, first_ts bigint, last_ts bigint")
-        .withColumn("clock", F.timestamp_millis("last_ts"))
-        .withWatermark("clock", f"{delay_ms} milliseconds")
-        .groupBy("asset_id")
-        .applyInPandasWithState(
-            functools.partial(_watch, limit_ms),
-            SILENCES.ddl,
-            "last_seen_ts bigint",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def _active_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each asset's first and last arrival per period. No silence fits into one period."""
-    keys = ["asset_id", "period"]
-    parts = [pa.table(batch).group_by(keys).aggregate([("ingest_ts", "min"), ("ingest_ts", "max")]) for batch in batches]
-    if parts:
-        spans = pa.concat_tables(parts).group_by(keys).aggregate([("ingest_ts_min", "min"), ("ingest_ts_max", "max")])
-        columns = {"asset_id": "asset_id", "ingest_ts_min_min": "first_ts", "ingest_ts_max_max": "last_ts"}
-        yield from spans.select(list(columns)).rename_columns(columns).to_batches()
-
+        news = followed.where(is_silence).where("resumed_ts IS NOT NULL OR NOT stored")
+        dated = news.select(*SILENCE, utc_date("last_seen_ts").alias("last_seen_date"))
+        batch.merge("silences", dated, _complete, "last_seen_date")
 
-def _watch(limit_ms: int, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows without an asset move the clock and nothing else."""
-    (asset_id,) = key
-    spans = sorted(span for frame in frames for span in zip(frame["first_ts"].tolist(), frame["last_ts"].tolist()))
-    if asset_id is None:
-        return
-    last_seen = state.get[0] if state.exists else spans[0][0]
-    silences = [(last_seen, None)] if state.hasTimedOut else []
-    for first_ts, last_ts in spans:
-        if first_ts - last_seen > limit_ms:
-            silences.append((last_seen, first_ts))
-        last_seen = max(last_seen, last_ts)
-    state.update((last_seen,))
-    if spans:
-        state.setTimeoutTimestamp(max(last_seen + limit_ms - 1, state.getCurrentWatermarkMs(), 1))
-    if silences:
-        yield pd.DataFrame([(asset_id, *silence) for silence in silences], columns=list(SILENCES.columns), dtype=object)
+    return run_steps(spark, [(READINGS, readings)], step, output, checkpoint, schedule)
 
 
 def _complete(stored: DataFrame, news: DataFrame) -> DataFrame:
