@@ -1,7 +1,8 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,11 @@ from millwatch.plans import (
 _MODULES = (ingestion, clocks, registry, enrichment, aggregates, hot_store, detection, alerting, maintenance)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function that one of the query modules defines."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
