@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millwatch.algorithms import skew
 from millwatch.algorithms.ordering import Ordering
 from millwatch.session import MAX_BROADCAST_BYTES
+from millwatch.sources.sizes import is_small
 
 # A broadcast as-of lookup inspects up to twice the square root of a key's versions for each row.
 MAX_BROADCAST_VERSIONS = 10_000
@@ -22,11 +23,13 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     keys are broadcast, at most `skew.MAX_SLICES` of them, so what is shuffled is evenly spread.
     """
     keys = list(keys)
-    if skew.is_small(dimension) or _fits_in_memory(dimension):
+    if is_small(dimension) or _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = skew.is_hot(keys, skew.find_cuts(facts, keys))
-    of_hot_keys = facts.where(hot).join(F.broadcast(dimension.where(hot)), keys, how)
-    return facts.where(~hot).join(dimension, keys, how).unionByName(of_hot_keys)
+    # Once Spark knows that the keys are unique, it skips the join in passes that need only the facts' own columns.
+    unique = dimension.dropDuplicates(keys)
+    of_hot_keys = facts.where(hot).join(F.broadcast(unique.where(hot)), keys, how)
+    return facts.where(~hot).join(unique, keys, how).unionByName(of_hot_keys)
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, row_id: str) -> DataFrame:
@@ -38,7 +41,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
     """
     attached = ", ".join(name for name in versions.columns if name != key)
     packed = versions.selectExpr(key, f"bigint({since}) AS _time", f"struct({attached}) AS _version")
-    if not skew.is_small(rows) and _suits_lookup(versions, key):
+    if not is_small(rows) and _suits_lookup(versions, key):
         joined = _look_up_versions(rows, packed, key, at)
     else:
         joined = _interleave_versions(rows, packed, key, at, row_id)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.session import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from millwatch.session import MIN_SLICE_ROWS
+from millwatch.sources.sizes import input_bytes, is_small
 
 # The product of these two bounds the sample, however large the input is.
 MAX_SLICES = 16_384
@@ -20,35 +21,23 @@ SAMPLES_PER_SLICE = 16
 # Slices are hashed to tasks, so several small ones per task balance better than one large one.
 SLICES_PER_TASK = 4
 
+# Rows take fewer bytes than this on disk, so it turns a file size into a low guess at their number.
+WIDE_ROW_BYTES = 128
+THINNING_TASKS = 4
+
 SLICE = "_slice"
 
 # The hash of a key, followed by the order values of the first row of a slice.
 Cut = tuple[int, ...]
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table that a frame reads is small. This goes by file sizes, and runs no job."""
-    limit = SMALL_INPUT_BYTES.of(rows.sparkSession)
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(str(tables.apply(index).stats().sizeInBytes())) <= limit for index in range(tables.size()))
-
-
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
     """The sorted cuts of all hot keys. `order` holds whole-number SQL expressions that are never null."""
     if is_small(rows):
         return []
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    total = rows.count()
-    slice_rows = max(MIN_SLICE_ROWS.of(spark), total // min(tasks * SLICES_PER_TASK, MAX_SLICES))
-    if total < 2 * slice_rows:
-        return []
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.selectExpr(_key_hash(keys), *order).sample(stride / slice_rows, seed=0).collect()
     cuts = set()
-    for _, of_key in itertools.groupby(sorted(map(tuple, sample)), key=lambda place: place[0]):
-        places = list(of_key)
-        cuts.update(places[index] for index in range(stride, len(places) - stride + 1, stride))
+    for _, of_key in itertools.groupby(_sample(rows.selectExpr(_key_hash(keys), *order)), key=lambda place: place[0]):
+        cuts.update(list(of_key)[SAMPLES_PER_SLICE : 1 - SAMPLES_PER_SLICE : SAMPLES_PER_SLICE])
     return sorted(cuts)
 
 
@@ -70,10 +59,20 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts
     return rows.drop("_place", "_cuts")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def _sample(places: DataFrame) -> list[Cut]:
+    """A sorted, uniform sample with `SAMPLES_PER_SLICE` rows per slice, from one pass over the rows.
+
+    The rate comes from a low guess at their number, which spares counting them, and the surplus is thinned out in
+    Spark. If a filter leaves fewer rows than guessed, a slice is still less work than a task's share of the scan.
+    """
+    spark, size = places.sparkSession, input_bytes(places)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    slices = min(tasks * SLICES_PER_TASK, MAX_SLICES)
+    row_count = places.count() if size is None else size // WIDE_ROW_BYTES
+    rate = SAMPLES_PER_SLICE / max(MIN_SLICE_ROWS.of(spark), row_count // slices)
+    drawn = places.withColumn("_draw", F.rand(seed=0)).where(F.col("_draw") < rate)
+    thinned = drawn.repartition(THINNING_TASKS, "_draw").orderBy("_draw").limit(slices * SAMPLES_PER_SLICE)
+    return sorted(map(tuple, thinned.drop("_draw").collect()))
 
 
 def _key_hash(keys: Sequence[str]) -> str:

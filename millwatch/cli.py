@@ -84,6 +84,7 @@ BATCH_JOBS = {
     "expire": lake.expire_lake,
     "compact-and-score": scoring.compact_and_score,
     "compact-and-score-catalog": scoring.compact_and_score_in_catalog,
+    "scoring-coverage": scoring.scoring_coverage,
     "merge-backlog": backfills.merge_backlog,
     "recalibrate": backfills.recalibrate,
     "roll-up": rollups.roll_up,

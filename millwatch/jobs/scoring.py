@@ -1,6 +1,7 @@
 """The hourly batch: compact the lake, and append a wear score for each new reading to the scores table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.constants import MAX_FILE_BYTES
 from millwatch.functions.scores import wear_score
@@ -32,6 +33,24 @@ def score_wear(spark: SparkSession, lake: str, scores: str) -> None:
     target.append(rows, progress={"scoring": scored.number}, notes={"lake_segments": current.segments})
 
 
+def scoring_coverage(spark: SparkSession, lake: str, scores: str) -> DataFrame:
+    """Report, per partition of a lake, its rows, how many scores there are for them, and their mean."""
+    table = VersionedTable(spark, lake)
+    partition = table.latest().partition_by
+    scored = VersionedTable(spark, scores).read().select(partition, "predictive_wear_score")
+    return (
+        table.read()
+        .selectExpr(partition, "true AS stored")
+        .unionByName(scored, allowMissingColumns=True)
+        .groupBy(partition)
+        .agg(
+            F.expr("count(stored) AS row_count"),
+            F.expr("count(predictive_wear_score) AS scored_count"),
+            F.expr("avg(predictive_wear_score) AS mean_wear_score"),
+        )
+    )
+
+
 def compact_and_score_in_catalog(
     spark: SparkSession, lake: str, scores: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> None:

@@ -3,20 +3,20 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.algorithms.skew import spread
 from millwatch.functions.records import keyed_record
 from millwatch.operators import anomalies
 from millwatch.operators.decoding import decode_readings
 from millwatch.operators.readings import ARRIVAL_ORDER, SERIES, usable
 from millwatch.operators.traffic import LOG_PARTITIONS, with_log_positions
 from millwatch.schemas import BROKER_MESSAGES, READINGS, READING_FIELDS
+from millwatch.sources.sizes import spread
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
 
 
 def decode_archive(spark: SparkSession, data_dir: str, decoded: str) -> None:
     """Decode archived broker messages into a table partitioned by `status`. Rejected ones keep their payload."""
-    messages = decode_readings(spread(read_table(spark, data_dir, BROKER_MESSAGES)))
+    messages = decode_readings(spread(read_table(spark, data_dir, BROKER_MESSAGES), "message_id"))
     rows = messages.withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
     VersionedTable(spark, decoded, "status").replace(rows)
 

@@ -14,6 +14,13 @@ def pending_entries(queue: DataFrame, acks: DataFrame) -> DataFrame:
     return queue.distinct().join(_acknowledged(acks), ENTRY, "left_anti")
 
 
+def next_batches(pending: DataFrame, batch_size: int = BACKLOG_BATCH_SIZE) -> DataFrame:
+    """The entries that each gateway sends next, first in first out, with their `batch_position`."""
+    # Spark applies a rank limit within every input partition first, so a long queue never meets in one task.
+    position = F.row_number().over(Window.partitionBy("gateway_id").orderBy("id"))
+    return pending.withColumn("batch_position", position).where(f"batch_position <= {batch_size}")
+
+
 def backlog_summary(queue: DataFrame, acks: DataFrame, batch_size: int = BACKLOG_BATCH_SIZE) -> DataFrame:
     """Per gateway: its entries, how many are pending and since when, and the id range of its next batch."""
     entries = queue.groupBy(*ENTRY).agg(F.expr("min(created_at) AS created_at"))
@@ -24,15 +31,9 @@ def backlog_summary(queue: DataFrame, acks: DataFrame, batch_size: int = BACKLOG
         F.expr(f"count_if({pending}) AS pending_count"),
         F.expr(f"min(created_at) FILTER (WHERE {pending}) AS oldest_pending_ts"),
     )
-    # Spark applies a rank limit within every input partition first, so a long queue never meets in one task.
-    next_batches = (
-        marked.where(pending)
-        .withColumn("place", F.row_number().over(Window.partitionBy("gateway_id").orderBy("id")))
-        .where(f"place <= {batch_size}")
-        .groupBy("gateway_id")
-        .agg(F.expr("min(id) AS next_first_id"), F.expr("max(id) AS next_last_id"))
-    )
-    return totals.join(next_batches, "gateway_id", "left")
+    heads = next_batches(marked.where(pending), batch_size).groupBy("gateway_id")
+    ranges = heads.agg(F.expr("min(id) AS next_first_id"), F.expr("max(id) AS next_last_id"))
+    return totals.join(ranges, "gateway_id", "left")
 
 
 def in_batches(pending: DataFrame, sent: DataFrame | None = None, batch_size: int = BACKLOG_BATCH_SIZE) -> DataFrame:

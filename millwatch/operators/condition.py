@@ -9,7 +9,7 @@ from millwatch.algorithms.ordering import Ordering
 from millwatch.constants import DAY_MS, HOUR_MS
 from millwatch.functions.scores import SEVERE_SCORE, WORN_SCORE, at_risk, risk_outlook, wear_score
 from millwatch.functions.times import period_end, period_number, utc_date
-from millwatch.operators.enrichment import enrich
+from millwatch.operators.enrichment import with_settings
 from millwatch.operators.readings import ARRIVAL_ORDER, trusted, usable
 
 # The risk rule asks for all three, although pressure never changes its answer.
@@ -122,11 +122,12 @@ def daily_wear(readings: DataFrame) -> DataFrame:
 
 def vibration_trends(readings: DataFrame, assets: DataFrame, min_hours: int = 3) -> DataFrame:
     """A least-squares line through each asset's hourly mean vibration, and the hours until it meets the limit."""
-    points = (
-        enrich(of_metrics(trusted(readings), ["vibration"]), assets)
-        .groupBy("asset_id", "vibration_threshold", period_number("safe_ts", HOUR_MS).alias("hour"))
-        .agg(F.expr("avg(calibrated_value) AS level"))
+    hours = (
+        of_metrics(trusted(readings), ["vibration"])
+        .groupBy("asset_id", period_number("safe_ts", HOUR_MS).alias("hour"))
+        .agg(F.expr("avg(value) AS level"))
     )
+    points = with_settings(hours, assets).withColumn("level", F.expr("level * calibration_constant"))
     lines = points.groupBy("asset_id", "vibration_threshold").agg(
         F.expr("count(*) AS hour_count"),
         F.expr("regr_slope(level, hour) AS slope"),

@@ -18,6 +18,14 @@ def enrich(readings: DataFrame, assets: DataFrame) -> DataFrame:
     return _calibrate(join_dimension(readings, records, ["asset_id"]))
 
 
+def with_settings(summaries: DataFrame, assets: DataFrame) -> DataFrame:
+    """Add `site_id` and the three settings to rows that are already aggregated by asset, so that none is hot.
+
+    Calibration is a factor, so sums and means can be calibrated afterwards and the readings themselves need no join.
+    """
+    return with_defaults(summaries.join(assets.selectExpr("id AS asset_id", *ASSET_STATE), "asset_id", "left"))
+
+
 def enrich_as_of(readings: DataFrame, asset_states: DataFrame, at: str = "safe_ts") -> DataFrame:
     """Like `enrich`, but from the one of the asset's effective states that held at the reading's time `at`.
 

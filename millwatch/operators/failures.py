@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.algorithms.joins import join_as_of, join_dimension
+from millwatch.algorithms.joins import join_as_of
 from millwatch.algorithms.ordering import Ordering
 from millwatch.constants import HOUR_MS
 from millwatch.functions.scores import RISKY_HOURS, at_risk
-from millwatch.sources.scratch import materialize
+from millwatch.sources.scratch import reusable
 
 WARNING_HORIZON_HOURS = 48
 
@@ -15,7 +15,7 @@ WARNING_HORIZON_HOURS = 48
 def with_hours_to_failure(hours: DataFrame, reports: DataFrame) -> DataFrame:
     """Add `hours_to_failure`, from `hour_end` to the asset's first failure at or after it; null if none comes."""
     failures = reports.selectExpr("asset_id", "unix_micros(failed_at) AS failed_us").dropna().distinct()
-    upcoming = join_as_of(hours, failures, "asset_id", "-1000 * hour_end", "-failed_us", "hour_end")
+    upcoming = join_as_of(reusable(hours), failures, "asset_id", "-1000 * hour_end", "-failed_us", "hour_end")
     return upcoming.selectExpr(*hours.columns, f"(failed_us - 1000 * hour_end) / {1000 * HOUR_MS} AS hours_to_failure")
 
 
@@ -25,7 +25,7 @@ def rule_confusion(predictions: DataFrame, reports: DataFrame, assets: DataFrame
         "asset_id", at_risk().alias("flagged"), F.expr(f"(hours_to_failure <= {RISKY_HOURS}) IS TRUE AS failed")
     )
     return (
-        join_dimension(cases, assets.selectExpr("id AS asset_id", "device_class"), ["asset_id"])
+        cases.join(assets.selectExpr("id AS asset_id", "device_class"), "asset_id", "left")
         .groupBy(F.expr("coalesce(device_class, 'UNKNOWN') AS device_class"))
         .agg(
             F.expr("count_if(flagged AND failed) AS true_positives"),
@@ -47,7 +47,7 @@ def rule_lead_times(alerts: DataFrame, reports: DataFrame, horizon_hours: int =
     """
     failures = reports.selectExpr("asset_id", "unix_millis(failed_at) AS failed_ms").dropna().distinct()
     wide_ms = "cast(failed_ms AS decimal(28, 0))"
-    running = materialize(
+    running = reusable(
         Ordering.of(failures, ["asset_id"], ["failed_ms"])
         .preceding(failures, sums={"count": "1L", "total": wide_ms})
         .withColumns({"count": F.expr("coalesce(count, 0) + 1"), "total": F.expr(f"coalesce(total, 0) + {wide_ms}")})
@@ -59,8 +59,8 @@ def rule_lead_times(alerts: DataFrame, reports: DataFrame, horizon_hours: int =
         return found.selectExpr(*rows.columns, f"{so_far} AS {name}")
 
     raised = alerts.where("asset_id IS NOT NULL").select("id", "asset_id", "rule_id", "event_ms")
-    looked_up = with_failures_until(raised, "event_ms", "past")
-    looked_up = with_failures_until(looked_up, f"event_ms + {horizon_hours * HOUR_MS}", "reached")
+    looked_up = reusable(with_failures_until(raised, "event_ms", "past"))
+    looked_up = reusable(with_failures_until(looked_up, f"event_ms + {horizon_hours * HOUR_MS}", "reached"))
     credited = (
         Ordering.of(raised, ["asset_id", "rule_id"], ["event_ms", "id"])
         .preceding(looked_up, maxima={"covered": "reached"})

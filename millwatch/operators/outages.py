@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwatch.algorithms.intervals import merge_intervals, with_covering_period, within_any_interval
 from millwatch.constants import DAY_MS, HOUR_MS
 from millwatch.operators.registry import validity_periods
-from millwatch.sources.scratch import materialize
+from millwatch.sources.scratch import reusable
 
 OUTAGE_STATE = ("asset_id", "start_time", "end_time")
 
@@ -28,7 +28,7 @@ def unmuted(alerts: DataFrame, outages: DataFrame, micros: str, alert_id: str) -
 
 def downtime_report(outages: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each period of downtime with the number of its outages and of the alerts, timed by `event_ms`, that it mutes."""
-    periods = materialize(downtime(outages, "unix_millis"))
+    periods = reusable(downtime(outages, "unix_millis"))
     muted = (
         with_covering_period(alerts, periods, "asset_id", "event_ms", "id")
         .groupBy("asset_id", F.expr("period_start AS start"))

@@ -7,7 +7,7 @@ from millwatch.algorithms.ordering import Ordering
 from millwatch.constants import MAX_CLOCK_DRIFT_MS
 from millwatch.functions.times import clamped
 from millwatch.schemas import READING_FIELDS
-from millwatch.sources.scratch import materialize
+from millwatch.sources.scratch import reusable
 
 SERIES = ("asset_id", "metric_name")
 
@@ -87,7 +87,7 @@ def missing_counter_ranges(readings: DataFrame) -> DataFrame:
     )
     firsts = "filter(sequence(0, 63), bit -> bit_get(seen & ~shiftleft(seen, 1), bit) = 1)"
     lasts = "filter(sequence(0, 63), bit -> bit_get(seen & ~shiftrightunsigned(seen, 1), bit) = 1)"
-    stretches = materialize(
+    stretches = reusable(
         words.selectExpr("series", "base", f"inline(arrays_zip({firsts}, {lasts})) AS (first_bit, last_bit)")
         .selectExpr("series", "base + first_bit AS first_seen", "base + last_bit AS last_seen")
     )

@@ -25,6 +25,14 @@ def minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 MINUTE_AGGREGATES_SQL = sql.minute_windows(sql.USABLE)
 
 
+def asset_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute aggregates of all that an asset sends, for fleets whose devices each measure one thing."""
+    return finish(window_partials(usable(read_table(spark, data_dir, READINGS)), keys=["asset_id"]))
+
+
+ASSET_MINUTES_SQL = sql.minute_windows(sql.USABLE, keys="asset_id")
+
+
 def minute_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute aggregates that the main stream writes for the on-time readings in the broker's messages."""
     output = replay(minute_windows.run, spark, data_dir, messages=BROKER_MESSAGES)
@@ -60,7 +68,7 @@ RECOVERED_MINUTES_SQL = f"""
 def incremental_rollups(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """The hourly and daily rollups after the readings have been merged into them load by load."""
     table = scratch_folder(spark, "rollups")
-    for number, load in enumerate(in_loads(read_table(spark, data_dir, READINGS), min_loads=loads)):
+    for number, load in enumerate(in_loads(read_table(spark, data_dir, READINGS), loads)):
         rollups.merge_load(load, f"load-{number}", table)
     return rollups.read_rollups(spark, table).select("grain", *SERIES, "period_end", *_VALUES, "reading_count")
 

@@ -7,13 +7,20 @@ from millwatch.algorithms.ewma import Ewma
 from millwatch.jobs.telemetry import bootstrap_detector
 from millwatch.operators import anomalies
 from millwatch.operators.alerts import logged_alerts
-from millwatch.operators.breaches import MAX_EPISODE_GAP_MS, breach_rollup, breaches, episodes, with_next_heat
+from millwatch.operators.breaches import (
+    MAX_EPISODE_GAP_MS,
+    breach_rollup,
+    breaches,
+    breaches_of_any_metric,
+    episodes,
+    heat_sequences,
+)
 from millwatch.operators.enrichment import enrich
 from millwatch.operators.readings import DEVICE_ORDER, FINITE, SERIES, usable
 from millwatch.plans import sql
 from millwatch.schemas import ASSETS, READINGS, SITES
 from millwatch.sources.logs import AppendLog
-from millwatch.sources.scratch import materialize, scratch_folder
+from millwatch.sources.scratch import scratch_folder
 from millwatch.sources.tables import read_table, read_tables
 from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import detectors
@@ -69,22 +76,12 @@ BREACH_ROLLUP_SQL = f"""
 
 def vibration_heat_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vibration breach that a temperature breach of the same machine follows within 30 seconds."""
-    breached = materialize(breaches(_calibrated(spark, data_dir)).select(*SERIES, *DEVICE_ORDER, "calibrated_value"))
-    matched = with_next_heat(breached, time="event_ts").where("heat_ts IS NOT NULL")
-    return matched.selectExpr(
-        "record_id AS vibration_record_id",
-        "heat_record_id AS temperature_record_id",
-        "asset_id",
-        "event_ts AS vibration_ts",
-        "heat_ts - event_ts AS gap_ms",
-        "calibrated_value AS vibration_value",
-        "heat_value AS temperature_value",
-    )
+    return heat_sequences(breaches(_calibrated(spark, data_dir)))
 
 
-def _with_first_heat(time: str) -> str:
+def _with_first_heat(time: str, limited: str = sql.calibrated()) -> str:
     """The end of a query over vibration breaches v, each with the first temperature breach h that follows it."""
-    breached = f"(SELECT * FROM {sql.calibrated()} WHERE x > threshold_value)"
+    breached = f"(SELECT * FROM {limited} WHERE x > threshold_value)"
     return f"""
         FROM {breached} v LEFT JOIN {breached} h
           ON h.asset_id = v.asset_id AND h.metric_name = 'temperature' AND h.{time} - v.{time} BETWEEN 1 AND 29999
@@ -92,11 +89,25 @@ def _with_first_heat(time: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY v.record_id ORDER BY h.{time}, h.record_id) = 1"""
 
 
-VIBRATION_HEAT_SQL = f"""
-    SELECT v.record_id AS vibration_record_id, h.record_id AS temperature_record_id, v.asset_id,
-           v.event_ts AS vibration_ts, h.event_ts - v.event_ts AS gap_ms, v.x AS vibration_value,
-           h.x AS temperature_value
-    {_with_first_heat("event_ts")} AND h.record_id IS NOT NULL"""
+_SEQUENCE = """v.record_id AS vibration_record_id, h.record_id AS temperature_record_id, v.asset_id,
+               v.event_ts AS vibration_ts, h.event_ts - v.event_ts AS gap_ms, v.x AS vibration_value,
+               h.x AS temperature_value"""
+
+VIBRATION_HEAT_SQL = f"SELECT {_SEQUENCE} {_with_first_heat('event_ts')} AND h.record_id IS NOT NULL"
+
+
+def any_metric_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pattern by value alone: any reading above the vibration limit, then any above the temperature limit."""
+    return heat_sequences(breaches_of_any_metric(_calibrated(spark, data_dir)))
+
+
+ANY_METRIC_SEQUENCES_SQL = f"""
+    WITH heats AS (
+        SELECT * FROM {sql.calibrated()} WHERE x > temp_threshold
+        QUALIFY row_number() OVER (PARTITION BY asset_id, event_ts ORDER BY record_id) = 1)
+    SELECT {_SEQUENCE}
+    FROM {sql.calibrated()} v ASOF JOIN heats h ON h.asset_id = v.asset_id AND h.event_ts > v.event_ts
+    WHERE v.x > v.vibration_threshold AND h.event_ts - v.event_ts < 30000"""
 
 
 def sequence_warnings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +218,22 @@ ANOMALY_ALERTS_SQL = f"""
     FROM {sql.heat_after_vibration(sql.USABLE)}"""
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str, min_readings: int = anomalies.MIN_STUCK_READINGS) -> DataFrame:
+    """The stretches in which a sensor kept sending one value, during which neither detector can see a fault."""
+    return anomalies.flat_stretches(usable(read_table(spark, data_dir, READINGS)), min_readings)
+
+
+STUCK_SENSORS_SQL = f"""
+    WITH instants AS (SELECT asset_id, metric_name, event_ts, max(value) AS value FROM {sql.USABLE} GROUP BY ALL),
+    numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY asset_id, metric_name ORDER BY event_ts)
+                  - row_number() OVER (PARTITION BY asset_id, metric_name, value ORDER BY event_ts) AS stretch
+        FROM instants)
+    SELECT asset_id, metric_name, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS reading_count,
+           value AS stuck_value
+    FROM numbered GROUP BY asset_id, metric_name, value, stretch HAVING count(*) >= 5"""
+
+
 def clipped_baselines(spark: SparkSession, data_dir: str, rule: Clipping = Clipping()) -> DataFrame:
     """Each sensor's normal level and a suggested limit, after repeatedly removing three-sigma outliers."""
     values = read_table(spark, data_dir, READINGS).dropna(subset=list(SERIES)).where(FINITE)

@@ -14,11 +14,12 @@ from millwatch.plans import (
     enrichment,
     hot_store,
     ingestion,
+    lake,
     maintenance,
     registry,
 )
 
-_MODULES = (ingestion, clocks, registry, enrichment, aggregates, hot_store, detection, alerting, maintenance)
+_MODULES = (ingestion, clocks, registry, enrichment, aggregates, lake, hot_store, detection, alerting, maintenance)
 
 
 def ready_made_queries(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:

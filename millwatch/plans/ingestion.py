@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.algorithms.skew import spread
-from millwatch.constants import HOUR_MS
+from millwatch.constants import BACKLOG_BATCH_SIZE, HOUR_MS
 from millwatch.jobs import telemetry
 from millwatch.jobs.backlog import replay_backlog
 from millwatch.operators import decoding, traffic
-from millwatch.operators.backlog import backlog_summary
+from millwatch.operators.backlog import backlog_summary, next_batches, pending_entries
 from millwatch.operators.readings import first_deliveries, missing_counter_ranges
 from millwatch.plans import sql
 from millwatch.schemas import (
@@ -21,6 +20,7 @@ from millwatch.schemas import (
 )
 from millwatch.sources.logs import AppendLog
 from millwatch.sources.scratch import scratch_folder
+from millwatch.sources.sizes import spread
 from millwatch.sources.tables import read_table, read_tables
 from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import bridge, redeliveries, silences
@@ -53,7 +53,7 @@ DECODED_TELEMETRY_SQL = f"""
 
 def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the alert log as a typed alert, or flagged as unreadable."""
-    decoded = decoding.decode_alerts(spread(read_table(spark, data_dir, ALERT_MESSAGES)))
+    decoded = decoding.decode_alerts(spread(read_table(spark, data_dir, ALERT_MESSAGES), "message_id"))
     return decoded.selectExpr("message_id", "status = 'ok' AS is_valid", *ALERT_FIELDS)
 
 
@@ -168,6 +168,16 @@ BACKLOG_REMAINING_SQL = f"""
     FROM (SELECT DISTINCT gateway_id, id FROM gateway_queue) LEFT JOIN {_PENDING} USING (gateway_id, id) GROUP BY ALL"""
 
 
+def backlog_next_batches(spark: SparkSession, data_dir: str, batch_size: int = BACKLOG_BATCH_SIZE) -> DataFrame:
+    """The messages that each gateway will send first when its link comes back."""
+    heads = next_batches(pending_entries(*read_tables(spark, data_dir, GATEWAY_QUEUE, GATEWAY_ACKS)), batch_size)
+    return heads.select("gateway_id", "id", "batch_position", "topic", "payload")
+
+
+NEXT_BATCHES_SQL = f"""
+    SELECT gateway_id, id, place::INTEGER AS batch_position, topic, payload FROM {_PENDING} WHERE place <= 100"""
+
+
 def backlog_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of what the gateways send once their links are back."""
     output = scratch_folder(spark, "backlog")

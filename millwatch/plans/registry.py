@@ -4,13 +4,13 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.algorithms.skew import spread
 from millwatch.jobs.registry import build_asset_dimension, load_registry
 from millwatch.operators import registry_audit
 from millwatch.operators.registry import SETTINGS, current_rows, flat_records, timeline
 from millwatch.plans import sql
 from millwatch.schemas import ASSETS, BROKER_MESSAGES, CAPTURED_TABLES, ORGANIZATIONS, READINGS, REGISTRY_CHANGES, SITES
 from millwatch.sources.scratch import scratch_folder
+from millwatch.sources.sizes import spread
 from millwatch.sources.tables import read_table, read_tables
 from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import registry
@@ -115,7 +115,7 @@ REGISTRY_COVERAGE_SQL = """
 def topic_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of misconfigured devices, whose topic disagrees with their payload or their registered site."""
     messages, assets = read_tables(spark, data_dir, BROKER_MESSAGES, ASSETS)
-    return registry_audit.topic_mismatches(spread(messages), assets)
+    return registry_audit.topic_mismatches(spread(messages, "message_id"), assets)
 
 
 TOPIC_MISMATCHES_SQL = f"""

@@ -110,9 +110,9 @@ def with_lateness(readings: str = USABLE) -> str:
     return f"(SELECT *, coalesce({NEWEST_BEFORE} - t > 5000, false) AS late FROM {readings})"
 
 
-def minute_windows(readings: str, value: str = "value") -> str:
+def minute_windows(readings: str, value: str = "value", keys: str = "asset_id, metric_name") -> str:
     return f"""
-        SELECT asset_id, metric_name, {period_end("t", 60000)} AS window_end, avg({value}) AS mean_value,
+        SELECT {keys}, {period_end("t", 60000)} AS window_end, avg({value}) AS mean_value,
                min({value}) AS min_value, max({value}) AS max_value, count(*) AS reading_count
         FROM {readings} GROUP BY ALL"""
 

@@ -17,7 +17,7 @@ class Setting:
 
 
 # Input of at most this many bytes on disk is neither measured nor searched for hot keys.
-SMALL_INPUT_BYTES = Setting("spark.millwatch.smallInputBytes", 10 * 1024 * 1024)
+SMALL_INPUT_BYTES = Setting("spark.millwatch.smallInputBytes", 16 * 1024 * 1024)
 
 # A hot key is cut into slices of at least this many rows.
 MIN_SLICE_ROWS = Setting("spark.millwatch.minSliceRows", 50_000)
@@ -37,6 +37,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,23 +1,29 @@
 """Cutting an archived table into consecutive loads by arrival time."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A larger table is cut into more loads, of about this many rows.
-ROWS_PER_LOAD = 2_000_000_000
 
+class Arrivals(NamedTuple):
+    """How many rows a table has, and when the first and the last of them arrived."""
+
+    count: int
+    first_ms: int
+    last_ms: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, arrival: str) -> "Arrivals":
+        return cls(*[figure or 0 for figure in rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()])
 
-def load_bounds(rows: DataFrame, arrival: str, min_loads: int) -> range:
-    """The arrival times at which the second and each later load begins, evenly spaced over the table's time span."""
-    count, first, last = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-    loads = max(min_loads, -(-count // ROWS_PER_LOAD))
-    first, width = (first, (last - first) // loads + 1) if count else (0, 1)
-    return range(first + width, first + loads * width, width)
+    def starts(self, loads: int) -> range:
+        """The times at which that many loads of equal length begin."""
+        width = (self.last_ms - self.first_ms) // loads + 1
+        return range(self.first_ms, self.first_ms + loads * width, width)
 
 
-def in_loads(rows: DataFrame, arrival: str = "ingest_ts", min_loads: int = 3) -> list[DataFrame]:
-    """The table as consecutive loads. Each is a range filter, which lets the scan skip the files of the others."""
-    bounds = list(load_bounds(rows, arrival, min_loads))
-    starts = ["true", *(f"{arrival} >= {bound}" for bound in bounds)]
-    ends = [*(f"{arrival} < {bound}" for bound in bounds), "true"]
-    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+def in_loads(rows: DataFrame, loads: int, arrival: str = "ingest_ts") -> list[DataFrame]:
+    """The table as a few consecutive loads. Each is a range filter, which reaches the scan."""
+    starts = Arrivals.of(rows, arrival).starts(loads)
+    return [rows.where(f"{arrival} >= {start} AND {arrival} < {start + starts.step}") for start in starts]

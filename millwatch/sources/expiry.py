@@ -38,9 +38,9 @@ class Cleanup:
     unused_paths: list[str] = field(default_factory=list)
 
 
-def expire(table: VersionedTable, retention: Retention = Retention()) -> Cleanup:
+def expire(table: VersionedTable, retention: Retention = Retention(), now_ms: int | None = None) -> Cleanup:
     """Expire versions, then release their data and last their records, so that a rerun finishes a stopped cleanup."""
-    storage, now = table.storage, time.time() * 1000
+    storage, now = table.storage, time.time() * 1000 if now_ms is None else now_ms
     numbers, already = table.version_numbers(), table.expired_through()
     superseded = (
         number

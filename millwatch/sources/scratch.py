@@ -7,6 +7,7 @@ import tempfile
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.sources.sizes import is_small
 from millwatch.sources.storage import Storage
 
 
@@ -26,6 +27,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """A derived frame that is about to be read several times. Only a small input is cheaper to work through again."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -24,9 +24,6 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.concurrency import SideBySide
-from millwatch.constants import FOREVER, MAX_CLOCK_DRIFT_MS
+from millwatch.constants import BEGINNING, FOREVER, MAX_CLOCK_DRIFT_MS
 from millwatch.schemas import Table
 from millwatch.sources import kafka
 from millwatch.sources.expiry import expire
@@ -51,15 +51,13 @@ class MicroBatch:
         self._slack_ms = slack_ms
         self._writes = SideBySide(self.spark)
         self._cached: list[DataFrame] = []
-        self._inputs: dict[str, DataFrame] = {}
-        self._clocks: dict[str, int] = {}
+        self._newest: dict[str, int] = {}
 
-    def run(self, step: Callable[["MicroBatch"], None], tables: list[Table]) -> None:
-        """Take the step. The inputs after the first are set aside once, or each use would scan the first as well."""
+    def run(self, step: Callable[["MicroBatch"], None]) -> None:
+        """Take the step. The sources are read once, in a pass that also finds each one's newest arrival."""
         try:
-            for position, table in enumerate(tables):
-                rows = self._rows.where(f"_input = '{table.name}'").select(*table.columns)
-                self._inputs[table.name] = self.cache(rows.hint("rebalance")) if position else rows
+            self._cached.append(self._rows.persist())
+            self._newest = dict(self._rows.groupBy("_input").max("_arrival").collect())
             with self._writes:
                 step(self)
             self._state.save()
@@ -70,21 +68,19 @@ class MicroBatch:
 
     def rows(self, table: Table) -> DataFrame:
         """The new rows of one of the job's inputs."""
-        return self._inputs[table.name]
+        return self._rows.where(f"_input = '{table.name}'").select(*table.columns)
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep a frame that several outputs share, until the step ends."""
+        """Keep a frame until the step ends. It is computed now, or outputs that run side by side would each do so."""
         self._cached.append(rows.persist())
+        rows.select().write.format("noop").mode("append").save()
         return rows
 
     def clock(self, table: Table) -> int:
         """The time before which all rows of an input have arrived. In the draining step that is `FOREVER`."""
         if self._state.is_last:
             return FOREVER
-        if table.name not in self._clocks:
-            newest = self.rows(table).agg(F.max(table.arrival)).first()[0]
-            self._clocks[table.name] = self._state.advance_clock(table.name, newest)
-        return self._clocks[table.name] - self._slack_ms
+        return self._state.advance_clock(table.name, self._newest.get(table.name, BEGINNING)) - self._slack_ms
 
     def event_clock(self, table: Table) -> int:
         """The safe time before which all readings of an input have arrived. The clamp makes this a certainty."""
@@ -104,6 +100,17 @@ class MicroBatch:
         if not self._state.is_last:
             self._writes.start(rows.write.parquet, self._state.folder_for(name, rows.schema))
 
+    def carry_and_use(self, name: str, rows: DataFrame) -> DataFrame:
+        """Hand rows to the next step, and read them back for this one: a plain table whose size is known."""
+        folder = self._state.folder_for(name, rows.schema)
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def carry_time(self, name: str, time_ms: int) -> int:
+        """Hand a time to the next step, and return the one that the previous step handed on."""
+        self._state.advance_clock(name, time_ms)
+        return self._state.inherited_clock(name)
+
     def release(self, name: str, rows: DataFrame, ready: str) -> DataFrame:
         """Of the new rows and those held so far, the ones that meet the SQL condition. The others are held."""
         waiting = self.with_carried(name, rows)
@@ -149,7 +156,9 @@ def run_steps(
     When a job that `holds_rows` back is drained, its last step sees the clocks at `FOREVER` and so releases them all.
     """
     streams = [
-        read_stream(spark, location, table, schedule.max_files).withColumn("_input", F.lit(table.name))
+        read_stream(spark, location, table, schedule.max_files).withColumns(
+            {"_input": F.lit(table.name), "_arrival": F.col(table.arrival)}
+        )
         for table, location in inputs
     ]
     stream = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
@@ -158,8 +167,7 @@ def run_steps(
         state = CarriedState(rows.sparkSession, checkpoint, number)
         if not state.is_saved():
             stream_id = json.loads(Storage(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
-            batch = MicroBatch(rows, batch_name(stream_id, number), output, state, schedule.arrival_slack_ms)
-            batch.run(step, [table for table, _ in inputs])
+            MicroBatch(rows, batch_name(stream_id, number), output, state, schedule.arrival_slack_ms).run(step)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         refuse_if_drained(spark, checkpoint)

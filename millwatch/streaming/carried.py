@@ -68,10 +68,12 @@ class CarriedState:
         self._contents["schemas"][name] = schema.jsonValue()
         return f"{self._staged}/{name}"
 
-    def advance_clock(self, name: str, seen: int | None) -> int:
+    def inherited_clock(self, name: str) -> int:
+        return self._inherited["clocks"].get(name, BEGINNING)
+
+    def advance_clock(self, name: str, seen: int) -> int:
         """Move a clock on to a time that this step has seen. It never goes back."""
-        inherited = self._inherited["clocks"].get(name, BEGINNING)
-        self._contents["clocks"][name] = inherited if seen is None else max(inherited, seen)
+        self._contents["clocks"][name] = max(self.inherited_clock(name), seen)
         return self._contents["clocks"][name]
 
     def is_saved(self) -> bool:

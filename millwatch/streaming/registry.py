@@ -79,8 +79,7 @@ def _follow(batch: MicroBatch, registry: str, table: Table, columns: list[str])
     """A table's surviving rows after this step. Its id and foreign keys are text, as the change log's keys are."""
     exported = exported_states(read_table(batch.spark, registry, table), columns)
     changed = changed_states(batch.rows(REGISTRY_CHANGES), table, columns)
-    states = batch.cache(latest_states(batch.with_carried(table.name, changed, initial=exported)))
-    batch.carry(table.name, states)
+    states = batch.carry_and_use(table.name, latest_states(batch.with_carried(table.name, changed, initial=exported)))
     as_text = [f"string({name}) AS {name}" if name in table.parents else name for name in columns]
     return states.where("present").selectExpr("row_key AS id", *as_text)
 

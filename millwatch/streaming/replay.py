@@ -2,19 +2,24 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.algorithms.skew import spread
 from millwatch.concurrency import SideBySide
 from millwatch.schemas import Table
 from millwatch.session import MIN_REPLAY_DELIVERIES
-from millwatch.sources.arrivals import load_bounds
+from millwatch.sources.arrivals import Arrivals
 from millwatch.sources.scratch import scratch_folder
+from millwatch.sources.sizes import useful_tasks
 from millwatch.sources.storage import Storage
 from millwatch.sources.tables import read_table
 from millwatch.streaming.schedule import Schedule, Until
 
+# A larger table is cut into more deliveries, of about this many rows.
+ROWS_PER_DELIVERY = 2_000_000_000
+
+# Up to this many deliveries, each task of the scan writes its own file for each. Beyond it, rows are gathered first.
+MAX_FILES_PER_TASK = 8
+
 
 def replay(job: Callable, spark: SparkSession, data_dir: str, **arguments) -> str:
     """Run a job's `run` function over the tables in `data_dir` to the end, and return its output folder.
@@ -38,21 +43,30 @@ def deliveries(spark: SparkSession, data_dir: str, tables: dict[str, Table]) ->
 
     The first table sets the spans. It is delivered even if it is empty, so that a job always creates its outputs.
     """
-    leading = next(iter(tables.values()))
-    bounds = load_bounds(read_table(spark, data_dir, leading), leading.arrival, MIN_REPLAY_DELIVERIES.of(spark))
+    first_inbox, leading = next(iter(tables.items()))
+    archive = read_table(spark, data_dir, leading)
+    arrivals = Arrivals.of(archive, leading.arrival)
+    starts = arrivals.starts(max(MIN_REPLAY_DELIVERIES.of(spark), arrivals.count // ROWS_PER_DELIVERY + 1))
+    rows_per_file = arrivals.count // (len(starts) * useful_tasks(archive)) + 1
     with SideBySide(spark) as copies:
         for inbox, table in tables.items():
-            elapsed = f"{table.arrival} - {bounds.start - bounds.step}"
-            span = f"greatest(0, least({len(bounds)}, ({elapsed}) DIV {bounds.step}))"
-            rows = spread(read_table(spark, data_dir, table)).withColumn("delivery", F.expr(span))
-            copies.start(rows.write.partitionBy("delivery").parquet, f"{inbox}/_waiting")
+            writer = _with_delivery(read_table(spark, data_dir, table), table, starts).write.partitionBy("delivery")
+            if inbox == first_inbox:
+                writer = writer.option("maxRecordsPerFile", rows_per_file)
+            copies.start(writer.parquet, f"{inbox}/_waiting")
 
-    first_inbox = next(iter(tables))
     storage = Storage(spark, first_inbox)
-    for number in range(len(bounds) + 1):
+    for number in range(len(starts)):
         for inbox in tables:
             if storage.exists(f"{inbox}/_waiting/delivery={number}"):
                 storage.publish(f"{inbox}/_waiting/delivery={number}", f"{inbox}/delivery={number}")
-        if number == len(bounds) and not storage.names(first_inbox):
-            read_table(spark, data_dir, leading).write.parquet(f"{first_inbox}/delivery={number}")
-        yield number == len(bounds)
+        is_last = number == len(starts) - 1
+        if is_last and not arrivals.count:
+            archive.write.parquet(f"{first_inbox}/delivery={number}")
+        yield is_last
+
+
+def _with_delivery(rows: DataFrame, table: Table, starts: range) -> DataFrame:
+    span = f"({table.arrival} - {starts.start}) DIV {starts.step}"
+    placed = rows.selectExpr("*", f"greatest(0, least({len(starts) - 1}, {span})) AS delivery")
+    return placed if len(starts) <= MAX_FILES_PER_TASK else placed.hint("rebalance", "delivery")

@@ -80,7 +80,7 @@ def _readings(chance: random.Random, count: int) -> list[dict]:
 
 def _message(chance: random.Random, sent: dict) -> dict:
     row = message(sent)
-    odd_topics = ["site/2/asset/pump/rpm", "site//asset//", "site/1/asset/pump", "Site/1/asset/a/b", "site/1/asset/a/b/"]
+    odd_topics = ["site/2/asset/pump/rpm", "site//asset//", "site/1/asset/fan", "Site/1/asset/a/b", "site/1/asset/a/b/"]
     topic = chance.choice(odd_topics) if chance.random() < 0.1 else row["topic"]
     return row | {"topic": topic, "payload": _sometimes_spoiled(chance, row["payload"])}
 
