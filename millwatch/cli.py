@@ -46,6 +46,11 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
     return spark.read.parquet(output)
 
 
+def list_queries() -> str:
+    """List the ready-made queries with what each returns."""
+    return "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in ready_made_queries().items())
+
+
 STREAMS = {
     "bridge": bridge.run,
     "forward": bridge.forward,
@@ -103,7 +108,7 @@ BATCH_JOBS = {
     "learn-modes": operating_modes.learn_modes,
 }
 
-COMMANDS = {"query": run_query, **STREAMS, **BATCH_JOBS}
+COMMANDS = {"query": run_query, "list-queries": list_queries, **STREAMS, **BATCH_JOBS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -111,8 +116,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millwatch").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"millwatch {options['command']}")
-    result = _call(COMMANDS[options["command"]], options | {"spark": spark})
+    command = COMMANDS[options["command"]]
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = SparkSession.getActiveSession() or build_session(f"millwatch {options['command']}")
+    result = _call(command, options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

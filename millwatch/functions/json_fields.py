@@ -5,6 +5,8 @@ that comes from a misconfigured device, so here a field counts only if it has th
 
 To tell the types apart in a single parse, every JSON string, keys included, first gets a leading mark, and all values
 are then read as text: `{"a": "5", "b": 5}` becomes the document `~a -> ~5, ~b -> 5`.
+
+Spark's parser refuses a key of 50,000 characters or more, so such an object counts as malformed.
 """
 
 from collections.abc import Iterable

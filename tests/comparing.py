@@ -1,5 +1,7 @@
 """Comparing results as multisets of rows, with each other and with what DuckDB computes."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -39,6 +41,12 @@ def values(rows: DataFrame, column: str, order: str | None = None) -> list:
     return [value for value, _ in sorted(pairs, key=lambda pair: (pair[1] is not None, pair[1]))]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Order does not matter, NaN equals NaN, and floats may differ by rounding."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
