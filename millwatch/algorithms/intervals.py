@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.algorithms import skew
 from millwatch.algorithms.joins import join_as_of
 from millwatch.algorithms.ordering import Ordering
 
@@ -28,23 +29,24 @@ def with_covering_period(rows: DataFrame, periods: DataFrame, key: str, at: str,
     return latest.withColumn("period_start", F.expr(f"if({at} < _period_end, period_start, NULL)")).drop("_period_end")
 
 
-def within_any_interval(
-    rows: DataFrame, intervals: DataFrame, key: str, at: str, condition: str, cell_widths: Sequence[int]
+def ids_within_intervals(
+    rows: DataFrame, intervals: DataFrame, key: str, at: str, row_id: str, condition: str, cell_widths: Sequence[int]
 ) -> DataFrame:
-    """The distinct rows whose `at` lies in one of their key's intervals that also meets `condition`.
+    """The `row_id` of each row whose `at` lies in one of its key's intervals that also meets `condition`.
 
     This is for intervals that cannot be merged because the condition differs between them. Each is filed under
     the one or two cells it touches in the finest of several grids whose cells are at least as long as it is.
-    A row looks into its own cell of each grid, so it meets only the intervals near it, not all of its key's.
+    A row looks into its own cell of each grid, so it meets only the intervals near it. Crowded cells are sliced.
     """
-    grids = [*cell_widths, 2**63 - 1]
+    grids, cell = [*cell_widths, 2**63 - 1], [key, "_width", "_cell"]
     fitting = " ".join(f"WHEN try_subtract(end, start) <= {width} THEN {width}L" for width in cell_widths)
-    filed = (
-        intervals.withColumnRenamed(key, "_key")
-        .selectExpr("*", f"CASE {fitting} ELSE {grids[-1]}L END AS _width")
-        .selectExpr("*", "explode(sequence(start DIV _width, end DIV _width)) AS _cell")
-    )
-    lookups = rows.selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in grids)})) AS _grid")
-    nearby = f"{key} = _key AND _grid = _width AND ({at}) DIV _grid = _cell"
+    sized = intervals.selectExpr("*", f"CASE {fitting} ELSE {grids[-1]}L END AS _width")
+    filed = sized.selectExpr("*", "explode(sequence(start DIV _width, end DIV _width)) AS _cell")
+    lookups = rows.selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in grids)})) AS _width")
+    lookups = lookups.selectExpr("*", f"({at}) DIV _width AS _cell")
+    if cuts := skew.find_cuts(lookups, cell, [row_id]):
+        lookups, filed = skew.with_slices(lookups, cell, [row_id], cuts), skew.in_every_slice(filed, cell, cuts)
+        cell.append(skew.SLICE)
+    nearby = " AND ".join(f"lookups.{name} = filed.{name}" for name in cell)
     covered = F.expr(f"{nearby} AND {at} >= start AND {at} < end AND ({condition})")
-    return lookups.join(filed, covered, "left_semi").drop("_grid").distinct()
+    return lookups.alias("lookups").join(filed.alias("filed"), covered, "left_semi").select(row_id).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millwatch.algorithms import skew
 from millwatch.algorithms.ordering import Ordering
 from millwatch.session import MAX_BROADCAST_BYTES
+from millwatch.sources.scratch import reusable
 from millwatch.sources.sizes import is_small
 
 # A broadcast as-of lookup inspects up to twice the square root of a key's versions for each row.
@@ -22,7 +23,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     A dimension within the broadcast limit spares the facts their shuffle. Of a larger one only the rows of hot
     keys are broadcast, at most `skew.MAX_SLICES` of them, so what is shuffled is evenly spread.
     """
-    keys = list(keys)
+    keys, dimension = list(keys), reusable(dimension)
     if is_small(dimension) or _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = skew.is_hot(keys, skew.find_cuts(facts, keys))
@@ -39,6 +40,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
     instead. Versions are flat, have a key, and are unique by key and `since`. `row_id` is a whole number that
     tells rows of equal key and time apart, so that even those can be split over tasks.
     """
+    versions = reusable(versions)
     attached = ", ".join(name for name in versions.columns if name != key)
     packed = versions.selectExpr(key, f"bigint({since}) AS _time", f"struct({attached}) AS _version")
     if not is_small(rows) and _suits_lookup(versions, key):

@@ -59,6 +59,24 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts
     return rows.drop("_place", "_cuts")
 
 
+def in_every_slice(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Cut]) -> DataFrame:
+    """Repeat each row for every `SLICE` of its key, to be joined with rows that are sliced by one order column."""
+    earliest = with_slices(rows, keys, [], cuts).withColumnRenamed(SLICE, "_first_slice")
+    latest = with_slices(earliest, keys, [f"{2**63 - 1}L"], cuts)
+    return latest.withColumn(SLICE, F.explode(F.sequence("_first_slice", SLICE))).drop("_first_slice")
+
+
+def in_own_tasks(rows: DataFrame, group: Column, task_counts: dict) -> DataFrame:
+    """Give each value of `group` its number of tasks to itself.
+
+    A row's task follows from its content, so a retried task gets the same rows.
+    """
+    bounds = [0, *itertools.accumulate(task_counts.values())]
+    ranges = dict(zip(task_counts, zip(bounds, task_counts.values())))
+    own = F.from_json(F.lit(json.dumps(ranges)), "map<string, array<int>>")[group.cast("string")]
+    return rows.repartitionById(max(bounds[-1], 1), own[0] + F.pmod(F.hash(*rows.columns), own[1]))
+
+
 def _sample(places: DataFrame) -> list[Cut]:
     """A sorted, uniform sample with `SAMPLES_PER_SLICE` rows per slice, from one pass over the rows.
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.algorithms.skew import in_own_tasks
 from millwatch.constants import MAX_FILE_BYTES
 from millwatch.sources.versioned import Version, VersionedTable, partition_of
 
@@ -102,16 +103,9 @@ def _files_needed(files: Files, limit: int) -> int:
 
 
 def _in_files(rows: DataFrame, partition_by: str | None, file_counts: dict[str | None, int]) -> DataFrame:
-    """One task per file to be written. A row's file follows from its content, so a retried task gets the same rows."""
-    tasks, first_tasks, counts = 0, [], []
-    for partition, count in file_counts.items():
-        first_tasks += [F.lit(partition or ""), F.lit(tasks)]
-        counts += [F.lit(partition or ""), F.lit(count)]
-        tasks += count
-    key = F.col(partition_by).cast("string") if partition_by else F.lit("")
-    task = F.create_map(first_tasks)[key] + F.pmod(F.hash(*rows.columns), F.create_map(counts)[key])
+    partition = F.col(partition_by) if partition_by else F.lit("")
+    shuffled = in_own_tasks(rows, partition, {value or "": count for value, count in file_counts.items()})
     order = [name for name in (partition_by, *CLUSTERING) if name in rows.columns]
-    shuffled = rows.repartitionById(tasks, task)
     return shuffled.sortWithinPartitions(*order) if order else shuffled
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.algorithms.intervals import merge_intervals, with_covering_period, within_any_interval
-from millwatch.constants import DAY_MS, HOUR_MS
+from millwatch.algorithms.intervals import ids_within_intervals, merge_intervals, with_covering_period
+from millwatch.constants import DAY_MS, FOREVER, HOUR_MS
 from millwatch.operators.registry import validity_periods
 from millwatch.sources.scratch import reusable
 
@@ -43,26 +43,36 @@ def downtime_report(outages: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def with_muted_as_planned(alerts: DataFrame, outage_states: DataFrame) -> DataFrame:
-    """Add `muted`: whether `alert_ts` lies in an outage of the asset as the plan stood when the alert arrived."""
+def outage_plans(outage_states: DataFrame) -> DataFrame:
+    """Each version of each outage: the milliseconds from `start` to `end` that it mutes, and when it was the plan."""
 
     def first_ms_from(time: str) -> str:
         return f"unix_millis({time}) + int(unix_micros({time}) % 1000 <> 0)"
 
     plans = validity_periods(outage_states, OUTAGE_STATE).selectExpr(
+        "xxhash64(row_key, version_no) AS plan_id",
         "asset_id",
         "valid_from_ms",
         "valid_to_ms",
         f"{first_ms_from('start_time')} AS start",
         f"{first_ms_from('end_time')} AS end",
     )
-    muted = within_any_interval(
-        alerts.select("message_id", "asset_id", "alert_ts", "ingest_ts"),
-        plans.where("start < end"),
-        "asset_id",
-        "alert_ts",
-        "ingest_ts >= valid_from_ms AND ingest_ts < valid_to_ms",
-        OUTAGE_GRIDS_MS,
+    return plans.where("asset_id IS NOT NULL AND start < end")
+
+
+def with_muted_as_planned(alerts: DataFrame, plans: DataFrame, since_ms: int) -> DataFrame:
+    """Add `muted`: whether `alert_ts` lies in an outage of the asset as the plan stood when the alert arrived.
+
+    All alerts have arrived since `since_ms`. The plans that have stood unchanged for that long hold for all of them,
+    and are merged. Only the others are matched one by one.
+    """
+    standing = f"valid_from_ms <= {since_ms} AND valid_to_ms = {FOREVER}"
+    in_force = "ingest_ts >= valid_from_ms AND ingest_ts < valid_to_ms"
+    changing = plans.where(f"NOT ({standing})")
+    matched = ids_within_intervals(alerts, changing, "asset_id", "alert_ts", "message_id", in_force, OUTAGE_GRIDS_MS)
+    periods = merge_intervals(plans.where(standing), "asset_id", "plan_id")
+    return (
+        with_covering_period(alerts, periods, "asset_id", "alert_ts", "message_id")
+        .join(matched.selectExpr("*", "true AS matched"), "message_id", "left")
+        .selectExpr(*alerts.columns, "period_start IS NOT NULL OR matched IS TRUE AS muted")
     )
-    marked = alerts.join(muted.selectExpr("message_id", "true AS muted"), "message_id", "left")
-    return marked.fillna({"muted": False})

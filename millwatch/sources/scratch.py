@@ -3,6 +3,8 @@
 import atexit
 import contextlib
 import tempfile
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.sources.sizes import is_small
 from millwatch.sources.storage import Storage
 
+_call_when_done = ContextVar("call_when_done", default=atexit.register)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in shared storage, removed when the program ends."""
+    """A new folder in shared storage. It is removed when the enclosing `scratch_scope` ends, or else the program."""
     root = _shared_root(spark)
     storage = Storage(spark, root)
     folder = storage.new_path(root, f"millwatch-{purpose}-")
-    atexit.register(_discard, storage, folder)
+    _call_when_done.get()(_discard, storage, folder)
     return folder
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block whose scratch folders go when it ends, for programs that run long. Frames that read them go too."""
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_call_when_done.reset, _call_when_done.set(cleanup.callback))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage. This cuts its lineage in a way that outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -32,6 +42,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

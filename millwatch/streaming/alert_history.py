@@ -13,15 +13,17 @@ from millwatch.algorithms.ordering import Ordering
 from millwatch.algorithms.picking import first_per_key
 from millwatch.operators.alerts import with_event_ms
 from millwatch.operators.decoding import ALERT_REQUIREMENTS, with_alert_fields
+from millwatch.operators.readings import first_unmet
 from millwatch.operators.registry import with_defaults
 from millwatch.schemas import ALERTS_HISTORY, ALERT_MESSAGES, ASSETS
+from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.intake import accepted
 from millwatch.streaming.schedule import Schedule
 
-REQUIREMENTS = ALERT_REQUIREMENTS | {"no_time": "alert_ts IS NOT NULL", "unknown_asset": "registered"}
+REQUIREMENTS = ALERT_REQUIREMENTS | {"no_time": "alert_ts IS NOT NULL"}
 
 # What makes two alerts the same one. A null metric equals another null metric.
 IDENTITY = ("asset_id", "rule_id", "metric_name", "event_ms")
@@ -37,16 +39,20 @@ def run(
         last_id = exported.agg(F.max("id")).first()[0] or 0
         history.append(exported.selectExpr("*", "bigint(NULL) AS message_id"), notes={"last_id": last_id})
 
+    def decode(messages: DataFrame) -> DataFrame:
+        return with_alert_fields(messages).withColumn("reason", first_unmet(REQUIREMENTS)).drop("document")
+
     def step(batch: MicroBatch) -> None:
         assets = read_table(batch.spark, registry, ASSETS).selectExpr("id AS asset_id", "true AS registered")
-        decoded = join_dimension(with_alert_fields(batch.rows(ALERT_MESSAGES)), assets, ["asset_id"])
-        arrived = accepted(batch, decoded, ALERT_MESSAGES, REQUIREMENTS).withColumnRenamed("alert_ts", "event_ms")
+        reason = F.coalesce("reason", first_unmet({"unknown_asset": "registered"}))
+        judged = join_dimension(batch.rows(ALERT_MESSAGES), assets, ["asset_id"]).withColumn("reason", reason)
+        arrived = accepted(batch, judged, ALERT_MESSAGES).withColumnRenamed("alert_ts", "event_ms")
         stored = batch.table("history")
-        unseen = batch.cache(_not_yet_stored(arrived, stored.read()))
+        unseen = materialize(_not_yet_stored(arrived, stored.read()))
         last_id = stored.latest().notes["last_id"]
         batch.commit("history", _as_history(unseen, last_id), notes={"last_id": last_id + unseen.count()})
 
-    return run_steps(spark, [(ALERT_MESSAGES, alerts)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(ALERT_MESSAGES, alerts, decode)], step, output, checkpoint, schedule)
 
 
 def _not_yet_stored(arrived: DataFrame, history: DataFrame) -> DataFrame:

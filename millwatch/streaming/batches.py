@@ -8,9 +8,9 @@ and carry what they must remember to the next one as small tables beside the che
 import functools
 import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.concurrency import SideBySide
@@ -19,6 +19,7 @@ from millwatch.schemas import Table
 from millwatch.sources import kafka
 from millwatch.sources.expiry import expire
 from millwatch.sources.logs import AppendLog, PointLog, batch_name, batch_progress
+from millwatch.sources.scratch import scratch_scope, write_and_read
 from millwatch.sources.storage import Storage
 from millwatch.sources.tables import empty_frame, read_stream
 from millwatch.sources.versioned import VersionedTable
@@ -35,6 +36,24 @@ STEP_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Input:
+    """A table that is streamed from a location.
+
+    `prepare` is the job's work per row, such as decoding or choosing columns. It runs in the stream's own plan, where
+    Spark can prune the source for it, and must keep the table's arrival column.
+    """
+
+    table: Table
+    location: str
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self, spark: SparkSession, max_files: int | None) -> DataFrame:
+        rows = read_stream(spark, self.location, self.table, max_files)
+        rows = rows if self.prepare is None else self.prepare(rows)
+        return rows.selectExpr("*", f"'{self.table.name}' AS _input", f"{self.table.arrival} AS _arrival")
+
+
 class MicroBatch:
     """One step of a job: its new rows, what the previous step carried over, and its outputs.
 
@@ -42,10 +61,13 @@ class MicroBatch:
     repeated step starts from the same state, and its outputs recognise it by its `name`.
     """
 
-    def __init__(self, rows: DataFrame, name: str, output: str, state: CarriedState, slack_ms: int):
+    def __init__(
+        self, rows: DataFrame, columns: dict[str, list[str]], name: str, output: str, state: CarriedState, slack_ms: int
+    ):
         self.spark = rows.sparkSession
         self.name = name
         self._rows = rows
+        self._columns = columns
         self._output = output
         self._state = state
         self._slack_ms = slack_ms
@@ -58,7 +80,7 @@ class MicroBatch:
         try:
             self._cached.append(self._rows.persist())
             self._newest = dict(self._rows.groupBy("_input").max("_arrival").collect())
-            with self._writes:
+            with scratch_scope(), self._writes:
                 step(self)
             self._state.save()
         finally:
@@ -67,8 +89,8 @@ class MicroBatch:
                 frame.unpersist()
 
     def rows(self, table: Table) -> DataFrame:
-        """The new rows of one of the job's inputs."""
-        return self._rows.where(f"_input = '{table.name}'").select(*table.columns)
+        """The new rows of one of the job's inputs, as it has prepared them."""
+        return self._rows.where(f"_input = '{table.name}'").selectExpr(*self._columns[table.name])
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep a frame until the step ends. It is computed now, or outputs that run side by side would each do so."""
@@ -102,9 +124,7 @@ class MicroBatch:
 
     def carry_and_use(self, name: str, rows: DataFrame) -> DataFrame:
         """Hand rows to the next step, and read them back for this one: a plain table whose size is known."""
-        folder = self._state.folder_for(name, rows.schema)
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return write_and_read(rows, self._state.folder_for(name, rows.schema))
 
     def carry_time(self, name: str, time_ms: int) -> int:
         """Hand a time to the next step, and return the one that the previous step handed on."""
@@ -144,30 +164,26 @@ class MicroBatch:
 
 def run_steps(
     spark: SparkSession,
-    inputs: list[tuple[Table, str]],
+    inputs: list[Input],
     step: Callable[[MicroBatch], None],
     output: str,
     checkpoint: str,
     schedule: Schedule,
     holds_rows: bool = False,
 ) -> StreamingQuery:
-    """Stream the inputs, each a table with its location and the largest first, and call `step` on every micro-batch.
+    """Stream the inputs together, and call `step` on every micro-batch.
 
     When a job that `holds_rows` back is drained, its last step sees the clocks at `FOREVER` and so releases them all.
     """
-    streams = [
-        read_stream(spark, location, table, schedule.max_files).withColumns(
-            {"_input": F.lit(table.name), "_arrival": F.col(table.arrival)}
-        )
-        for table, location in inputs
-    ]
+    streams = [source.read(spark, schedule.max_files) for source in inputs]
+    columns = {source.table.name: rows.drop("_input", "_arrival").columns for source, rows in zip(inputs, streams)}
     stream = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
 
     def take_step(rows: DataFrame, number: int) -> None:
         state = CarriedState(rows.sparkSession, checkpoint, number)
         if not state.is_saved():
             stream_id = json.loads(Storage(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
-            MicroBatch(rows, batch_name(stream_id, number), output, state, schedule.arrival_slack_ms).run(step)
+            MicroBatch(rows, columns, batch_name(stream_id, number), output, state, schedule.arrival_slack_ms).run(step)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         refuse_if_drained(spark, checkpoint)
@@ -176,7 +192,7 @@ def run_steps(
         take_step(rows, number)
 
     drains = holds_rows and schedule.until is Until.DRAINED
-    comes_in_one_batch = schedule.max_files is None and not any(kafka.is_topic(location) for _, location in inputs)
+    comes_in_one_batch = schedule.max_files is None and not any(kafka.is_topic(source.location) for source in inputs)
     if drains and comes_in_one_batch:
         declare_last_step(spark, checkpoint)
     query = schedule.start(spark, stream.writeStream.foreachBatch(on_batch), checkpoint)

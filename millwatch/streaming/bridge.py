@@ -13,7 +13,7 @@ from millwatch.operators.decoding import decode_readings
 from millwatch.schemas import BROKER_MESSAGES, READING_FIELDS
 from millwatch.sources import kafka
 from millwatch.sources.logs import AppendLog
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.schedule import Schedule
 
 
@@ -27,13 +27,16 @@ def run(
 ) -> StreamingQuery:
     """Bridge the broker's sensor messages to the raw telemetry log, keeping seven fields and keying by asset."""
 
+    def decode(arrived: DataFrame) -> DataFrame:
+        return decode_readings(arrived.where(topic_matches("topic", topics)))
+
     def step(batch: MicroBatch) -> None:
-        decoded = batch.cache(decode_readings(batch.rows(BROKER_MESSAGES).where(topic_matches("topic", topics))))
+        decoded = batch.rows(BROKER_MESSAGES)
         valid = decoded.where("status = 'ok'")
         batch.append("telemetry", valid.select("message_id", "topic", *keyed_record(READING_FIELDS), "ingest_ts"))
         batch.append("quarantine", decoded.where("status <> 'ok'").select(*BROKER_MESSAGES.columns, "status"))
 
-    return run_steps(spark, [(BROKER_MESSAGES, messages)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(BROKER_MESSAGES, messages, decode)], step, output, checkpoint, schedule)
 
 
 def read_telemetry(spark: SparkSession, output: str) -> DataFrame:

@@ -10,7 +10,7 @@ from millwatch.operators.enrichment import enrich, lake_rows
 from millwatch.operators.registry import with_site
 from millwatch.schemas import ASSETS, READINGS, SITES
 from millwatch.sources.tables import read_tables
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.intake import usable_readings
 from millwatch.streaming.schedule import Schedule
 
@@ -27,4 +27,4 @@ def run(
         assets, sites = read_tables(batch.spark, registry, ASSETS, SITES)
         batch.commit("lake", lake_rows(with_site(enrich(usable_readings(batch), assets), sites)), "event_date")
 
-    return run_steps(spark, [(READINGS, readings)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(READINGS, readings)], step, output, checkpoint, schedule)

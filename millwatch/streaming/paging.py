@@ -11,14 +11,15 @@ from millwatch.functions.topics import topic_matches
 from millwatch.operators.alerts import alert_records
 from millwatch.operators.breaches import breaches
 from millwatch.operators.enrichment import enrich
-from millwatch.operators.outages import OUTAGE_STATE, unmuted, with_muted_as_planned
+from millwatch.operators.outages import OUTAGE_STATE, outage_plans, unmuted, with_muted_as_planned
 from millwatch.operators.paging import ASSET_AND_RULE, Pager
 from millwatch.schemas import ALERT_KEYS, ALERT_MESSAGES, ASSETS, BROKER_MESSAGES, PLANNED_OUTAGES, REGISTRY_CHANGES
+from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_tables
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.detectors import DETECTOR_COLUMNS, heat_alerts
 from millwatch.streaming.enrichment import follow_table, registry_clock
-from millwatch.streaming.intake import alerts_in, readings_in
+from millwatch.streaming.intake import alerts_in, judge_alerts, judge_readings, readings_in
 from millwatch.streaming.schedule import Schedule
 
 # An alert must have a key for its value, whatever that key holds.
@@ -39,8 +40,11 @@ def run(
     """
     pager = Pager("ingest_ts", "message_id", quiet_ms=quiet_ms)
 
+    def decode(messages: DataFrame) -> DataFrame:
+        return judge_alerts(messages, ["triggered_value"], {"no_value": NAMES_A_VALUE})
+
     def step(batch: MicroBatch) -> None:
-        arrived = alerts_in(batch, ["triggered_value"], {"no_value": NAMES_A_VALUE})
+        arrived = alerts_in(batch)
         decided = _page(batch, pager, arrived, batch.clock(ALERT_MESSAGES))
         counted = batch.carried("suppressed_counts")
         ordering = Ordering.of(arrived, ASSET_AND_RULE, ["ingest_ts", "message_id"])
@@ -54,7 +58,7 @@ def run(
         batch.carry("suppressed_counts", totals)
         batch.merge("suppressed_counts", totals, lambda _, newer: newer)
 
-    return run_steps(spark, [(ALERT_MESSAGES, alerts)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(ALERT_MESSAGES, alerts, decode)], step, output, checkpoint, schedule)
 
 
 def run_with_outages(
@@ -75,18 +79,21 @@ def run_with_outages(
     """
     pager = Pager("ingest_ts", "message_id", quiet_ms=quiet_ms)
 
+    def decode(messages: DataFrame) -> DataFrame:
+        return judge_alerts(messages, ["alert_ts"], {"no_time": "alert_ts IS NOT NULL"})
+
     def step(batch: MicroBatch) -> None:
-        arrived = alerts_in(batch, ["alert_ts"], {"no_time": "alert_ts IS NOT NULL"})
+        arrived = alerts_in(batch)
         known_until = registry_clock(batch, ALERT_MESSAGES, max_change_delay_ms)
         decided_until = min(known_until, batch.clock(ALERT_MESSAGES))
-        outages = follow_table(batch, registry, PLANNED_OUTAGES, OUTAGE_STATE, decided_until)
+        plans = materialize(outage_plans(follow_table(batch, registry, PLANNED_OUTAGES, OUTAGE_STATE, decided_until)))
         ready = batch.release("alerts", arrived, f"ingest_ts < {known_until}")
-        judged = batch.cache(with_muted_as_planned(ready, outages))
+        judged = materialize(with_muted_as_planned(ready, plans, batch.carry_time("decided", decided_until)))
         decided = _page(batch, pager, judged.where("NOT muted").drop("muted"), decided_until)
         audible = decided.selectExpr(*arrived.columns, "if(paged, 'paged', 'suppressed') AS outcome")
         batch.append("decisions", audible.union(judged.where("muted").selectExpr(*arrived.columns, "'muted'")))
 
-    inputs = [(ALERT_MESSAGES, alerts), (REGISTRY_CHANGES, changes)]
+    inputs = [Input(ALERT_MESSAGES, alerts, decode), Input(REGISTRY_CHANGES, changes)]
     return run_steps(spark, inputs, step, output, checkpoint, schedule, holds_rows=True)
 
 
@@ -106,22 +113,25 @@ def run_from_sensors(
     """
     pager = Pager("alert_ts", "record_id", quiet_ms=quiet_ms)
 
+    def decode(arrived: DataFrame) -> DataFrame:
+        return judge_readings(arrived.where(topic_matches("topic")))
+
     def step(batch: MicroBatch) -> None:
         assets, outages = read_tables(batch.spark, registry, ASSETS, PLANNED_OUTAGES)
-        readings = readings_in(batch, batch.rows(BROKER_MESSAGES).where(topic_matches("topic")))
-        breached = breaches(enrich(readings, assets)).select(*DETECTOR_COLUMNS, "threshold_value")
+        breached = breaches(enrich(readings_in(batch), assets)).select(*DETECTOR_COLUMNS, "threshold_value")
         now = batch.event_clock(BROKER_MESSAGES)
-        raised = batch.cache(heat_alerts(batch, batch.release("breaches", breached, f"safe_ts < {now}")))
+        raised = materialize(heat_alerts(batch, batch.release("breaches", breached, f"safe_ts < {now}")))
         batch.append("alerts", alert_records(raised, logged_at="alert_ts"))
         _page(batch, pager, unmuted(raised, outages, "1000 * alert_ts", "record_id"), now)
 
-    return run_steps(spark, [(BROKER_MESSAGES, messages)], step, output, checkpoint, schedule, holds_rows=True)
+    inputs = [Input(BROKER_MESSAGES, messages, decode)]
+    return run_steps(spark, inputs, step, output, checkpoint, schedule, holds_rows=True)
 
 
 def _page(batch: MicroBatch, pager: Pager, alerts: DataFrame, now: int) -> DataFrame:
     """Decide on a step's alerts and append the pages. No later step brings an alert from before `now`."""
     earlier = batch.carried("last_pages")
-    decided = batch.cache(pager.decide(alerts, earlier))
+    decided = materialize(pager.decide(alerts, earlier))
     batch.append("pages", decided.where("paged").select(*alerts.columns))
     batch.carry("last_pages", pager.last_pages(decided, earlier, now))
     return decided

@@ -8,7 +8,7 @@ from millwatch.algorithms.picking import last_per_key
 from millwatch.algorithms.throttle import Throttle
 from millwatch.operators.readings import ARRIVAL_ORDER
 from millwatch.schemas import READINGS
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.schedule import Schedule
 
 MEMORY_MS = 600_000
@@ -40,4 +40,4 @@ def run(
         recent = batch.with_carried("recent", passes).where(f"passed_ts > {batch.clock(READINGS) - memory_ms}")
         batch.carry("recent", last_per_key(recent, IDENTITY, ["passed_ts"]))
 
-    return run_steps(spark, [(READINGS, readings)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(READINGS, readings)], step, output, checkpoint, schedule)

@@ -18,9 +18,10 @@ from millwatch.operators.registry import (
     latest_states,
 )
 from millwatch.schemas import ASSETS, CAPTURED_TABLES, ORGANIZATIONS, REGISTRY_CHANGES, SITES, Table
+from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.schedule import Schedule
 
 
@@ -41,7 +42,7 @@ def run_sync(
             batch.merge(table.name, states, lambda stored, newer: latest_states(stored.unionByName(newer)))
         batch.append("suspect_changes", _suspect(arrived))
 
-    return run_steps(spark, [(REGISTRY_CHANGES, changes)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(REGISTRY_CHANGES, changes)], step, output, checkpoint, schedule)
 
 
 def read_copy(spark: SparkSession, output: str, table: Table) -> DataFrame:
@@ -64,7 +65,7 @@ def run_records(
         sites = _follow(batch, registry, SITES, ["org_id", "name", "location", "timezone"])
         assets = _follow(batch, registry, ASSETS, ["device_class", *ASSET_STATE])
         arrived = batch.rows(REGISTRY_CHANGES)
-        affected = assets.select("id") if is_first else batch.cache(_affected(arrived, assets, sites))
+        affected = assets.select("id") if is_first else materialize(_affected(arrived, assets, sites))
         records = flat_records(assets.join(affected, "id", "left_semi"), sites, organizations)
 
         def upsert(stored: DataFrame, newer: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def run_records(
 
         batch.merge("records", records.withColumn("site_id", F.expr("bigint(site_id)")), upsert)
 
-    return run_steps(spark, [(REGISTRY_CHANGES, changes)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(REGISTRY_CHANGES, changes)], step, output, checkpoint, schedule)
 
 
 def _follow(batch: MicroBatch, registry: str, table: Table, columns: list[str]) -> DataFrame:

@@ -54,16 +54,15 @@ def deliveries(spark: SparkSession, data_dir: str, tables: dict[str, Table]) ->
             if inbox == first_inbox:
                 writer = writer.option("maxRecordsPerFile", rows_per_file)
             copies.start(writer.parquet, f"{inbox}/_waiting")
+    if not arrivals.count:
+        archive.write.parquet(f"{first_inbox}/delivery=0")
 
     storage = Storage(spark, first_inbox)
     for number in range(len(starts)):
         for inbox in tables:
             if storage.exists(f"{inbox}/_waiting/delivery={number}"):
                 storage.publish(f"{inbox}/_waiting/delivery={number}", f"{inbox}/delivery={number}")
-        is_last = number == len(starts) - 1
-        if is_last and not arrivals.count:
-            archive.write.parquet(f"{first_inbox}/delivery={number}")
-        yield is_last
+        yield number == len(starts) - 1
 
 
 def _with_delivery(rows: DataFrame, table: Table, starts: range) -> DataFrame:

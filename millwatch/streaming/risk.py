@@ -1,13 +1,13 @@
 """Live failure risk. The output is the log `predictions`, whose rows are also keyed JSON records."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.records import keyed_record
 from millwatch.operators.condition import action_changes, newest_readings, of_metrics
-from millwatch.operators.readings import usable
+from millwatch.operators.readings import ARRIVAL_ORDER, SERIES, usable
 from millwatch.schemas import READINGS
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.schedule import Schedule
 
 
@@ -17,9 +17,13 @@ def run(
     """Apply the risk rule after every arrival, and publish each asset's first recommended action and every change."""
 
     def step(batch: MicroBatch) -> None:
-        arrived, earlier = of_metrics(usable(batch.rows(READINGS))), batch.carried("newest_readings")
+        arrived, earlier = batch.rows(READINGS), batch.carried("newest_readings")
         batch.carry("newest_readings", newest_readings(arrived, earlier))
         changes = action_changes(arrived, earlier)
         batch.append("predictions", changes.select("*", *keyed_record(changes.columns)))
 
-    return run_steps(spark, [(READINGS, readings)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(READINGS, readings, _risk_readings)], step, output, checkpoint, schedule)
+
+
+def _risk_readings(readings: DataFrame) -> DataFrame:
+    return of_metrics(usable(readings)).select(*SERIES, *ARRIVAL_ORDER, "safe_ts", "value")

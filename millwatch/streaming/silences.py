@@ -8,7 +8,8 @@ from millwatch.constants import HOUR_MS
 from millwatch.functions.times import utc_date
 from millwatch.operators.traffic import active_spans, with_resumption
 from millwatch.schemas import READINGS
-from millwatch.streaming.batches import MicroBatch, run_steps
+from millwatch.sources.scratch import materialize
+from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.schedule import Schedule
 
 SILENCE = ("asset_id", "last_seen_ts", "resumed_ts")
@@ -30,7 +31,7 @@ def run(
     def step(batch: MicroBatch) -> None:
         now = batch.clock(READINGS)
         arrived = active_spans(batch.rows(READINGS), limit_ms).withColumn("stored", F.lit(False))
-        followed = batch.cache(with_resumption(batch.with_carried("spans", arrived), now))
+        followed = materialize(with_resumption(batch.with_carried("spans", arrived), now))
         is_silence = F.expr(f"coalesce(resumed_ts, {now}) - last_seen_ts > {limit_ms}")
         batch.carry("spans", followed.where("resumed_ts IS NULL").withColumn("stored", is_silence).drop("resumed_ts"))
 
@@ -38,7 +39,11 @@ def run(
         dated = news.select(*SILENCE, utc_date("last_seen_ts").alias("last_seen_date"))
         batch.merge("silences", dated, _complete, "last_seen_date")
 
-    return run_steps(spark, [(READINGS, readings)], step, output, checkpoint, schedule)
+    return run_steps(spark, [Input(READINGS, readings, _signs_of_life)], step, output, checkpoint, schedule)
+
+
+def _signs_of_life(readings: DataFrame) -> DataFrame:
+    return readings.select("asset_id", "ingest_ts")
 
 
 def _complete(stored: DataFrame, news: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def odd_tables() -> dict[str, list[dict]]:
     chance = random.Random(7)
     readings = _readings(chance, 2400)
     tables = {
-        "telemetry_raw": readings,
+        "telemetry_raw": readings + _stuck_stretches(),
         "broker_messages": [_message(chance, sent) for sent in _readings(chance, 1200)],
         "organizations": [{"id": 1, "name": "North"}, {"id": 2, "name": "South"}],
         "sites": [_site(chance, number) for number in range(1, 7)],
@@ -78,6 +78,11 @@ def _readings(chance: random.Random, count: int) -> list[dict]:
     return rows
 
 
+def _stuck_stretches() -> list[dict]:
+    levels = [level for level, length in [(2.0, 4), (2.5, 5), (2.0, 400), (3.0, 1), (2.0, 6)] for _ in range(length)]
+    return [reading(5 * DAY_MS + 1000 * second, level, asset_id=HOT_ASSET) for second, level in enumerate(levels)]
+
+
 def _message(chance: random.Random, sent: dict) -> dict:
     row = message(sent)
     odd_topics = ["site/2/asset/pump/rpm", "site//asset//", "site/1/asset/fan", "Site/1/asset/a/b", "site/1/asset/a/b/"]

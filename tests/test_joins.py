@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from millwatch.algorithms.intervals import merge_intervals, within_any_interval
+from millwatch.algorithms.intervals import ids_within_intervals, merge_intervals
 from millwatch.algorithms.joins import join_as_of, join_dimension
 from millwatch.algorithms.trailing import trailing_stats
 from tests.building import frame
@@ -61,17 +61,17 @@ def test_intervals_merge_when_they_overlap_or_touch(either_scale):
     assert_same_rows(merged, [("a", 0, 110, 4), ("a", 111, 120, 1), ("a", 200, 400, 200), ("b", 5, 6, 1)])
 
 
-def test_intervals_of_any_length_are_found_through_the_grids(spark, facts):
+def test_intervals_of_any_length_are_found_through_the_grids(session, facts):
     chance = random.Random(4)
     starts = [(chance.choice(["hot", "a", None]), chance.randrange(-70, 60)) for _ in range(40)]
     intervals = [(key, start, start + chance.choice([1, 3, 4, 10, 11, 45]), start % 7) for key, start in starts]
     expected = [
-        (key, time, number)
+        (number,)
         for key, time, number in facts
         if key and any(key == of and start <= time < end and number % 7 == day for of, start, end, day in intervals)
     ]
-    table = frame(spark, "key string, start bigint, end bigint, day bigint", intervals)
-    found = within_any_interval(frame(spark, FACT, facts), table, "key", "time", "id % 7 = day", [3, 10])
+    table = frame(session, "key string, start bigint, end bigint, day bigint", intervals)
+    found = ids_within_intervals(frame(session, FACT, facts), table, "key", "time", "id", "id % 7 = day", [3, 10])
     assert_same_rows(found, expected)
 
 
