@@ -1,8 +1,9 @@
 """Linking the members of a group that appear on enough of the same occasions, without listing the pairs.
 
-A group's members are hashed into blocks. For each two blocks that share occasions, one task counts the shared
-occasions in a small matrix. It returns only one row per member: how many links the member has there, and one
-member that stands for all it is connected to. An occasion on which everyone appears costs no more rows than that.
+The members that appear often enough are hashed into blocks. For each two blocks of a group that share occasions, one
+task counts the shared occasions in a small matrix. It returns only one row per member: how many links the member has
+there, and one member that stands for all it is connected to. The work is evenly spread, but exact link counts
+still take time in proportion to the square of a group's blocks.
 """
 
 from collections.abc import Iterator
@@ -29,11 +30,13 @@ def linked_members(appearances: DataFrame, min_shared: int, block_members: int =
     if min_shared < 1:
         raise ValueError("a link needs at least one shared occasion")
     appearances = materialize(appearances.distinct())
-    members = appearances.select("group", "member").distinct()
-    block_counts = members.groupBy("group").agg(F.expr(f"ceil(count(*) / {block_members}) AS blocks"))
+    members = appearances.groupBy("group", "member").count()
+    frequent = members.where(f"count >= {min_shared}")
+    block_counts = frequent.groupBy("group").agg(F.expr(f"ceil(count(*) / {block_members}) AS blocks"))
+    sized = join_dimension(frequent, block_counts, ["group"])
     present = (
-        join_dimension(appearances, block_counts, ["group"])
-        .groupBy("group", "occasion", F.expr("pmod(xxhash64(member), blocks) AS block"))
+        appearances.join(sized.selectExpr("member", "pmod(xxhash64(member), blocks) AS block"), "member")
+        .groupBy("group", "occasion", "block")
         .agg(F.expr("collect_list(member) AS members"))
     )
     others = present.selectExpr("group", "occasion", "block AS other_block", "members AS other_members")

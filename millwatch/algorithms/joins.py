@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.algorithms import skew
+from millwatch.algorithms.bisection import with_count_up_to
 from millwatch.algorithms.ordering import Ordering
 from millwatch.session import MAX_BROADCAST_BYTES
 from millwatch.sources.scratch import reusable
 from millwatch.sources.sizes import is_small
 
-# A broadcast as-of lookup inspects up to twice the square root of a key's versions for each row.
-MAX_BROADCAST_VERSIONS = 10_000
-
-_NEVER = f"{2**63 - 1}L"
-
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a flat table that has at most one row per key.
@@ -39,14 +35,17 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
     `at` and `since` are whole-number SQL expressions that are never null; negate both to get the next version
     instead. Versions are flat, have a key, and are unique by key and `since`. `row_id` is a whole number that
     tells rows of equal key and time apart, so that even those can be split over tasks.
+
+    Versions within the broadcast limit are looked up. Otherwise, or if the rows are few, both are sorted together.
     """
     versions = reusable(versions)
     attached = ", ".join(name for name in versions.columns if name != key)
     packed = versions.selectExpr(key, f"bigint({since}) AS _time", f"struct({attached}) AS _version")
-    if not is_small(rows) and _suits_lookup(versions, key):
-        joined = _look_up_versions(rows, packed, key, at)
-    else:
+    longest = None if is_small(rows) else _longest_history_in_memory(versions, key)
+    if longest is None:
         joined = _interleave_versions(rows, packed, key, at, row_id)
+    else:
+        joined = _look_up_versions(rows, packed, key, at, longest)
     return joined.select(*rows.columns, "_version.*")
 
 
@@ -55,31 +54,19 @@ def _fits_in_memory(dimension: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES.of(dimension.sparkSession)
 
 
-def _suits_lookup(versions: DataFrame, key: str) -> bool:
-    """Whether the versions fit in memory, and no key has too many of them to search."""
+def _longest_history_in_memory(versions: DataFrame, key: str) -> int | None:
+    """The most versions that any key has; None if all of them together are too large to broadcast."""
     per_key = versions.groupBy(key).agg(F.count("*").alias("count"), F.sum(_row_bytes(versions)).alias("bytes"))
     longest, size = (value or 0 for value in per_key.selectExpr("max(count)", "sum(bytes)").first())
-    return size <= MAX_BROADCAST_BYTES.of(versions.sparkSession) and longest <= MAX_BROADCAST_VERSIONS
-
-
-def _look_up_versions(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
-    """Two broadcast range joins and no shuffle of the rows: find the block of versions, then the version in it."""
-    of_key = Window.partitionBy(key)
-    in_time = of_key.orderBy("_time")
-    block_size = F.ceil(F.sqrt(F.count("*").over(of_key)))
-    spans = versions.select(
-        F.col(key).alias("_key"),
-        F.floor((F.row_number().over(in_time) - 1) / block_size).alias("_in_block"),
-        F.coalesce(F.lead(F.expr("_time - 1")).over(in_time), F.expr(_NEVER)).alias("_until"),
-        "_time",
-        "_version",
-    )
-    blocks = spans.groupBy(F.expr("_key AS _block_key"), F.expr("_in_block AS _block")).agg(
-        F.expr("min(_time) AS _block_time"), F.expr("max(_until) AS _block_until")
-    )
-    in_block = F.expr(f"{key} = _block_key AND {at} >= _block_time AND {at} <= _block_until")
-    in_span = F.expr(f"{key} = _key AND _block = _in_block AND {at} >= _time AND {at} <= _until")
-    return rows.join(F.broadcast(blocks), in_block, "left").join(F.broadcast(spans), in_span, "left")
+    return longest if size <= MAX_BROADCAST_BYTES.of(versions.sparkSession) else None
+
+
+def _look_up_versions(rows: DataFrame, versions: DataFrame, key: str, at: str, longest: int) -> DataFrame:
+    """For versions that fit in memory. The rows are not shuffled: each searches its key's times, then fetches one."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy("_time"))
+    histories = versions.groupBy(key).agg(F.expr("sort_array(collect_list(_time)) AS _times"))
+    searched = with_count_up_to(rows.join(F.broadcast(histories), key, "left"), "_number", "_times", at, longest)
+    return searched.drop("_times").join(F.broadcast(versions.withColumn("_number", number)), [key, "_number"], "left")
 
 
 def _interleave_versions(rows: DataFrame, versions: DataFrame, key: str, at: str, row_id: str) -> DataFrame:

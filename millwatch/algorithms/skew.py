@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.algorithms.bisection import with_count_up_to
 from millwatch.session import MIN_SLICE_ROWS
 from millwatch.sources.sizes import input_bytes, is_small
 
@@ -32,8 +33,11 @@ Cut = tuple[int, ...]
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """The sorted cuts of all hot keys. `order` holds whole-number SQL expressions that are never null."""
-    if is_small(rows):
+    """The sorted cuts of all hot keys. `order` holds whole-number SQL expressions that are never null.
+
+    A stream can be sampled only batch by batch, so a streaming frame has no cuts.
+    """
+    if rows.isStreaming or is_small(rows):
         return []
     cuts = set()
     for _, of_key in itertools.groupby(_sample(rows.selectExpr(_key_hash(keys), *order)), key=lambda place: place[0]):
@@ -47,16 +51,10 @@ def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Cut]) -> DataFrame:
-    """Add `SLICE`, a number that never decreases along a key's order: the cuts at or before a hot key's row.
-
-    They are counted by bisection, with one projection per halving, because a lambda would break up code generation.
-    """
+    """Add `SLICE`, a number that never decreases along a key's order: the cuts at or before a hot key's row."""
     place = F.when(is_hot(keys, cuts), F.expr(f"array({', '.join([_key_hash(keys), *order])})"))
-    cut_list = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    rows = rows.withColumns({"_place": place, "_cuts": cut_list, SLICE: F.lit(0)})
-    for step in (1 << power for power in reversed(range(len(cuts).bit_length()))):
-        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if(_place >= get(_cuts, {SLICE} + {step - 1}), {step}, 0)"))
-    return rows.drop("_place", "_cuts")
+    placed = rows.withColumns({"_place": place, "_cuts": F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")})
+    return with_count_up_to(placed, SLICE, "_cuts", "_place", len(cuts)).drop("_place", "_cuts")
 
 
 def in_every_slice(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Cut]) -> DataFrame:

@@ -64,6 +64,7 @@ STREAMS = {
     "aggregate-minutes": minute_windows.run,
     "aggregate-minutes-shared": minute_windows.run_with_shared_watermark,
     "ingest-lake": lake_ingest.run,
+    "ingest-lake-catalog": lake_ingest.run_into_catalog,
     "write-points": hot_points.run,
     "detect": detectors.run,
     "detect-on-arrival": detectors.run_moving_average,
@@ -86,6 +87,7 @@ BATCH_JOBS = {
     "load-raw-lake": lake.load_raw,
     "load-enriched-lake": lake.load_enriched,
     "compact": lake.compact_lake,
+    "compact-table": lake.compact_table,
     "expire": lake.expire_lake,
     "compact-and-score": scoring.compact_and_score,
     "compact-and-score-catalog": scoring.compact_and_score_in_catalog,

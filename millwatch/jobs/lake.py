@@ -66,6 +66,11 @@ def compact_lake(spark: SparkSession, lake: str, max_file_bytes: int = MAX_FILE_
     return contents.withColumn(version.partition_by, partition)
 
 
+def compact_table(spark: SparkSession, table: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
+    """Compact any versioned table that a stream appends to, such as the minute aggregates or the alert history."""
+    compact(VersionedTable(spark, table), max_file_bytes)
+
+
 def expire_lake(spark: SparkSession, lake: str, retention: Retention = Retention()) -> DataFrame:
     """Expire the superseded versions of a lake, or of any other versioned table, and log what that releases.
 

@@ -7,15 +7,15 @@ from millwatch.session import SMALL_INPUT_BYTES
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 128 * 1024
 
-# What Spark reports for a source that has no files, such as a topic or a database.
-_UNKNOWN = 2**63 - 1
+# Spark gives a source without files, such as a topic or a database, a size far beyond this.
+_UNKNOWN = 2**56
 
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of the largest table that a frame reads; None if some source cannot tell."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     largest = max(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
-    return largest if largest < _UNKNOWN // 1024 else None
+    return largest if largest < _UNKNOWN else None
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -1,15 +1,13 @@
-"""Streaming enriched readings into the lake.
-
-Outputs: the versioned table `lake`, partitioned by `event_date`, and the log `quarantine`.
-"""
+"""Streaming enriched readings into the lake, which is partitioned by `event_date`."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.operators.enrichment import enrich, lake_rows
+from millwatch.operators.readings import usable
 from millwatch.operators.registry import with_site
 from millwatch.schemas import ASSETS, READINGS, SITES
-from millwatch.sources.tables import read_tables
+from millwatch.sources.tables import read_stream, read_tables
 from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.intake import usable_readings
 from millwatch.streaming.schedule import Schedule
@@ -20,7 +18,7 @@ def run(
 ) -> StreamingQuery:
     """Commit every usable reading, however late, to the lake with its site, thresholds and calibration.
 
-    The registry export is read anew for each commit.
+    The registry export is read anew for each commit. Outputs: the versioned table `lake` and the log `quarantine`.
     """
 
     def step(batch: MicroBatch) -> None:
@@ -28,3 +26,19 @@ def run(
         batch.commit("lake", lake_rows(with_site(enrich(usable_readings(batch), assets), sites)), "event_date")
 
     return run_steps(spark, [Input(READINGS, readings)], step, output, checkpoint, schedule)
+
+
+def run_into_catalog(
+    spark: SparkSession,
+    readings: str,
+    registry: str,
+    table: str,
+    checkpoint: str,
+    table_format: str = "iceberg",
+    schedule: Schedule = Schedule(),
+) -> StreamingQuery:
+    """Stream the usable readings into a catalog table through its format's own sink, by the registry at the start."""
+    assets, sites = read_tables(spark, registry, ASSETS, SITES)
+    arrived = usable(read_stream(spark, readings, READINGS, schedule.max_files))
+    writer = lake_rows(with_site(enrich(arrived, assets), sites)).writeStream.format(table_format)
+    return schedule.start(spark, writer.partitionBy("event_date"), checkpoint, table)

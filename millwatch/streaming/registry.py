@@ -35,10 +35,13 @@ def run_sync(
 
     def step(batch: MicroBatch) -> None:
         arrived = batch.rows(REGISTRY_CHANGES)
-        for table in CAPTURED_TABLES:
+        counts = arrived.selectExpr(*[f"count_if(source_table = '{table.name}')" for table in CAPTURED_TABLES]).first()
+        for table, change_count in zip(CAPTURED_TABLES, counts):
             states = changed_states(arrived, table, table.columns)
             if not batch.table(table.name).latest().number:
                 states = states.unionByName(exported_states(read_table(batch.spark, registry, table), table.columns))
+            elif not change_count:
+                continue
             batch.merge(table.name, states, lambda stored, newer: latest_states(stored.unionByName(newer)))
         batch.append("suspect_changes", _suspect(arrived))
 

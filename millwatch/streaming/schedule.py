@@ -38,11 +38,14 @@ class Schedule:
     arrival_slack_ms: int = 0
     max_files: int | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        """Start a stream. Unless it is to run until stopped, wait until it has caught up."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str, table: str | None = None
+    ) -> StreamingQuery:
+        """Start a stream, into a catalog `table` if one is named. Unless it runs until stopped, wait for its end."""
         trigger = {"processingTime": self.interval} if self.until is Until.STOPPED else {"availableNow": True}
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
         with _sharing_workers(spark):
-            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            query = writer.toTable(table) if table else writer.start()
         if self.until is not Until.STOPPED:
             try:
                 query.awaitTermination()

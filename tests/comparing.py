@@ -3,10 +3,12 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
@@ -35,6 +37,18 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     return len(expected)
 
 
+def started_ahead(request: pytest.FixtureRequest, compare: Callable) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: start `compare` with the parameters of each selected test that uses it, by test name.
+
+    Tiny inputs leave Spark idle, so several run at a time.
+    """
+    in_module = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in in_module if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as threads:
+        yield {item.name: threads.submit(compare, **item.callspec.params) for item in selected}
+        threads.shutdown(cancel_futures=True)
+
+
 def values(rows: DataFrame, column: str, order: str | None = None) -> list:
     """One SQL expression of all rows, sorted by itself or by the column `order`."""
     pairs = rows.selectExpr(column, order or column).collect()

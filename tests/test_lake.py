@@ -47,6 +47,15 @@ def test_no_compacted_file_exceeds_the_limit(spark, table):
     assert compact(table, 50_000) == compacted
 
 
+def test_a_table_without_partitions_becomes_one_file(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/plant history")
+    for stop in (0, 2, 3):
+        table.append(spark.range(stop))
+    lake.compact_table(spark, table.location)
+    assert len(table.read().inputFiles()) == 1
+    assert values(table.read(), "id") == [0, 0, 1, 1, 2]
+
+
 def test_a_stopped_compaction_leaves_the_table_as_it_was(table):
     before = table.latest()
     with crash_before_publishing("versions"):

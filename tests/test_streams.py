@@ -101,6 +101,15 @@ def test_the_core_writes_every_output_once_despite_a_crash(spark, tmp_path, plan
     assert_same_rows(alerts, [("VIBRATION_THEN_HEAT", 90.0), ("EWMA_3SIGMA_BREACH", 3.0)])
 
 
+def test_the_cores_alert_log_stays_in_arrival_order_when_one_asset_lags(spark, tmp_path, plant):
+    lagging = [reading(at, level, asset_id="fan") for at, level in [(0, 1.0), (1, 2.0)]]
+    job = Job(spark, tmp_path, core.run, registry=plant, max_change_delay_ms=0)
+    job.feed(readings=[*lagging, reading(60_000, 1.0), reading(60_001, 2.0), reading(125_000, 1.0)], changes=[])
+    assert values(job.log("alerts"), "record_key") == ["pump"]
+    job.run(Until.DRAINED)
+    assert values(job.log("alerts"), "record_key", "ingest_ts") == ["pump", "fan"]
+
+
 def test_a_window_is_written_when_its_own_device_has_passed_it(spark, tmp_path):
     job = Job(spark, tmp_path, minute_windows.run)
     job.feed(messages=[*map(message, [reading(0, 1.0), reading(0, asset_id="fan"), reading(64_999)])])
@@ -266,6 +275,16 @@ def test_a_running_stream_commits_each_delivery(spark, tmp_path, plant):
     assert values(job.log("quarantine"), "reason") == ["no_metric"]
 
 
+def test_readings_stream_into_a_catalog_table(spark, tmp_path, plant):
+    spark.sql(f"CREATE DATABASE streamed LOCATION '{tmp_path}/streamed'")
+    for level in (1.0, 2.0):
+        inbox = deliver(tmp_path / "inbox", READINGS, [reading(0, level), reading(0, None)])
+        lake_ingest.run_into_catalog(
+            spark, inbox, plant, "streamed.lake", f"{tmp_path}/checkpoint", "parquet", Schedule(Until.CAUGHT_UP)
+        )
+    assert values(spark.table("streamed.lake"), "value") == [2.0, 4.0]
+
+
 def test_a_large_archive_is_delivered_in_more_parts_and_in_arrival_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "ROWS_PER_DELIVERY", 11)
     data_dir = write_tables(tmp_path / "data", telemetry_raw=[reading(at) for at in reversed(range(100))])

@@ -9,7 +9,7 @@ import pytest
 from millwatch.concurrency import SideBySide
 from millwatch.sources.expiry import Cleanup, Retention, expire
 from millwatch.sources.logs import AppendLog
-from millwatch.sources.scratch import materialize, scratch_folder
+from millwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from millwatch.sources.storage import Storage
 from millwatch.sources.versioned import CommitConflict, VersionedTable, VersionExpired
 from tests.comparing import values
@@ -82,9 +82,7 @@ def test_expiry_leaves_exactly_the_files_of_retained_versions(table, ids):
 
     cleanup = expire(table, AT_ONCE)
     assert (cleanup.expired_versions, cleanup.removed_files, cleanup.unused_paths) == ([1], 2, [])
-    assert {path.as_uri().replace("%3D", "=") for path in Path(table.location).rglob("*.parquet")} == set(
-        table.read().inputFiles()
-    )
+    assert {f"file://{path}" for path in Path(table.location).rglob("*.parquet")} == set(table.read().inputFiles())
     assert values(table.read(), "id") == [8, 9, 10, 11, 12]
     with pytest.raises(VersionExpired):
         table.version(1)
@@ -125,6 +123,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark, ids):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(ids):
+    before = materialize(ids(0, 1))
+    with scratch_scope():
+        inside = materialize(ids(1, 2))
+    tables = [before, inside, materialize(ids(2, 3))]
+    assert [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in tables] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
