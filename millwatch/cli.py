@@ -119,7 +119,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millwatch").setLevel(logging.INFO)
     command = COMMANDS[options["command"]]
-    if "spark" in inspect.signature(command).parameters:
+    if "spark" in _parameters(command):
         options["spark"] = SparkSession.getActiveSession() or build_session(f"millwatch {options['command']}")
     result = _call(command, options)
     if isinstance(result, StreamingQuery):
@@ -141,11 +141,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     """A parameter that is a dataclass, such as a schedule, gives one option per field."""
-    for name, parameter in inspect.signature(function).parameters.items():
+    for name, parameter in _parameters(function).items():
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
         flag = f"--{name.replace('_', '-')}"
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
+        elif kind is bool:
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.default is not parameter.empty:
             choices = list(kind) if issubclass(kind, enum.Enum) else None
             parser.add_argument(flag, type=kind, choices=choices, default=parameter.default, help="default %(default)s")
@@ -156,6 +158,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 def _call(function: Callable, options: dict) -> object:
     arguments = {
         name: _call(parameter.annotation, options) if dataclasses.is_dataclass(parameter.annotation) else options[name]
-        for name, parameter in inspect.signature(function).parameters.items()
+        for name, parameter in _parameters(function).items()
     }
     return function(**arguments)
+
+
+def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
+    """Keyword-only parameters are for callers in Python."""
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY}

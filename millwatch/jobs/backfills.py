@@ -22,8 +22,8 @@ READING_IDENTITY = ["event_id", "event_ts"]
 def merge_backlog(spark: SparkSession, data_dir: str, lake: str, quarantine: str) -> DataFrame:
     """Insert the readings in the gateways' queues that a raw lake lacks, in one commit, and return them.
 
-    They get new record ids, and as their arrival time the moment they were queued. The table at `quarantine` is
-    replaced by the entries that hold no usable reading.
+    They get negative record ids, which later loads cannot clash with, and as their arrival time the moment they were
+    queued. The table at `quarantine` is replaced by the entries that hold no usable reading.
     """
     requirements = READING_REQUIREMENTS | {"no_event_id": "event_id IS NOT NULL"}
     entries = with_fields(read_table(spark, data_dir, GATEWAY_QUEUE).distinct(), READING_FIELDS)
@@ -41,14 +41,15 @@ def merge_backlog(spark: SparkSession, data_dir: str, lake: str, quarantine: str
     arrived = join_dimension(stored.select(READING_IDENTITY), identities, READING_IDENTITY, "left_semi").distinct()
     firsts = first_per_key(spooled, READING_IDENTITY, ["gateway_id", "queue_id"])
     missing = materialize(firsts.join(arrived, READING_IDENTITY, "left_anti"))
-    if missing.isEmpty():
+    missing_count = missing.count()
+    if not missing_count:
         return missing
 
-    rows_before, last_id = stored.agg(F.count("*"), F.max("record_id")).first()
+    rows_before, least_id = stored.selectExpr("count(*)", "least(min(record_id), 0)").first()
     by_arrival = Ordering.of(missing, [], ["ingest_ts", "queue_id", "xxhash64(gateway_id)"])
-    rows = by_arrival.numbered(missing, "record_id", first=(last_id or 0) + 1)
+    rows = by_arrival.numbered(missing, "record_id", first=least_id - missing_count)
     added = table.stage(with_ingest_date(rows.select(*READINGS.columns)))
-    if table.read(base, base.segments + added).count() != rows_before + missing.count():
+    if table.read(base, base.segments + added).count() != rows_before + missing_count:
         raise RuntimeError(f"{lake} would not grow by exactly the missing readings, so nothing was committed")
     table.commit("append", stored.schema, added)
     return missing

@@ -15,6 +15,9 @@ from millwatch.sources.versioned import VersionedTable, partition_of
 
 POINT = ("asset_id", "metric_name", "device_class", "event_ts")
 
+# Points dated in the year 2100 or later share one partition, so that broken clocks cannot make countless ones.
+LAST_DAY = 47_482
+
 
 def maintain(
     spark: SparkSession,
@@ -36,10 +39,11 @@ def upsert(readings: DataFrame, hot_table: str, days: int = HOT_RETENTION_DAYS)
     table = VersionedTable(readings.sparkSession, hot_table, "event_day")
     clock = table.latest().notes.get("now", BEGINNING)
     now = readings.agg(F.greatest(F.max("ingest_ts"), F.lit(clock))).first()[0]
+    day = F.least(period_number("event_ts", DAY_MS), F.lit(LAST_DAY))
     points = (
         readings.where(f"{USABLE} AND event_ts >= {now - days * DAY_MS}")
         .fillna({"device_class": ""})
-        .select(*POINT, "value", "quality_flag", *ARRIVAL_ORDER, period_number("event_ts", DAY_MS).alias("event_day"))
+        .select(*POINT, "value", "quality_flag", *ARRIVAL_ORDER, day.alias("event_day"))
     )
     table.merge(points, _last_write_wins, notes={"now": now})
 
@@ -63,7 +67,7 @@ def read_series(spark: SparkSession, hot_table: str, asset_id: str, start_ms: in
     return (
         VersionedTable(spark, hot_table)
         .read()
-        .where(F.col("event_day").between(start_ms // DAY_MS, (stop_ms - 1) // DAY_MS))
+        .where(F.col("event_day").between(min(start_ms // DAY_MS, LAST_DAY), (stop_ms - 1) // DAY_MS))
         .where((F.col("asset_id") == asset_id) & F.col("event_ts").between(start_ms, stop_ms - 1))
         .select(*POINT, "value", "quality_flag")
     )

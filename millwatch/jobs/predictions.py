@@ -1,20 +1,22 @@
-"""Batch jobs that apply the failure-risk rule, and keep the hourly feature table."""
+"""Batch jobs that apply the failure-risk rule, and keep the hourly feature table.
+
+Their `source` is a data folder or a lake. A range of hours is given by their ends, and includes both.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.concurrency import SideBySide
-from millwatch.constants import DAY_MS
+from millwatch.constants import DAY_MS, HOUR_MS
 from millwatch.functions.records import keyed_record
 from millwatch.functions.scores import risk_outlook
 from millwatch.functions.times import utc_date
 from millwatch.operators import condition
 from millwatch.operators.points import with_line
 from millwatch.operators.readings import trusted, usable
-from millwatch.schemas import READINGS
 from millwatch.sources.logs import AppendLog, PointLog
+from millwatch.sources.readings import read_readings
 from millwatch.sources.scratch import materialize
-from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
 
 PREDICTION_MEASUREMENT = "failure_prediction"
@@ -22,12 +24,12 @@ PREDICTION_MEASUREMENT = "failure_prediction"
 ASSET_HOUR = ["asset_id", "hour_end"]
 
 
-def assess_risk(spark: SparkSession, data_dir: str, output: str) -> None:
+def assess_risk(spark: SparkSession, source: str, output: str) -> None:
     """Predict time to failure, risk and an action for every asset from its latest readings.
 
     Each asset's row in the table `predictions` is replaced. Assets that lack a metric are listed in `rejects`.
     """
-    features = materialize(condition.latest_values(usable(read_table(spark, data_dir, READINGS)), "asset_id"))
+    features = materialize(condition.latest_values(usable(read_readings(spark, source)), "asset_id"))
     predictions = features.where(condition.COMPLETE).withColumns(risk_outlook())
     with SideBySide(spark) as writes:
         writes.start(VersionedTable(spark, f"{output}/rejects").replace, features.where(f"NOT ({condition.COMPLETE})"))
@@ -35,11 +37,10 @@ def assess_risk(spark: SparkSession, data_dir: str, output: str) -> None:
 
 
 def predict_hours(
-    spark: SparkSession, data_dir: str, output: str, first_hour_end: int | None = None, last_hour_end: int | None = None
+    spark: SparkSession, source: str, output: str, first_hour_end: int | None = None, last_hour_end: int | None = None
 ) -> None:
     """Publish the risk rule's prediction for each asset and hour, once, to the log `predictions` and as `lines`."""
-    readings = condition.in_hours(usable(read_table(spark, data_dir, READINGS)), first_hour_end, last_hour_end)
-    predictions = condition.hourly_predictions(readings)
+    predictions = condition.hourly_predictions(usable(_read_hours(spark, source, first_hour_end, last_hour_end)))
     log, lines = AppendLog(spark, f"{output}/predictions"), PointLog(spark, f"{output}/lines")
     publish_once(predictions, log)
     attributes = [name for name in predictions.columns if name != "hour_end"]
@@ -48,16 +49,11 @@ def predict_hours(
 
 
 def build_features(
-    spark: SparkSession,
-    data_dir: str,
-    features: str,
-    first_hour_end: int | None = None,
-    last_hour_end: int | None = None,
+    spark: SparkSession, source: str, features: str, first_hour_end: int | None = None, last_hour_end: int | None = None
 ) -> None:
     """Write the hourly feature table, replacing the hours that it covers. The day before them is read as context."""
     context_from = None if first_hour_end is None else first_hour_end - DAY_MS
-    readings = condition.in_hours(trusted(read_table(spark, data_dir, READINGS)), context_from, last_hour_end)
-    hours = condition.hourly_features(readings)
+    hours = condition.hourly_features(trusted(_read_hours(spark, source, context_from, last_hour_end)))
     replace_hours(hours if first_hour_end is None else hours.where(f"hour_end >= {first_hour_end}"), features)
 
 
@@ -79,5 +75,12 @@ def publish_once(predictions: DataFrame, log: AppendLog) -> None:
     log.append(predictions.select("*", *keyed_record(predictions.columns)), log.next_batch())
 
 
+def _read_hours(spark: SparkSession, source: str, first_end: int | None, last_end: int | None) -> DataFrame:
+    """Only whole hours are read, even if a bound lies inside one."""
+    start_ms = None if first_end is None else (first_end - 1) // HOUR_MS * HOUR_MS
+    stop_ms = None if last_end is None else last_end // HOUR_MS * HOUR_MS
+    return read_readings(spark, source, start_ms, stop_ms)
+
+
 def _replacing(key: str):
     return lambda stored, newer: stored.join(newer.select(key).distinct(), key, "left_anti").unionByName(newer)

@@ -3,12 +3,14 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from millwatch.algorithms.ewma import Ewma
 from millwatch.functions.records import keyed_record
 from millwatch.operators import anomalies
 from millwatch.operators.decoding import decode_readings
 from millwatch.operators.readings import ARRIVAL_ORDER, SERIES, usable
 from millwatch.operators.traffic import LOG_PARTITIONS, with_log_positions
 from millwatch.schemas import BROKER_MESSAGES, READINGS, READING_FIELDS
+from millwatch.sources.readings import read_readings
 from millwatch.sources.sizes import spread
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
@@ -32,7 +34,7 @@ def route_by_asset(spark: SparkSession, data_dir: str, log: str, partitions: int
     VersionedTable(spark, log, "partition_no").replace(records)
 
 
-def bootstrap_detector(spark: SparkSession, data_dir: str, state: str) -> None:
-    """Store every series' moving average and variance after the archived readings, for a new stream to start from."""
-    values = usable(read_table(spark, data_dir, READINGS)).select(*SERIES, *ARRIVAL_ORDER, "value")
-    VersionedTable(spark, state).replace(anomalies.state_of(anomalies.track(values, ARRIVAL_ORDER)))
+def bootstrap_detector(spark: SparkSession, source: str, state: str, detector: Ewma = Ewma()) -> None:
+    """Store every series' moving average and variance after a data folder or lake, for a new stream to start from."""
+    values = usable(read_readings(spark, source)).select(*SERIES, *ARRIVAL_ORDER, "value")
+    VersionedTable(spark, state).replace(anomalies.state_of(anomalies.track(values, ARRIVAL_ORDER, detector)))

@@ -16,9 +16,8 @@ from millwatch.constants import MINUTE_MS
 from millwatch.functions.times import period_end
 from millwatch.operators.condition import of_metrics
 from millwatch.operators.readings import trusted
-from millwatch.schemas import READINGS
+from millwatch.sources.readings import read_readings
 from millwatch.sources.scratch import materialize
-from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
 
 MODES = 3
@@ -32,13 +31,13 @@ STARTS = 10
 MAX_ITERATIONS = 100
 
 
-def learn_modes(spark: SparkSession, data_dir: str, model: str, modes: int = MODES) -> DataFrame:
-    """Learn each device class's modes, and return every asset's minutes with their `mode_no`.
+def learn_modes(spark: SparkSession, source: str, model: str, modes: int = MODES) -> DataFrame:
+    """Learn each device class's modes from a data folder or lake, and return all minutes with their `mode_no`.
 
     Modes are numbered from 1 by their average speed. The table at `model` gets one row per class and mode, with the
     class's scaling and the mode's centre in standard deviations.
     """
-    points = materialize(load_points(read_table(spark, data_dir, READINGS)))
+    points = materialize(load_points(read_readings(spark, source)))
     scaling = materialize(
         points.groupBy("device_class").agg(
             *[F.expr(f"avg({metric}_mean) AS {metric}_average") for metric in LOAD_METRICS],

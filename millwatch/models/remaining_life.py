@@ -11,16 +11,17 @@ from millwatch.functions.scores import NORMAL_HOURS
 from millwatch.jobs.predictions import publish_once, replace_hours
 from millwatch.models.wear import WearModel, hourly_examples
 from millwatch.operators.failures import with_hours_to_failure
-from millwatch.schemas import FAILURE_REPORTS, READINGS
+from millwatch.schemas import FAILURE_REPORTS
 from millwatch.sources.logs import AppendLog
+from millwatch.sources.readings import read_readings
 from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
 
 
-def prepare(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Write the hourly examples of a data folder to the table `features`, replacing the hours that they cover."""
-    replace_hours(hourly_examples(read_table(spark, data_dir, READINGS)), f"{output}/features")
+def prepare(spark: SparkSession, source: str, output: str) -> None:
+    """Write the hourly examples of a data folder or lake to the table `features`, replacing the hours they cover."""
+    replace_hours(hourly_examples(read_readings(spark, source)), f"{output}/features")
 
 
 def train(spark: SparkSession, data_dir: str, output: str, until_ms: int) -> None:

@@ -28,15 +28,6 @@ def of_metrics(readings: DataFrame, metrics: Sequence[str] = RISK_METRICS) -> Da
     return readings.where(F.col("metric_name").isin(*metrics))
 
 
-def in_hours(readings: DataFrame, first_hour_end: int | None, last_hour_end: int | None) -> DataFrame:
-    """The readings whose `safe_ts` lies in an inclusive range of hours; None leaves that side open."""
-    if first_hour_end is not None:
-        readings = readings.where(hour_end() >= first_hour_end)
-    if last_hour_end is not None:
-        readings = readings.where(hour_end() <= last_hour_end)
-    return readings
-
-
 def latest_values(readings: DataFrame, *keys: str | Column) -> DataFrame:
     """Per key, the sent value of each risk metric's last usable reading in event time; null where there is none."""
     return readings.groupBy(*keys).agg(

@@ -124,7 +124,7 @@ SEQUENCE_WARNINGS_SQL = f"""
 
 def ewma_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving-average detector replayed over the calibrated history, in the order of the devices' clocks."""
-    detector = Ewma("calibrated_value")
+    detector = Ewma(value="calibrated_value")
     values = _calibrated(spark, data_dir).select(*SERIES, *DEVICE_ORDER, "event_id", "ingest_ts", "calibrated_value")
     alerts = anomalies.alerts_of(anomalies.track(values, DEVICE_ORDER, detector), "event_ts", detector)
     return alerts.drop("ingest_ts").withColumnRenamed("event_id", "alert_id")

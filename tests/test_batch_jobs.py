@@ -7,16 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from millwatch.constants import DAY_MS, HOUR_MS
-from millwatch.jobs import hot_store, predictions, rollups, telemetry
+from millwatch.jobs import hot_store, lake, predictions, rollups, telemetry
 from millwatch.jobs.backlog import replay_backlog
 from millwatch.jobs.registry import load_registry
 from millwatch.plans.aggregates import minute_aggregates
-from millwatch.schemas import READING_FIELDS
+from millwatch.schemas import READINGS, READING_FIELDS
 from millwatch.sources.expiry import Retention
 from millwatch.sources.logs import AppendLog, PointLog
+from millwatch.sources.readings import read_readings
 from millwatch.sources.versioned import VersionedTable
-from tests.building import T0, asset, reading, write_tables
-from tests.comparing import assert_same_rows, sql_rows, values
+from tests.building import T0, asset, frame, reading, write_tables
+from tests.comparing import assert_same_rows, plan_of, sql_rows, values
 from tests.failing import crash_before_publishing
 
 
@@ -65,6 +66,25 @@ def test_late_recovery_restores_the_aggregates_of_all_readings(spark, odd_dir, t
     assert_same_rows(stored, minute_aggregates(spark, odd_dir))
 
 
+def test_a_second_archive_is_split_too(spark, tmp_path):
+    for name in ("first", "second"):
+        data_dir = write_tables(tmp_path / name, telemetry_raw=[reading(9000), reading(9000, event_ts=T0)])
+        rollups.split_by_lateness(spark, data_dir, f"{tmp_path}/out")
+    rollups.recover_late(spark, f"{tmp_path}/out")
+    assert_same_rows(rollups.read_minutes(spark, f"{tmp_path}/out").select("reading_count", "late_count"), [(4, 2)])
+
+
+@pytest.mark.parametrize("load", [lake.load_raw, lake.load_enriched])
+def test_a_range_of_sent_readings_is_read_from_either_kind_of_lake(spark, tmp_path, load):
+    inside = [reading(DAY_MS - 300_000, event_ts=2**62), reading(2 * DAY_MS + 299_999, event_ts=0)]
+    outside = [reading(DAY_MS - 1), reading(2 * DAY_MS), reading(9 * DAY_MS)]
+    data_dir = write_tables(tmp_path / "data", telemetry_raw=inside + outside, assets=[asset(calibration_constant=2.0)])
+    load(spark, data_dir, f"{tmp_path}/lake")
+    found = read_readings(spark, f"{tmp_path}/lake", T0 + DAY_MS, T0 + 2 * DAY_MS)
+    assert_same_rows(found, frame(spark, READINGS, inside))
+    assert "<= 2025-03-26)]" in plan_of(found) and "GreaterThanOrEqual(ingest_ts," in plan_of(found)
+
+
 def test_a_load_is_rolled_up_once_and_every_reading_weighs_the_same(spark, tmp_path):
     first = write_tables(tmp_path / "first", telemetry_raw=[reading(at, 1.0) for at in range(3)])
     second = write_tables(tmp_path / "second", telemetry_raw=[reading(9, 5.0), reading(HOUR_MS, 7.0)])
@@ -85,6 +105,14 @@ def test_the_last_write_wins_and_expired_points_leave_the_storage(spark, tmp_pat
     assert sum(pq.read_metadata(file).num_rows for file in Path(table).rglob("*.parquet")) == 1
 
 
+def test_points_in_the_far_future_stay_and_share_a_partition(spark, tmp_path):
+    times = [10**13, 10**15, 2**62]
+    data_dir = write_tables(tmp_path / "data", telemetry_raw=[reading(event_ts=time) for time in times])
+    hot_store.maintain(spark, data_dir, f"{tmp_path}/hot")
+    assert len(VersionedTable(spark, f"{tmp_path}/hot").latest().segments) == 1
+    assert values(hot_store.read_series(spark, f"{tmp_path}/hot", "pump", 10**14, 2**63), "event_ts") == times[1:]
+
+
 def test_a_new_risk_assessment_replaces_only_the_assets_that_it_covers(spark, tmp_path):
     first = write_tables(tmp_path / "first", telemetry_raw=all_metrics(0, 1.0) + all_metrics(0, 1.0, asset_id="fan"))
     second = write_tables(tmp_path / "second", telemetry_raw=[*all_metrics(9, 5.0), reading(asset_id="press")])

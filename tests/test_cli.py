@@ -3,7 +3,7 @@
 import pytest
 
 from millwatch.cli import COMMANDS, main
-from millwatch.schemas import ALERT_MESSAGES
+from millwatch.schemas import ALERT_MESSAGES, READINGS
 from millwatch.sources.logs import AppendLog
 from tests.building import alert_message, deliver, reading, write_tables
 from tests.comparing import values
@@ -31,6 +31,15 @@ def test_a_stream_takes_its_parameters_and_its_schedule_as_options(spark, tmp_pa
     assert AppendLog(spark, f"{tmp_path}/out/pages").read().count() == 2
 
 
+def test_the_detector_is_tuned_by_options(spark, tmp_path):
+    levels = [10.0, 11.0] * 20 + [20.0]
+    readings = deliver(tmp_path / "readings", READINGS, [reading(at, level) for at, level in enumerate(levels)])
+    locations = ["--readings", readings, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
+    main(["detect-on-arrival", *locations, "--prior-baseline", "--warmup", "10", "--until", "caught-up"])
+    alerts = AppendLog(spark, f"{tmp_path}/out/alerts").read()
+    assert values(alerts, "get_json_object(payload, '$.triggeredValue')") == ["20.0"]
+
+
 def test_a_batch_job_prints_its_report(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "data", telemetry_raw=[reading()])
     main(["load-raw-lake", "--data-dir", data_dir, "--lake", f"{tmp_path}/lake"])

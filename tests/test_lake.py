@@ -117,7 +117,8 @@ def test_a_backlog_adds_only_the_readings_that_never_arrived(spark, tmp_path):
     assert values(backfills.merge_backlog(spark, data_dir, location, quarantine), "value") == [2.0, 3.0]
     assert backfills.merge_backlog(spark, data_dir, location, quarantine).isEmpty()
     stored = VersionedTable(spark, location).read()
-    assert values(stored, "value") == [1.0, 2.0, 3.0] and len(set(values(stored, "record_id"))) == 3
+    assert values(stored, "value") == [1.0, 2.0, 3.0]
+    assert values(stored, "record_id") == [-2, -1, arrived["record_id"]]
     assert values(VersionedTable(spark, quarantine).read(), "reason") == ["not_an_object"]
 
 
