@@ -22,9 +22,12 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     keys, dimension = list(keys), reusable(dimension)
     if is_small(dimension) or _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = skew.is_hot(keys, skew.find_cuts(facts, keys))
     # Once Spark knows that the keys are unique, it skips the join in passes that need only the facts' own columns.
     unique = dimension.dropDuplicates(keys)
+    cuts = skew.find_cuts(facts, keys)
+    if not cuts:
+        return facts.join(unique, keys, how)
+    hot = skew.is_hot(keys, cuts)
     of_hot_keys = facts.where(hot).join(F.broadcast(unique.where(hot)), keys, how)
     return facts.where(~hot).join(unique, keys, how).unionByName(of_hot_keys)
 

@@ -74,10 +74,10 @@ def coverage(readings: DataFrame, assets: DataFrame) -> DataFrame:
 def topic_mismatches(messages: DataFrame, assets: DataFrame) -> DataFrame:
     """The sensor messages whose topic disagrees with their payload or with their asset's registered site."""
     levels = topic_levels("topic")
-    decoded = with_fields(messages.where(topic_matches("topic")), {"asset_id": "string", "metric_name": "string"})
     registered = assets.selectExpr("id AS topic_asset", "string(site_id) AS registered_site")
+    placed = join_dimension(messages.where(topic_matches("topic")).withColumns(levels), registered, ["topic_asset"])
     return (
-        join_dimension(decoded.withColumns(levels), registered, ["topic_asset"])
+        with_fields(placed, {"asset_id": "string", "metric_name": "string"})
         .selectExpr(
             "message_id",
             *levels,

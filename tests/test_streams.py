@@ -275,12 +275,12 @@ def test_a_running_stream_commits_each_delivery(spark, tmp_path, plant):
     assert values(job.log("quarantine"), "reason") == ["no_metric"]
 
 
-def test_readings_stream_into_a_catalog_table(spark, tmp_path, plant):
+def test_readings_stream_into_a_catalog_table(spark, beyond_broadcast, tmp_path, plant):
     spark.sql(f"CREATE DATABASE streamed LOCATION '{tmp_path}/streamed'")
-    for level in (1.0, 2.0):
+    for session, level in [(spark, 1.0), (beyond_broadcast, 2.0)]:
         inbox = deliver(tmp_path / "inbox", READINGS, [reading(0, level), reading(0, None)])
         lake_ingest.run_into_catalog(
-            spark, inbox, plant, "streamed.lake", f"{tmp_path}/checkpoint", "parquet", Schedule(Until.CAUGHT_UP)
+            session, inbox, plant, "streamed.lake", f"{tmp_path}/checkpoint", "parquet", Schedule(Until.CAUGHT_UP)
         )
     assert values(spark.table("streamed.lake"), "value") == [2.0, 4.0]
 
