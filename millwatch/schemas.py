@@ -11,6 +11,7 @@ class Table:
 
     `required` names the columns that may not be null, `defaults` what a null stands for, `parents` the table
     that each foreign key points to, and `arrival` the epoch-millisecond column that orders the table as a stream.
+    A table that `has_replays` may repeat old rows out of that order.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     defaults: dict[str, object] = field(default_factory=dict)
     parents: dict[str, str] = field(default_factory=dict)
     arrival: str | None = None
+    has_replays: bool = False
 
     @property
     def ddl(self) -> str:
@@ -89,6 +91,7 @@ REGISTRY_CHANGES = Table(
     },
     required=("lsn", "source_table", "row_key", "op", "ts_ms"),
     arrival="ts_ms",
+    has_replays=True,
 )
 GATEWAY_QUEUE = Table(
     "gateway_queue",

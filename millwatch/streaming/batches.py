@@ -7,16 +7,19 @@ and carry what they must remember to the next one as small tables beside the che
 
 import functools
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.concurrency import SideBySide
 from millwatch.constants import BEGINNING, FOREVER, MAX_CLOCK_DRIFT_MS
 from millwatch.schemas import Table
 from millwatch.sources import kafka
+from millwatch.sources.arrivals import Arrivals
 from millwatch.sources.expiry import expire
 from millwatch.sources.logs import AppendLog, PointLog, batch_name, batch_progress
 from millwatch.sources.scratch import scratch_scope, write_and_read
@@ -35,6 +38,8 @@ STEP_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Input:
@@ -73,13 +78,16 @@ class MicroBatch:
         self._slack_ms = slack_ms
         self._writes = SideBySide(self.spark)
         self._cached: list[DataFrame] = []
-        self._newest: dict[str, int] = {}
+        self._arrivals: dict[str, Arrivals] = {}
+        self._clocks: dict[str, int] = {}
 
     def run(self, step: Callable[["MicroBatch"], None]) -> None:
-        """Take the step. The sources are read once, in a pass that also finds each one's newest arrival."""
+        """Take the step. The sources are read once, in a pass that also finds when their rows arrived."""
         try:
             self._cached.append(self._rows.persist())
-            self._newest = dict(self._rows.groupBy("_input").max("_arrival").collect())
+            by_input = self._rows.groupBy("_input").agg(F.count("*"), F.min("_arrival"), F.max("_arrival"))
+            self._arrivals = {table: Arrivals(*figures) for table, *figures in by_input.collect()}
+            _log.info("batch %s: %s", self.name, self._arrivals)
             with scratch_scope(), self._writes:
                 step(self)
             self._state.save()
@@ -102,7 +110,13 @@ class MicroBatch:
         """The time before which all rows of an input have arrived. In the draining step that is `FOREVER`."""
         if self._state.is_last:
             return FOREVER
-        return self._state.advance_clock(table.name, self._newest.get(table.name, BEGINNING)) - self._slack_ms
+        if table.name not in self._clocks:
+            arrived = self._arrivals.get(table.name, Arrivals(0, FOREVER, BEGINNING))
+            behind_ms = self._state.inherited_clock(table.name) - arrived.first_ms
+            if behind_ms > self._slack_ms and not table.has_replays:
+                _log.warning("%s goes back %d ms in arrival time, which is beyond the slack", table.name, behind_ms)
+            self._clocks[table.name] = self._state.advance_clock(table.name, arrived.last_ms) - self._slack_ms
+        return self._clocks[table.name]
 
     def event_clock(self, table: Table) -> int:
         """The safe time before which all readings of an input have arrived. The clamp makes this a certainty."""

@@ -225,6 +225,16 @@ def test_the_redelivery_filter_forgets_a_reading_after_its_time(spark, tmp_path)
     assert values(job.carried("recent"), "event_id") == ["newer"]
 
 
+@pytest.mark.parametrize("slack_ms, pages, warned", [(0, 3, True), (100_000, 2, False)])
+def test_input_out_of_arrival_order_needs_slack_or_is_reported(spark, tmp_path, caplog, slack_ms, pages, warned):
+    job = Job(spark, tmp_path, paging.run)
+    job.deliver(alerts=[alert_message(0), alert_message(350_000, assetId="fan")])
+    job.deliver(alerts=[alert_message(250_000)])
+    job.run(max_files=1, arrival_slack_ms=slack_ms)
+    assert job.log("pages").count() == pages
+    assert ("goes back 100000 ms" in caplog.text) == warned
+
+
 def test_a_silence_is_stored_while_it_lasts_and_completed_when_it_ends(spark, tmp_path):
     job = Job(spark, tmp_path, silences.run)
     job.feed(readings=[reading(0), reading(HOUR_MS, asset_id=None)])
