@@ -53,6 +53,13 @@ def test_an_as_of_join_finds_the_last_version_up_to_each_time(session, facts):
     assert_same_rows(join_as_of(frame(session, FACT, facts), table, "key", "time", "since", "id"), expected)
 
 
+def test_a_very_long_history_is_searched(at_scale):
+    rows = at_scale.range(-1, 3_000_010, 997).selectExpr("'hot' AS key", "id")
+    versions = at_scale.range(0, 3_000_000, 3).selectExpr("'hot' AS key", "id AS since")
+    found = join_as_of(rows, versions, "key", "id", "since", "id")
+    assert_same_rows(found, rows.selectExpr("*", "if(id < 0, NULL, id - id % 3)"))
+
+
 def test_intervals_merge_when_they_overlap_or_touch(either_scale):
     spans = [(0, 100), (10, 20), (10, 20), (100, 110), (111, 120), *[(start, start + 1) for start in range(200, 400)]]
     intervals = [("a", number, *span) for number, span in enumerate(spans)] + [("b", -1, 5, 6)]
