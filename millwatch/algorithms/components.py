@@ -6,7 +6,7 @@ The number of steps grows with the logarithm of a component's size, not with the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.algorithms.joins import join_dimension
+from millwatch.algorithms.joins import join_large
 from millwatch.sources.scratch import materialize
 
 
@@ -28,13 +28,13 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
-    handed = join_dimension(links, _lowest_neighbours(links, "low"), ["low"])
+    handed = join_large(links, _lowest_neighbours(links, "low"), ["low"])
     return handed.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    tied = join_dimension(links, _lowest_neighbours(links, "high"), ["high"])
+    tied = join_large(links, _lowest_neighbours(links, "high"), ["high"])
     return tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -16,20 +16,27 @@ from millwatch.sources.sizes import is_small
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a flat table that has at most one row per key.
 
-    A dimension within the broadcast limit spares the facts their shuffle. Of a larger one only the rows of hot
-    keys are broadcast, at most `skew.MAX_SLICES` of them, so what is shuffled is evenly spread.
+    A dimension that is measured to be within the broadcast limit spares the facts their shuffle.
     """
-    keys, dimension = list(keys), reusable(dimension)
-    if is_small(dimension) or _fits_in_memory(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+    dimension = reusable(dimension)
+    if _fits_in_memory(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
     # Once Spark knows that the keys are unique, it skips the join in passes that need only the facts' own columns.
-    unique = dimension.dropDuplicates(keys)
+    return join_large(facts, dimension.dropDuplicates(list(keys)), keys, how)
+
+
+def join_large(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts to a table of any size that has at most one row per key.
+
+    Only the rows of hot keys are broadcast, at most `skew.MAX_SLICES` of them, so what is shuffled is evenly spread.
+    """
+    keys = list(keys)
     cuts = skew.find_cuts(facts, keys)
     if not cuts:
-        return facts.join(unique, keys, how)
+        return facts.join(table, keys, how)
     hot = skew.is_hot(keys, cuts)
-    of_hot_keys = facts.where(hot).join(F.broadcast(unique.where(hot)), keys, how)
-    return facts.where(~hot).join(unique, keys, how).unionByName(of_hot_keys)
+    of_hot_keys = facts.where(hot).join(F.broadcast(table.where(hot)), keys, how)
+    return facts.where(~hot).join(table, keys, how).unionByName(of_hot_keys)
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, row_id: str) -> DataFrame:
