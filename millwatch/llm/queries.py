@@ -6,11 +6,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.llm import exact_dedup, line_quality, mixing, sentence_pieces, sharding, simhash, token_store
+from millwatch.llm import (
+    exact_dedup,
+    html_text,
+    line_quality,
+    mixing,
+    sentence_pieces,
+    sharding,
+    simhash,
+    token_store,
+    toxicity,
+)
 from millwatch.llm.documents import or_empty
-from millwatch.llm.tables import DOCUMENTS
+from millwatch.llm.tables import DOCUMENTS, LABELS, PAGES
 from millwatch.sources.scratch import scratch_folder
-from millwatch.sources.tables import read_table
+from millwatch.sources.tables import read_table, read_tables
+
+# A quarter of the documents, whose labels are kept from the model so that it can be judged on them.
+HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+TOXIC_FROM = 0.3
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
@@ -20,6 +34,54 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    row_number() OVER (copies ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))"""
+
+QUALITY_VERDICTS_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, doc_id, source, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words, string_split(body, chr(10)) AS raw_lines
+    FROM documents
+), windows AS (
+    SELECT id, unnest(range(len(words) - 2)) AS start,
+        unnest(list_zip(words[:-3], words[2:-2], words[3:], true)) AS triple
+    FROM docs WHERE len(words) >= 3
+), repeats AS (
+    SELECT id, count(DISTINCT place) AS n FROM (
+        SELECT id, unnest([start, start + 1, start + 2]) AS place
+        FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY id, triple) > 1)
+    ) GROUP BY id
+), lines AS (
+    SELECT *, lower(trim(regexp_replace(raw, '[\x20\x09-\x0D]+', ' ', 'g'), ' ')) AS line
+    FROM (
+        SELECT id, source, sha256(body) AS digest, unnest(raw_lines) AS raw,
+            count(DISTINCT body) OVER (PARTITION BY source) AS host_documents
+        FROM docs
+    ) WHERE line <> ''
+), judged_lines AS (
+    SELECT id, count(*) - count(DISTINCT raw) AS n_dup_lines, count(*) FILTER (removed) AS n_removed_lines,
+        2 * sum(if(removed, length(line), 0)) > sum(length(line)) AS depleted
+    FROM (
+        SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, line) > greatest(10, host_documents / 100) AS removed
+        FROM lines
+    ) GROUP BY id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, coalesce(n_dup_lines, 0) AS n_dup_lines,
+    coalesce(repeats.n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+    NOT base_failed AND NOT judged_lines.depleted AS kept, coalesce(depleted, false) AS depleted,
+    coalesce(n_removed_lines, 0) AS n_removed_lines
+FROM docs LEFT JOIN repeats USING (id) LEFT JOIN judged_lines USING (id)"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels that are not held out."""
+    docs, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
+    scores = toxicity.score(docs, toxicity.train(docs, labels.where(f"NOT {HELD_OUT}")))
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted")
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays for its text, and the size of their group."""
@@ -52,6 +114,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_pieces.digests(encoded).drop("ids")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract(read_table(spark, data_dir, PAGES)).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, and whether it survives them and the removal of its source's boilerplate."""
     verdicts = line_quality.judge(read_table(spark, data_dir, DOCUMENTS))

@@ -10,24 +10,21 @@ from collections.abc import Callable, Iterable, Sequence
 import numpy as np
 import pyarrow as pa
 
-# Together these bound a worker's memo at about 150 MB. A full memo starts over.
-MEMO_SEGMENTS = 650_000
-MEMO_BYTES = 32 * 1024 * 1024
+from millwatch.llm.workers import Memo
 
 
 class SegmentEncoder:
     """`cuts[a, b]` tells whether a text may be cut between the bytes a and b; `encode` gives the ids of segments."""
 
     def __init__(self, cuts: np.ndarray, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._cuts, self._encode = cuts.ravel(), encode
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._cuts = cuts.ravel()
+        self._packed = Memo(lambda segments: (array("i", ids).tobytes() for ids in encode(segments)))
 
     def encode(self, texts: pa.Array, end_ids: Sequence[int] = ()) -> pa.ListArray:
         """The 32-bit ids of each text, followed by `end_ids`."""
         segments, firsts = self._cut(texts)
         distinct = segments.dictionary_encode()
-        packed = pa.array(self._packed(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        packed = pa.array(self._packed.of(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         data, offsets = _buffers(packed.take(distinct.indices))
         bounds = offsets[firsts] // 4
         ids = np.insert(data.view(np.int32), bounds[1:].repeat(len(end_ids)), list(end_ids) * len(texts))
@@ -43,16 +40,6 @@ class SegmentEncoder:
         segments = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         return segments, bounds.searchsorted(offsets)
 
-    def _packed(self, segments: Sequence[str]) -> list[bytes]:
-        if len(self._memo) > MEMO_SEGMENTS or self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, segments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._encode([segments[place] for place in missing]), strict=True):
-            packed[place] = self._memo[segments[place]] = array("i", ids).tobytes()
-            self._memo_bytes += len(segments[place]) + len(packed[place])
-        return packed
-
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an array of texts or binaries, and the offsets of its values in them."""

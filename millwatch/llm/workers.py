@@ -3,7 +3,7 @@
 import itertools
 import os
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,10 @@ from millwatch.llm.documents import or_empty
 # Text handed to a function at once. A longer document goes whole.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+# Together these bound a memo at about 150 MB.
+MEMO_WORDS = 650_000
+MEMO_CHARS = 10_000_000
+
 
 class PerWorker:
     """An object that each Python worker builds once and keeps between tasks, along with whatever it memoises.
@@ -37,6 +41,24 @@ class PerWorker:
         return held["built"]
 
 
+class Memo:
+    """Remembers what `compute`, which takes a list of words, gave for each. A full memo starts over."""
+
+    def __init__(self, compute: Callable[[list[str]], Iterable]):
+        self._compute, self._known, self._chars = compute, {}, 0
+
+    def of(self, words: Sequence[str]) -> list:
+        if len(self._known) > MEMO_WORDS or self._chars > MEMO_CHARS:
+            self._known, self._chars = {}, 0
+        found = list(map(self._known.get, words))
+        places = [place for place, value in enumerate(found) if value is None]
+        missing = [words[place] for place in places]
+        self._chars += sum(map(len, missing))
+        for place, word, value in zip(places, missing, self._compute(missing), strict=True):
+            found[place] = self._known[word] = value
+        return found
+
+
 def vocabulary_bytes(path: str) -> bytes:
     """A tokenizer's file, read where the job is submitted. A relative path starts at `$TOKENIZER_DIR`, if set."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
