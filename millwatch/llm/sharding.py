@@ -35,7 +35,8 @@ def assign_shards(docs: DataFrame, shards: int, carry: Sequence[Column] = ()) ->
     size = (F.octet_length(or_empty()).cast("bigint") + RECORD_BYTES).alias("size")
     group = F.unhex(F.sha2(or_empty(), 256)).alias("group")
     sized = materialize(docs.select(row_key(), size, group, F.struct("doc_id", *carry).alias("carried")))
-    grouped = join_large(sized, sized.groupBy("group").agg(F.min("row_key.doc_id").alias("first_id")), ["group"])
+    firsts = materialize(sized.groupBy("group").agg(F.min("row_key.doc_id").alias("first_id")))
+    grouped = materialize(join_large(sized, firsts, ["group"]))
     laid = materialize(with_sums_before(grouped, ["first_id", "group", "row_key"], offset=F.col("size"), rank=F.lit(1)))
 
     rows, total = laid.selectExpr("count(*)", "nvl(sum(size), 0)").first()
