@@ -1,10 +1,10 @@
 """Binary search in an array column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_count_up_to(rows: DataFrame, name: str, ascending: str, value: str, longest: int) -> DataFrame:
+def with_count_up_to(rows: DataFrame, name: str, ascending: Column, value: Column, longest: int) -> DataFrame:
     """Add how many items of a sorted array, of at most `longest`, are at most `value`; 0 if either is null.
 
     Each halving settles one bit of the count, in a projection of its own. A lambda would break up code generation,
@@ -12,7 +12,7 @@ def with_count_up_to(rows: DataFrame, name: str, ascending: str, value: str, lon
     """
     rows = rows.withColumn(name, F.lit(0))
     for step in (1 << power for power in reversed(range(longest.bit_length()))):
-        reached = f"{value} >= get({ascending}, {name} | {step - 1})"
-        rows = rows.withColumn(name, F.expr(f"{name} | if({reached}, {step}, 0)"))
+        reached = value >= F.get(ascending, F.expr(f"{name} | {step - 1}"))
+        rows = rows.withColumn(name, F.col(name).bitwiseOR(F.when(reached, step).otherwise(0)))
     # A one-row generator stops the optimizer from tracing the count back, which doubles in cost with each halving.
     return rows.withColumn(name, F.explode(F.array(name)))

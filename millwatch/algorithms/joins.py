@@ -10,7 +10,11 @@ from millwatch.algorithms.bisection import with_count_up_to
 from millwatch.algorithms.ordering import Ordering
 from millwatch.session import MAX_BROADCAST_BYTES
 from millwatch.sources.scratch import reusable
-from millwatch.sources.sizes import is_small
+from millwatch.sources.sizes import input_bytes, is_small
+
+MAX_REMEMBERED_SIZES = 1024
+
+_measured_bytes: dict[tuple, int] = {}
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -60,7 +64,15 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
 
 
 def _fits_in_memory(dimension: DataFrame) -> bool:
-    size = dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0
+    """A plan over unchanged files is measured only once, however many joins and micro-batches use it."""
+    files, stored_bytes = dimension.inputFiles(), input_bytes(dimension)
+    identity = (dimension.semanticHash(), dimension.schema.simpleString(), stored_bytes, hash(tuple(files)))
+    if (size := _measured_bytes.get(identity)) is None:
+        size = dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0
+        if len(_measured_bytes) >= MAX_REMEMBERED_SIZES:
+            _measured_bytes.clear()
+        if files and stored_bytes is not None:
+            _measured_bytes[identity] = size
     return size <= MAX_BROADCAST_BYTES.of(dimension.sparkSession)
 
 
@@ -75,7 +87,8 @@ def _look_up_versions(rows: DataFrame, versions: DataFrame, key: str, at: str, l
     """For versions that fit in memory. The rows are not shuffled: each searches its key's times, then fetches one."""
     number = F.row_number().over(Window.partitionBy(key).orderBy("_time"))
     histories = versions.groupBy(key).agg(F.expr("sort_array(collect_list(_time)) AS _times"))
-    searched = with_count_up_to(rows.join(F.broadcast(histories), key, "left"), "_number", "_times", at, longest)
+    with_times = rows.join(F.broadcast(histories), key, "left")
+    searched = with_count_up_to(with_times, "_number", F.col("_times"), F.expr(at), longest)
     return searched.drop("_times").join(F.broadcast(versions.withColumn("_number", number)), [key, "_number"], "left")
 
 

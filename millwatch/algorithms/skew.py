@@ -8,6 +8,7 @@ import itertools
 import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +52,14 @@ def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Cut]) -> DataFrame:
-    """Add `SLICE`, a number that never decreases along a key's order: the cuts at or before a hot key's row."""
+    """Add `SLICE`, a number that never decreases along a key's order: the cuts at or before a hot key's row.
+
+    The cuts are a one-row table that the search refers to. As a literal, they would be copied into every halving.
+    """
     place = F.when(is_hot(keys, cuts), F.expr(f"array({', '.join([_key_hash(keys), *order])})"))
-    placed = rows.withColumns({"_place": place, "_cuts": F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")})
-    return with_count_up_to(placed, SLICE, "_cuts", "_place", len(cuts)).drop("_place", "_cuts")
+    table = rows.sparkSession.createDataFrame(pa.table({"cuts": pa.array([cuts], pa.list_(pa.list_(pa.int64())))}))
+    placed = rows.withColumns({"_place": place, "_cuts": table.scalar()})
+    return with_count_up_to(placed, SLICE, F.col("_cuts"), F.col("_place"), len(cuts)).drop("_place", "_cuts")
 
 
 def in_every_slice(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Cut]) -> DataFrame:

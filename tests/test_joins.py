@@ -4,9 +4,11 @@ import random
 
 import pytest
 
+from millwatch.algorithms import joins
 from millwatch.algorithms.intervals import ids_within_intervals, merge_intervals
 from millwatch.algorithms.joins import join_as_of, join_dimension
 from millwatch.algorithms.trailing import trailing_stats
+from millwatch.session import MAX_BROADCAST_BYTES
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of
 
@@ -41,6 +43,21 @@ def test_a_dimension_is_broadcast_whole_only_if_it_fits(at_scale, beyond_broadca
     assert "SortMergeJoin" in plan(beyond_broadcast)
 
 
+def test_a_dimension_that_is_small_only_on_disk_is_measured_once_and_not_broadcast(spark, facts, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES.key, str(10**6))
+    session.range(200).selectExpr("string(id) AS key", "repeat('x', 10000) AS label").write.parquet(f"{tmp_path}/wide")
+
+    def is_hinted() -> bool:
+        joined = join_dimension(frame(session, FACT, facts), session.read.parquet(f"{tmp_path}/wide"), ["key"])
+        return "strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()
+
+    assert not is_hinted()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(joins, "_row_bytes")
+        assert not is_hinted()
+
+
 def test_an_as_of_join_finds_the_last_version_up_to_each_time(session, facts):
     chance = random.Random(3)
     starts = [(key, since) for key in ("hot", "", "a") for since in sorted(chance.sample(range(-50, 50), 30))]

@@ -12,7 +12,7 @@ from millwatch.algorithms.ordering import Ordering
 from millwatch.algorithms.throttle import Throttle
 from millwatch.sources.sizes import input_bytes, is_small
 from tests.building import frame
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, plan_of, values
 from tests.loops import moving_averages, passes
 
 LAYOUT = "key string, time bigint, id bigint, value double"
@@ -42,6 +42,14 @@ def test_the_number_of_cuts_does_not_grow_with_the_rows(at_scale):
     assert len(cuts) == tasks * skew.SLICES_PER_TASK - 1
 
 
+def test_the_plan_does_not_grow_in_step_with_the_cuts(spark):
+    def sliced(cuts: int):
+        return skew.with_slices(spark.range(30_000), [], ["id"], [(0, 2 * cut) for cut in range(1, cuts + 1)])
+
+    assert len(plan_of(sliced(15_000))) < 4 * len(plan_of(sliced(30)))
+    assert sliced(15_000).where(f"{skew.SLICE} <> id DIV 2").isEmpty()
+
+
 def test_a_source_of_unknown_size_is_not_taken_for_small(spark, at_scale, rows):
     assert not is_small(spark.createDataFrame(rows, LAYOUT))
     table = at_scale.createDataFrame(rows, LAYOUT)
