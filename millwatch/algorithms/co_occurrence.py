@@ -1,9 +1,9 @@
 """Linking the members of a group that appear on enough of the same occasions, without listing the pairs.
 
-The members that appear often enough are hashed into blocks. For each two blocks of a group that share occasions, one
-task counts the shared occasions in a small matrix. It returns only one row per member: how many links the member has
-there, and one member that stands for all it is connected to. The work is evenly spread, but exact link counts
-still take time in proportion to the square of a group's blocks.
+Members with the same occasions become one, with their number as its weight. These are put in the order of their most
+crowded occasion and cut into blocks, so that those who appear together mostly share a block. For each two blocks with
+enough occasions in common, one task counts the shared occasions in a small matrix. It returns only one row per member:
+how many links the member has there, and one member that stands for all it is connected to.
 """
 
 from collections.abc import Iterator
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from millwatch.algorithms.components import component_roots
 from millwatch.algorithms.joins import join_dimension
+from millwatch.algorithms.ordering import Ordering
 from millwatch.sources.scratch import materialize
 
 BLOCK_MEMBERS = 256
 
 
 def linked_members(appearances: DataFrame, min_shared: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:
-    """From rows of `group`, `member` (text, in one group only) and `occasion`, one row per member.
+    """From rows of `group`, `member` (text, in one group only) and a whole-number `occasion`, one row per member.
 
     `link_count` is the number of members with which it shares at least `min_shared` occasions, and `root` is the
     least member that it reaches through any chain of links.
@@ -30,61 +31,94 @@ def linked_members(appearances: DataFrame, min_shared: int, block_members: int =
     if min_shared < 1:
         raise ValueError("a link needs at least one shared occasion")
     appearances = materialize(appearances.distinct())
-    members = appearances.groupBy("group", "member").count()
-    frequent = members.where(f"count >= {min_shared}")
-    block_counts = frequent.groupBy("group").agg(F.expr(f"ceil(count(*) / {block_members}) AS blocks"))
-    sized = join_dimension(frequent, block_counts, ["group"])
-    present = (
-        appearances.join(sized.selectExpr("member", "pmod(xxhash64(member), blocks) AS block"), "member")
-        .groupBy("group", "occasion", "block")
-        .agg(F.expr("collect_list(member) AS members"))
-    )
-    others = present.selectExpr("group", "occasion", "block AS other_block", "members AS other_members")
+    members = materialize(_with_twins(appearances, min_shared))
+    present = materialize(_blocks_by_occasion(members.where("member = twin"), block_members))
 
     def link_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(*_shared_occasions(batches), min_shared)
 
-    tiles = materialize(
+    meetings = block_meetings(present, min_shared).groupBy("block", "other_block")
+    tiles = materialize(meetings.applyInArrow(link_tile, "twin string, links bigint, delegate string"))
+    link_counts = tiles.groupBy("twin").agg(F.expr("sum(links) AS links"))
+    roots = component_roots(tiles.select("twin", "delegate")).withColumnRenamed("node", "twin")
+    linked = join_dimension(members, link_counts.join(roots, "twin", "left"), ["twin"]).drop("group")
+    return (
+        appearances.select("group", "member")
+        .distinct()
+        .join(linked, "member", "left")
+        .selectExpr(
+            "group", "member", "nvl(links, 0) + nvl(weight - 1, 0) AS link_count", "coalesce(root, twin, member) AS root"
+        )
+    )
+
+
+def block_meetings(present: DataFrame, min_shared: int) -> DataFrame:
+    """The occasions that two blocks have in common, if those are enough for a link."""
+    others = present.selectExpr("group", "occasion", "block AS other_block", "members AS other_members")
+    return (
         present.join(others, ["group", "occasion"])
         .where("block < other_block OR (block = other_block AND size(members) > 1)")
-        .groupBy("group", "block", "other_block")
-        .applyInArrow(link_tile, "member string, links bigint, delegate string")
+        .withColumn("occasions", F.expr("count(*) OVER (PARTITION BY block, other_block)"))
+        .where(f"occasions >= {min_shared}")
+    )
+
+
+def _with_twins(appearances: DataFrame, min_shared: int) -> DataFrame:
+    """The members that are in company often enough, each with the least `twin` that has the same `occasions`."""
+    crowds = appearances.groupBy("group", "occasion").count().where("count > 1")
+    sets = materialize(
+        join_dimension(appearances, crowds, ["group", "occasion"], "inner")
+        .groupBy("group", "member")
+        .agg(F.expr("sort_array(collect_list(struct(count, occasion)), false).occasion AS occasions"))
+        .where(f"size(occasions) >= {min_shared}")
+        .withColumn("signature", F.expr("sha2(to_json(struct(group, occasions)), 256)"))
     )
-    link_counts = tiles.groupBy("member").agg(F.expr("sum(links) AS links"))
-    roots = component_roots(tiles.select("member", "delegate")).withColumnRenamed("node", "member")
+    twins = sets.groupBy("signature").agg(F.expr("min(member) AS twin"), F.expr("count(*) AS weight"))
+    return join_dimension(sets, twins, ["signature"]).drop("signature")
+
+
+def _blocks_by_occasion(twins: DataFrame, block_members: int) -> DataFrame:
+    order = ["xxhash64(group)", "occasions[0]", "xxhash64(twin)"]
     return (
-        members.join(link_counts, "member", "left")
-        .join(roots, "member", "left")
-        .selectExpr("group", "member", "coalesce(links, 0L) AS link_count", "coalesce(root, member) AS root")
+        Ordering.of(twins, [], order)
+        .numbered(twins, "place")
+        .selectExpr("group", "explode(occasions) AS occasion", f"place DIV {block_members} AS block", "twin", "weight")
+        .groupBy("group", "occasion", "block")
+        .agg(F.expr("collect_list(struct(twin, weight)) AS members"))
     )
 
 
-def _shared_occasions(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+def _shared_occasions(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
     """The members seen in two blocks, and how many occasions each of the first shares with each of the second."""
-    names, shared = pa.array([], pa.string()), np.zeros((0, 0))
+    names, weights, shared = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros((0, 0))
     for batch in batches:
         sides = batch["members"], batch["other_members"]
-        names = pc.unique(pa.concat_arrays([names, *(side.flatten() for side in sides)]))
+        twins, their_weights = pa.concat_arrays([side.flatten() for side in sides]).flatten()
+        names = pc.unique(pa.concat_arrays([names, twins]))
+        weights = np.pad(weights, (0, len(names) - len(weights)))
+        weights[pc.index_in(twins, names).to_numpy()] = their_weights.to_numpy()
         first, second = (_presence(side, names) for side in sides)
         shared = np.pad(shared, (0, len(names) - len(shared))) + first.T @ second
-    return names, shared
+    return pa.table({"twin": names, "weight": weights}), shared
 
 
 def _presence(occasions: pa.ListArray, names: pa.Array) -> np.ndarray:
     matrix = np.zeros((len(occasions), len(names)), dtype=np.float32)
-    matrix[pc.list_parent_indices(occasions).to_numpy(), pc.index_in(occasions.flatten(), names).to_numpy()] = 1
+    columns = pc.index_in(occasions.flatten().field("twin"), names).to_numpy()
+    matrix[pc.list_parent_indices(occasions).to_numpy(), columns] = 1
     return matrix
 
 
-def _links(names: pa.Array, shared: np.ndarray, min_shared: int) -> pa.RecordBatch:
+def _links(members: pa.Table, shared: np.ndarray, min_shared: int) -> pa.RecordBatch:
     """Each linked member's number of links, and as its delegate the least member that it is connected to."""
-    by_name = pc.sort_indices(names).to_numpy()
-    names, shared = names.take(by_name), shared[np.ix_(by_name, by_name)]
     linked = np.maximum(shared, shared.T) >= min_shared
-    np.fill_diagonal(linked, True)
+    np.fill_diagonal(linked, False)
+    by_name = pc.sort_indices(members["twin"]).to_numpy()
+    by_name = by_name[linked.any(axis=1)[by_name]]
+    names, linked = members["twin"].combine_chunks().take(by_name), linked[np.ix_(by_name, by_name)]
     previous, least = None, np.arange(len(names))
     while not np.array_equal(previous, least):
-        previous, least = least, np.where(linked, least, len(names)).min(axis=1)
+        previous, least = least, np.where(linked, least, least[:, None]).min(axis=1, initial=len(names))
         least = least[least]
-    links = linked.sum(axis=1) - 1
-    return pa.record_batch({"member": names, "links": links, "delegate": names.take(least)}).filter(links > 0)
+    links = linked @ members["weight"].to_numpy()[by_name]
+    return pa.record_batch({"twin": names, "links": links, "delegate": names.take(least)})

@@ -5,7 +5,9 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
+from millwatch.algorithms import co_occurrence
 from millwatch.algorithms.clipping import Clipping, clip_outliers
 from millwatch.algorithms.co_occurrence import linked_members
 from millwatch.algorithms.components import component_roots
@@ -67,3 +69,14 @@ def test_links_equal_a_comparison_of_all_pairs(spark, block_members):
     rows = [(*one, occasion) for one, occasions in seen.items() for occasion in occasions]
     linked = linked_members(frame(spark, "group bigint, member string, occasion bigint", rows * 2), 3, block_members)
     assert_same_rows(linked, [(*one, len(partners[one]), roots[one][1]) for one in seen])
+
+
+def test_a_large_group_of_small_circles_is_linked_exactly_and_without_listing_its_pairs(spark, monkeypatch):
+    meetings, block_meetings = [], co_occurrence.block_meetings
+    monkeypatch.setattr(co_occurrence, "block_meetings", lambda *given: meetings.append(block_meetings(*given)) or meetings[0])
+    # Ten members make a circle. Each misses one of its ten occasions, so any two of them share eight.
+    turns = spark.range(50_000).selectExpr("id", "explode(sequence(0, 9)) AS turn").where("turn <> id % 10")
+    rows = turns.selectExpr("1 AS group", "format_string('%05d', id) AS member", "id - id % 10 + turn AS occasion")
+    linked = linked_members(rows, 3)
+    assert_same_rows(linked.groupBy("link_count", F.expr("root = left(member, 4) || '0'")).count(), [(9, True, 50_000)])
+    assert meetings[0].count() < 60_000
