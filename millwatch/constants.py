@@ -30,6 +30,9 @@ ALLOWED_TAGS = ("site_id", "asset_id", "metric_name", "device_class")
 POINTS_PER_BATCH = 1_000
 HOT_RETENTION_DAYS = 7
 
+# The location of a point whose site the registry does not know.
+UNKNOWN_LOCATION = "UNKNOWN"
+
 # A bulk loader cuts its own write requests, so the files meant for it hold far more points.
 POINTS_PER_BULK_FILE = 1_000_000
 

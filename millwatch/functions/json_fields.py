@@ -6,7 +6,8 @@ that comes from a misconfigured device, so here a field counts only if it has th
 To tell the types apart in a single parse, every JSON string, keys included, first gets a leading mark, and all values
 are then read as text: `{"a": "5", "b": 5}` becomes the document `~a -> ~5, ~b -> 5`.
 
-Spark's parser refuses a key of 50,000 characters or more, so such an object counts as malformed.
+The parser limits the length of keys but not of values. A very long key therefore becomes a value, under a key that has
+no mark: `{"long": 5}` is parsed as `{"key": "~long", "value": 5}`, and `member_keys` puts it back.
 """
 
 from collections.abc import Iterable
@@ -19,7 +20,15 @@ _MARK = "~"
 # A JSON string. The closing quote is optional, so that even cut-off text is scanned only once.
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_LONG_KEY_CHARS = 10_000
+_LONG_KEY = rf'(?s)(?<!\\)"{_MARK}(?:[^"\\]|\\.){{{_LONG_KEY_CHARS}}}+(?:[^"\\]++|\\.)*+"(?=\s*:)'
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 
 
 def parse(text: str, keys: Iterable[str] | None = None) -> Column:
@@ -29,7 +38,9 @@ def parse(text: str, keys: Iterable[str] | None = None) -> Column:
     in its place proves that the text was exactly one value.
     """
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    listed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
+    short_keyed = F.regexp_replace(marked, _LONG_KEY, '"key":$0,"value"')
+    whole = F.when(F.octet_length(text) > _LONG_KEY_CHARS, short_keyed).otherwise(marked)
+    listed = F.concat(F.lit('{"items":['), whole, F.lit(',{"end":true}]}'))
     item = "map<string, string>"
     if keys is not None:
         item = "struct<" + "".join(f"`{_MARK}{key}`: string, " for key in keys) + "end: string>"
@@ -47,19 +58,32 @@ def field(document: str, key: str) -> str:
     return f"{document}['{_MARK}{key}']"
 
 
-def typed(content: str, kind: str) -> Column:
-    """A field's content as a column of type `kind`; null if it has another JSON type or does not fit.
+def member_keys(document: str) -> str:
+    """SQL for the marked keys of a document that kept them all, in order. The holder of a long key's text has none."""
+    keys = f"map_keys({document})"
+    restored = f"transform({keys}, (key, place) -> if(key = 'value', map_values({document})[place - 1], key))"
+    return f"if(array_contains({keys}, 'key'), {restored}, {keys})"
+
+
+def is_scalar(key: str, content: str) -> str:
+    """SQL for whether a member of a document was sent as a string, a number or a boolean."""
+    return f"startswith({key}, '{_MARK}') AND NOT startswith({content}, '{{') AND NOT startswith({content}, '[')"
+
+
+def typed(content: str | Column, kind: str) -> Column:
+    """A field's content, or SQL for it, as a column of type `kind`; null if it has another JSON type or does not fit.
 
     A timestamp is written as whole epoch microseconds.
     """
+    content = F.expr(content) if isinstance(content, str) else content
     if kind == "string":
-        return F.expr(f"if(startswith({content}, '{_MARK}'), substr({content}, 2), NULL)")
+        return F.when(content.startswith(_MARK), F.substr(content, F.lit(2)))
     if kind == "boolean":
-        return F.expr(f"CASE {content} WHEN 'true' THEN true WHEN 'false' THEN false END")
+        return F.when(content == "true", True).when(content == "false", False)
     if kind == "timestamp":
         return F.timestamp_micros(typed(content, "bigint"))
     # The parser spells a number beyond the range of a double as "Infinity", in quotes.
-    return F.expr(f"""if(startswith({content}, '{_MARK}'), NULL, try_cast(btrim({content}, '"') AS {kind}))""")
+    return F.when(~content.startswith(_MARK), F.btrim(content, F.lit('"')).try_cast(kind))
 
 
 def has_key(text: str, key: str) -> str:

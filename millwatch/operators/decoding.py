@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.json_fields import document_in, field, parse, typed
+from millwatch.functions.json_fields import document_in, field, is_scalar, member_keys, parse, typed
 from millwatch.schemas import ALERT_FIELDS, ALERT_KEYS, READING_FIELDS
 
 # What a decoded message needs to count as a reading, by the reason given when it lacks it.
@@ -74,6 +74,16 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     return decode_strictly(messages, ALERT_FIELDS, ALERT_KEYS)
 
 
+def with_scalar_document(messages: DataFrame) -> DataFrame:
+    """Add `document` with each top-level key once, if the last that was sent for it is a string, number or boolean."""
+    numbered = "transform(map_values(document), (content, place) -> struct(place, content))"
+    members = f"sort_array(zip_with({member_keys('document')}, {numbered}, (key, sent) -> struct(key, sent)))"
+    counts = f"NOT one.key <=> get(members, place + 1).key AND {is_scalar('one.key', 'one.sent.content')}"
+    entries = f"transform(filter(members, (one, place) -> {counts}), one -> struct(one.key, one.sent.content))"
+    sorted_members = with_document(messages).withColumn("members", F.expr(members))
+    return sorted_members.withColumn("document", F.expr(f"explode(array(map_from_entries({entries})))")).drop("members")
+
+
 def scalar_attributes(messages: DataFrame) -> DataFrame:
     """One row per message and top-level key that holds a string, number or boolean, whatever the key is.
 
@@ -82,10 +92,10 @@ def scalar_attributes(messages: DataFrame) -> DataFrame:
     """
     entries = (
         with_document(messages)
-        .withColumn("keys_from_last", F.expr("reverse(map_keys(document))"))
-        .selectExpr("*", "posexplode(document) AS (position, key, content)")
-        .where("position + array_position(keys_from_last, key) = size(keys_from_last)")
-        .where("NOT startswith(content, '{') AND NOT startswith(content, '[')")
+        .withColumn("keys_from_last", F.reverse(F.expr(member_keys("document"))))
+        .selectExpr("*", "posexplode(reverse(map_values(document))) AS (position, content)")
+        .withColumn("key", F.expr("keys_from_last[position]"))
+        .where(f"array_position(keys_from_last, key) = position + 1 AND {is_scalar('key', 'content')}")
     )
     return entries.select(
         *messages.columns,
