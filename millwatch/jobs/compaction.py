@@ -29,14 +29,19 @@ class Files(NamedTuple):
     largest_bytes: int
 
 
-def compact(table: VersionedTable, max_file_bytes: int = MAX_FILE_BYTES, rewrite_all: bool = False) -> Version:
+def compact(
+    table: VersionedTable, max_file_bytes: int = MAX_FILE_BYTES, rewrite_all: bool = False, settled: Iterable[str] = ()
+) -> Version:
     """Compact all partitions that need it in one commit, and return the table's version afterwards.
 
+    Partitions that hold only `settled` segments, those that an earlier compaction left, are not even listed.
+
     The new files are compared with the old ones before the commit. Writers may append meanwhile. A table that is
     already compact gets no new version, unless `rewrite_all` asks to sort even its well-sized files anew.
     """
     base = table.latest()
-    layout = segment_files(table, base.segments)
+    examined = base.segments_in(set(map(partition_of, set(base.segments).difference(settled))))
+    layout = segment_files(table, examined)
     for attempt in range(MAX_REWRITES):
         fragments = layout if rewrite_all and not attempt else _fragments(layout, max_file_bytes)
         if not fragments:
@@ -48,7 +53,7 @@ def compact(table: VersionedTable, max_file_bytes: int = MAX_FILE_BYTES, rewrite
     if any(files.largest_bytes > max_file_bytes for files in layout.values()):
         raise ValueError(f"the rows of {table.location} do not fit into files of {max_file_bytes} bytes")
 
-    added, removed = sorted(layout.keys() - base.segments), sorted(base.segments - layout.keys())
+    added, removed = sorted(layout.keys() - examined), sorted(examined - layout.keys())
     if not removed:
         return base
     before = table.read(base, removed)
@@ -61,9 +66,8 @@ def segment_files(table: VersionedTable, segments: Sequence[str]) -> dict[str, F
     """The files of each segment, from a listing by Spark that opens none of them."""
     if not segments:
         return {}
-    listing = table.spark.read.format("binaryFile").load(table.folders(segments), recursiveFileLookup=True)
-    segment = F.regexp_extract("path", r"/(write=[^/]+(/[^/]+)?)/[^/]+$", 1)
-    sizes = listing.groupBy(segment).agg(F.count("*"), F.sum("length"), F.max("length"))
+    listing = table.list_files(table.folders(segments))
+    sizes = listing.groupBy("segment").agg(F.count("*"), F.sum("length"), F.max("length"))
     return {name: Files(*figures) for name, *figures in sizes.collect()}
 
 

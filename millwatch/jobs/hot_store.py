@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.algorithms.picking import last_per_key
-from millwatch.constants import BEGINNING, DAY_MS, HOT_RETENTION_DAYS
+from millwatch.constants import BEGINNING, DAY_MS, FOREVER, HOT_RETENTION_DAYS
 from millwatch.functions.times import period_number
 from millwatch.operators.points import daily_series_sketches
 from millwatch.operators.readings import ARRIVAL_ORDER, USABLE
 from millwatch.schemas import READINGS
 from millwatch.sources.expiry import Cleanup, Retention, expire
+from millwatch.sources.loads import load_name
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable, partition_of
 
@@ -32,20 +33,24 @@ def maintain(
 
 
 def upsert(readings: DataFrame, hot_table: str, days: int = HOT_RETENTION_DAYS) -> None:
-    """Merge one load into the days it touches, and move the table's clock on to the load's last arrival.
-
-    Days are numbered rather than dated, because a device's clock may lie outside any calendar.
-    """
+    """Merge one load into the days it touches, and move the table's clock on to the load's last arrival."""
     table = VersionedTable(readings.sparkSession, hot_table, "event_day")
     clock = table.latest().notes.get("now", BEGINNING)
     now = readings.agg(F.greatest(F.max("ingest_ts"), F.lit(clock))).first()[0]
+    table.merge(hot_points(readings, now - days * DAY_MS), _last_write_wins, notes={"now": now})
+
+
+def hot_points(readings: DataFrame, cutoff: int, *fields: str) -> DataFrame:
+    """The usable readings from `cutoff` on as rows of the hot table, with further `fields`.
+
+    Days are numbered rather than dated, because a device's clock may lie outside any calendar.
+    """
     day = F.least(period_number("event_ts", DAY_MS), F.lit(LAST_DAY))
-    points = (
-        readings.where(f"{USABLE} AND event_ts >= {now - days * DAY_MS}")
+    return (
+        readings.where(f"{USABLE} AND event_ts >= {cutoff}")
         .fillna({"device_class": ""})
-        .select(*POINT, "value", "quality_flag", *ARRIVAL_ORDER, day.alias("event_day"))
+        .select(*POINT, "value", "quality_flag", *fields, *ARRIVAL_ORDER, day.alias("event_day"))
     )
-    table.merge(points, _last_write_wins, notes={"now": now})
 
 
 def expire_points(
@@ -64,13 +69,27 @@ def expire_points(
 
 def read_series(spark: SparkSession, hot_table: str, asset_id: str, start_ms: int, stop_ms: int) -> DataFrame:
     """One asset's stored points from `start_ms` up to `stop_ms`. Only the files of those days are opened."""
-    return (
-        VersionedTable(spark, hot_table)
-        .read()
-        .where(F.col("event_day").between(min(start_ms // DAY_MS, LAST_DAY), (stop_ms - 1) // DAY_MS))
-        .where((F.col("asset_id") == asset_id) & F.col("event_ts").between(start_ms, stop_ms - 1))
-        .select(*POINT, "value", "quality_flag")
-    )
+    points = _read_points(VersionedTable(spark, hot_table).read(), asset_id, start_ms, stop_ms)
+    return points.select(*POINT, "value", "quality_flag")
+
+
+def dashboard(
+    spark: SparkSession,
+    hot_table: str,
+    asset_id: str | None = None,
+    start_ms: int = BEGINNING,
+    stop_ms: int = FOREVER,
+    days: int = HOT_RETENTION_DAYS,
+) -> DataFrame:
+    """Show the points of one asset, or of all, that lie in a time range and in the `days` before the newest arrival.
+
+    The points and that clock come from one commit, however many a stream adds meanwhile.
+    """
+    table = VersionedTable(spark, hot_table)
+    version = table.latest()
+    now = version.notes["now"]
+    points = _read_points(table.read(version), asset_id, max(start_ms, now - days * DAY_MS), min(stop_ms, now))
+    return points.drop("ingest_ts", "event_day")
 
 
 def sketch_series(spark: SparkSession, data_dir: str, sketches: str) -> None:
@@ -81,8 +100,17 @@ def sketch_series(spark: SparkSession, data_dir: str, sketches: str) -> None:
         return days.agg(F.expr("sum(row_count) AS row_count"), F.expr("hll_union_agg(sketch) AS sketch"))
 
     daily = daily_series_sketches(read_table(spark, data_dir, READINGS))
-    VersionedTable(spark, sketches).merge(daily, unite, progress={data_dir: 0})
+    table = VersionedTable(spark, sketches)
+    table.merge(daily, unite, progress={load_name(data_dir, table): 0})
+
+
+def _read_points(stored: DataFrame, asset_id: str | None, start_ms: int, stop_ms: int) -> DataFrame:
+    """A stream only appends, so the writes that it has replaced are left out here, after the filters."""
+    in_days = stored.where(F.col("event_day").between(min(start_ms // DAY_MS, LAST_DAY), (stop_ms - 1) // DAY_MS))
+    in_range = in_days.where(F.col("event_ts").between(start_ms, stop_ms - 1))
+    return _last_write_wins(in_range if asset_id is None else in_range.where(F.col("asset_id") == asset_id))
 
 
-def _last_write_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    return last_per_key(stored.unionByName(newer), ["event_ts", *POINT[:-1], "event_day"], ARRIVAL_ORDER)
+def _last_write_wins(stored: DataFrame, newer: DataFrame | None = None) -> DataFrame:
+    writes = stored if newer is None else stored.unionByName(newer)
+    return last_per_key(writes, ["event_ts", *POINT[:-1], "event_day"], ARRIVAL_ORDER)

@@ -18,6 +18,7 @@ from millwatch.operators.readings import usable
 from millwatch.operators.registry import with_site
 from millwatch.schemas import ASSETS, READINGS, SITES
 from millwatch.sources.expiry import Retention, expire
+from millwatch.sources.loads import load_name
 from millwatch.sources.tables import read_table, read_tables
 from millwatch.sources.versioned import Version, VersionedTable
 
@@ -31,14 +32,16 @@ def with_ingest_date(readings: DataFrame) -> DataFrame:
 def load_raw(spark: SparkSession, data_dir: str, lake: str) -> None:
     """Append the archived readings of a data folder to a raw lake, once."""
     rows = with_ingest_date(read_table(spark, data_dir, READINGS))
-    VersionedTable(spark, lake, "ingest_date").append(rows.hint("rebalance", "ingest_date"), progress={data_dir: 0})
+    table = VersionedTable(spark, lake, "ingest_date")
+    table.append(rows.hint("rebalance", "ingest_date"), progress={load_name(data_dir, table): 0})
 
 
 def load_enriched(spark: SparkSession, data_dir: str, lake: str) -> None:
     """Append the archived readings of a data folder to an enriched lake, once, calibrated by its registry export."""
     readings, assets, sites = read_tables(spark, data_dir, READINGS, ASSETS, SITES)
     rows = lake_rows(with_site(enrich(usable(readings), assets), sites))
-    VersionedTable(spark, lake, "event_date").append(rows.hint("rebalance", "event_date"), progress={data_dir: 0})
+    table = VersionedTable(spark, lake, "event_date")
+    table.append(rows.hint("rebalance", "event_date"), progress={load_name(data_dir, table): 0})
 
 
 def compact_lake(spark: SparkSession, lake: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
@@ -72,10 +75,10 @@ def compact_table(spark: SparkSession, table: str, max_file_bytes: int = MAX_FIL
 
 
 def expire_lake(spark: SparkSession, lake: str, retention: Retention = Retention()) -> DataFrame:
-    """Expire the superseded versions of a lake, or of any other versioned table, and log what that releases.
+    """Expire the superseded versions of a lake, or of any other versioned table, and record what that releases.
 
-    Returns each version that was readable before, with its rows and whether it is `retained`. The rows of retained
-    versions are counted again afterwards, and the job fails if any are missing.
+    The table's log `cleanups` gets every released path with its files and bytes. Returns each version that was readable
+    before, with its rows and whether it is `retained`; the job fails if a retained one has fewer rows afterwards.
     """
     table = VersionedTable(spark, lake)
     expired_through = table.expired_through()
@@ -83,8 +86,8 @@ def expire_lake(spark: SparkSession, lake: str, retention: Retention = Retention
     row_counts = _row_counts(table, versions)
     cleanup = expire(table, retention)
     _log.info("%s: removed %d files of %d bytes", lake, cleanup.removed_files, cleanup.removed_bytes)
-    for path in cleanup.unused_paths:
-        _log.info("no longer used: %s", path)
+    if cleanup.unused_paths:
+        _log.warning("%s: %d more paths of other programs are releasable", lake, len(cleanup.unused_paths))
 
     retained = _row_counts(table, [version for version in versions if version.number not in cleanup.expired_versions])
     if not retained.items() <= row_counts.items():

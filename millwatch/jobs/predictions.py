@@ -15,7 +15,7 @@ from millwatch.operators import condition
 from millwatch.operators.points import with_line
 from millwatch.operators.readings import trusted, usable
 from millwatch.sources.logs import AppendLog, PointLog
-from millwatch.sources.readings import read_readings
+from millwatch.sources.readings import arrived_until, read_readings
 from millwatch.sources.scratch import materialize
 from millwatch.sources.versioned import VersionedTable
 
@@ -37,9 +37,20 @@ def assess_risk(spark: SparkSession, source: str, output: str) -> None:
 
 
 def predict_hours(
-    spark: SparkSession, source: str, output: str, first_hour_end: int | None = None, last_hour_end: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    first_hour_end: int | None = None,
+    last_hour_end: int | None = None,
+    lake_is_complete: bool = False,
 ) -> None:
-    """Publish the risk rule's prediction for each asset and hour, once, to the log `predictions` and as `lines`."""
+    """Publish the risk rule's prediction for each asset and hour, once, to the log `predictions` and as `lines`.
+
+    A published hour is never corrected. So an hour of a lake waits until the newest arrival is five minutes past its
+    end, when the clamp rules out further readings, unless `lake_is_complete` says that no more will come.
+    """
+    if not lake_is_complete and (closed_until := arrived_until(spark, source)) is not None:
+        last_hour_end = closed_until if last_hour_end is None else min(last_hour_end, closed_until)
     predictions = condition.hourly_predictions(usable(_read_hours(spark, source, first_hour_end, last_hour_end)))
     log, lines = AppendLog(spark, f"{output}/predictions"), PointLog(spark, f"{output}/lines")
     publish_once(predictions, log)

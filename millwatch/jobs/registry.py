@@ -3,13 +3,25 @@
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millwatch.algorithms.picking import last_per_key
 from millwatch.concurrency import SideBySide
 from millwatch.constants import BEGINNING, FOREVER
-from millwatch.operators.registry import ASSET_STATE, effective_states, timeline, validity_periods, with_defaults
+from millwatch.operators.decoding import with_document
+from millwatch.operators.registry import (
+    ASSET_STATE,
+    COMMIT_ORDER,
+    current_rows,
+    effective_states,
+    timeline,
+    validity_periods,
+    with_defaults,
+)
 from millwatch.operators.registry_audit import findings, key_violations
 from millwatch.schemas import ALERTS_HISTORY, ASSETS, CAPTURED_TABLES, REGISTRY_CHANGES
-from millwatch.sources.tables import read_complete_table, read_tables
+from millwatch.sources.scratch import materialize
+from millwatch.sources.tables import read_complete_table, read_table, read_tables
 from millwatch.sources.versioned import VersionedTable
 
 LOADED_TABLES = (*CAPTURED_TABLES, ALERTS_HISTORY)
@@ -35,6 +47,27 @@ def load_registry(spark: SparkSession, data_dir: str, output: str) -> None:
         VersionedTable(spark, f"{output}/findings").replace(functools.reduce(DataFrame.union, flaws))
 
 
+def restore_registry(spark: SparkSession, data_dir: str, output: str, moment_ms: int) -> DataFrame:
+    """Write the four registry tables as they stood at a moment, each row with its `row_key` and the `last_lsn`.
+
+    Returns the table `unreadable_changes`: the deciding changes whose image is no JSON object, and so left nulls.
+    """
+    known = read_table(spark, data_dir, REGISTRY_CHANGES).where(F.col("ts_ms") <= moment_ms).drop("before_image")
+    captured = known.where(F.col("source_table").isin([table.name for table in CAPTURED_TABLES]))
+    deciding = materialize(last_per_key(captured, ["source_table", "row_key"], COMMIT_ORDER))
+    report = VersionedTable(spark, f"{output}/unreadable_changes")
+    with SideBySide(spark) as writes:
+        for table in CAPTURED_TABLES:
+            _, *columns = table.columns
+            rows = current_rows(timeline(read_table(spark, data_dir, table), deciding, table, columns))
+            key = f"try_cast(row_key AS {table.columns['id']}) AS id"
+            restored = rows.selectExpr(key, *columns, "row_key", "lsn AS last_lsn")
+            writes.start(VersionedTable(spark, f"{output}/{table.name}").replace, restored)
+        images = with_document(deciding.where("op <> 'd'"), keys=[], text="after_image")
+        report.replace(images.where("document IS NULL").drop("document"))
+    return report.read()
+
+
 def build_asset_dimension(spark: SparkSession, data_dir: str, dimension: str) -> None:
     """Store one row per asset and period of unchanged site and settings. An open end of a period is null."""
     assets, changes = read_tables(spark, data_dir, ASSETS, REGISTRY_CHANGES)

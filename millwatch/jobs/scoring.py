@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from millwatch.constants import MAX_FILE_BYTES
 from millwatch.functions.scores import wear_score
 from millwatch.jobs.compaction import TARGET_SHARE, compact
+from millwatch.sources.catalog import BATCH, read_current
 from millwatch.sources.versioned import VersionedTable, partition_of
 
 
 def compact_and_score(spark: SparkSession, lake: str, scores: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
     """Compact a lake, then append its readings that have no wear score yet to the scores table."""
-    compact(VersionedTable(spark, lake), max_file_bytes)
-    score_wear(spark, lake, scores)
+    table, scored = VersionedTable(spark, lake), VersionedTable(spark, scores).latest()
+    before = table.latest()
+    after = compact(table, max_file_bytes, settled=scored.notes.get("compact_segments", ()))
+    undisturbed = after.number <= before.number + 1
+    score_wear(spark, lake, scores, notes={"compact_segments": after.segments if undisturbed else before.segments})
 
 
-def score_wear(spark: SparkSession, lake: str, scores: str) -> None:
+def score_wear(spark: SparkSession, lake: str, scores: str, *, notes: dict | None = None) -> None:
     """Append a lake's unscored readings to the scores table, with their `predictive_wear_score`.
 
     Only the segments that the last run did not see are read. Compaction mixes old rows into those, so they are
@@ -30,7 +34,7 @@ def score_wear(spark: SparkSession, lake: str, scores: str) -> None:
         return
     nearby = target.read(scored, scored.segments_in(set(map(partition_of, unseen)))) if scored.number else None
     rows = _new_scores(source.read(current, unseen), nearby)
-    target.append(rows, progress={"scoring": scored.number}, notes={"lake_segments": current.segments})
+    target.append(rows, {"scoring": scored.number}, {"lake_segments": current.segments, **(notes or {})})
 
 
 def scoring_coverage(spark: SparkSession, lake: str, scores: str) -> DataFrame:
@@ -54,15 +58,24 @@ def scoring_coverage(spark: SparkSession, lake: str, scores: str) -> DataFrame:
 def compact_and_score_in_catalog(
     spark: SparkSession, lake: str, scores: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> None:
-    """The hourly batch for tables named `catalog.database.table`. An Iceberg lake is compacted by its own procedure."""
+    """The hourly batch for tables named `catalog.database.table`. An Iceberg lake is compacted by its own procedure.
+
+    Of a lake that a stream writes, only the batches that have fewer scores than rows are read.
+    """
     is_iceberg = "col_name = 'Provider' AND lower(data_type) = 'iceberg'"
     if not spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [lake]).where(is_iceberg).isEmpty():
         catalog, _, table = lake.partition(".")
         target_bytes = int(max_file_bytes * TARGET_SHARE)
         options = f"map('target-file-size-bytes', '{target_bytes}', 'max-file-size-bytes', '{max_file_bytes}')"
         spark.sql(f"CALL {catalog}.system.rewrite_data_files(table => '{table}', options => {options})")
-    scored = spark.read.table(scores) if spark.catalog.tableExists(scores) else None
-    _new_scores(spark.read.table(lake), scored).write.saveAsTable(scores, mode="append")
+    readings = read_current(spark, lake)
+    scored = read_current(spark, scores) if spark.catalog.tableExists(scores) else None
+    partitions = [BATCH] if BATCH in readings.columns else None
+    if partitions and scored is not None:
+        unfinished = readings.groupBy(BATCH).count().subtract(scored.groupBy(BATCH).count())
+        is_new = F.col(BATCH).isin([row[BATCH] for row in unfinished.collect()])
+        readings, scored = readings.where(is_new), scored.where(is_new)
+    _new_scores(readings, scored).write.saveAsTable(scores, mode="append", partitionBy=partitions)
 
 
 def _new_scores(readings: DataFrame, scored: DataFrame | None) -> DataFrame:

@@ -7,6 +7,7 @@ from millwatch.algorithms.ordering import Ordering
 from millwatch.constants import HOUR_MS, MAX_CLOCK_DRIFT_MS, SECOND_MS
 from millwatch.functions.times import period_end, period_number
 from millwatch.operators.readings import ARRIVAL_ORDER, USABLE
+from millwatch.sources.scratch import reusable
 
 LOG_PARTITIONS = 64
 HEAVY_SHARE = 0.002
@@ -74,7 +75,6 @@ def with_log_positions(readings: DataFrame, partitions: int = LOG_PARTITIONS) ->
     Each task ends up with whole partitions, or with ranges of offsets of a busy one.
     """
     partition = F.expr(f"int(pmod(xxhash64(asset_id), {partitions}))")
-    by_asset = Ordering.of(readings, ["asset_id"], ARRIVAL_ORDER)
-    by_partition = Ordering.of(readings.withColumn("partition_no", partition), ["partition_no"], ARRIVAL_ORDER)
-    keyed = by_asset.numbered(readings, "key_position", first=1).withColumn("partition_no", partition)
-    return by_partition.numbered(keyed, "partition_offset")
+    numbered = Ordering.of(readings, ["asset_id"], ARRIVAL_ORDER).numbered(readings, "key_position", first=1)
+    keyed = reusable(numbered.withColumn("partition_no", partition))
+    return Ordering.of(keyed, ["partition_no"], ARRIVAL_ORDER).numbered(keyed, "partition_offset")

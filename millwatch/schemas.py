@@ -178,3 +178,6 @@ ALERTS_HISTORY = Table(
 
 # The registry tables whose changes reach the change log.
 CAPTURED_TABLES = (ORGANIZATIONS, SITES, ASSETS, PLANNED_OUTAGES)
+
+# A change to this table stands for no row. It only shows that the log is complete up to its time.
+HEARTBEAT_TABLE = "heartbeat"

@@ -2,9 +2,17 @@
 
 import time
 from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millwatch.constants import DAY_MS, HOUR_MS
-from millwatch.sources.versioned import VersionedTable, write_of
+from millwatch.sources.logs import AppendLog, batch_name, batch_progress
+from millwatch.sources.tables import empty_frame
+from millwatch.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -28,8 +36,8 @@ class Retention:
 class Cleanup:
     """What an expiry did.
 
-    The library deletes only what the running program has written itself. Unused paths that other programs wrote
-    are listed in `unused_paths`; nothing reads them any more, and the storage's own tools can remove them.
+    The library deletes only what the running program has written itself. `unused_paths` are those that other programs
+    wrote and that this expiry found unused; `releasable` has them all, for the storage's own tools to remove.
     """
 
     expired_versions: list[int]
@@ -39,9 +47,14 @@ class Cleanup:
 
 
 def expire(table: VersionedTable, retention: Retention = Retention(), now_ms: int | None = None) -> Cleanup:
-    """Expire versions, then release their data and last their records, so that a rerun finishes a stopped cleanup."""
-    storage, now = table.storage, time.time() * 1000 if now_ms is None else now_ms
-    numbers, already = table.version_numbers(), table.expired_through()
+    """Expire versions, release their data and then their records, and log every released path in `cleanups`.
+
+    A rerun finishes a stopped cleanup. What a finished one has logged is never read or released again.
+    """
+    storage, log, now = table.storage, _cleanups(table), time.time() * 1000 if now_ms is None else now_ms
+    runs, already = log.batches(), table.expired_through()
+    logged_through = max(batch_progress(runs[-1]).values()) if runs else 0
+    numbers = [number for number in table.version_numbers() if number > logged_through]
     superseded = (
         number
         for number in reversed(numbers[: -retention.versions])
@@ -50,40 +63,79 @@ def expire(table: VersionedTable, retention: Retention = Retention(), now_ms: in
     through = max(already, next(superseded, 0))
     if through > already:
         table.mark_expired(through)
-    cleanup = Cleanup(list(range(already + 1, through + 1)))
-
-    for folder, segments in _unused_folders(table, numbers, through, now - retention.writer_grace_ms).items():
-        sizes = [storage.usage(segment) for segment in table.folders(segments)]
-        if storage.remove_own(folder):
-            cleanup.removed_files += sum(files for files, _ in sizes)
-            cleanup.removed_bytes += sum(size for _, size in sizes)
-        else:
-            cleanup.unused_paths.append(folder)
-    records = [table.record_path(number) for number in numbers if number <= through]
-    # Records go oldest first and without gaps, because writers find the latest version by counting on.
-    while records and storage.remove_own(records[0]):
-        records.pop(0)
-    cleanup.unused_paths += records
-    return cleanup
-
-
-def _unused_folders(table: VersionedTable, numbers: list[int], through: int, orphaned_before: float) -> dict:
-    """The folders that no version after `through` needs, each with the segments in it."""
-    used, committed = set(), set()
+
+    unused = _unused_folders(table, numbers, through, now - retention.writer_grace_ms)
+    data = [_Released(path, files, size, storage.remove_own(f"{table.location}/{path}")) for path, files, size in unused]
+    released = data + _release_records(table, [number for number in numbers if number <= through])
+    if released:
+        entries = table.spark.createDataFrame(pa.Table.from_pylist([entry._asdict() for entry in released]))
+        log.append(entries.coalesce(1), batch_name(log.next_batch(), through))
+    return Cleanup(
+        list(range(already + 1, through + 1)),
+        sum(entry.files for entry in data if entry.removed),
+        sum(entry.bytes for entry in data if entry.removed),
+        [f"{table.location}/{entry.path}" for entry in released if not entry.removed],
+    )
+
+
+def releasable(spark: SparkSession, table: str) -> DataFrame:
+    """List the paths of a table that expiry has found unused but may not delete itself, with their files and bytes."""
+    left = _logged(VersionedTable(spark, table)).where("NOT removed")
+    return left.select(F.concat(F.lit(f"{table}/"), "path").alias("path"), "files", "bytes")
+
+
+class _Released(NamedTuple):
+    path: str
+    files: int
+    bytes: int
+    removed: bool
+
+
+def _cleanups(table: VersionedTable) -> AppendLog:
+    return AppendLog(table.spark, f"{table.location}/cleanups")
+
+
+def _logged(table: VersionedTable) -> DataFrame:
+    log, layout = _cleanups(table), "path string, files bigint, bytes bigint, removed boolean"
+    return log.read() if log.batches() else empty_frame(table.spark, StructType.fromDDL(layout))
+
+
+def _unused_folders(table: VersionedTable, numbers: list[int], through: int, orphaned_before: float) -> list[Row]:
+    """The `path`, `files` and `bytes` of each write or segment that no version after `through` needs, if not logged."""
+    if not table.storage.exists(table.data_folder):
+        return []
+    is_used = {segment: number > through for number in numbers for segment in table.record(number).segments}
+    committed = pa.table({"segment": pa.array(is_used, pa.string()), "used": pa.array(is_used.values(), pa.bool_())})
+    figures = ("count(*) AS files", "sum(length) AS bytes", "unix_millis(max(modificationTime)) AS written_ms")
+    write = "OVER (PARTITION BY substring_index(segment, '/', 1))"
+    logged = _logged(table).select("path")
+    return (
+        table.list_files([table.data_folder])
+        .groupBy("segment")
+        .agg(*map(F.expr, figures))
+        .join(table.spark.createDataFrame(committed), "segment", "left")
+        .selectExpr(
+            "*",
+            "'data/' || segment AS own_path",
+            "'data/' || substring_index(segment, '/', 1) AS write_path",
+            f"any(used) {write} AS write_is_used",
+            f"max(written_ms) {write} AS write_ms",
+        )
+        .where(f"NOT used OR (used IS NULL AND write_ms <= {orphaned_before})")
+        .join(logged.toDF("own_path"), "own_path", "left_anti")
+        .join(logged.toDF("write_path"), "write_path", "left_anti")
+        .groupBy(F.expr("if(write_is_used, own_path, write_path) AS path"))
+        .agg(F.sum("files"), F.sum("bytes"))
+        .collect()
+    )
+
+
+def _release_records(table: VersionedTable, numbers: list[int]) -> list[_Released]:
+    """Records go oldest first and without gaps, because writers find the latest version by counting on."""
+    storage, released = table.storage, []
     for number in numbers:
-        segments = table.record(number).segments
-        committed.update(map(write_of, segments))
-        used.update(segments if number > through else ())
-
-    unused = {}
-    partitioned = table.latest().partition_by is not None
-    for write in table.storage.names(table.data_folder):
-        folder = f"{table.data_folder}/{write}"
-        if write not in committed and table.storage.modified_ms(folder) > orphaned_before:
-            continue
-        segments = [f"{write}/{name}" for name in table.storage.names(folder)] if partitioned else [write]
-        if used.isdisjoint(segments):
-            unused[folder] = segments
-        else:
-            unused |= {f"{table.data_folder}/{segment}": [segment] for segment in segments if segment not in used}
-    return unused
+        path = table.record_path(number)
+        files, size = storage.usage(path)
+        removed = not storage.exists(table.record_path(number - 1)) and storage.remove_own(path)
+        released.append(_Released(path.removeprefix(f"{table.location}/"), files, size, removed))
+    return released

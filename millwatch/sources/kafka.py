@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwatch.operators.decoding import with_fields
-from millwatch.schemas import READINGS, READING_FIELDS, REGISTRY_CHANGES, Table
+from millwatch.schemas import HEARTBEAT_TABLE, READINGS, READING_FIELDS, REGISTRY_CHANGES, Table
 
 # A message id holds the partition above this many bits of offset, so ids ascend within a partition.
 OFFSET_BITS = 48
 
 # The envelope of a change-capture record. The row images stay JSON text.
-CHANGE_ENVELOPE = "op string, before string, after string, source struct<table: string, lsn: bigint, ts_ms: bigint>"
+CHANGE_ENVELOPE = """
+    op string, ts_ms bigint, before string, after string, source struct<table: string, lsn: bigint, ts_ms: bigint>"""
 
 
 def is_topic(location: str) -> bool:
@@ -63,17 +64,18 @@ def as_table(records: DataFrame, table: Table) -> DataFrame:
 
 
 def _unwrap_changes(messages: DataFrame) -> DataFrame:
-    """Tombstones and heartbeats have no operation and are left out."""
+    """A heartbeat has a time but no operation, and changes only `HEARTBEAT_TABLE`. Tombstones are left out."""
     return (
         messages.select(F.from_json("payload", CHANGE_ENVELOPE).alias("envelope"))
-        .where("envelope.op IS NOT NULL")
+        .select("envelope.*")
         .selectExpr(
-            "envelope.source.lsn",
-            "envelope.source.table AS source_table",
-            "get_json_object(coalesce(envelope.after, envelope.before), '$.id') AS row_key",
-            "envelope.op",
-            "envelope.source.ts_ms",
-            "envelope.before AS before_image",
-            "envelope.after AS after_image",
+            "coalesce(source.lsn, -1) AS lsn",
+            f"if(op IS NULL, '{HEARTBEAT_TABLE}', source.table) AS source_table",
+            "if(op IS NULL, '', get_json_object(coalesce(after, before), '$.id')) AS row_key",
+            "coalesce(op, 'u') AS op",
+            "coalesce(source.ts_ms, ts_ms) AS ts_ms",
+            "before AS before_image",
+            "after AS after_image",
         )
+        .where("ts_ms IS NOT NULL")
     )

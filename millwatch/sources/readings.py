@@ -7,7 +7,7 @@ from millwatch.constants import MAX_CLOCK_DRIFT_MS
 from millwatch.functions.times import clamped, utc_date
 from millwatch.schemas import READINGS
 from millwatch.sources.tables import read_table
-from millwatch.sources.versioned import VersionedTable
+from millwatch.sources.versioned import VersionedTable, partition_of
 
 
 def read_readings(
@@ -32,3 +32,14 @@ def read_readings(
         latest = stop_ms + MAX_CLOCK_DRIFT_MS
         rows = rows.where((time < stop_ms) & (arrival < latest) & (date <= utc_date(f"{latest}L")))
     return rows.select(*READINGS.columns)
+
+
+def arrived_until(spark: SparkSession, source: str) -> int | None:
+    """The clamped time before which a growing lake has all its readings. None for a data folder, which is complete."""
+    lake = VersionedTable(spark, source)
+    version = lake.latest()
+    if not version.number:
+        return None
+    last_days = sorted(set(map(partition_of, version.segments)))[-2:]
+    newest = lake.read(version, version.segments_in(last_days)).agg(F.max("ingest_ts")).first()[0]
+    return (newest or 0) - MAX_CLOCK_DRIFT_MS

@@ -7,10 +7,14 @@ Nothing is ever overwritten, and `remove_own` is the only place where the librar
 import os
 import threading
 import uuid
+from collections import OrderedDict
 
 from pyspark.sql import SparkSession
 
-_made_by_this_run: set[str] = set()
+# A stream makes paths for as long as it runs. Forgetting the oldest only means that they are not deleted.
+MAX_REMEMBERED_PATHS = 100_000
+
+_made_by_this_run: OrderedDict[str, None] = OrderedDict()
 _publishing = threading.Lock()
 
 
@@ -24,6 +28,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The one full spelling of a path, with its scheme and without dots or doubled slashes."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -35,7 +43,7 @@ class Storage:
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
     def usage(self, path: str) -> tuple[int, int]:
-        """The number of visible files in a folder, and their bytes."""
+        """The number of visible files at a path, and their bytes."""
         sizes = [
             status.getLen()
             for status in self._fs.listStatus(self._path(path))
@@ -53,7 +61,7 @@ class Storage:
     def new_path(self, parent: str, prefix: str) -> str:
         """A path under `parent` that nobody else uses, and that this run may therefore remove again."""
         path = f"{parent}/{prefix}{uuid.uuid4().hex}"
-        _made_by_this_run.add(path)
+        _remember(path)
         return path
 
     def create_text(self, path: str, text: str) -> bool:
@@ -77,8 +85,8 @@ class Storage:
         if not renamed and not self._fs.exists(destination):
             raise OSError(f"could not rename {staged} to {target}")
         if renamed and self.is_own(staged):
-            _made_by_this_run.discard(staged)
-            _made_by_this_run.add(target)
+            _made_by_this_run.pop(staged, None)
+            _remember(target)
         return renamed
 
     def is_own(self, path: str) -> bool:
@@ -92,7 +100,7 @@ class Storage:
         if not self.is_own(path):
             return False
         self._fs.delete(self._path(path), True)
-        _made_by_this_run.discard(path)
+        _made_by_this_run.pop(path, None)
         return True
 
     def _link(self, draft: str, target: str) -> bool:
@@ -101,5 +109,11 @@ class Storage:
             os.link(self._path(draft).toUri().getPath(), self._path(target).toUri().getPath())
         except FileExistsError:
             return False
-        _made_by_this_run.add(target)
+        _remember(target)
         return True
+
+
+def _remember(path: str) -> None:
+    _made_by_this_run[path] = None
+    if len(_made_by_this_run) > MAX_REMEMBERED_PATHS:
+        _made_by_this_run.popitem(last=False)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwatch.sources.scratch import reusable
 from millwatch.sources.storage import Storage
 from millwatch.sources.tables import empty_frame
 
@@ -126,6 +127,12 @@ class VersionedTable:
         counts = {(write, partition): count for write, partition, count in counted.collect()}
         return {segment: counts.get((write_of(segment), partition_of(segment)), 0) for segment in segments}
 
+    def list_files(self, folders: Sequence[str]) -> DataFrame:
+        """The `segment`, `length` and `modificationTime` of the data files under some folders. None is opened."""
+        listing = self.spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True)
+        segment = F.regexp_extract("path", r"/(write=[^/]+(/[^/]+)?)/[^/]+$", 1)
+        return listing.select(segment.alias("segment"), "length", "modificationTime")
+
     def folders(self, segments: Sequence[str]) -> list[str]:
         return [f"{self.data_folder}/{segment}" for segment in segments]
 
@@ -157,6 +164,7 @@ class VersionedTable:
             return base
         touched = base.segments
         if base.partition_by and touched:
+            updates = reusable(updates)
             values = updates.select(base.partition_by).distinct().select(F.col(base.partition_by).cast("string"))
             touched = base.segments_in({value for (value,) in values.collect()})
         stored = self.read(base, touched) if base.number else updates.limit(0)
@@ -173,7 +181,10 @@ class VersionedTable:
             rows.write.parquet(folder)
             return [write]
         rows.write.partitionBy(partition_by).parquet(folder)
-        return [f"{write}/{name}" for name in self.storage.names(folder)]
+        segments = [f"{write}/{name}" for name in self.storage.names(folder)]
+        if not segments:
+            self.storage.remove_own(folder)
+        return segments
 
     def commit(
         self,

@@ -9,14 +9,15 @@ import pytest
 from millwatch.constants import DAY_MS, HOUR_MS
 from millwatch.jobs import hot_store, lake, predictions, rollups, telemetry
 from millwatch.jobs.backlog import replay_backlog
-from millwatch.jobs.registry import load_registry
+from millwatch.jobs.registry import load_registry, restore_registry
 from millwatch.plans.aggregates import minute_aggregates
 from millwatch.schemas import READINGS, READING_FIELDS
 from millwatch.sources.expiry import Retention
+from millwatch.sources.loads import LoadChanged
 from millwatch.sources.logs import AppendLog, PointLog
 from millwatch.sources.readings import read_readings
 from millwatch.sources.versioned import VersionedTable
-from tests.building import T0, asset, frame, reading, write_tables
+from tests.building import T0, asset, change, deliver, frame, reading, write_tables
 from tests.comparing import assert_same_rows, plan_of, sql_rows, values
 from tests.failing import crash_before_publishing
 
@@ -74,6 +75,28 @@ def test_a_second_archive_is_split_too(spark, tmp_path):
     assert_same_rows(rollups.read_minutes(spark, f"{tmp_path}/out").select("reading_count", "late_count"), [(4, 2)])
 
 
+def test_a_second_archive_starts_from_the_watermarks_of_the_first(spark, tmp_path):
+    for name, row in {"first": reading(9000), "second": reading(9001, event_ts=T0)}.items():
+        rollups.split_by_lateness(spark, write_tables(tmp_path / name, telemetry_raw=[row]), f"{tmp_path}/out")
+    assert_same_rows(AppendLog(spark, f"{tmp_path}/out/late").read().select("record_key", "safe_ts"), [("pump", T0)])
+
+
+@pytest.mark.parametrize(
+    "load", [lake.load_raw, lake.load_enriched, rollups.roll_up, rollups.split_by_lateness, hot_store.sketch_series]
+)
+def test_a_load_counts_once_under_any_spelling_and_may_not_grow(spark, tmp_path, load):
+    data_dir = write_tables(tmp_path / "data")
+    readings = Path(data_dir, "telemetry_raw.parquet")
+    readings.unlink()
+    deliver(readings, READINGS, [reading()])
+    for spelling in (data_dir, f"file://{data_dir}/../data/"):
+        load(spark, spelling, f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/**/versions/*.json"))) == 1
+    deliver(readings, READINGS, [reading()])
+    with pytest.raises(LoadChanged):
+        load(spark, data_dir, f"{tmp_path}/out")
+
+
 @pytest.mark.parametrize("load", [lake.load_raw, lake.load_enriched])
 def test_a_range_of_sent_readings_is_read_from_either_kind_of_lake(spark, tmp_path, load):
     inside = [reading(DAY_MS - 300_000, event_ts=2**62), reading(2 * DAY_MS + 299_999, event_ts=0)]
@@ -139,6 +162,29 @@ def test_overlapping_and_stopped_runs_publish_each_hour_once(spark, tmp_path):
     assert [line.split()[::2] for line in lines] == [["failure_prediction,asset_id=pump", str(end)] for end in hours]
 
 
+def test_an_hour_of_a_growing_lake_is_published_only_when_no_reading_can_join_it(spark, tmp_path):
+    loads = [all_metrics(0, 1.0), [reading(HOUR_MS + 299_999, 9.0, event_ts=T0)], all_metrics(HOUR_MS + 300_000, 1.0)]
+    location, log, published = f"{tmp_path}/lake", AppendLog(spark, f"{tmp_path}/out/predictions"), []
+    for number, rows in enumerate(loads):
+        lake.load_raw(spark, write_tables(tmp_path / str(number), telemetry_raw=rows), location)
+        predictions.predict_hours(spark, location, f"{tmp_path}/out")
+        published.append(values(log.read(), "action"))
+    assert published == [[], [], ["SCHEDULE_MAINTENANCE"]]
+    predictions.predict_hours(spark, location, f"{tmp_path}/out", lake_is_complete=True)
+    assert values(log.read(), "action", "hour_end") == ["SCHEDULE_MAINTENANCE", "OPERATE_NORMAL"]
+
+
+def test_the_registry_is_restored_to_a_moment_and_unreadable_images_are_reported(spark, tmp_path):
+    # The cut-off image is made up for the test.
+    changes = [change(5, "u", asset(name="New")), change(6, "d", asset()), change(5, "d", asset("fan"))]
+    changes += [change(1, "u", asset(), after_image="{"), change(2, "c", {"id": 7}, "sites", after_image="{")]
+    data_dir = write_tables(tmp_path / "data", assets=[asset(), asset("fan"), asset("press")], registry_changes=changes * 2)
+    assert values(restore_registry(spark, data_dir, f"{tmp_path}/out", T0 + 5), "lsn") == [changes[-1]["lsn"]]
+    assets, sites = (VersionedTable(spark, f"{tmp_path}/out/{name}").read() for name in ("assets", "sites"))
+    assert_same_rows(assets.select("id", "name", "last_lsn"), [("pump", "New", changes[0]["lsn"]), ("press", "Press", None)])
+    assert_same_rows(sites.select("id", "name"), [(7, None)])
+
+
 def test_rebuilding_some_feature_hours_keeps_the_others_and_the_context(spark, tmp_path):
     def hours(*levels: float) -> list[dict]:
         return [reading(hour * HOUR_MS, level) for hour, level in enumerate(levels)]

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from millwatch.schemas import BROKER_MESSAGES, ORGANIZATIONS, READINGS, REGISTRY_CHANGES
+from millwatch.schemas import BROKER_MESSAGES, HEARTBEAT_TABLE, ORGANIZATIONS, READINGS, REGISTRY_CHANGES
 from millwatch.sources import jdbc, kafka
 from tests.building import T0, frame, message, micros, reading
 from tests.comparing import assert_same_rows, values
@@ -40,6 +40,11 @@ def test_change_envelopes_are_unwrapped_and_tombstones_left_out(spark):
     assert_same_rows(kafka.as_table(records, REGISTRY_CHANGES), [(8, "sites", "3", "d", T0, '{"id":3}', None)])
 
 
+def test_a_heartbeat_becomes_a_change_that_only_moves_the_clock(spark):
+    records = topic_records(spark, json.dumps({"ts_ms": T0}))
+    assert_same_rows(kafka.as_table(records, REGISTRY_CHANGES), [(-1, HEARTBEAT_TABLE, "", "u", T0, None, None)])
+
+
 def test_database_rows_get_the_declared_types_and_utc_times(at_scale):
     layout = "id int, name string, created_at timestamp_ntz"
     stored = at_scale.createDataFrame([(1, "North", datetime(2025, 3, 24))], layout)

@@ -7,7 +7,7 @@ from millwatch.jobs import backfills, compaction, lake, scoring
 from millwatch.jobs.compaction import compact
 from millwatch.schemas import READINGS
 from millwatch.sources.expiry import Retention
-from millwatch.sources.versioned import VersionedTable
+from millwatch.sources.versioned import VersionedTable, partition_of
 from tests.building import T0, asset, change, frame, message, reading, write_tables
 from tests.comparing import assert_same_rows, values
 from tests.failing import crash_before_publishing
@@ -97,6 +97,15 @@ def test_each_reading_is_scored_once_across_stops_and_compactions(spark, table,
     assert_same_rows(scores.read(), table.read().selectExpr("*", "if(value > 3, 0.85D, 0.05D)"))
 
 
+def test_the_hourly_batch_lists_only_the_partitions_written_since_its_last_run(spark, table, tmp_path, monkeypatch):
+    scoring.compact_and_score(spark, table.location, f"{tmp_path}/scores")
+    commit(table, [reading(DAY_MS)])
+    listed, segment_files = [], compaction.segment_files
+    monkeypatch.setattr(compaction, "segment_files", lambda of, some: listed.extend(some) or segment_files(of, some))
+    scoring.compact_and_score(spark, table.location, f"{tmp_path}/scores")
+    assert set(map(partition_of, listed)) == {"2025-03-25"} and len(table.latest().segments) == 2
+
+
 def test_catalog_tables_are_scored_once(spark, table, tmp_path):
     spark.sql(f"CREATE DATABASE plant LOCATION '{tmp_path}/plant'")
     table.read().write.saveAsTable("plant.readings")

@@ -6,7 +6,10 @@ import pytest
 
 from millwatch.constants import DAY_MS
 from millwatch.jobs.hot_store import maintain, read_series
+from millwatch.operators.traffic import with_log_positions
 from millwatch.plans import aggregates, alerting, clocks, detection, enrichment, hot_store, ingestion, registry
+from millwatch.schemas import READINGS
+from millwatch.sources.tables import read_table
 from tests.building import T0
 from tests.comparing import plan_of
 
@@ -32,6 +35,11 @@ def test_large_tables_are_shuffled_no_more_than_needed_and_stay_in_the_jvm(at_sc
     assert not [step for step in steps if re.search("Python|Arrow|Pandas", step)]
 
 
+def test_routing_by_asset_does_not_repeat_its_first_numbering(at_scale, odd_dir):
+    steps = operators(plan_of(with_log_positions(read_table(at_scale, odd_dir, READINGS))))
+    assert steps.count("Scan") <= 2 and steps.count("Exchange") <= 3
+
+
 def test_an_as_of_join_shuffles_the_readings_only_if_the_versions_do_not_fit(at_scale, beyond_broadcast, odd_dir):
     shuffles_readings = re.compile(r"\) Exchange\nInput .*record_id").search
     assert not shuffles_readings(plan_of(enrichment.enrich_readings_as_of(at_scale, odd_dir)))

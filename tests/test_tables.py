@@ -1,13 +1,15 @@
 """Versioned tables, append logs and scratch folders: atomic, repeatable, and careful about what they delete."""
 
 import shutil
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from millwatch.concurrency import SideBySide
-from millwatch.sources.expiry import Cleanup, Retention, expire
+from millwatch.sources.expiry import Cleanup, Retention, expire, releasable
 from millwatch.sources.logs import AppendLog
 from millwatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from millwatch.sources.storage import Storage
@@ -17,6 +19,15 @@ from tests.failing import crash_before_publishing
 
 AT_ONCE = Retention(versions=1, reader_grace_ms=0, writer_grace_ms=0)
 
+WRITE_THREE_VERSIONS = """
+import sys
+from millwatch.session import build_session
+from millwatch.sources.versioned import VersionedTable
+spark = build_session(master="local[1]")
+for size in (1, 2, 3):
+    VersionedTable(spark, sys.argv[1]).replace(spark.range(size))
+"""
+
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
@@ -82,7 +93,7 @@ def test_expiry_leaves_exactly_the_files_of_retained_versions(table, ids):
 
     cleanup = expire(table, AT_ONCE)
     assert (cleanup.expired_versions, cleanup.removed_files, cleanup.unused_paths) == ([1], 2, [])
-    assert {f"file://{path}" for path in Path(table.location).rglob("*.parquet")} == set(table.read().inputFiles())
+    assert {f"file://{path}" for path in Path(table.data_folder).rglob("*.parquet")} == set(table.read().inputFiles())
     assert values(table.read(), "id") == [8, 9, 10, 11, 12]
     with pytest.raises(VersionExpired):
         table.version(1)
@@ -98,6 +109,24 @@ def test_expiry_only_lists_the_files_of_other_programs(spark, table, ids, tmp_pa
     assert all(Path(path).exists() for path in cleanup.unused_paths)
 
 
+def test_expiry_stores_what_another_process_left_releasable_and_never_reads_it_again(spark, ids, tmp_path, monkeypatch):
+    location = f"{tmp_path}/table"
+    subprocess.run([sys.executable, "-c", WRITE_THREE_VERSIONS, location], check=True, cwd=Path(__file__).parents[1])
+    table = VersionedTable(spark, location)
+    assert expire(table, AT_ONCE).expired_versions == [1, 2]
+    listed = {row.path: (row.files, row.bytes) for row in releasable(spark, location).collect()}
+    in_use = [Path(file.removeprefix("file://")) for file in table.read().inputFiles()]
+    unused = {file.parent: file for file in Path(location, "data").rglob("*.parquet") if file not in in_use}
+    unused |= {Path(table.record_path(number)): Path(table.record_path(number)) for number in (1, 2)}
+    assert listed == {str(path): (1, file.stat().st_size) for path, file in unused.items()} and len(listed) == 4
+
+    read, record = [], table.record
+    monkeypatch.setattr(table, "record", lambda number: read.append(number) or record(number))
+    table.replace(ids(5, 6).drop("tens"))
+    assert len(expire(table, AT_ONCE).unused_paths) == 2
+    assert read == [3, 4] and releasable(spark, location).count() == 6
+
+
 def test_a_given_path_is_never_removed(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
     own = storage.new_path(str(tmp_path), "own-")
