@@ -6,16 +6,17 @@ import enum
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.jobs import backfills, backlog, hot_store, lake, predictions, rollups, scoring, telemetry
-from millwatch.jobs.registry import build_asset_dimension, load_registry
-from millwatch.models import failure_probability, operating_modes, remaining_life
+from millwatch.jobs.registry import build_asset_dimension, load_registry, restore_registry
+from millwatch.models import failure_probability, operating_modes, outlook, remaining_life
 from millwatch.plans.index import ready_made_queries
 from millwatch.session import build_session
+from millwatch.sources.expiry import releasable
 from millwatch.streaming import (
     alert_history,
     bridge,
@@ -66,15 +67,19 @@ STREAMS = {
     "ingest-lake": lake_ingest.run,
     "ingest-lake-catalog": lake_ingest.run_into_catalog,
     "write-points": hot_points.run,
+    "write-dynamic-points": hot_points.run_dynamic,
+    "feed-hot-table": hot_points.run_into_table,
     "detect": detectors.run,
     "detect-on-arrival": detectors.run_moving_average,
     "track-warnings": detectors.run_warnings,
     "track-risk": risk.run,
+    "serve-outlook": risk.serve,
     "page": paging.run,
     "page-with-outages": paging.run_with_outages,
     "page-from-sensors": paging.run_from_sensors,
     "store-alerts": alert_history.run,
     "core": core.run,
+    "live-core": core.run_live,
 }
 
 BATCH_JOBS = {
@@ -83,12 +88,14 @@ BATCH_JOBS = {
     "bootstrap-detector": telemetry.bootstrap_detector,
     "replay-backlog": backlog.replay_backlog,
     "load-registry": load_registry,
+    "restore-registry": restore_registry,
     "build-asset-dimension": build_asset_dimension,
     "load-raw-lake": lake.load_raw,
     "load-enriched-lake": lake.load_enriched,
     "compact": lake.compact_lake,
     "compact-table": lake.compact_table,
     "expire": lake.expire_lake,
+    "list-releasable": releasable,
     "compact-and-score": scoring.compact_and_score,
     "compact-and-score-catalog": scoring.compact_and_score_in_catalog,
     "scoring-coverage": scoring.scoring_coverage,
@@ -98,6 +105,8 @@ BATCH_JOBS = {
     "split-by-lateness": rollups.split_by_lateness,
     "recover-late": rollups.recover_late,
     "maintain-hot-table": hot_store.maintain,
+    "expire-hot-points": hot_store.expire_points,
+    "dashboard": hot_store.dashboard,
     "read-hot-series": hot_store.read_series,
     "sketch-series": hot_store.sketch_series,
     "assess-risk": predictions.assess_risk,
@@ -106,6 +115,8 @@ BATCH_JOBS = {
     "prepare-life": remaining_life.prepare,
     "train-life": remaining_life.train,
     "score-life": remaining_life.score,
+    "train-outlook": outlook.train,
+    "evaluate-outlook": outlook.evaluate,
     "learn-failure-probability": failure_probability.train_and_score,
     "learn-modes": operating_modes.learn_modes,
 }
@@ -113,12 +124,12 @@ BATCH_JOBS = {
 COMMANDS = {"query": run_query, "list-queries": list_queries, **STREAMS, **BATCH_JOBS}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one command. A stream runs for as long as its schedule says, and the top of a job's report is printed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millwatch").setLevel(logging.INFO)
-    command = COMMANDS[options["command"]]
+    command = jobs[options["command"]]
     if "spark" in _parameters(command):
         options["spark"] = SparkSession.getActiveSession() or build_session(f"millwatch {options['command']}")
     result = _call(command, options)
@@ -130,10 +141,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(result)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millwatch", description="Factory sensor telemetry on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -148,6 +159,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(parser, kind)
         elif kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            parser.add_argument(flag, type=kind, nargs="*", default=parameter.default, help="default %(default)s")
         elif parameter.default is not parameter.empty:
             choices = list(kind) if issubclass(kind, enum.Enum) else None
             parser.add_argument(flag, type=kind, choices=choices, default=parameter.default, help="default %(default)s")

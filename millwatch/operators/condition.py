@@ -10,7 +10,7 @@ from millwatch.constants import DAY_MS, HOUR_MS
 from millwatch.functions.scores import SEVERE_SCORE, WORN_SCORE, at_risk, risk_outlook, wear_score
 from millwatch.functions.times import period_end, period_number, utc_date
 from millwatch.operators.enrichment import with_settings
-from millwatch.operators.readings import ARRIVAL_ORDER, trusted, usable
+from millwatch.operators.readings import ARRIVAL_ORDER, EVENT_ORDER, FINITE, SERIES, trusted, usable
 
 # The risk rule asks for all three, although pressure never changes its answer.
 RISK_METRICS = ("vibration", "temperature", "pressure")
@@ -40,9 +40,11 @@ def hourly_predictions(readings: DataFrame) -> DataFrame:
     return latest_values(of_metrics(readings), "asset_id", hour_end()).where(COMPLETE).withColumns(risk_outlook())
 
 
-def newest_readings(readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def newest_readings(
+    readings: DataFrame, earlier: DataFrame | None = None, order: Sequence[str] = EVENT_ORDER
+) -> DataFrame:
     """Each asset's newest reading of each risk metric: all that `action_changes` needs to know of the past."""
-    stamped = readings.selectExpr("asset_id", *[f"{_stamped(metric)} AS {metric}" for metric in RISK_METRICS])
+    stamped = readings.selectExpr("asset_id", *[f"{_stamped(metric, order)} AS {metric}" for metric in RISK_METRICS])
     both = stamped if earlier is None else stamped.unionByName(earlier)
     return both.groupBy("asset_id").agg(*[F.max(metric).alias(metric) for metric in RISK_METRICS])
 
@@ -67,6 +69,23 @@ def action_changes(readings: DataFrame, earlier: DataFrame | None = None) -> Dat
     return changed.drop("pressure", "was_at_risk").withColumns(risk_outlook())
 
 
+def model_inputs(readings: DataFrame) -> DataFrame:
+    """The readings that a served model hears of: good, finite values of the risk metrics. They need no device time."""
+    good = of_metrics(readings).where(f"quality_flag = 1 AND asset_id IS NOT NULL AND {FINITE}")
+    return good.select(*SERIES, *ARRIVAL_ORDER, "value")
+
+
+def model_requests(inputs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each arrival after which all three of its asset's values are known, with those values.
+
+    `earlier` has the values of earlier arrivals, as `newest_readings` gives them in arrival order.
+    """
+    stamps = {metric: _stamped(metric, ARRIVAL_ORDER) for metric in RISK_METRICS}
+    held = Ordering.of(inputs, ["asset_id"], ARRIVAL_ORDER).preceding(inputs, maxima=stamps, seed=earlier)
+    values = [f"coalesce({stamp}, {metric}).value AS {metric}" for metric, stamp in stamps.items()]
+    return held.selectExpr("record_id", "asset_id", "ingest_ts", *values).where(COMPLETE)
+
+
 def hourly_features(readings: DataFrame) -> DataFrame:
     """One wide row per asset and hour of trusted readings, with the previous 24 hours' vibration as context."""
 
@@ -135,6 +154,6 @@ def vibration_trends(readings: DataFrame, assets: DataFrame, min_hours: int = 3)
     )
 
 
-def _stamped(metric: str) -> str:
-    """A reading of one metric as a struct that sorts in event order; null for other metrics."""
-    return f"if(metric_name = '{metric}', struct(safe_ts, record_id, value), NULL)"
+def _stamped(metric: str, order: Sequence[str] = EVENT_ORDER) -> str:
+    """A reading of one metric as a struct that sorts in `order`; null for other metrics."""
+    return f"if(metric_name = '{metric}', struct({', '.join(order)}, value), NULL)"

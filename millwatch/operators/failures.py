@@ -12,11 +12,13 @@ from millwatch.sources.scratch import reusable
 WARNING_HORIZON_HOURS = 48
 
 
-def with_hours_to_failure(hours: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add `hours_to_failure`, from `hour_end` to the asset's first failure at or after it; null if none comes."""
+def with_hours_to_failure(
+    rows: DataFrame, reports: DataFrame, time: str = "hour_end", row_id: str = "hour_end"
+) -> DataFrame:
+    """Add `hours_to_failure`, from `time` to the asset's first failure at or after it; null if none comes."""
     failures = reports.selectExpr("asset_id", "unix_micros(failed_at) AS failed_us").dropna().distinct()
-    upcoming = join_as_of(reusable(hours), failures, "asset_id", "-1000 * hour_end", "-failed_us", "hour_end")
-    return upcoming.selectExpr(*hours.columns, f"(failed_us - 1000 * hour_end) / {1000 * HOUR_MS} AS hours_to_failure")
+    upcoming = join_as_of(reusable(rows), failures, "asset_id", f"-1000 * {time}", "-failed_us", row_id)
+    return upcoming.selectExpr(*rows.columns, f"(failed_us - 1000 * {time}) / {1000 * HOUR_MS} AS hours_to_failure")
 
 
 def rule_confusion(predictions: DataFrame, reports: DataFrame, assets: DataFrame) -> DataFrame:

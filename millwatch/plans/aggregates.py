@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.jobs import rollups
 from millwatch.operators.aggregates import daily_quantiles, finish, site_days, window_partials
 from millwatch.operators.readings import SERIES, usable
+from millwatch.operators.resampling import GRID_METRICS, resample
 from millwatch.plans import sql
 from millwatch.plans.reports import dates_as_text
 from millwatch.schemas import ASSETS, BROKER_MESSAGES, READINGS, SITES
 from millwatch.sources.arrivals import in_loads
+from millwatch.sources.logs import AppendLog
 from millwatch.sources.scratch import scratch_folder
 from millwatch.sources.tables import read_table, read_tables
 from millwatch.streaming import minute_windows
@@ -43,9 +45,15 @@ ON_TIME_MINUTES_SQL = sql.minute_windows(f"(SELECT * FROM {sql.with_lateness(sql
 
 
 def shared_watermark_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute aggregates that a single watermark for all devices has closed by the end of the readings."""
+    """One-minute aggregates under a single watermark for all devices, without the readings that it drops."""
     output = replay(minute_windows.run_with_shared_watermark, spark, data_dir, readings=READINGS)
-    return spark.read.parquet(f"{output}/aggregates")
+    return AppendLog(spark, f"{output}/aggregates").read()
+
+
+SHARED_WATERMARK_MINUTES_SQL = sql.minute_windows(f"""(
+    SELECT * FROM {sql.USABLE}
+    QUALIFY ({sql.period_end("t", 60000)} + 5000 <= max(t) OVER (
+        ORDER BY ingest_ts // 60000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT TRUE)""")
 
 
 def late_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +105,28 @@ SITE_DAYS_SQL = f"""
 def value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily percentiles per device class and metric, as a basis for alarm limits."""
     return dates_as_text(daily_quantiles(read_table(spark, data_dir, READINGS)))
+
+
+def resampled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's four metrics on a one-second grid, with gaps of up to 30 seconds bridged."""
+    return resample(read_table(spark, data_dir, READINGS))
+
+
+RESAMPLED_READINGS_SQL = f"""
+    WITH points AS MATERIALIZED (
+        SELECT asset_id, metric_name, event_ts, value FROM {sql.USABLE}
+        WHERE quality_flag = 1 AND metric_name IN {GRID_METRICS}
+        QUALIFY row_number() OVER (
+            PARTITION BY asset_id, metric_name, event_ts ORDER BY ingest_ts DESC, record_id DESC) = 1
+    ), grid AS (
+        SELECT DISTINCT asset_id, metric_name, (event_ts // 1000 + step) * 1000 AS grid_ts FROM points, range(31) s(step)
+    ), levels AS (
+        SELECT g.*, a.event_ts <> b.event_ts AS interpolated, if(interpolated,
+            a.value + (b.value - a.value) * (grid_ts - a.event_ts) / (b.event_ts - a.event_ts), a.value) AS level
+        FROM grid g
+        ASOF JOIN points a ON a.asset_id = g.asset_id AND a.metric_name = g.metric_name AND a.event_ts <= grid_ts
+        ASOF JOIN points b ON b.asset_id = g.asset_id AND b.metric_name = g.metric_name AND b.event_ts >= grid_ts
+        WHERE b.event_ts - a.event_ts <= 30000)
+    SELECT asset_id, grid_ts, {", ".join(f"max(level) FILTER (metric_name = '{name}') AS {name}" for name in GRID_METRICS)},
+           (count(*) FILTER (interpolated))::INTEGER AS interpolated_count
+    FROM levels GROUP BY ALL"""

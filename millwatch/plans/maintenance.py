@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions.times import epoch_ms
 from millwatch.jobs import predictions
-from millwatch.models import failure_probability, remaining_life
+from millwatch.models import failure_probability, outlook, remaining_life
 from millwatch.models.operating_modes import learn_modes
 from millwatch.operators import condition
+from millwatch.operators.drift import daily_drift
 from millwatch.operators.failures import rule_confusion
 from millwatch.operators.readings import usable
 from millwatch.plans import sql
@@ -168,6 +169,45 @@ def failure_probability_model(
     return VersionedTable(spark, f"{output}/predictions").read()
 
 
+def model_serving_job(
+    spark: SparkSession, data_dir: str, train_until: datetime = datetime(2025, 3, 31, tzinfo=UTC)
+) -> DataFrame:
+    """What a model that is trained up to `train_until` and stored answers to each later request on the live stream."""
+    model = scratch_folder(spark, "outlook")
+    outlook.train(spark, data_dir, model, epoch_ms(train_until))
+    output = replay(risk.serve, spark, data_dir, readings=READINGS, model=model)
+    outlook.evaluate(spark, data_dir, model, output)
+    return _logged_predictions(spark, output).drop("ingest_ts")
+
+
+def model_input_drift(
+    spark: SparkSession, data_dir: str, train_until: datetime = datetime(2025, 3, 31, tzinfo=UTC)
+) -> DataFrame:
+    """How far each day's vibration, temperature and pressure lie from those before `train_until`, per device class."""
+    return dates_as_text(daily_drift(read_table(spark, data_dir, READINGS), epoch_ms(train_until)))
+
+
+INPUT_DRIFT_SQL = f"""
+    WITH samples AS (
+        SELECT device_class, metric_name, list(value) AS levels, avg(value) AS mean,
+               if(ingest_ts < epoch_ms(TIMESTAMP '2025-03-31'), NULL, {sql.utc_date("ingest_ts")}) AS ingest_date
+        FROM telemetry_raw
+        WHERE quality_flag = 1 AND device_class IS NOT NULL AND isfinite(value)
+          AND metric_name IN ('vibration', 'temperature', 'pressure')
+        GROUP BY ALL
+    ), pairs AS (
+        SELECT device_class, metric_name, d.ingest_date, coalesce(len(b.levels), 0) AS baseline_count,
+               len(d.levels) AS day_count, b.mean AS baseline_mean, d.mean AS day_mean,
+               unnest(list_concat(d.levels, b.levels)) AS v, unnest(d.levels) IS NOT NULL AS of_day
+        FROM samples d LEFT JOIN (FROM samples WHERE ingest_date IS NULL) b USING (device_class, metric_name)
+        WHERE d.ingest_date IS NOT NULL)
+    SELECT * EXCLUDE (v, of_day, gap), max(abs(gap)) AS drift
+    FROM (SELECT *, count(*) FILTER (NOT of_day) OVER up_to / nullif(baseline_count, 0)
+                    - count(*) FILTER (of_day) OVER up_to / day_count AS gap
+          FROM pairs WINDOW up_to AS (PARTITION BY device_class, metric_name, ingest_date ORDER BY v))
+    GROUP BY ALL"""
+
+
 def operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operating mode of every asset and minute, so that readings can be compared under like load."""
     return learn_modes(spark, data_dir, scratch_folder(spark, "modes"))

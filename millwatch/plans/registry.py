@@ -1,14 +1,25 @@
 """The device registry: its current state, its history and its flaws."""
 
 import functools
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.jobs.registry import build_asset_dimension, load_registry
+from millwatch.functions.times import epoch_ms
+from millwatch.jobs.registry import build_asset_dimension, load_registry, restore_registry
 from millwatch.operators import registry_audit
 from millwatch.operators.registry import SETTINGS, current_rows, flat_records, timeline
 from millwatch.plans import sql
-from millwatch.schemas import ASSETS, BROKER_MESSAGES, CAPTURED_TABLES, ORGANIZATIONS, READINGS, REGISTRY_CHANGES, SITES
+from millwatch.schemas import (
+    ASSETS,
+    BROKER_MESSAGES,
+    CAPTURED_TABLES,
+    ORGANIZATIONS,
+    READINGS,
+    REGISTRY_CHANGES,
+    SITES,
+    Table,
+)
 from millwatch.sources.scratch import scratch_folder
 from millwatch.sources.sizes import spread
 from millwatch.sources.tables import read_table, read_tables
@@ -199,3 +210,43 @@ CURRENT_RECORDS_SQL = f"""
     FROM {sql.current(sql.ASSET_VERSIONS)} a
     LEFT JOIN {sql.current(sql.SITE_VERSIONS)} s ON s.row_key = site_id::VARCHAR
     LEFT JOIN {sql.current(sql.ORGANIZATION_VERSIONS)} o ON o.row_key = org_id::VARCHAR"""
+
+
+def registry_point_in_time(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 31, 12, tzinfo=UTC)
+) -> DataFrame:
+    """Every row of the four registry tables as it stood at a moment. Columns that its own table lacks are null."""
+    output = scratch_folder(spark, "restored")
+    restore_registry(spark, data_dir, output, epoch_ms(moment))
+    tables = [
+        VersionedTable(spark, f"{output}/{table.name}").read().selectExpr("*", f"'{table.name}' AS source_table")
+        for table in CAPTURED_TABLES
+    ]
+    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tables).selectExpr(
+        *["source_table", "row_key", "last_lsn", "name", "org_id", "location", "timezone", "site_id", "device_class"],
+        *SETTINGS,
+        "asset_id",
+        "unix_millis(start_time) AS start_ms",
+        "unix_millis(end_time) AS end_ms",
+        "description",
+        "unix_millis(created_at) AS created_ms",
+        "unix_millis(updated_at) AS updated_ms",
+    )
+
+
+def _restored(table: Table) -> str:
+    """A table's rows at the default moment, with times in microseconds."""
+    columns = {name: kind for name, kind in table.columns.items() if name != "id"}
+    kinds = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "timestamp": "BIGINT"}
+    exported = ", ".join(f"epoch_us({name}) AS {name}" if kind == "timestamp" else name for name, kind in columns.items())
+    states = sql.versions(table.name, {name: kinds[kind] for name, kind in columns.items()}, exported)
+    by_then = f"(SELECT * FROM {states} WHERE ts_ms <= epoch_ms(TIMESTAMP '2025-03-31 12:00:00'))"
+    return f"SELECT '{table.name}' AS source_table, * FROM {sql.current(by_then)}"
+
+
+RESTORED_REGISTRY_SQL = f"""
+    SELECT source_table, row_key, lsn AS last_lsn, name, org_id, location, timezone, site_id, device_class,
+           {", ".join(SETTINGS)}, asset_id, floor(start_time / 1000)::BIGINT AS start_ms,
+           floor(end_time / 1000)::BIGINT AS end_ms, description, floor(created_at / 1000)::BIGINT AS created_ms,
+           floor(updated_at / 1000)::BIGINT AS updated_ms
+    FROM ({" UNION ALL BY NAME ".join(map(_restored, CAPTURED_TABLES))})"""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from millwatch.concurrency import SideBySide
 from millwatch.constants import BEGINNING, FOREVER, MAX_CLOCK_DRIFT_MS
@@ -26,7 +27,7 @@ from millwatch.sources.scratch import scratch_scope, write_and_read
 from millwatch.sources.storage import Storage
 from millwatch.sources.tables import empty_frame, read_stream
 from millwatch.sources.versioned import VersionedTable
-from millwatch.streaming.carried import CarriedState, declare_last_step, mark_drained, refuse_if_drained
+from millwatch.streaming.carried import CarriedState, Part, declare_last_step, mark_drained, refuse_if_drained
 from millwatch.streaming.schedule import Schedule, Until
 
 # A table that a stream keeps rewriting has its old versions expired after this many commits.
@@ -38,6 +39,8 @@ STEP_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_NOTHING = Arrivals(0, FOREVER, BEGINNING)
+
 _log = logging.getLogger(__name__)
 
 
@@ -92,7 +95,7 @@ class MicroBatch:
                 step(self)
             self._state.save()
         finally:
-            self._state.discard_unsaved()
+            self._state.discard_unused()
             for frame in reversed(self._cached):
                 frame.unpersist()
 
@@ -111,7 +114,7 @@ class MicroBatch:
         if self._state.is_last:
             return FOREVER
         if table.name not in self._clocks:
-            arrived = self._arrivals.get(table.name, Arrivals(0, FOREVER, BEGINNING))
+            arrived = self._arrivals.get(table.name, _NOTHING)
             behind_ms = self._state.inherited_clock(table.name) - arrived.first_ms
             if behind_ms > self._slack_ms and not table.has_replays:
                 _log.warning("%s goes back %d ms in arrival time, which is beyond the slack", table.name, behind_ms)
@@ -145,11 +148,45 @@ class MicroBatch:
         self._state.advance_clock(name, time_ms)
         return self._state.inherited_clock(name)
 
-    def release(self, name: str, rows: DataFrame, ready: str) -> DataFrame:
-        """Of the new rows and those held so far, the ones that meet the SQL condition. The others are held."""
-        waiting = self.with_carried(name, rows)
-        self.carry(name, waiting.where(f"NOT ({ready})"))
-        return waiting.where(ready)
+    def first_time(self, name: str, time_ms: int) -> int:
+        """The time that the job's first step gave under this name, whatever a later run gives."""
+        inherited = self._state.inherited_clock(name)
+        return self._state.advance_clock(name, time_ms if inherited == BEGINNING else inherited)
+
+    def keep(self, name: str, rows: DataFrame, time: str, needed_from: int) -> None:
+        """Keep new rows for all later steps, until `needed_from`, which never goes back, has passed their `time`.
+
+        A row is written once, however long it stays, and a step's folder goes when its last row is no longer needed.
+        """
+
+        def write_part() -> None:
+            folder = self._state.new_part_folder(name)
+            part = Part(folder, *Arrivals.of(write_and_read(rows.where(f"{time} >= {needed_from}"), folder), time))
+            self._state.pass_on_parts(name, [*needed, part] if part.count else needed)
+
+        needed_from = self._state.advance_clock(f"kept/{name}", needed_from)
+        needed = [part for part in self._state.inherited_parts(name) if part.last_ms >= needed_from]
+        if self._state.is_last:
+            self._state.pass_on_parts(name, [])
+        else:
+            self._writes.start(write_part)
+
+    def kept(self, name: str, schema: StructType, time: str, before: int = FOREVER) -> DataFrame:
+        """The rows that the previous step still needed, as far as their `time` is `before`. No other folder is read."""
+        folders = [part.folder for part in self._state.inherited_parts(name) if part.first_ms < before]
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        return rows.where(f"{time} >= {self._state.inherited_clock(f'kept/{name}')} AND {time} < {before}")
+
+    def backlog(self, name: str, table: Table) -> tuple[int, int]:
+        """At most how many rows of an input are new or kept under a name, and the earliest of their times."""
+        parts = [*self._state.inherited_parts(name), self._arrivals.get(table.name, _NOTHING)]
+        return sum(part.count for part in parts), min(part.first_ms for part in parts)
+
+    def release(self, name: str, rows: DataFrame, time: str, before: int) -> DataFrame:
+        """Of the new rows and those held so far, the ones whose `time` is `before`. The others are held."""
+        self.keep(name, rows, time, before)
+        before = self._state.advance_clock(f"kept/{name}", before)
+        return rows.where(f"{time} < {before}").unionByName(self.kept(name, rows.schema, time, before))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to the log of that name in the output folder."""

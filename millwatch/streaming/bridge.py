@@ -49,6 +49,11 @@ def read_telemetry(spark: SparkSession, output: str) -> DataFrame:
 def forward(
     spark: SparkSession, log: str, topic: str, checkpoint: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Produce the records of a telemetry, alert or prediction log to a `kafka://` topic, at least once each."""
+    """Produce the records of a telemetry, late, alert or prediction log to a `kafka://` topic, at least once each."""
+    return schedule.start(spark, kafka.topic_writer(stream_records(spark, log), topic), checkpoint)
+
+
+def stream_records(spark: SparkSession, log: str) -> DataFrame:
+    """Stream the `record_key` and `payload` of a log. One that has no such records fails the stream."""
     records = spark.readStream.schema("record_key string, payload string").parquet(log, recursiveFileLookup=True)
-    return schedule.start(spark, kafka.topic_writer(records, topic), checkpoint)
+    return records.withColumn("payload", F.coalesce("payload", F.raise_error(f"{log} is not a log of keyed records")))

@@ -2,14 +2,16 @@
 
 They lie beside the stream's checkpoint, in one folder per step that appears when the step has succeeded::
 
-    <checkpoint>/carried/<step>/contents.json    the clocks, and the schema of each table
+    <checkpoint>/carried/<step>/contents.json    the clocks, the schema of each table, and the parts still kept
     <checkpoint>/carried/<step>/<name>/          one table
+    <checkpoint>/carried/kept/<name>/<part>/     rows that one step wrote, and that stay for as long as any is needed
     <checkpoint>/carried/last-step               the step that drains the job, once that is decided
     <checkpoint>/carried/drained                 there once that step is over
 """
 
 import functools
 import json
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +25,15 @@ class AlreadyDrained(RuntimeError):
         super().__init__(f"the job at {checkpoint} was drained and cannot take further input")
 
 
+class Part(NamedTuple):
+    """A folder of kept rows, with their number and the first and last of their times."""
+
+    folder: str
+    count: int
+    first_ms: int
+    last_ms: int
+
+
 def declare_last_step(spark: SparkSession, checkpoint: str) -> int:
     """Make the next batch that the stream plans its last, unless an earlier run has chosen one. Returns its number."""
     storage, marker = Storage(spark, checkpoint), f"{checkpoint}/carried/last-step"
@@ -46,12 +57,13 @@ class CarriedState:
     def __init__(self, spark: SparkSession, checkpoint: str, number: int):
         self._spark = spark
         self._storage = Storage(spark, checkpoint)
-        self._root = f"{checkpoint}/carried"
+        self.root = f"{checkpoint}/carried"
         self._number = number
-        self._staged = self._storage.new_path(self._root, "_staged-")
-        self._contents = {"clocks": {}, "schemas": {}}
+        self._staged = self._storage.new_path(self.root, "_staged-")
+        self._contents = {"clocks": {}, "schemas": {}, "parts": {}}
+        self._new_parts: list[str] = []
 
-        marker = f"{self._root}/last-step"
+        marker = f"{self.root}/last-step"
         last = int(self._storage.read_text(marker)) if self._storage.exists(marker) else None
         if last is not None and number > last:
             raise AlreadyDrained(checkpoint)
@@ -68,6 +80,17 @@ class CarriedState:
         self._contents["schemas"][name] = schema.jsonValue()
         return f"{self._staged}/{name}"
 
+    def inherited_parts(self, name: str) -> list[Part]:
+        return [Part(f"{self.root}/{folder}", *figures) for folder, *figures in self._inherited["parts"].get(name, ())]
+
+    def new_part_folder(self, name: str) -> str:
+        folder = self._storage.new_path(f"{self.root}/kept/{name}", "part=p")
+        self._new_parts.append(folder)
+        return folder
+
+    def pass_on_parts(self, name: str, parts: list[Part]) -> None:
+        self._contents["parts"][name] = [(part.folder.removeprefix(f"{self.root}/"), *part[1:]) for part in parts]
+
     def inherited_clock(self, name: str) -> int:
         return self._inherited["clocks"].get(name, BEGINNING)
 
@@ -86,14 +109,23 @@ class CarriedState:
             self._storage.publish(self._staged, self._folder(self._number))
             self._storage.remove_own(self._folder(self._number - 1))
 
-    def discard_unsaved(self) -> None:
+    def discard_unused(self) -> None:
+        """After a step, whether it succeeded or not: remove what the state that now counts does not list."""
         self._storage.remove_own(self._staged)
+        if not self._new_parts and not self._contents["parts"]:
+            return
+        inherited, passed_on = map(self._part_folders, (self._inherited, self._contents))
+        for folder in inherited.union(self._new_parts) - (passed_on if self.is_saved() else inherited):
+            self._storage.remove_own(folder)
+
+    def _part_folders(self, contents: dict) -> set[str]:
+        return {f"{self.root}/{folder}" for parts in contents["parts"].values() for folder, *_ in parts}
 
     @functools.cached_property
     def _inherited(self) -> dict:
         if self._number == 0:
-            return {"clocks": {}, "schemas": {}}
+            return {"clocks": {}, "schemas": {}, "parts": {}}
         return json.loads(self._storage.read_text(f"{self._folder(self._number - 1)}/contents.json"))
 
     def _folder(self, number: int) -> str:
-        return f"{self._root}/{number:010d}"
+        return f"{self.root}/{number:010d}"

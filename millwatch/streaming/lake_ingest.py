@@ -1,14 +1,15 @@
-"""Streaming enriched readings into the lake, which is partitioned by `event_date`."""
+"""Streaming enriched readings into the lake: a versioned table partitioned by `event_date`, or a catalog table."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.operators.enrichment import enrich, lake_rows
-from millwatch.operators.readings import usable
 from millwatch.operators.registry import with_site
-from millwatch.schemas import ASSETS, READINGS, SITES
-from millwatch.sources.tables import read_stream, read_tables
+from millwatch.schemas import ASSETS, READINGS, REGISTRY_CHANGES, SITES
+from millwatch.sources.catalog import append_batch
+from millwatch.sources.tables import read_tables
 from millwatch.streaming.batches import Input, MicroBatch, run_steps
+from millwatch.streaming.enrichment import enrich_on_arrival
 from millwatch.streaming.intake import usable_readings
 from millwatch.streaming.schedule import Schedule
 
@@ -31,14 +32,21 @@ def run(
 def run_into_catalog(
     spark: SparkSession,
     readings: str,
+    changes: str,
     registry: str,
     table: str,
+    output: str,
     checkpoint: str,
     table_format: str = "iceberg",
     schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
-    """Stream the usable readings into a catalog table through its format's own sink, by the registry at the start."""
-    assets, sites = read_tables(spark, registry, ASSETS, SITES)
-    arrived = usable(read_stream(spark, readings, READINGS, schedule.max_files))
-    writer = lake_rows(with_site(enrich(arrived, assets), sites)).writeStream.format(table_format)
-    return schedule.start(spark, writer.partitionBy("event_date"), checkpoint, table)
+    """Stream every usable reading into a catalog table, enriched from the registry as it stood at its arrival.
+
+    The job follows the change log but never waits for it. Unusable rows go to the log `quarantine` in `output`.
+    """
+
+    def step(batch: MicroBatch) -> None:
+        append_batch(lake_rows(enrich_on_arrival(batch, usable_readings(batch), registry)), table, batch.name, table_format)
+
+    inputs = [Input(READINGS, readings), Input(REGISTRY_CHANGES, changes)]
+    return run_steps(spark, inputs, step, output, checkpoint, schedule)

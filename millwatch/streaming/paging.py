@@ -18,7 +18,7 @@ from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_tables
 from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.detectors import DETECTOR_COLUMNS, heat_alerts
-from millwatch.streaming.enrichment import follow_table, registry_clock
+from millwatch.streaming.enrichment import WAITING, follow_table, registry_clock
 from millwatch.streaming.intake import alerts_in, judge_alerts, judge_readings, readings_in
 from millwatch.streaming.schedule import Schedule
 
@@ -87,7 +87,7 @@ def run_with_outages(
         known_until = registry_clock(batch, ALERT_MESSAGES, max_change_delay_ms)
         decided_until = min(known_until, batch.clock(ALERT_MESSAGES))
         plans = materialize(outage_plans(follow_table(batch, registry, PLANNED_OUTAGES, OUTAGE_STATE, decided_until)))
-        ready = batch.release("alerts", arrived, f"ingest_ts < {known_until}")
+        ready = batch.release(WAITING, arrived, "ingest_ts", known_until)
         judged = materialize(with_muted_as_planned(ready, plans, batch.carry_time("decided", decided_until)))
         decided = _page(batch, pager, judged.where("NOT muted").drop("muted"), decided_until)
         audible = decided.selectExpr(*arrived.columns, "if(paged, 'paged', 'suppressed') AS outcome")
@@ -120,7 +120,7 @@ def run_from_sensors(
         assets, outages = read_tables(batch.spark, registry, ASSETS, PLANNED_OUTAGES)
         breached = breaches(enrich(readings_in(batch), assets)).select(*DETECTOR_COLUMNS, "threshold_value")
         now = batch.event_clock(BROKER_MESSAGES)
-        raised = materialize(heat_alerts(batch, batch.release("breaches", breached, f"safe_ts < {now}")))
+        raised = materialize(heat_alerts(batch, batch.release("breaches", breached, "safe_ts", now)))
         batch.append("alerts", alert_records(raised, logged_at="alert_ts"))
         _page(batch, pager, unmuted(raised, outages, "1000 * alert_ts", "record_id"), now)
 

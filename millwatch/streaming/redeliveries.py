@@ -1,13 +1,15 @@
 """Filtering redelivered readings out of the live stream. The output is the log `passed`."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.algorithms.joins import join_dimension
 from millwatch.algorithms.ordering import Ordering
 from millwatch.algorithms.picking import last_per_key
 from millwatch.algorithms.throttle import Throttle
 from millwatch.operators.readings import ARRIVAL_ORDER
 from millwatch.schemas import READINGS
+from millwatch.sources.scratch import materialize
 from millwatch.streaming.batches import Input, MicroBatch, run_steps
 from millwatch.streaming.schedule import Schedule
 
@@ -33,11 +35,24 @@ def run(
 
     def step(batch: MicroBatch) -> None:
         identified = batch.rows(READINGS).where(IDENTIFIED)
-        judged = Ordering.of(identified, IDENTITY, ARRIVAL_ORDER).fold(identified, [throttle], batch.carried("recent"))
-        passed = batch.cache(judged.where("passed").select(*READINGS.columns))
-        batch.append("passed", passed.unionByName(batch.rows(READINGS).where(f"NOT ({IDENTIFIED})")))
-        passes = passed.selectExpr(*IDENTITY, "ingest_ts AS passed_ts", "record_id AS passed_id")
-        recent = batch.with_carried("recent", passes).where(f"passed_ts > {batch.clock(READINGS) - memory_ms}")
-        batch.carry("recent", last_per_key(recent, IDENTITY, ["passed_ts"]))
+        remembered = batch.kept("recent", _passes(identified).schema, "passed_ts")
+        repeating = materialize(_repeating(identified, remembered))
+        copies = materialize(join_dimension(identified, repeating, IDENTITY, "left_semi"))
+        judged = Ordering.of(copies, IDENTITY, ARRIVAL_ORDER).fold(copies, [throttle], repeating.dropna())
+        singles = join_dimension(batch.rows(READINGS), repeating, IDENTITY, "left_anti")
+        passed = batch.cache(judged.where("passed").select(*READINGS.columns).unionByName(singles))
+        batch.append("passed", passed)
+        batch.keep("recent", _passes(passed.where(IDENTIFIED)), "passed_ts", batch.clock(READINGS) - memory_ms + 1)
 
     return run_steps(spark, [Input(READINGS, readings)], step, output, checkpoint, schedule)
+
+
+def _passes(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr(*IDENTITY, "ingest_ts AS passed_ts", "record_id AS passed_id")
+
+
+def _repeating(identified: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The only readings that need judging in order: those that came twice or are remembered, with their last pass."""
+    counts = identified.groupBy(*IDENTITY).count().hint("shuffle_hash")
+    known = counts.join(remembered, list(IDENTITY), "left").where("count > 1 OR passed_ts IS NOT NULL")
+    return last_per_key(known.drop("count"), IDENTITY, ["passed_ts"])

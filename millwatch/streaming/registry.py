@@ -17,7 +17,7 @@ from millwatch.operators.registry import (
     flat_records,
     latest_states,
 )
-from millwatch.schemas import ASSETS, CAPTURED_TABLES, ORGANIZATIONS, REGISTRY_CHANGES, SITES, Table
+from millwatch.schemas import ASSETS, CAPTURED_TABLES, HEARTBEAT_TABLE, ORGANIZATIONS, REGISTRY_CHANGES, SITES, Table
 from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_table
 from millwatch.sources.versioned import VersionedTable
@@ -105,7 +105,7 @@ def _affected(changes: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFr
 
 def _suspect(changes: DataFrame) -> DataFrame:
     """The changes to unknown tables, and those that lack an image that their operation calls for."""
-    parsed = changes
+    parsed = changes.where(F.col("source_table") != HEARTBEAT_TABLE)
     for side in ("before", "after"):
         parsed = with_document(parsed, keys=[], text=f"{side}_image").withColumnRenamed("document", side)
     requirements = {

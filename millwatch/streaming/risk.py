@@ -1,10 +1,11 @@
-"""Live failure risk. The output is the log `predictions`, whose rows are also keyed JSON records."""
+"""Live failure risk, by the fixed rule or a trained model. The log `predictions` is also keyed JSON records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.records import keyed_record
-from millwatch.operators.condition import action_changes, newest_readings, of_metrics
+from millwatch.models.outlook import OutlookModel
+from millwatch.operators.condition import action_changes, model_inputs, model_requests, newest_readings, of_metrics
 from millwatch.operators.readings import ARRIVAL_ORDER, SERIES, usable
 from millwatch.schemas import READINGS
 from millwatch.streaming.batches import Input, MicroBatch, run_steps
@@ -25,5 +26,25 @@ def run(
     return run_steps(spark, [Input(READINGS, readings, _risk_readings)], step, output, checkpoint, schedule)
 
 
+def serve(
+    spark: SparkSession, readings: str, model: str, output: str, checkpoint: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
+    """Answer each arriving vibration, temperature or pressure with a stored model's time to failure, risk and action.
+
+    A new stream goes on where the model's training ended, from the values that each asset had then.
+    """
+    stored = OutlookModel.load(spark, model)
+
+    def step(batch: MicroBatch) -> None:
+        start_ms = batch.first_time("serving", stored.until_ms)
+        arrived = batch.rows(READINGS).where(f"ingest_ts >= {start_ms}")
+        earlier = batch.carried("last_values", stored.last_values)
+        batch.carry("last_values", newest_readings(arrived, earlier, ARRIVAL_ORDER))
+        answers = stored.predict(model_requests(arrived, earlier))
+        batch.append("predictions", answers.select("*", *keyed_record(answers.columns)))
+
+    return run_steps(spark, [Input(READINGS, readings, model_inputs)], step, output, checkpoint, schedule)
+
+
 def _risk_readings(readings: DataFrame) -> DataFrame:
     return of_metrics(usable(readings)).select(*SERIES, *ARRIVAL_ORDER, "safe_ts", "value")

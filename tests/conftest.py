@@ -1,6 +1,6 @@
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from millwatch.session import (
     SMALL_INPUT_BYTES,
     build_session,
 )
-from tests.building import write_tables
+from tests.building import asset, stored_alert, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -63,9 +63,15 @@ def either_scale(request: pytest.FixtureRequest) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def samples() -> Callable[[str], str]:
+    """Gives the sample data folder of a size. Only the cases that ask for one are skipped if there are none."""
+
+    def folder(size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -78,6 +84,18 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def plant(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A registry export with one pump, whose values count double."""
+    return write_tables(
+        tmp_path_factory.mktemp("plant"),
+        organizations=[{"id": 1, "name": "North"}],
+        sites=[{"id": 1, "org_id": 1, "name": "Mill", "location": "Dock 4"}],
+        assets=[asset(calibration_constant=2.0)],
+        alerts_history=[stored_alert(0)],
+    )
+
+
 def _session_like(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
     session = spark.newSession()
     for key, value in settings.items():

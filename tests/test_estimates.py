@@ -19,7 +19,7 @@ from tests.comparing import assert_same_rows, sql_rows
 
 @pytest.fixture(params=["odd", "sample"])
 def data_dir(request, odd_dir, samples) -> str:
-    return odd_dir if request.param == "odd" else str(samples / "sf0.01")
+    return odd_dir if request.param == "odd" else samples("sf0.01")
 
 
 def assert_quantiles(estimates: dict[float, float], ascending: list[float], rank_error: float) -> None:

@@ -3,19 +3,17 @@
 Their final results are compared with SQL in `test_queries`.
 """
 
+import itertools
 import json
-from collections.abc import Callable
-from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.constants import HOUR_MS, MINUTE_MS
 from millwatch.jobs.rollups import read_minutes, recover_late
 from millwatch.jobs.telemetry import bootstrap_detector
 from millwatch.operators.alerts import logged_alerts
-from millwatch.schemas import ALERT_KEYS, ALERT_MESSAGES, ASSETS, BROKER_MESSAGES, READINGS, REGISTRY_CHANGES
-from millwatch.sources.logs import AppendLog, PointLog
+from millwatch.schemas import ALERT_KEYS, ASSETS, READINGS
+from millwatch.sources.logs import PointLog
 from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import (
     alert_history,
@@ -32,54 +30,12 @@ from millwatch.streaming import (
     replay,
     silences,
 )
-from millwatch.streaming.schedule import Schedule, Until
-from tests.building import T0, alert_message, asset, change, deliver, message, reading, stored_alert, write_tables
+from millwatch.streaming.schedule import Until
+from tests.building import T0, alert_message, asset, change, message, reading, stored_alert, write_tables
 from tests.comparing import assert_same_rows, values
 from tests.failing import crash_before_publishing
 from tests.loops import moving_averages
-
-INPUTS = {"readings": READINGS, "messages": BROKER_MESSAGES, "alerts": ALERT_MESSAGES, "changes": REGISTRY_CHANGES}
-
-
-class Job:
-    """A streaming job in a folder of its own, which is restarted from its checkpoint for every delivery."""
-
-    def __init__(self, spark: SparkSession, folder: Path, run: Callable, **arguments):
-        self.output = f"{folder}/output"
-        self._spark, self._folder, self._run = spark, folder, run
-        self._arguments = {"output": self.output, "checkpoint": f"{folder}/checkpoint", **arguments}
-
-    def deliver(self, **rows: list[dict]) -> None:
-        self._arguments |= {name: deliver(self._folder / name, INPUTS[name], rows[name]) for name in rows}
-
-    def run(self, until: Until = Until.CAUGHT_UP, **schedule):
-        return self._run(self._spark, **self._arguments, schedule=Schedule(until, **schedule))
-
-    def feed(self, **rows: list[dict]) -> None:
-        self.deliver(**rows)
-        self.run()
-
-    def log(self, name: str) -> DataFrame:
-        return AppendLog(self._spark, f"{self.output}/{name}").read()
-
-    def table(self, name: str) -> DataFrame:
-        return VersionedTable(self._spark, f"{self.output}/{name}").read()
-
-    def carried(self, name: str) -> DataFrame:
-        (folder,) = self._folder.glob(f"checkpoint/carried/*/{name}")
-        return self._spark.read.parquet(str(folder))
-
-
-@pytest.fixture(scope="module")
-def plant(tmp_path_factory) -> str:
-    """A registry export with one pump, whose values count double."""
-    return write_tables(
-        tmp_path_factory.mktemp("plant"),
-        organizations=[{"id": 1, "name": "North"}],
-        sites=[{"id": 1, "org_id": 1, "name": "Mill", "location": "Dock 4"}],
-        assets=[asset(calibration_constant=2.0)],
-        alerts_history=[stored_alert(0)],
-    )
+from tests.running import Job
 
 
 @pytest.mark.parametrize("stop_at", ["output/lake/", "output/alerts/", "carried/0000000001"])
@@ -125,12 +81,17 @@ def test_a_window_is_written_when_its_own_device_has_passed_it(spark, tmp_path):
         job.feed(messages=[message(reading(70_000))])
 
 
-def test_a_shared_watermark_lets_the_fastest_clock_close_all_windows(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_delivery", [2, 7])
+def test_a_shared_watermark_lets_the_fastest_clock_close_all_windows(spark, tmp_path, rows_per_delivery):
+    rows = [reading(0, 1.0), reading(1, asset_id="fan", event_ts=T0 + 65_000), reading(2, None), reading(59_999, 3.0)]
+    rows += [reading(60_000, 9.0, event_ts=T0 + 2), reading(60_001, 5.0)]
     job = Job(spark, tmp_path, minute_windows.run_with_shared_watermark)
-    job.feed(readings=[reading(0, 1.0), reading(1, 3.0), reading(2, None), reading(65_000, asset_id="fan")])
-    job.feed(readings=[reading(66_000, 9.0, event_ts=T0 + 2), reading(125_000, asset_id="fan")])
-    minutes = spark.read.parquet(f"{job.output}/aggregates").drop("metric_name")
-    assert_same_rows(minutes, [("pump", T0 + 60_000, 2.0, 1.0, 3.0, 2), ("fan", T0 + 120_000, 1.0, 1.0, 1.0, 1)])
+    for delivery in itertools.batched(rows, rows_per_delivery):
+        job.feed(readings=delivery)
+    assert_same_rows(job.log("aggregates").drop("metric_name"), [("pump", T0 + 60_000, 2.0, 1.0, 3.0, 2)])
+    assert_same_rows(job.log("dropped"), [("pump", "vibration", T0 + 60_000, 1)])
+    job.run(Until.DRAINED)
+    assert values(job.log("aggregates"), "mean_value") == [1.0, 2.0, 5.0]
 
 
 @pytest.mark.parametrize("stop_at", ["output/pages/", "output/suppressed_counts/", "carried/0000000001"])
@@ -285,16 +246,6 @@ def test_a_running_stream_commits_each_delivery(spark, tmp_path, plant):
     assert values(job.log("quarantine"), "reason") == ["no_metric"]
 
 
-def test_readings_stream_into_a_catalog_table(spark, beyond_broadcast, tmp_path, plant):
-    spark.sql(f"CREATE DATABASE streamed LOCATION '{tmp_path}/streamed'")
-    for session, level in [(spark, 1.0), (beyond_broadcast, 2.0)]:
-        inbox = deliver(tmp_path / "inbox", READINGS, [reading(0, level), reading(0, None)])
-        lake_ingest.run_into_catalog(
-            session, inbox, plant, "streamed.lake", f"{tmp_path}/checkpoint", "parquet", Schedule(Until.CAUGHT_UP)
-        )
-    assert values(spark.table("streamed.lake"), "value") == [2.0, 4.0]
-
-
 def test_a_large_archive_is_delivered_in_more_parts_and_in_arrival_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "ROWS_PER_DELIVERY", 11)
     data_dir = write_tables(tmp_path / "data", telemetry_raw=[reading(at) for at in reversed(range(100))])

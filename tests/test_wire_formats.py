@@ -11,9 +11,9 @@ from millwatch.functions.topics import topic_matches
 from millwatch.operators.decoding import decode_alerts, decode_readings, scalar_attributes
 from millwatch.operators.points import with_line
 from millwatch.plans import sql
-from millwatch.plans.hot_store import hot_points_job
+from millwatch.plans.hot_store import dynamic_points_job, hot_points_job
 from millwatch.schemas import READINGS, READING_FIELDS
-from tests.building import frame, reading
+from tests.building import asset, frame, message, reading, write_tables
 from tests.comparing import assert_same_rows, sql_rows, values
 
 MESSAGE = "message_id bigint, payload string"
@@ -76,11 +76,14 @@ def test_any_text_survives_decoding(spark, ensure_ascii):
     assert values(decode_readings(frame(spark, MESSAGE, enumerate(payloads))), "asset_id", "message_id") == texts
 
 
-def test_a_value_may_be_very_long_but_spark_limits_the_length_of_a_key(spark):
-    text = '"quoted" \\ ' * 100_000
-    payloads = [{"asset_id": text}, {"k" * 49_000: 1, "asset_id": "pump"}, {"k" * 51_000: 1, "asset_id": "pump"}]
-    decoded = decode_readings(frame(spark, MESSAGE, enumerate(map(json.dumps, payloads))))
-    assert_same_rows(decoded.select("status", "asset_id"), [("ok", text), ("ok", "pump"), ("malformed", None)])
+def test_no_size_of_a_value_a_key_a_number_or_a_nesting_spoils_a_payload(spark):
+    text, key = '"quoted" \\ ' * 100_000, '"~😀' * 60_000
+    members = [f"{json.dumps(key)} : true", f'"deep": {"[" * 1100}{"]" * 1100}', f'"digits": 1.{"0" * 1200}']
+    payloads = [json.dumps({"asset_id": text}), *(f'{{{member}, "asset_id": "pump"}}' for member in members)]
+    messages = frame(spark, MESSAGE, enumerate(payloads))
+    assert_same_rows(decode_readings(messages).select("status", "asset_id"), [("ok", text), *[("ok", "pump")] * 3])
+    others = scalar_attributes(messages).where("attribute <> 'asset_id'")
+    assert_same_rows(others.select("attribute", "number_value", "boolean_value"), [(key, None, True), ("digits", 1.0, None)])
 
 
 def test_keyed_records_decode_to_the_same_readings(spark):
@@ -133,3 +136,27 @@ def test_streamed_lines_read_back_as_their_readings(spark, odd_dir):
         FROM {sql.calibrated("telemetry_raw")} LEFT JOIN sites ON sites.id = site_id
         WHERE event_ts IS NOT NULL AND isfinite(value)"""
     assert_same_rows(map(read_back, hot_points_job(spark, odd_dir).collect()), sql_rows(expected, odd_dir))
+
+
+def test_a_point_keeps_whatever_its_device_sent(spark, tmp_path):
+    payloads = [
+        r"""{"value": 1, "event_ts": 9, "asset_id": "pump", "site_id": "bay 2,=", "device_class": "", "metric_name": 7,
+             "quality": "good", "quality_flag": 1, "site_location": "here", "value": 1.5, "": 1, "gone": 1, "gone": {},
+             "Trace id": "say \"\\\"", "a,b": true, "a-b": 2, "list": [1], "none": null}""",
+        '{"value": -2, "event_ts": -9, "quality_flag": 0.5, "quality": "good"}',
+        *['{"value": "1", "event_ts": 9}', '{"value": 1e999, "event_ts": 9}', '{"value": 1, "event_ts": 9.5}', "[]", None],
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        broker_messages=[message(reading(), payload=payload) for payload in payloads],
+        assets=[asset(calibration_constant=2.0)],
+        sites=[{"id": 1, "name": "Mill", "location": "Dock 4"}],
+    )
+    series, trace = r"device_telemetry,asset_id=pump,site_id=bay\ 2\,\=", r'Trace\ id="say \"\\\"",a\,b=true'
+    dock, unknown = 'site_location="Dock 4"', 'quality="good",site_location="UNKNOWN"'
+    other_line = 'device_telemetry quality="good",quality_flag=0.5,site_location="UNKNOWN",value=-2.0 -9'
+    expected = [
+        (series, 3.0, 9, 6, f"{trace},{dock}", f"{series} {trace},a-b=2.0,quality=1i,{dock},value=3.0 9"),
+        ("device_telemetry", -2.0, -9, 4, unknown, other_line),
+    ]
+    assert_same_rows(dynamic_points_job(spark, data_dir).drop("message_id"), expected)
