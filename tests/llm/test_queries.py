@@ -34,7 +34,7 @@ def odd_corpus(odd_docs, tmp_path_factory) -> str:
 
 @pytest.fixture
 def sample_corpus(samples) -> str:
-    return str(samples / "sf0.01")
+    return samples("sf0.01")
 
 
 def sha256(text: str) -> str:
