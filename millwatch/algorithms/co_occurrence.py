@@ -47,7 +47,10 @@ def linked_members(appearances: DataFrame, min_shared: int, block_members: int =
         .distinct()
         .join(linked, "member", "left")
         .selectExpr(
-            "group", "member", "nvl(links, 0) + nvl(weight - 1, 0) AS link_count", "coalesce(root, twin, member) AS root"
+            "group",
+            "member",
+            "nvl(links, 0) + nvl(weight - 1, 0) AS link_count",
+            "coalesce(root, twin, member) AS root",
         )
     )
 

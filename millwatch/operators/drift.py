@@ -37,11 +37,11 @@ def daily_drift(readings: DataFrame, baseline_until_ms: int) -> DataFrame:
         return rows.groupBy(*keys).agg(F.expr(f"sum(count) AS {name}_count"), mean)
 
     baselines = totals(tallies.where("ingest_date IS NULL"), INPUT, "baseline")
-    days = materialize(totals(tallies.where("ingest_date IS NOT NULL"), DAY, "day").join(baselines, list(INPUT), "left"))
+    days = totals(tallies.where("ingest_date IS NOT NULL"), DAY, "day").join(baselines, list(INPUT), "left")
     below = "try_divide(baseline_below, baseline_count) - day_below / day_count"
     up_to = "try_divide(baseline_below + baseline_at, baseline_count) - (day_below + count) / day_count"
     return (
-        join_dimension(_with_counts_below(tallies), days, DAY)
+        join_dimension(_with_counts_below(tallies), materialize(days), DAY)
         .groupBy(*DAY, "baseline_count", "day_count", "baseline_mean", "day_mean")
         .agg(F.expr(f"max(greatest(abs({below}), abs({up_to}))) AS drift"))
         .fillna({"baseline_count": 0})

@@ -32,8 +32,9 @@ def resample(
     points = reusable(last_per_key(sent, ["event_ts", *SERIES], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER))
     paired = Ordering.of(points, SERIES, ["event_ts"]).preceding(points, maxima={"before": "struct(event_ts, value)"})
 
-    last, is_bridged = period_number("event_ts", step_ms), F.expr(f"try_subtract(event_ts, before.event_ts) <= {max_gap_ms}")
-    first = F.when(is_bridged, period_number("before.event_ts", step_ms) + 1).when(F.col("event_ts") % step_ms == 0, last)
+    is_bridged = F.expr(f"try_subtract(event_ts, before.event_ts) <= {max_gap_ms}")
+    last, is_on_grid = period_number("event_ts", step_ms), F.col("event_ts") % step_ms == 0
+    first = F.when(is_bridged, period_number("before.event_ts", step_ms) + 1).when(is_on_grid, last)
     steps = paired.withColumn("step", F.explode(F.when(first <= last, F.sequence(first, last))))
     between = "before.value + (value - before.value) * ((grid_ts - before.event_ts) / (event_ts - before.event_ts))"
     return (

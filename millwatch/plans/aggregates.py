@@ -119,7 +119,8 @@ RESAMPLED_READINGS_SQL = f"""
         QUALIFY row_number() OVER (
             PARTITION BY asset_id, metric_name, event_ts ORDER BY ingest_ts DESC, record_id DESC) = 1
     ), grid AS (
-        SELECT DISTINCT asset_id, metric_name, (event_ts // 1000 + step) * 1000 AS grid_ts FROM points, range(31) s(step)
+        SELECT DISTINCT asset_id, metric_name, (event_ts // 1000 + step) * 1000 AS grid_ts
+        FROM points, range(31) s(step)
     ), levels AS (
         SELECT g.*, a.event_ts <> b.event_ts AS interpolated, if(interpolated,
             a.value + (b.value - a.value) * (grid_ts - a.event_ts) / (b.event_ts - a.event_ts), a.value) AS level
@@ -127,6 +128,7 @@ RESAMPLED_READINGS_SQL = f"""
         ASOF JOIN points a ON a.asset_id = g.asset_id AND a.metric_name = g.metric_name AND a.event_ts <= grid_ts
         ASOF JOIN points b ON b.asset_id = g.asset_id AND b.metric_name = g.metric_name AND b.event_ts >= grid_ts
         WHERE b.event_ts - a.event_ts <= 30000)
-    SELECT asset_id, grid_ts, {", ".join(f"max(level) FILTER (metric_name = '{name}') AS {name}" for name in GRID_METRICS)},
+    SELECT asset_id, grid_ts,
+           {", ".join(f"max(level) FILTER (metric_name = '{name}') AS {name}" for name in GRID_METRICS)},
            (count(*) FILTER (interpolated))::INTEGER AS interpolated_count
     FROM levels GROUP BY ALL"""

@@ -238,8 +238,8 @@ def _restored(table: Table) -> str:
     """A table's rows at the default moment, with times in microseconds."""
     columns = {name: kind for name, kind in table.columns.items() if name != "id"}
     kinds = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "timestamp": "BIGINT"}
-    exported = ", ".join(f"epoch_us({name}) AS {name}" if kind == "timestamp" else name for name, kind in columns.items())
-    states = sql.versions(table.name, {name: kinds[kind] for name, kind in columns.items()}, exported)
+    exported = [f"epoch_us({name}) AS {name}" if kind == "timestamp" else name for name, kind in columns.items()]
+    states = sql.versions(table.name, {name: kinds[kind] for name, kind in columns.items()}, ", ".join(exported))
     by_then = f"(SELECT * FROM {states} WHERE ts_ms <= epoch_ms(TIMESTAMP '2025-03-31 12:00:00'))"
     return f"SELECT '{table.name}' AS source_table, * FROM {sql.current(by_then)}"
 

@@ -12,7 +12,8 @@ def append_batch(rows: DataFrame, table: str, batch: str, table_format: str) ->
     columns = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, (BATCH, "string")])
     layout = f"({columns}) USING {table_format} PARTITIONED BY ({BATCH})"
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {layout}", [table])
-    spark.sql(f"INSERT OVERWRITE IDENTIFIER(?) PARTITION ({BATCH} = '{batch}') SELECT * FROM {{rows}}", [table], rows=rows)
+    target = f"IDENTIFIER(?) PARTITION ({BATCH} = '{batch}')"
+    spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", [table], rows=rows)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:

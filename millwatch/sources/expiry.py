@@ -65,7 +65,7 @@ def expire(table: VersionedTable, retention: Retention = Retention(), now_ms: in
         table.mark_expired(through)
 
     unused = _unused_folders(table, numbers, through, now - retention.writer_grace_ms)
-    data = [_Released(path, files, size, storage.remove_own(f"{table.location}/{path}")) for path, files, size in unused]
+    data = [_Released(*folder, storage.remove_own(f"{table.location}/{folder.path}")) for folder in unused]
     released = data + _release_records(table, [number for number in numbers if number <= through])
     if released:
         entries = table.spark.createDataFrame(pa.Table.from_pylist([entry._asdict() for entry in released]))

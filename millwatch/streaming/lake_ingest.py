@@ -46,7 +46,8 @@ def run_into_catalog(
     """
 
     def step(batch: MicroBatch) -> None:
-        append_batch(lake_rows(enrich_on_arrival(batch, usable_readings(batch), registry)), table, batch.name, table_format)
+        enriched = enrich_on_arrival(batch, usable_readings(batch), registry)
+        append_batch(lake_rows(enriched), table, batch.name, table_format)
 
     inputs = [Input(READINGS, readings), Input(REGISTRY_CHANGES, changes)]
     return run_steps(spark, inputs, step, output, checkpoint, schedule)

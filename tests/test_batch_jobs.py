@@ -178,10 +178,12 @@ def test_the_registry_is_restored_to_a_moment_and_unreadable_images_are_reported
     # The cut-off image is made up for the test.
     changes = [change(5, "u", asset(name="New")), change(6, "d", asset()), change(5, "d", asset("fan"))]
     changes += [change(1, "u", asset(), after_image="{"), change(2, "c", {"id": 7}, "sites", after_image="{")]
-    data_dir = write_tables(tmp_path / "data", assets=[asset(), asset("fan"), asset("press")], registry_changes=changes * 2)
+    exported = [asset(), asset("fan"), asset("press")]
+    data_dir = write_tables(tmp_path / "data", assets=exported, registry_changes=changes * 2)
     assert values(restore_registry(spark, data_dir, f"{tmp_path}/out", T0 + 5), "lsn") == [changes[-1]["lsn"]]
     assets, sites = (VersionedTable(spark, f"{tmp_path}/out/{name}").read() for name in ("assets", "sites"))
-    assert_same_rows(assets.select("id", "name", "last_lsn"), [("pump", "New", changes[0]["lsn"]), ("press", "Press", None)])
+    expected = [("pump", "New", changes[0]["lsn"]), ("press", "Press", None)]
+    assert_same_rows(assets.select("id", "name", "last_lsn"), expected)
     assert_same_rows(sites.select("id", "name"), [(7, None)])
 
 

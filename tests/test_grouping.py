@@ -73,7 +73,12 @@ def test_links_equal_a_comparison_of_all_pairs(spark, block_members):
 
 def test_a_large_group_of_small_circles_is_linked_exactly_and_without_listing_its_pairs(spark, monkeypatch):
     meetings, block_meetings = [], co_occurrence.block_meetings
-    monkeypatch.setattr(co_occurrence, "block_meetings", lambda *given: meetings.append(block_meetings(*given)) or meetings[0])
+
+    def recorded(present, min_shared):
+        meetings.append(block_meetings(present, min_shared))
+        return meetings[-1]
+
+    monkeypatch.setattr(co_occurrence, "block_meetings", recorded)
     # Ten members make a circle. Each misses one of its ten occasions, so any two of them share eight.
     turns = spark.range(50_000).selectExpr("id", "explode(sequence(0, 9)) AS turn").where("turn <> id % 10")
     rows = turns.selectExpr("1 AS group", "format_string('%05d', id) AS member", "id - id % 10 + turn AS occasion")

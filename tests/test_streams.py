@@ -31,7 +31,7 @@ from millwatch.streaming import (
     silences,
 )
 from millwatch.streaming.schedule import Until
-from tests.building import T0, alert_message, asset, change, message, reading, stored_alert, write_tables
+from tests.building import T0, alert_message, asset, change, message, reading, write_tables
 from tests.comparing import assert_same_rows, values
 from tests.failing import crash_before_publishing
 from tests.loops import moving_averages

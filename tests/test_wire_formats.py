@@ -83,7 +83,8 @@ def test_no_size_of_a_value_a_key_a_number_or_a_nesting_spoils_a_payload(spark):
     messages = frame(spark, MESSAGE, enumerate(payloads))
     assert_same_rows(decode_readings(messages).select("status", "asset_id"), [("ok", text), *[("ok", "pump")] * 3])
     others = scalar_attributes(messages).where("attribute <> 'asset_id'")
-    assert_same_rows(others.select("attribute", "number_value", "boolean_value"), [(key, None, True), ("digits", 1.0, None)])
+    expected = [(key, None, True), ("digits", 1.0, None)]
+    assert_same_rows(others.select("attribute", "number_value", "boolean_value"), expected)
 
 
 def test_keyed_records_decode_to_the_same_readings(spark):
@@ -144,7 +145,8 @@ def test_a_point_keeps_whatever_its_device_sent(spark, tmp_path):
              "quality": "good", "quality_flag": 1, "site_location": "here", "value": 1.5, "": 1, "gone": 1, "gone": {},
              "Trace id": "say \"\\\"", "a,b": true, "a-b": 2, "list": [1], "none": null}""",
         '{"value": -2, "event_ts": -9, "quality_flag": 0.5, "quality": "good"}',
-        *['{"value": "1", "event_ts": 9}', '{"value": 1e999, "event_ts": 9}', '{"value": 1, "event_ts": 9.5}', "[]", None],
+        *['{"value": "1", "event_ts": 9}', '{"value": 1e999, "event_ts": 9}', '{"value": 1, "event_ts": 9.5}'],
+        *["[]", None],
     ]
     data_dir = write_tables(
         tmp_path,
