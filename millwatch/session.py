@@ -16,7 +16,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Input of at most this many bytes on disk is neither measured nor searched for hot keys.
+# Input of at most this many bytes on disk is not searched for hot keys, and is read again rather than stored.
 SMALL_INPUT_BYTES = Setting("spark.millwatch.smallInputBytes", 16 * 1024 * 1024)
 
 # A hot key is cut into slices of at least this many rows.
