@@ -27,8 +27,8 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours to its lowest one."""
-    handed = join_large(links, _lowest_neighbours(links, "low"), ["low"])
+    """Hand each node's higher neighbours to its lowest one. Spark can split a hub only in a join of stored tables."""
+    handed = join_large(links, materialize(_lowest_neighbours(links, "low")), ["low"])
     return handed.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
