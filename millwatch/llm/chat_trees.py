@@ -26,7 +26,8 @@ TREES_DDL = """
     ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<parent: int, start: int, end: int, attends: array<struct<start: int, end: int>>>>,
     members array<struct<conv_id: bigint, node: int>>"""
-CONVERSATIONS_DDL = "conv_id bigint, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+CONVERSATIONS_DDL = """
+    conv_id bigint, formatted string, turns array<struct<role: string, text: string>>, loss_text string"""
 
 TREE_TOKENS = 8192
 TREE_MEMBERS = 1024

@@ -19,9 +19,9 @@ FURNITURE = {"aside", "audio", "button", "canvas", "dialog", "footer", "form", "
 FURNITURE |= {"object", "select", "svg", "template", "video"}
 FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
 FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ad|advert[a-z]*|banner|breadcrumb|comment|consent|cookie|copyright|disclaimer|foot|footer|gdpr|masthead"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sharing"
-    r"|side|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|topbar|widget)s?(?![a-z])"
+    r"(?<![a-z])(ad|advert[a-z]*|banner|breadcrumb|comment|consent|cookie|copyright|disclaimer|foot|footer|gdpr"
+    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share"
+    r"|sharing|side|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|topbar|widget)s?(?![a-z])"
 )
 
 # Class names such as `has-sidebar` or `tag-cookies` describe an element's content, and do not make it furniture.
@@ -108,7 +108,8 @@ class _Stripper:
             return
         parent = self._open[-1]
         is_furniture = name != "main" and (parent.is_furniture or _is_furniture(name, attributes, parent.mark))
-        self._open.append(_Element(name, is_furniture, parent.is_link or name == "a", max(parent.mark, MARKS.get(name, 0))))
+        is_link, mark = parent.is_link or name == "a", max(parent.mark, MARKS.get(name, 0))
+        self._open.append(_Element(name, is_furniture, is_link, mark))
         self._open_counts[name] += 1
         if name in BLOCKS:
             self._blocks.append(self._open[-1])
@@ -149,4 +150,5 @@ def _is_furniture(name: str, attributes: str, mark: int) -> bool:
         return True
     anchor = "" if name in HEADINGS else given.get("id", "")
     names = DESCRIPTIVE_NAME.sub("", _WORD_START.sub("-", f"{given.get('class', '')} {anchor}").lower())
-    return given.get("role") in FURNITURE_ROLES or bool(FURNITURE_NAME.search(names)) or ("header" in names and not mark)
+    is_page_header = "header" in names and not mark
+    return is_page_header or given.get("role") in FURNITURE_ROLES or bool(FURNITURE_NAME.search(names))

@@ -53,7 +53,8 @@ def judge(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> D
         "removed_lines": F.sort_array("lost.number"),
     }
     kept = F.expr("NOT base_failed AND NOT depleted")
-    return judged.withColumns(verdicts).withColumn("kept", kept).drop("host", "text_hash", "lines", "line_chars", "lost")
+    working_columns = ["host", "text_hash", "lines", "line_chars", "lost"]
+    return judged.withColumns(verdicts).withColumn("kept", kept).drop(*working_columns)
 
 
 def clean(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:

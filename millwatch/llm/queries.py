@@ -64,7 +64,8 @@ WITH docs AS MATERIALIZED (
     SELECT id, count(*) - count(DISTINCT raw) AS n_dup_lines, count(*) FILTER (removed) AS n_removed_lines,
         2 * sum(if(removed, length(line), 0)) > sum(length(line)) AS depleted
     FROM (
-        SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, line) > greatest(10, host_documents / 100) AS removed
+        SELECT *,
+            count(DISTINCT digest) OVER (PARTITION BY source, line) > greatest(10, host_documents / 100) AS removed
         FROM lines
     ) GROUP BY id
 )
@@ -97,7 +98,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with shards of near-equal bytes and equal texts kept together."""
     checksum = F.crc32(or_empty()).alias("text_crc32")
     placed = sharding.assign_shards(read_table(spark, data_dir, DOCUMENTS), SHARDS, carry=[checksum])
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    columns = ["doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return placed.selectExpr(*columns)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

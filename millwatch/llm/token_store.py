@@ -67,8 +67,8 @@ def write_tokens(
     `by_word` encodes each distinct word once, which is many times faster. It is for tokenizers that drop white space
     and part letters from punctuation, and is refused for one that shows otherwise on a probe.
 
-    An empty text has only the end id. Null ids come first, a hash of the text orders equal ids, and repeated rows are all
-    stored. A text of any length is one row.
+    An empty text has only the end id. Null ids come first, a hash of the text orders equal ids, and repeated rows are
+    all stored. A text of any length is one row.
     """
     tokenizer_file = vocabulary_bytes(tokenizer_path)
     if by_word and not TextEncoder(tokenizer_file).encodes_words_separately():
@@ -97,7 +97,8 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None
     if doc_ids is not None:
         tokens = tokens.where(F.col("doc_id").isin(list(doc_ids)))
     starts = spark.read.schema(MANIFEST_DDL).orc(f"{folder}/manifest").select("part", "part_start")
-    return join_dimension(tokens, starts, ["part"]).selectExpr("doc_id", "part_start + offset AS start", "n_tokens", "ids")
+    placed = join_dimension(tokens, starts, ["part"])
+    return placed.selectExpr("doc_id", "part_start + offset AS start", "n_tokens", "ids")
 
 
 class TextEncoder:

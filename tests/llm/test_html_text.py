@@ -16,6 +16,7 @@ FIRST, SECOND, OTHER = (prose(seed, 60, 60) for seed in range(3))
 MENU = "<ul>" + "".join(f"<li><a href='/{number}'>Section {number}</a> |" for number in range(40)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}<p>End."
 ARTICLE = f"Title\n\n{FIRST}\n\nShort.\n\n{SECOND}\n\nEnd."
+TAG_SOUP = "<p> </p> <div> </div> <li> <td> <article> <nav> </nav> <a> <hr> <b> </b> x < '".split()
 
 LAYOUTS = {
     "marked up": f"<header>{OTHER}</header><nav>{MENU}</nav><article>{STORY}</article><aside>{OTHER}</aside><p>{OTHER}",
@@ -65,7 +66,7 @@ def test_hostile_markup_takes_linear_time(piece):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <article> <nav> </nav> <a> <hr> <b> </b> x < '".split())))
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n"))
@@ -75,5 +76,6 @@ def test_every_row_gets_its_text(spark):
     long_page = "<article>" + f"<p>{FIRST}</p>" * 3000
     rows = [(1, "a", LAYOUTS["bare"]), (1, "a", LAYOUTS["bare"]), (None, None, None), (2, "b", ""), (3, "c", long_page)]
     texts = [ARTICLE, ARTICLE, "", "", "\n\n".join([FIRST] * 3000)]
-    assert_same_rows(extract(with_clashes(table(spark, PAGES, rows))), [(*row[:2], text) for row, text in zip(rows, texts)])
+    found = extract(with_clashes(table(spark, PAGES, rows)))
+    assert_same_rows(found, [(*row[:2], text) for row, text in zip(rows, texts)])
     assert extract(table(spark, PAGES, [])).collect() == []

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from millwatch.llm.line_quality import Limits, clean, judge
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
 
 STATISTICS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -34,15 +34,16 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark):
     docs = with_clashes(documents(spark, rows))
 
     cleaned = clean(docs, limits=limits)
-    texts = [(0, prose(0) + "\n"), (0, prose(0) + "\n"), (1, prose(1) + "\n"), (2, prose(2)), *(row[:2] for row in rows[5:])]
+    texts = [(number, prose(number) + "\n") for number in (0, 0, 1)] + [(2, prose(2)), *(row[:2] for row in rows[5:])]
     assert cleaned.dtypes == docs.dtypes
-    assert_same_rows(cleaned.select("doc_id", "text", "n_chars", "kept"), [(*row, len(row[1]), "mine") for row in texts])
+    expected = [(number, text, len(text), "mine") for number, text in texts]
+    assert_same_rows(cleaned.select("doc_id", "text", "n_chars", "kept"), expected)
 
 
 def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(spark):
     rows = [(number, f"{prose(number)}\n{'rare' if number < 4 else 'common'}", "host") for number in range(10)]
     verdicts = judge(documents(spark, rows), limits=Limits(line_documents=1, line_percent=40))
-    assert_same_rows(verdicts.select("doc_id", "removed_lines"), [(number, [4] * (number >= 4)) for number in range(10)])
+    assert values(verdicts, "removed_lines", "doc_id") == [[]] * 4 + [[4]] * 6
 
 
 def test_an_empty_table_stays_empty(no_docs):

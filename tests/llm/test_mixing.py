@@ -26,8 +26,9 @@ def targets_by_resharing(sizes: dict) -> dict:
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, full = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(names)}, {}
     while True:
-        level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights[name] for name in names if name not in full)
-        above = {name: 2.0 * sizes[name] for name in names if name not in full and level * weights[name] > 2 * sizes[name]}
+        sharing = [name for name in names if name not in full]
+        level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights[name] for name in sharing)
+        above = {name: 2.0 * sizes[name] for name in sharing if level * weights[name] > 2 * sizes[name]}
         if not above:
             return {name: level * weights[name] for name in names} | full
         full |= above

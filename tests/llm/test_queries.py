@@ -57,7 +57,8 @@ def test_held_out_toxic_documents_are_found(spark, sample_corpus):
 def test_page_texts_are_the_blocks_of_each_article(spark, sample_corpus):
     def article(page: str) -> str:
         blocks = re.split("</h1>|<p>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
 
     pages = sql_rows("SELECT page_id, url, html FROM pages", sample_corpus)
     expected = [(number, url, article(page), len(article(page))) for number, url, page in pages]
@@ -74,7 +75,9 @@ def test_token_checksums_are_those_of_the_librarys_ids(spark, odd_corpus):
 def test_piece_digests_are_those_of_the_librarys_round_trip(spark, odd_corpus):
     library = SentencePieceProcessor(model_proto=vocabulary_bytes(queries.PIECE_MODEL))
     lists = [(number, library.encode(text or "", add_eos=True)) for number, text, _ in odd_rows()]
-    expected = [(number, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))) for number, ids in lists]
+    expected = [
+        (number, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))) for number, ids in lists
+    ]
     assert_same_rows(queries.piece_round_trip(spark, odd_corpus), expected)
 
 

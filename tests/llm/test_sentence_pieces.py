@@ -33,7 +33,10 @@ def pieces_by_merging(text: str, scores: dict) -> list[str]:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), min_size=6), st.text("aabb?", max_size=40))
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), min_size=6),
+    st.text("aabb?", max_size=40),
+)
 def test_the_table_equals_merging_for_any_scores_ties_included(merged, text):
     scores = {"a": -9, "b": -9} | merged
     assert PrefixTable(scores).pieces(text) == pieces_by_merging(text, scores)

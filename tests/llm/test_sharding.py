@@ -19,7 +19,7 @@ def smallest_largest_shard(sizes: list[int], shards: int) -> int:
 
 
 def checked_loads(placed: list, shards: int) -> list[int]:
-    """Assert that slots are gapless, groups are whole and the largest shard is optimal, and return the shards' bytes."""
+    """Assert gapless slots, whole groups and an optimal largest shard, and return the shards' bytes."""
     slots, homes, groups, loads = defaultdict(list), defaultdict(set), Counter(), Counter()
     for row in sorted(placed, key=lambda row: (row.shard, row.slot)):
         slots[row.shard].append(row.slot)

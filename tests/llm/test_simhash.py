@@ -1,5 +1,6 @@
 """SimHash fingerprints and their grid join, against comparing all pairs."""
 
+import itertools
 import random
 import re
 
@@ -24,7 +25,8 @@ def fingerprint_by_loop(text: str | None) -> int:
 
 
 def all_links(prints: set[int], limit: int) -> list[tuple]:
-    return [(one, other) for one in prints for other in prints if one < other and ((one ^ other) % 2**64).bit_count() <= limit]
+    pairs = itertools.combinations(prints, 2)
+    return [(one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= limit]
 
 
 def components(prints: set[int], links: list[tuple]) -> dict[int, frozenset]:

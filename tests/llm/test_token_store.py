@@ -29,7 +29,9 @@ def test_odd_rows_come_back_with_the_librarys_ids_end_to_end_in_id_order(odd_doc
     stored = sorted(read_tokens(odd_docs.sparkSession, str(tmp_path)).collect(), key=lambda row: row.start)
 
     library = Tokenizer.from_buffer(vocabulary_bytes(name))
-    expected = [(number, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for number, text, _ in odd_rows()]
+    expected = [
+        (number, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for number, text, _ in odd_rows()
+    ]
     assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
     assert stored == sorted(stored, key=lambda row: (row.doc_id is not None, row.doc_id))
     assert [row.start for row in stored] == [0, *(row.start + row.n_tokens for row in stored[:-1])]
@@ -63,7 +65,8 @@ def test_stripes_are_read_in_parallel_and_indexes_and_bloom_filters_prune(spark,
     def rows_scanned(doc_id: int) -> int:
         lookup = tokens.where(f"doc_id = {doc_id}")
         lookup.collect()
-        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert (rows_scanned(10_500), rows_scanned(10_501)) == (1000, 0)
     assert values(read_tokens(spark, str(tmp_path), [4, 5, 39_998]), "doc_id") == [4, 39_998]

@@ -75,7 +75,8 @@ def test_unseen_insults_are_caught_through_their_disguises_and_clean_texts_are_l
     toxic = [insulting(1000 + seed, insults) for seed, insults in enumerate(disguises)]
     toxic.append(f"{prose(1, 30_000)} {' '.join(INSULTS)}")
     texts = toxic + [prose(2000 + seed, 20 + 30 * seed) for seed in range(40)]
-    scores = values(score(documents(spark, [(at, text, "any") for at, text in enumerate(texts)]), model), "score", "doc_id")
+    docs = documents(spark, [(number, text, "any") for number, text in enumerate(texts)])
+    scores = values(score(docs, model), "score", "doc_id")
     assert min(scores[: len(toxic)]) > 0.5 and max(scores[len(toxic) :]) < 0.3
 
 
