@@ -1,5 +1,6 @@
 """Rewriting the small files that frequent commits leave in a versioned table."""
 
+import functools
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -107,9 +108,17 @@ def _files_needed(files: Files, limit: int) -> int:
 
 
 def _in_files(rows: DataFrame, partition_by: str | None, file_counts: dict[str | None, int]) -> DataFrame:
-    partition = F.col(partition_by) if partition_by else F.lit("")
-    shuffled = in_own_tasks(rows, partition, {value or "": count for value, count in file_counts.items()})
+    """A partition of several files is cut along `CLUSTERING`, so that each asset lies in as few of them as it can."""
+    partition = F.col(partition_by).cast("string") if partition_by else F.lit("")
     order = [name for name in (partition_by, *CLUSTERING) if name in rows.columns]
+    single = {value or "": 1 for value, count in file_counts.items() if count <= 1}
+    parts = [in_own_tasks(rows.where(partition.isin(*single)), partition, single)] if single else []
+    parts += [
+        rows.where(partition == (value or "")).repartitionByRange(count, *order, F.hash(*rows.columns))
+        for value, count in file_counts.items()
+        if count > 1
+    ]
+    shuffled = functools.reduce(DataFrame.union, parts)
     return shuffled.sortWithinPartitions(*order) if order else shuffled
 
 

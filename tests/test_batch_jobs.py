@@ -125,7 +125,7 @@ def test_the_last_write_wins_and_expired_points_leave_the_storage(spark, tmp_pat
         hot_store.maintain(spark, data_dir, table, retention=Retention(versions=1, reader_grace_ms=0))
     assert values(hot_store.read_series(spark, table, "pump", T0 - DAY_MS, T0 + 11), "value") == [4.0]
     assert hot_store.read_series(spark, table, "pump", T0, T0 + 10).isEmpty()
-    assert sum(pq.read_metadata(file).num_rows for file in Path(table).rglob("*.parquet")) == 1
+    assert sum(pq.read_metadata(file).num_rows for file in Path(table, "data").rglob("*.parquet")) == 1
 
 
 def test_points_in_the_far_future_stay_and_share_a_partition(spark, tmp_path):

@@ -47,6 +47,14 @@ def test_no_compacted_file_exceeds_the_limit(spark, table):
     assert compact(table, 50_000) == compacted
 
 
+def test_a_large_partition_is_split_by_ranges_of_assets(table):
+    commit(table, [reading(at, at / 7, asset_id=f"machine-{at % 40}") for at in range(8000)])
+    machines = table.read(compact(table, 50_000)).where("asset_id <> 'pump'")
+    placed = machines.selectExpr("asset_id", "input_file_name() AS file")
+    files = len(set(values(placed, "file")))
+    assert files > 2 and placed.distinct().count() < 40 + files
+
+
 def test_a_table_without_partitions_becomes_one_file(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/plant history")
     for stop in (0, 2, 3):
