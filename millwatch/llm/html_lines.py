@@ -8,9 +8,10 @@ from typing import NamedTuple
 
 # Elements by their part in a page. Containers and other blocks end a line; all other elements are inline.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-CONTAINERS = {"article", "aside", "body", "center", "div", "footer", "form", "header", "main", "nav", "section", "td"}
+CONTAINERS = {"article", "aside", "body", "center", "div", "footer", "form", "header", "main", "nav", "td"}
 BLOCKS = HEADINGS | CONTAINERS | {"address", "blockquote", "caption", "dd", "details", "dialog", "dl", "dt", "fieldset"}
-BLOCKS |= {"figcaption", "figure", "hgroup", "hr", "li", "menu", "ol", "p", "pre", "summary", "table", "th", "tr", "ul"}
+BLOCKS |= {"figcaption", "figure", "hgroup", "hr", "li", "menu", "ol", "p", "pre", "section", "summary", "table"}
+BLOCKS |= {"th", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CLOSED_BY_SIBLING = {"dd", "dt", "li", "td", "th"}
 
@@ -62,12 +63,13 @@ class _Element:
     has_blocks: bool = False
 
 
-def strip_markup(page: str, gap_lines: int) -> list[Line]:
+def strip_markup(page: str, gap_lines: int, spared: set[str]) -> list[Line]:
     """The lines of a page in order. Outside an article, a container of blocks starts and ends with `gap_lines` blanks.
 
-    This takes linear time on any input. An unclosed element ends with its parent, and a stray end tag is ignored.
+    The `spared` elements are never furniture, wherever they lie. An unclosed element ends with its parent, and a stray
+    end tag is ignored. This takes linear time on any input.
     """
-    stripper, position = _Stripper(gap_lines), 0
+    stripper, position = _Stripper(gap_lines, spared), 0
     for markup in _MARKUP.finditer(page):
         stripper.add_text(page[position : markup.start()])
         position, (_, closing, name, attributes) = markup.end(), markup.groups()
@@ -81,9 +83,9 @@ def strip_markup(page: str, gap_lines: int) -> list[Line]:
 
 
 class _Stripper:
-    def __init__(self, gap_lines: int):
+    def __init__(self, gap_lines: int, spared: set[str]):
         self.lines: list[Line] = []
-        self._gap = [BLANK] * gap_lines
+        self._gap, self._spared = [BLANK] * gap_lines, spared
         self._open = [_Element("")]
         self._blocks, self._open_counts = self._open.copy(), Counter()
         self._pieces, self._link_chars, self._after_heading = [], 0, False
@@ -107,9 +109,9 @@ class _Stripper:
         if name in VOID or (attributes.endswith("/") and name != "a"):
             return
         parent = self._open[-1]
-        is_furniture = name != "main" and (parent.is_furniture or _is_furniture(name, attributes, parent.mark))
+        is_furniture = parent.is_furniture or _is_furniture(name, attributes, parent.mark)
         is_link, mark = parent.is_link or name == "a", max(parent.mark, MARKS.get(name, 0))
-        self._open.append(_Element(name, is_furniture, is_link, mark))
+        self._open.append(_Element(name, is_furniture and name not in self._spared, is_link, mark))
         self._open_counts[name] += 1
         if name in BLOCKS:
             self._blocks.append(self._open[-1])

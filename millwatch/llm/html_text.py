@@ -21,14 +21,14 @@ MARKED_SHARE = 0.1
 
 @dataclass(frozen=True)
 class Blocks:
-    """A window of `lines` lines surges at `surge_chars` characters, or `surge_share` of the fullest window if more.
+    """A window of `lines` lines surges at `surge_chars` characters. The fullest always does, however short the article.
 
-    The fullest window always surges, so that a short article is not lost.
+    The text from a surge to its dive counts if it has at least `min_share` of the characters of the longest such text.
     """
 
     lines: int = 3
     surge_chars: int = 200
-    surge_share: float = 0.15
+    min_share: float = 0.25
 
 
 def extract(pages: DataFrame, blocks: Blocks = Blocks()) -> DataFrame:
@@ -44,22 +44,30 @@ def extract(pages: DataFrame, blocks: Blocks = Blocks()) -> DataFrame:
 
 
 def main_text(page: str, blocks: Blocks = Blocks()) -> str:
-    """The blocks from the first surge to the last dive, joined by blank lines, with character references decoded."""
-    lines = strip_markup(page, blocks.lines)
-    lengths = _lengths(lines)
-    if not lengths.any():
-        return ""
-    first, end = surge_and_dive(lengths, blocks)
-    return "\n\n".join(line.text for line in lines[first:end] if line.text)
+    """The blocks from the first surge to the last dive, joined by blank lines, with character references decoded.
 
-
-def surge_and_dive(lengths: np.ndarray, blocks: Blocks) -> tuple[int, int]:
-    """The line at which the first surge starts to rise, and the line after the text of the last one."""
+    If nothing is left, a wrapper around the whole page may have been taken for furniture, and its `article` is spared.
+    """
+    for spared in ({"main"}, {"main", "article"}):
+        lines = strip_markup(page, blocks.lines, spared)
+        if (lengths := _lengths(lines)).any():
+            stretches = surges_and_dives(lengths, blocks)
+            kept = lengths > 0
+            for first, end in stretches:
+                kept[first:end] = True
+            chosen = (lines[place].text for place in range(stretches[0][0], stretches[-1][1]) if kept[place])
+            return "\n\n".join(filter(None, chosen))
+    return ""
+
+
+def surges_and_dives(lengths: np.ndarray, blocks: Blocks) -> list[tuple[int, int]]:
+    """For each stretch of text that counts: the line at which its surge starts to rise, and the one after its last."""
     sums = np.convolve(lengths, np.ones(blocks.lines, np.int64))
-    peak = sums.max()
-    surges = np.flatnonzero(sums >= min(peak, max(blocks.surge_chars, blocks.surge_share * peak)))
-    dives = np.concatenate([[-1], np.flatnonzero(sums == 0), [len(sums)]])
-    return dives[dives < surges[0]][-1] + 1, dives[dives > surges[-1]][0] - blocks.lines + 1
+    rises, dives = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2).T
+    surges = np.maximum.reduceat(sums, rises) >= min(blocks.surge_chars, sums.max())
+    areas = np.add.reduceat(sums, rises) * surges
+    counts = surges & (areas >= blocks.min_share * areas.max())
+    return list(zip(rises[counts].tolist(), (dives[counts] - blocks.lines + 1).tolist()))
 
 
 def _lengths(lines: list[Line]) -> np.ndarray:

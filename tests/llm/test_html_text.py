@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millwatch.llm.html_text import Blocks, extract, main_text, surge_and_dive
+from millwatch.llm.html_text import Blocks, extract, main_text, surges_and_dives
 from millwatch.llm.tables import PAGES
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose, table, with_clashes
@@ -24,6 +24,8 @@ LAYOUTS = {
         <div class="post has-sidebar">{STORY}</div><section id="comments"><article>{OTHER}</article></section>
         <form><p>{OTHER}</p></form><div role="contentinfo">{OTHER}</div>""",
     "bare": f"<div><div>{MENU}</div><div>Buy it now</div><div>{STORY}</div><div>All rights reserved</div></div>",
+    "wordy": f"<div><p>{OTHER[:220]}</div>{MENU}<div>{STORY}</div><div><div>Ann</div><p>{OTHER[:220]}</div>",
+    "wrapped": f"<form><div class='sidebar-left'><article>{STORY}</article><aside>{OTHER}</aside></div></form>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>Weather: fair</table>Contact us",
     "title apart": f"<div>{MENU}</div><div><h1>Title</h1></div><div><div>{STORY.partition('</h1>')[2]}</div></div>",
     "interrupted": f"""<main><p>Back</p><article><header><h1><a href=#>Title</a></h1></header><section><p>{FIRST}</p>
@@ -53,9 +55,10 @@ def test_markup_is_stripped_and_references_are_decoded(page, text):
     assert main_text(page) == text
 
 
-def test_text_runs_from_where_the_first_surge_rises_to_where_the_last_one_dives():
+def test_text_runs_from_where_a_surge_rises_to_where_it_dives():
     lengths = np.array([30, 0, 0, 0, 5, 0, 400, 3, 0, 0, 0, 9, 0, 0, 0, 150, 100, 4, 0, 0, 0, 90])
-    assert surge_and_dive(lengths, Blocks()) == (4, 18)
+    assert surges_and_dives(lengths, Blocks()) == [(4, 8), (15, 18)]
+    assert surges_and_dives(lengths, Blocks(min_share=0.7)) == [(4, 8)]
 
 
 @pytest.mark.parametrize("piece", ["<div>", "</div>", "<a b='", '<a b="c', "<!--", "<script ", "<", "&", "<p><b>x"])
