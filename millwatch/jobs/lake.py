@@ -6,7 +6,6 @@ holds them clamped and calibrated, partitioned by `event_date`.
 
 import logging
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ from millwatch.operators.registry import with_site
 from millwatch.schemas import ASSETS, READINGS, SITES
 from millwatch.sources.expiry import Retention, expire
 from millwatch.sources.loads import load_name
+from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_table, read_tables
-from millwatch.sources.versioned import Version, VersionedTable
+from millwatch.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -82,27 +82,23 @@ def expire_lake(spark: SparkSession, lake: str, retention: Retention = Retention
     """
     table = VersionedTable(spark, lake)
     expired_through = table.expired_through()
-    versions = [table.record(number) for number in table.version_numbers() if number > expired_through]
-    row_counts = _row_counts(table, versions)
+    numbers = [number for number in table.version_numbers() if number > expired_through]
+    versions = materialize(_row_counts(table, numbers))
     cleanup = expire(table, retention)
     _log.info("%s: removed %d files of %d bytes", lake, cleanup.removed_files, cleanup.removed_bytes)
     if cleanup.unused_paths:
         _log.warning("%s: %d more paths of other programs are releasable", lake, len(cleanup.unused_paths))
 
-    retained = _row_counts(table, [version for version in versions if version.number not in cleanup.expired_versions])
-    if not retained.items() <= row_counts.items():
+    is_retained = F.col("version_no") > table.expired_through()
+    afterwards = _row_counts(table, sorted(set(numbers).difference(cleanup.expired_versions)))
+    if not versions.where(is_retained).subtract(afterwards).isEmpty():
         raise RuntimeError(f"a retained version of {lake} has lost rows")
-    history = {
-        "version_no": pa.array(row_counts.keys(), pa.int32()),
-        "operation": pa.array([version.operation for version in versions], pa.string()),
-        "row_count": pa.array(row_counts.values(), pa.int64()),
-        "retained": pa.array([number in retained for number in row_counts], pa.bool_()),
-    }
-    return spark.createDataFrame(pa.table(history))
+    return versions.withColumn("retained", is_retained)
 
 
-def _row_counts(table: VersionedTable, versions: list[Version]) -> dict[int, int]:
-    """The rows of several versions by number, from one pass over the segments that they share."""
-    segments = sorted({segment for version in versions for segment in version.segments})
-    rows = table.count_by_segment(segments)
-    return {version.number: sum(rows[segment] for segment in version.segments) for version in versions}
+def _row_counts(table: VersionedTable, numbers: list[int]) -> DataFrame:
+    """The rows of several versions, from one pass over the segments that they share."""
+    history = table.history(numbers)
+    counts = table.count_by_segment([row.segment for row in history.select("segment").dropna().distinct().collect()])
+    versions = history.join(counts, "segment", "left").groupBy(F.expr("number AS version_no"), "operation")
+    return versions.agg(F.expr("nvl(sum(count), 0) AS row_count"))

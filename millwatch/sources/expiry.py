@@ -104,16 +104,16 @@ def _unused_folders(table: VersionedTable, numbers: list[int], through: int, orp
     """The `path`, `files` and `bytes` of each write or segment that no version after `through` needs, if not logged."""
     if not table.storage.exists(table.data_folder):
         return []
-    is_used = {segment: number > through for number in numbers for segment in table.record(number).segments}
-    committed = pa.table({"segment": pa.array(is_used, pa.string()), "used": pa.array(is_used.values(), pa.bool_())})
+    committed = table.history(numbers).groupBy("segment").agg(F.expr(f"max(number) > {through} AS used"))
     figures = ("count(*) AS files", "sum(length) AS bytes", "unix_millis(max(modificationTime)) AS written_ms")
     write = "OVER (PARTITION BY substring_index(segment, '/', 1))"
     logged = _logged(table).select("path")
     return (
         table.list_files([table.data_folder])
+        .where("segment <> ''")
         .groupBy("segment")
         .agg(*map(F.expr, figures))
-        .join(table.spark.createDataFrame(committed), "segment", "left")
+        .join(committed, "segment", "left")
         .selectExpr(
             "*",
             "'data/' || segment AS own_path",

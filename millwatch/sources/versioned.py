@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,11 +54,6 @@ class Version:
         return [segment for segment in self.segments if partition_of(segment) in partitions]
 
 
-def write_of(segment: str) -> str:
-    """The folder of the write that made a segment."""
-    return segment.partition("/")[0]
-
-
 def partition_of(segment: str) -> str | None:
     """The partition value of a segment as text; None in a table without partitions."""
     _, partitioned, folder = segment.partition("/")
@@ -117,21 +112,21 @@ class VersionedTable:
         segments = version.segments if segments is None else segments
         return self._scan(schema, segments).select(*schema.names) if segments else empty_frame(self.spark, schema)
 
-    def count_by_segment(self, segments: Sequence[str]) -> dict[str, int]:
-        if not segments:
-            return {}
-        version = self.latest()
-        rows = self._scan(StructType.fromJson(version.schema), segments)
-        located = rows.selectExpr("concat('write=', write)", f"string({version.partition_by or 'NULL'})")
-        counted = located.toDF("write", "partition").groupBy("write", "partition").count()
-        counts = {(write, partition): count for write, partition, count in counted.collect()}
-        return {segment: counts.get((write_of(segment), partition_of(segment)), 0) for segment in segments}
+    def history(self, numbers: Sequence[int]) -> DataFrame:
+        """The records of some versions, read by Spark: `number`, `operation` and each `segment`, or a null for none."""
+        layout, paths = "number int, operation string, segments array<string>", list(map(self.record_path, numbers))
+        records = self.spark.read.schema(layout).json(paths, mode="FAILFAST")
+        return records.select("number", "operation", F.explode_outer("segments").alias("segment"))
+
+    def count_by_segment(self, segments: Sequence[str]) -> DataFrame:
+        """The `count` of rows in each `segment` that has any."""
+        rows = self._scan(StructType.fromJson(self.latest().schema), segments)
+        return rows.groupBy(_segment_of(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"))).count()
 
     def list_files(self, folders: Sequence[str]) -> DataFrame:
         """The `segment`, `length` and `modificationTime` of the data files under some folders. None is opened."""
         listing = self.spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True)
-        segment = F.regexp_extract("path", r"/(write=[^/]+(/[^/]+)?)/[^/]+$", 1)
-        return listing.select(segment.alias("segment"), "length", "modificationTime")
+        return listing.select(_segment_of(F.col("path")), "length", "modificationTime")
 
     def folders(self, segments: Sequence[str]) -> list[str]:
         return [f"{self.data_folder}/{segment}" for segment in segments]
@@ -227,5 +222,9 @@ class VersionedTable:
         return self.spark.read.schema(schema).option("basePath", self.data_folder).parquet(*self.folders(segments))
 
 
+def _segment_of(file: Column) -> Column:
+    return F.regexp_extract(file, r"/(write=[^/]+(/[^/]+)?)/[^/]+$", 1).alias("segment")
+
+
 def _layout(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

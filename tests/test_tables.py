@@ -120,8 +120,8 @@ def test_expiry_stores_what_another_process_left_releasable_and_never_reads_it_a
     unused |= {Path(table.record_path(number)): Path(table.record_path(number)) for number in (1, 2)}
     assert listed == {str(path): (1, file.stat().st_size) for path, file in unused.items()} and len(listed) == 4
 
-    read, record = [], table.record
-    monkeypatch.setattr(table, "record", lambda number: read.append(number) or record(number))
+    read, history = [], table.history
+    monkeypatch.setattr(table, "history", lambda numbers: read.extend(numbers) or history(numbers))
     table.replace(ids(5, 6).drop("tens"))
     assert len(expire(table, AT_ONCE).unused_paths) == 2
     assert read == [3, 4] and releasable(spark, location).count() == 6
