@@ -6,6 +6,7 @@ Operators decide on narrow tables, and move texts only at the end. A `row_key` t
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,10 +36,10 @@ def with_rows(decisions: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def rewritten(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack `row` with a new text. A column `n_chars` follows the text wherever that has changed."""
+    """Unpack `row` with a new text. A whole-number column `n_chars` follows the text wherever that has changed."""
+    kinds = {field.name: field.dataType for field in rows.schema["row"].dataType}
     row = F.col("row").withField("text", F.col("new_text"))
-    if "n_chars" in rows.schema["row"].dataType.names:
-        unchanged = F.col("new_text").eqNullSafe(F.col("row.text"))
-        length = F.length("new_text").cast(rows.schema["row"].dataType["n_chars"].dataType)
+    if isinstance(kinds.get("n_chars"), IntegralType):
+        unchanged, length = F.col("new_text").eqNullSafe(F.col("row.text")), F.length("new_text").cast(kinds["n_chars"])
         row = row.withField("n_chars", F.when(unchanged, F.col("row.n_chars")).otherwise(length))
     return rows.select("row", text.alias("new_text")).select(row.alias("row")).select("row.*")

@@ -46,5 +46,10 @@ def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(spark):
     assert values(verdicts, "removed_lines", "doc_id") == [[]] * 4 + [[4]] * 6
 
 
+def test_columns_of_any_type_come_back_unchanged(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, 'a b' AS text, NULL AS source, NULL AS n_chars, map('a', 1) AS lines")
+    assert clean(docs, limits=Limits(min_words=1)).collect() == docs.collect()
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert clean(no_docs).collect() == []
