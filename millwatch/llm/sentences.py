@@ -12,6 +12,8 @@ SENTENCE_WORDS = 16
 # So many single characters in a row are one word with gaps.
 SPACED_LETTERS = 4
 
+NUMBERS_AT_ONCE = 200_000
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -27,8 +29,7 @@ class Sentences:
         """A sentence ends with its line or at a closing mark. Of a word, only the letters count."""
         lines = pc.split_pattern(pc.utf8_lower(texts.cast(pa.large_string())), "\n")
         split = pc.utf8_split_whitespace(lines.flatten())
-        tokens, firsts = _join_spaced_letters(split.flatten())
-        line_numbers = pc.list_parent_indices(split).to_numpy()[firsts]
+        tokens, line_numbers = _join_spaced_letters(split.flatten(), pc.list_parent_indices(split).to_numpy())
         distinct = tokens.dictionary_encode()
         spelled = pc.replace_substring_regex(distinct.dictionary, r"\PL+", "").dictionary_encode()
         closes = pc.match_substring_regex(distinct.dictionary, r"[.!?]$").to_numpy(zero_copy_only=False)
@@ -49,7 +50,8 @@ class Sentences:
         totals, lengths = np.zeros((len(self.starts), *values.shape[1:]), values.dtype), self.lengths
         for step in range(SENTENCE_WORDS):
             reaching = np.flatnonzero(lengths > step)
-            totals[reaching] += values[self.words[self.starts[reaching] + step]]
+            for some in np.array_split(reaching, totals.size // NUMBERS_AT_ONCE + 1):
+                totals[some] += values[self.words[self.starts[some] + step]]
         return totals
 
     def select(self, chosen: np.ndarray) -> "Sentences":
@@ -59,11 +61,11 @@ class Sentences:
         return Sentences(self.vocabulary[used], words, lengths[chosen].cumsum() - lengths[chosen], self.texts[chosen])
 
 
-def _join_spaced_letters(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens with such runs joined, and the number of the first old token in each new one."""
+def _join_spaced_letters(tokens: pa.Array, line_numbers: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The tokens and their lines once such runs are joined. A run ends with its line."""
     single = pc.utf8_length(tokens).to_numpy() == 1
-    runs = np.cumsum(~single)
-    spaced = single & (np.bincount(runs, single)[runs] >= SPACED_LETTERS)
-    firsts = np.flatnonzero(~spaced | np.diff(spaced, prepend=False))
+    continues = single & np.roll(single, 1) & (np.diff(line_numbers, prepend=-1) == 0)
+    runs = np.cumsum(~continues)
+    firsts = np.flatnonzero(~continues | (np.bincount(runs)[runs] < SPACED_LETTERS))
     groups = pa.LargeListArray.from_arrays(np.append(firsts, len(tokens)), tokens)
-    return pc.binary_join(groups, pa.scalar("", tokens.type)), firsts
+    return pc.binary_join(groups, pa.scalar("", tokens.type)), line_numbers[firsts]

@@ -65,6 +65,11 @@ def test_sentences_end_at_marks_and_lines_and_spaced_letters_are_joined():
     assert found.texts.tolist() == [0, 0, 0, 1, 2, 2]
 
 
+def test_spaced_letters_are_not_joined_across_lines_or_texts():
+    found = Sentences.of(pa.array(["a b", "c d\ne f", "g h i j"]))
+    assert found.vocabulary[found.words].tolist() == [*"abcdef", "ghij"]
+
+
 def test_unseen_insults_are_caught_through_their_disguises_and_clean_texts_are_left_alone(spark, model):
     disguises = [
         ["nitwit", "WRETCH!"],
