@@ -12,13 +12,16 @@ import pyarrow as pa
 
 from millwatch.llm.workers import Memo
 
+# About 150 MB in each Python worker.
+MEMO_SEGMENTS = 650_000
+
 
 class SegmentEncoder:
     """`cuts[a, b]` tells whether a text may be cut between the bytes a and b; `encode` gives the ids of segments."""
 
     def __init__(self, cuts: np.ndarray, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._cuts = cuts.ravel()
-        self._packed = Memo(lambda segments: (array("i", ids).tobytes() for ids in encode(segments)))
+        self._packed = Memo(lambda segments: (array("i", ids).tobytes() for ids in encode(segments)), MEMO_SEGMENTS)
 
     def encode(self, texts: pa.Array, end_ids: Sequence[int] = ()) -> pa.ListArray:
         """The 32-bit ids of each text, followed by `end_ids`."""

@@ -9,7 +9,7 @@ therefore alternates between fitting and relabelling the sentences of positive t
 
 import itertools
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +32,10 @@ CUE_ODDS = 30
 CLEAR_OFFENCES = 3
 CALIBRATION_RIDGE = 0.5
 
-WORDS_AT_ONCE = 8192
+# Landmarks beside the suspects are chosen among so many of the commonest words.
+COMMON_WORDS = 8192
+
+ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,10 @@ class SentenceModel:
     calibration: np.ndarray
 
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
-        parts = (self.landmarks.similarities(some) for some in itertools.batched(words, WORDS_AT_ONCE))
-        return np.concatenate([[], *((part * self.weights).sum(axis=1) for part in parts)])
+        scores = np.zeros(len(words))
+        for some in _alike_batches(words):
+            scores[some] = np.einsum("wl,l->w", self.landmarks.similarities([words[at] for at in some]), self.weights)
+        return scores
 
     def probabilities(self, sentences: Sentences, word_scores: np.ndarray, texts: int) -> np.ndarray:
         return _logistic(_evidence(sentences, word_scores, self.bias, texts) @ self.calibration)
@@ -91,8 +96,8 @@ def _suspects(sentences: Sentences, labels: np.ndarray) -> tuple[np.ndarray, np.
     words, texts = np.divmod(np.unique(sentences.words.astype(np.int64) * len(labels) + owners), len(labels))
     positive, negative = (np.bincount(words[side], minlength=size) for side in (labels[texts], ~labels[texts]))
     numbers = defaultdict(itertools.count().__next__)
-    listed = [(place, numbers[stem]) for place, word in enumerate(sentences.vocabulary) for stem in _stems(word)]
-    holders, stems = np.array(listed).T
+    listed = ((place, numbers[stem]) for place, word in enumerate(sentences.vocabulary) for stem in _stems(word))
+    holders, stems = np.fromiter(itertools.chain.from_iterable(listed), np.int64).reshape(-1, 2).T
     leanings = _leanings(np.bincount(stems, positive[holders]), np.bincount(stems, negative[holders]))
     best = leanings[stems[positive[holders] > 0]].max()
     cues = leanings >= min(np.log(len(leanings)), best - abs(best) / 2)
@@ -115,7 +120,7 @@ def _stems(word: str) -> list[str]:
 def _choose_landmarks(negatives: Sentences, suspects: np.ndarray, count: int) -> Landmarks:
     """The suspects, and those common words of negative texts that would most often be mistaken for them."""
     uses = np.bincount(negatives.words)
-    common = np.argsort(-uses, stable=True)[:WORDS_AT_ONCE]
+    common = np.argsort(-uses, stable=True)[:COMMON_WORDS]
     confusion = Landmarks(suspects).similarities(negatives.vocabulary[common]).max(axis=1) ** 2 * uses[common]
     lookalikes = filter(None, negatives.vocabulary[common[np.argsort(-confusion, stable=True)]])
     return Landmarks(list(dict.fromkeys([*suspects, *lookalikes]))[:count])
@@ -124,12 +129,17 @@ def _choose_landmarks(negatives: Sentences, suspects: np.ndarray, count: int) ->
 def _word_features(sentences: Sentences, landmarks: Landmarks, mapping: np.ndarray) -> np.ndarray:
     """The Nyström features of the vocabulary, with a last column that is left free for the bias."""
     features = np.zeros((len(sentences.vocabulary), mapping.shape[1] + 1), np.float32)
-    for first in range(0, len(features), WORDS_AT_ONCE):
-        some = slice(first, first + WORDS_AT_ONCE)
+    for some in _alike_batches(sentences.vocabulary):
         features[some, :-1] = landmarks.similarities(sentences.vocabulary[some]) @ mapping
     return features
 
 
+def _alike_batches(words: Sequence[str]) -> Iterator[list[int]]:
+    """The numbers of the words, by length and spelling, which is the order that the kernel is fastest in."""
+    ordered = sorted(sorted(range(len(words)), key=words.__getitem__), key=list(map(len, words)).__getitem__)
+    return map(list, itertools.batched(ordered, ROWS_AT_ONCE))
+
+
 def _sentence_features(sentences: Sentences, of_words: np.ndarray) -> np.ndarray:
     features = sentences.sums(of_words)
     features[:, -1] = 1
@@ -154,9 +164,11 @@ def _max_margin(positives: np.ndarray, features: np.ndarray, is_negative: np.nda
     plane = np.zeros(features.shape[1], np.float32)
     plane[-1] = -1
     for _ in range(NEWTON_STEPS):
-        above, below = positives[positives @ plane < 1], features[is_negative & (features @ plane > -1)]
-        curvature = np.eye(len(plane)) / COST + above.T @ above + below.T @ below
-        step = np.linalg.solve(curvature, above.sum(axis=0) - below.sum(axis=0)).astype(np.float32) - plane
+        above, below = positives[positives @ plane < 1], np.flatnonzero(is_negative & (features @ plane > -1))
+        curvature, pull = np.eye(len(plane)) / COST + above.T @ above, above.sum(axis=0, dtype=np.float64)
+        for some in map(features.__getitem__, np.array_split(below, len(below) // ROWS_AT_ONCE + 1)):
+            curvature, pull = curvature + some.T @ some, pull - some.sum(axis=0)
+        step = np.linalg.solve(curvature, pull).astype(np.float32) - plane
         current = objective(plane)
         tries = (plane + step / 2**halvings for halvings in range(8))
         better = next((tried for tried in tries if objective(tried) < current * (1 - 1e-4)), None)

@@ -4,11 +4,13 @@ Two words are alike if they share triples of letters in the same order, next to
 only scales a triple's weight by `DECAY`, so a word stays close to its spellings with gaps or inserted characters.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 ORDER = 3
 DECAY = 0.7
@@ -23,7 +25,7 @@ WINDOW_STEP = 10
 # Unit vectors are rounded to this grid. Their products are then exact, and so do not depend on the order of summing.
 GRID = 2048
 
-WORDS_AT_ONCE = 256
+WORDS_AT_ONCE = 128
 CODE_POINT_BITS = 21
 
 
@@ -32,18 +34,24 @@ class Landmarks:
 
     def __init__(self, words: Sequence[str]):
         self.words = list(dict.fromkeys(word[:WINDOW_LETTERS] for word in words))
-        listed = [_subsequences(_letters([word])) for word in self.words]
-        self._triples = np.unique(np.concatenate([codes[0] for codes, _ in listed]))
-        self._weights = np.vstack([self._unit_vectors(_letters([word])) for word in self.words]).T.copy()
+        listed = []
+        for number, word in enumerate(self.words):
+            (codes,), weights = _subsequences(letters := _letters([word]))
+            listed.append(pd.DataFrame({"triple": codes, "landmark": number, "weight": weights / _norms(letters)}))
+        postings = pd.concat(listed).groupby(["triple", "landmark"], as_index=False).sum()
+        self._listed_triples, self._triples = pd.factorize(postings["triple"])
+        self._listed_landmarks = postings["landmark"].to_numpy()
+        self._listed_weights = _on_grid(postings["weight"].to_numpy())
 
     def similarities(self, words: Sequence[str]) -> np.ndarray:
         """The kernel between each word and each landmark, from 0 to 1. An empty word is like nothing."""
         found = np.zeros((len(words), len(self.words)), np.float32)
         for owners, letters in _by_length(words):
-            cosines = self._unit_vectors(letters) @ self._weights
-            owners, firsts = np.unique(owners, return_index=True)
-            best = cosines if len(owners) == len(cosines) else np.maximum.reduceat(cosines, firsts)
-            found[owners] = np.maximum(found[owners], math.prod([best] * DEGREE))
+            values, owners = functools.reduce(np.multiply, [self._cosines(letters)] * DEGREE), np.array(owners)
+            if len(set(owners.tolist())) == len(owners):
+                found[owners] = np.maximum(found[owners], values)
+            else:
+                np.maximum.at(found, owners, values)
         return found
 
     def nystroem_map(self) -> np.ndarray:
@@ -52,29 +60,44 @@ class Landmarks:
         stable = values > 1e-4
         return (vectors[:, stable] / np.sqrt(values[stable])).astype(np.float32)
 
-    def _unit_vectors(self, letters: np.ndarray) -> np.ndarray:
-        """The weight in each word of the triples that some landmark has; no other triple adds to a product."""
+    def _cosines(self, letters: np.ndarray) -> np.ndarray:
+        """One dense product over only those triples that these words have in common with some landmark."""
         codes, weights = _subsequences(letters)
-        places = self._triples.searchsorted(codes) % len(self._triples)
-        rows, columns = np.nonzero(self._triples[places] == codes)
-        cells = rows * len(self._triples) + places[rows, columns]
-        vectors = np.zeros(len(letters) * len(self._triples), np.float32)
-        np.add.at(vectors, cells, weights[columns] / _norms(letters)[rows])
-        vectors[cells] = np.rint(vectors[cells] * GRID) / GRID
-        return vectors.reshape(len(letters), -1)
+        triples = self._triples.get_indexer(codes.ravel()).reshape(codes.shape)
+        used = np.zeros(len(self._triples) + 1, bool)
+        used[triples] = used[-1] = True
+        # Unknown triples have the number -1, and so end up in a last column that the product leaves out.
+        columns = used.cumsum() - 1
+        cells = columns.take(triples) + (columns[-1] + 1) * np.arange(len(letters))[:, None]
+        vectors = np.zeros((len(letters), columns[-1] + 1), np.float32)
+        np.add.at(vectors.ravel(), cells.ravel(), _on_grid(weights / _norms(letters)[:, None]).ravel())
+        return vectors[:, :-1] @ self._landmark_vectors(used[:-1], columns)
+
+    def _landmark_vectors(self, used: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        listed = np.flatnonzero(used.take(self._listed_triples))
+        vectors = np.zeros((columns[-1], len(self.words)), np.float32)
+        vectors[columns[self._listed_triples[listed]], self._listed_landmarks[listed]] = self._listed_weights[listed]
+        return vectors
+
+
+def _on_grid(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights * GRID) / GRID
 
 
 def _windows(word: str) -> list[str]:
-    starts = range(0, max(len(word) - WINDOW_LETTERS + WINDOW_STEP, 1), WINDOW_STEP)
-    return [word[start : start + WINDOW_LETTERS] for start in starts] if word else []
+    starts = range(0, len(word) - WINDOW_LETTERS + WINDOW_STEP, WINDOW_STEP)
+    return [word[start : start + WINDOW_LETTERS] for start in starts]
 
 
 def _by_length(words: Sequence[str]) -> Iterator[tuple[Sequence[int], np.ndarray]]:
-    """Windows of equal length, as the words that they belong to and a matrix of their letters."""
-    windows = sorted((len(window), owner, window) for owner, word in enumerate(words) for window in _windows(word))
-    for _, of_length in itertools.groupby(windows, key=lambda window: window[0]):
-        for some in itertools.batched(of_length, WORDS_AT_ONCE):
-            _, owners, texts = zip(*some)
+    """Windows of equal length, as the words that they belong to and their letters. Sorted, they share many triples."""
+    by_length = [[] for _ in range(WINDOW_LETTERS + 1)]
+    for owner, word in enumerate(words):
+        for window in [word] if len(word) <= WINDOW_LETTERS else _windows(word):
+            by_length[len(window)].append((window, owner))
+    for windows in by_length[1:]:
+        for some in itertools.batched(sorted(windows), WORDS_AT_ONCE):
+            texts, owners = zip(*some)
             yield owners, _letters(texts)
 
 
@@ -86,7 +109,8 @@ def _letters(words: Sequence[str]) -> np.ndarray:
 
 def _subsequences(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every triple of each word packed into one number, and the weight that its gaps leave it."""
-    picks = np.array(list(itertools.combinations(range(letters.shape[1]), ORDER))).T
+    places = np.indices([letters.shape[1]] * ORDER, sparse=True)
+    picks = np.nonzero(math.prod(earlier < later for earlier, later in itertools.pairwise(places)))
     codes = sum((letters << CODE_POINT_BITS * step)[:, pick] for step, pick in enumerate(picks[::-1]))
     return codes, (DECAY ** (picks[-1] - picks[0] - (ORDER - 1))).astype(np.float32)
 

@@ -19,6 +19,9 @@ from millwatch.llm.sentences import Sentences
 from millwatch.llm.workers import Memo, PerWorker, map_texts
 from millwatch.sources.sizes import spread
 
+# About 180 MB in each Python worker.
+MEMO_WORDS = 1_300_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -53,7 +56,7 @@ def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
 
     A text without words gets the model's score for no evidence. Equal texts get equal scores.
     """
-    shared = PerWorker(docs.sparkSession, lambda: (model, Memo(lambda words: model.word_scores(words).tolist())))
+    shared = PerWorker(docs.sparkSession, _with_memo, model)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         (fitted, memo), sentences = shared.get(), Sentences.of(texts)
@@ -62,9 +65,15 @@ def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
     return map_texts(spread(docs.select("doc_id", "text"), "doc_id"), "text", compute, "score double")
 
 
+def _with_memo(model: SentenceModel) -> tuple[SentenceModel, Memo]:
+    return model, Memo(lambda words: model.word_scores(words).tolist(), MEMO_WORDS)
+
+
 def _sample(docs: DataFrame, flags: DataFrame, training: Training) -> DataFrame:
     drawn = flags.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
-    toxic, clean = (drawn.where(side).orderBy("draw").limit(training.sample_documents) for side in ("toxic", "NOT toxic"))
+    toxic, clean = (
+        drawn.where(side).orderBy("draw").limit(training.sample_documents) for side in ("toxic", "NOT toxic")
+    )
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     texts = chosen.groupBy(F.make_valid_utf8(or_empty()).alias("text"), "toxic").agg(F.min("draw").alias("draw"))
     fitting = texts.withColumn("chars", F.length("text")).where(F.col("chars") <= training.sample_chars)

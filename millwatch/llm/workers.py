@@ -19,9 +19,8 @@ from millwatch.llm.documents import or_empty
 # Text handed to a function at once. A longer document goes whole.
 CHUNK_BYTES = 2 * 1024 * 1024
 
-# Together these bound a memo at about 150 MB.
-MEMO_WORDS = 650_000
-MEMO_CHARS = 10_000_000
+# A memo counts every so many characters as a word, if that makes more of them.
+MEMO_WORD_CHARS = 15
 
 
 class PerWorker:
@@ -42,13 +41,14 @@ class PerWorker:
 
 
 class Memo:
-    """Remembers what `compute`, which takes a list of words, gave for each. A full memo starts over."""
+    """Remembers what `compute`, which takes a list of words, gave for each. Beyond `capacity` words it starts over."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
-        self._compute, self._known, self._chars = compute, {}, 0
+    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int):
+        self._compute, self._capacity = compute, capacity
+        self._known, self._chars = {}, 0
 
     def of(self, words: Sequence[str]) -> list:
-        if len(self._known) > MEMO_WORDS or self._chars > MEMO_CHARS:
+        if max(len(self._known), self._chars // MEMO_WORD_CHARS) > self._capacity:
             self._known, self._chars = {}, 0
         found = list(map(self._known.get, words))
         places = [place for place, value in enumerate(found) if value is None]
