@@ -30,19 +30,24 @@ BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 32_768
 
+# The shape of a tile, which is about that of a cell. A tile with more than a few residents is compared as a matrix.
+VISITORS_PER_RESIDENT = 16
+FEW_RESIDENTS = 16
+PAIRS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class Closeness:
     """Fingerprints of `shingle_words`-word shingles link at `max_distance` or fewer differing bits.
 
     The other two change only the work. Counts of long segments crowd around their mean, so short ones make the most
-    selective grids. A tile has about `tile_points` residents and as many visitors at most.
+    selective grids. A tile has about `tile_residents` residents at most.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     segment_bits: int = 2
-    tile_points: int = 256
+    tile_residents: int = 8192
 
     def __post_init__(self):
         if self.segment_bits not in (2, 4, 8, 16):
@@ -56,7 +61,7 @@ def group_near_copies(docs: DataFrame, closeness: Closeness = Closeness()) -> Da
     fingerprint zero and links like any other. Repeated rows come back as often as they went in.
     """
     prints = _fingerprints(docs, closeness.shingle_words)
-    grouped = join_large(prints, _keepers(prints, closeness), ["fingerprint"])
+    grouped = join_large(prints, materialize(_keepers(prints, closeness).drop("first")), ["fingerprint"])
     return grouped.selectExpr("row_key.doc_id", "fingerprint", "keeper.row_key.doc_id AS component_id")
 
 
@@ -81,8 +86,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 def spanning_links(points: DataFrame, closeness: Closeness) -> DataFrame:
     """For distinct values of `fingerprint`: enough pairs `one` and `other` to connect all that are linked."""
     stays = _stays(points, closeness)
-    parts = [F.expr(f"ceil(count_if({side}) / {closeness.tile_points})") for side in ("NOT visiting", "visiting")]
-    cells = stays.groupBy("cell").agg(parts[0].alias("rows"), parts[1].alias("columns"))
+    cells = stays.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(NOT visiting) / {closeness.tile_residents}) AS rows"),
+        F.expr(f"ceil(count_if(visiting) / {closeness.tile_residents * VISITORS_PER_RESIDENT}) AS columns"),
+    )
     crowded = materialize(cells.where("rows > 1 OR columns > 1"))
     sized = join_dimension(stays, crowded, ["cell"]).fillna(1, ["rows", "columns"]).where("rows > 0")
 
@@ -101,7 +108,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         encoded = texts.cast(pa.large_binary()).to_pylist()
         return [pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())]
 
-    return materialize(map_texts(spread(docs.select(row_key(), "text"), "row_key"), "text", compute, "fingerprint long"))
+    texts = spread(docs.select(row_key(), "text"), "row_key")
+    return materialize(map_texts(texts, "text", compute, "fingerprint long"))
 
 
 def _keepers(prints: DataFrame, closeness: Closeness) -> DataFrame:
@@ -111,7 +119,7 @@ def _keepers(prints: DataFrame, closeness: Closeness) -> DataFrame:
     roots = component_roots(spanning_links(points.select("fingerprint"), closeness))
     linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     members = materialize(points.join(linked, "fingerprint"))
-    led = join_large(members, members.groupBy("root").agg(F.min("first").alias("keeper")), ["root"])
+    led = join_large(members, materialize(members.groupBy("root").agg(F.min("first").alias("keeper"))), ["root"])
     joined = points.join(led.select("fingerprint", "keeper"), "fingerprint", "left")
     return joined.withColumn("keeper", F.coalesce("keeper", "first"))
 
@@ -155,43 +163,50 @@ def _stays(points: DataFrame, closeness: Closeness) -> DataFrame:
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by tile, residents first. The last tile of a batch waits for the rest of its rows."""
-    waiting = np.empty((4, 0), np.int64)
+    """Rows come sorted by tile, residents first. Visitors stream by, and only the last tile's residents stay on."""
+    staying = np.empty((4, 0), np.int64)
     for batch in batches:
-        rows = np.hstack([waiting, [column.cast(pa.int64()).to_numpy() for column in batch.columns]])
-        complete, waiting = np.hsplit(rows, rows[0].searchsorted(rows[0, -1:]))
-        yield _spanning_forest(_verified_pairs(*complete, limit))
-    yield _spanning_forest(_verified_pairs(*waiting, limit))
-
-
-def _verified_pairs(
-    tiles: np.ndarray, visiting: np.ndarray, prints: np.ndarray, points: np.ndarray, limit: int
-) -> np.ndarray:
-    """In step n, every visitor meets the nth resident of its tile."""
-    visitors = np.flatnonzero(visiting)
-    residents = tiles.searchsorted(tiles[visitors])
-    pairs = [np.empty((2, 0), np.int64)]
-    while (at_home := visiting[residents] == 0).any():
-        visitors, residents = visitors[at_home], residents[at_home]
-        in_range = _differing_bits(points[visitors], points[residents]) <= limit
-        candidates = prints[np.stack([visitors[in_range], residents[in_range]])]
-        distances = _differing_bits(*candidates)
-        pairs.append(candidates[:, (distances > 0) & (distances <= limit)])
-        residents = residents + 1
-    return np.hstack(pairs)
+        rows = np.hstack([staying, [column.cast(pa.int64()).to_numpy() for column in batch.columns]])
+        tiles, visiting, prints, points = rows
+        links = np.empty((2, 0), np.int64)
+        for in_range in _pairs_in_range(tiles, visiting, points, limit):
+            verified = in_range[:, _differing_bits(*prints[in_range]) <= limit]
+            links = np.hstack([links, prints[verified]])
+            links = _spanning_forest(links) if links.shape[1] > PAIRS_AT_ONCE else links
+        yield pa.record_batch(list(_spanning_forest(links)), ["one", "other"])
+        staying = rows[:, (tiles == tiles[-1:]) & (visiting == 0)]
+
+
+def _pairs_in_range(tiles: np.ndarray, visiting: np.ndarray, points: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """The row numbers of each visitor and resident of a tile whose Manhattan distance is at most `limit`."""
+    _, firsts, sizes = np.unique(tiles, return_index=True, return_counts=True)
+    at_home = sizes - np.add.reduceat(visiting, firsts)
+    is_small = at_home <= FEW_RESIDENTS
+
+    # All small tiles go at once: in step n, every visitor meets the nth resident of its tile.
+    first_residents, steps = firsts.repeat(sizes), (at_home * is_small).repeat(sizes) * visiting
+    for step in range(steps.max(initial=0)):
+        visitors = np.flatnonzero(steps > step)
+        pairs = np.stack([visitors, first_residents[visitors] + step])
+        yield pairs[:, _differing_bits(*points[pairs]) <= limit]
+
+    for first, count, end in zip(firsts[~is_small], at_home[~is_small], (firsts + sizes)[~is_small]):
+        residents, stride = points[first : first + count], PAIRS_AT_ONCE // count + 1
+        for start in range(first + count, end, stride):
+            near = _differing_bits(points[start : min(start + stride, end), None], residents) <= limit
+            yield np.stack(np.divmod(np.flatnonzero(near), count)) + [[start], [first]]
 
 
 def _differing_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.bitwise_count((one ^ other).view(np.uint64))
 
 
-def _spanning_forest(pairs: np.ndarray) -> pa.RecordBatch:
-    """Tie each fingerprint to the least one it is connected with, so a dense group gives one row per member."""
+def _spanning_forest(pairs: np.ndarray) -> np.ndarray:
+    """Tie each fingerprint to the least one it is connected with, so a dense group gives one pair per member."""
     prints, ends = np.unique(pairs, return_inverse=True)
     roots = np.arange(len(prints))
     while (ends := ends[:, roots[ends[0]] != roots[ends[1]]]).size:
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    tied = prints != prints[roots]
-    return pa.record_batch({"one": prints[tied], "other": prints[roots[tied]]})
+    return np.stack([prints, prints[roots]])[:, prints != prints[roots]]

@@ -66,7 +66,7 @@ def test_a_chain_of_small_edits_is_one_component(at_scale):
 
 @pytest.mark.parametrize(
     "closeness",
-    [Closeness(), Closeness(tile_points=8), Closeness(max_distance=4, segment_bits=8), Closeness(max_distance=1)],
+    [Closeness(), Closeness(tile_residents=3), Closeness(max_distance=4, segment_bits=8), Closeness(max_distance=1)],
     ids=["default", "crowded cells", "long segments", "one bit"],
 )
 def test_the_grid_join_loses_no_link_and_adds_none(spark, closeness):
@@ -79,6 +79,13 @@ def test_the_grid_join_loses_no_link_and_adds_none(spark, closeness):
     assert components(prints, links) == components(prints, all_links(prints, closeness.max_distance))
 
 
+def test_a_tile_may_span_many_batches(at_scale):
+    prints = {low_bits * 0b10101 << 20 for low_bits in range(300)}
+    points = at_scale.createDataFrame(pa.table({"fingerprint": list(prints)}))
+    links = spanning_links(points, Closeness(segment_bits=16)).collect()
+    assert components(prints, links) == components(prints, all_links(prints, 3))
+
+
 def test_a_dense_group_does_not_come_out_as_all_its_pairs(spark):
     links = spanning_links(spark.range(1024).toDF("fingerprint"), Closeness())
     assert len(values(links, "one")) < len(all_links(set(range(1024)), 3)) / 5
