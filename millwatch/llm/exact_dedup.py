@@ -91,7 +91,7 @@ class HashIndex:
             placed = copies.withColumnRenamed("link", "folded_link").join(delegates, ["key", "salt", "folded_link"])
             members = members.unionByName(placed.withColumn("doc_id", F.col("row_key.doc_id")).select(members.columns))
         tallies = [F.expr("max(if(kept, doc_id, NULL)) AS keep_id"), F.expr("count(*) AS group_size")]
-        joined = join_large(members, members.groupBy("key", "link").agg(*tallies), ["key", "link"])
+        joined = join_large(members, materialize(members.groupBy("key", "link").agg(*tallies)), ["key", "link"])
         return joined.where("NOT inherited").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -135,9 +135,9 @@ def _plan(entries: DataFrame, start: Directory, bucket_bytes: int) -> tuple[Dire
     size = F.octet_length(or_empty("row.text")).cast("bigint") + ENTRY_BYTES
     census = materialize(entries.groupBy("key").agg(F.sum(size).alias("bytes"), F.count("*").alias("copies")))
     total = census.agg(F.sum("bytes")).first()[0] or 0
-    capacity = min(bucket_bytes, 2 * total // task_count(entries) + 1)
+    capacity = min(bucket_bytes, total // task_count(entries) + 1)
 
-    share = max(capacity // 4, total // MAX_SALTED_KEYS) + 1
+    share = max(capacity // 2, total // MAX_SALTED_KEYS) + 1
     census = census.withColumn("salts", F.expr(f"if(bytes > {share} AND copies > 1, bytes div {share} + 1, NULL)"))
     finest = min(MAX_DEPTH, max(start.depth, (total // capacity).bit_length() + SPARE_DEPTH))
     arriving = F.expr("sum(least(bytes, (bytes div copies) * salts)) AS bytes")
@@ -156,7 +156,8 @@ def _fold_copies(entries: DataFrame, salted_keys: DataFrame, folder: str) -> Dat
     joined = entries.join(F.broadcast(salted_keys), "key", "left")
     salted = joined.withColumn("salt", F.pmod(F.xxhash64("row_key"), "salts")).drop("salts")
     _chain(salted.where("salt IS NOT NULL").repartition("key", "salt"), ["key", "salt"]).write.parquet(folder)
-    delegates = entries.sparkSession.read.parquet(folder).where("kept").selectExpr(*salted.columns, "link AS folded_link")
+    heads = entries.sparkSession.read.parquet(folder).where("kept")
+    delegates = heads.selectExpr(*salted.columns, "link AS folded_link")
     return salted.where("salt IS NULL").unionByName(delegates, allowMissingColumns=True)
 
 
