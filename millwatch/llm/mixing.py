@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from millwatch.algorithms.joins import join_dimension
 from millwatch.llm.documents import WHITE_SPACE, WORD, or_empty, rewritten, row_key, with_rows, words
-from millwatch.llm.offsets import locate, sum_before, with_sums_before
+from millwatch.llm.offsets import locate, sum_before, task_count, with_sums_before
 from millwatch.sources.scratch import materialize
 
 # The table of sources, one row each, is ranked in one task and broadcast. A corpus with more is refused.
 MAX_SOURCES = 1_000_000
 
-SLOTS_PER_TASK = 16_000_000
 SHUFFLE_ROUNDS = 24
 
 
@@ -54,7 +53,7 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """One row per document: `doc_id`, `size`, `source_size`, `target`, the words `taken`, and `source`."""
-        place = ["source_rank", "start", "size"]
+        place = ["row_key", "start"]
         taken = self.spans().groupBy(*place).agg(F.sum("n_words").alias("taken"))
         used = join_dimension(self.placed.join(taken, place, "left"), self.sources, ["source_rank"])
         return used.selectExpr("row_key.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source")
@@ -88,7 +87,7 @@ class Mix:
 
 def weights_by_name(weights: Mapping[str, float], otherwise: float = 0.0) -> Column:
     named = F.create_map(*[F.lit(item) for name, weight in weights.items() for item in (name, float(weight))])
-    return F.coalesce(F.try_element_at(named, F.col("source")), F.lit(otherwise))
+    return F.coalesce(F.try_element_at(named.cast("map<string, double>"), F.col("source")), F.lit(otherwise))
 
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
@@ -110,7 +109,8 @@ def mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe(), source: str
     if sizes.count() > MAX_SOURCES:
         raise ValueError(f"{source} has more than {MAX_SOURCES} values; mix by a coarser column")
     sources = materialize(_quotas(_targets(sizes, weight, recipe), recipe))
-    return Mix(docs, recipe, sources, _place(sized, sources, recipe.seed), _fill_slots(sources, recipe))
+    slots = _fill_slots(sources, recipe, task_count(docs))
+    return Mix(docs, recipe, sources, _place(sized, sources, recipe.seed), slots)
 
 
 def _targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
@@ -139,12 +139,16 @@ def _place(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     name = F.to_json(F.array("source")).alias("name")
     ranks = sources.select(name, "source_rank", "source_start")
     ranked = join_dimension(sized.select(name, "row_key", "size"), ranks, ["name"]).drop("name")
-    laid = with_sums_before(ranked, ["source_rank", F.xxhash64("row_key", F.lit(seed)), "row_key"], start=F.col("size"))
+    order = ["source_rank", F.xxhash64("row_key", F.lit(seed)), "row_key"]
+    laid = with_sums_before(ranked, order, task_count(sized), start=F.col("size"))
     return laid.selectExpr("row_key", "source_rank", "start - source_start AS start", "size")
 
 
-def _fill_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    draws = _meet_quotas(materialize(_draw_counts(sources, recipe)), sources)
+def _fill_slots(sources: DataFrame, recipe: Recipe, tasks: int) -> DataFrame:
+    """The slots grow out of a few counts, so the corpus that they stand for sets the number of `tasks`."""
+    slots = sources.agg(F.sum("quota")).first()[0] or 0
+    counts = materialize(_draw_counts(sources.sparkSession.range(0, slots, 1, tasks), slots, sources, recipe))
+    draws = _meet_quotas(counts, sources, tasks).repartition(tasks, "shard")
     sized = draws.join(F.broadcast(sources.select("source_rank", "blocks")), "source_rank")
     epochs = sized.withColumn("epoch", F.expr("draw div blocks"))
     keyed = epochs.withColumn("key", F.xxhash64(F.lit(recipe.seed), "source_rank", "epoch"))
@@ -154,17 +158,15 @@ def _fill_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return materialize(keyed.select("shard", slot.alias("slot"), "source_rank", block.alias("block"), "epoch"))
 
 
-def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _draw_counts(numbers: DataFrame, slots: int, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The multinomial `count` per shard and source: each slot draws a ticket, and a source holds its quota of them."""
-    spark, slots = sources.sparkSession, sources.agg(F.sum("quota")).first()[0] or 0
-    numbers = spark.range(0, slots, 1, max(spark.sparkContext.defaultParallelism, slots // SLOTS_PER_TASK))
     ticket = f"pmod(xxhash64({recipe.seed}, id), {max(slots, 1)}) AS ticket"
     tickets = numbers.selectExpr(f"id div {recipe.shard_blocks} AS shard", ticket)
     drawn = locate(tickets, "ticket", _end_to_end(sources.select("source_rank", "quota"), "quota"), slots)
     return drawn.groupBy("shard", "source_rank").count()
 
 
-def _meet_quotas(counts: DataFrame, sources: DataFrame) -> DataFrame:
+def _meet_quotas(counts: DataFrame, sources: DataFrame, tasks: int) -> DataFrame:
     """One row per slot, with its `shard`, its `source_rank` and its number among that source's draws.
 
     Chance gives some sources more draws than their quota, which could exceed `max_epochs`. Those slots pass to the
@@ -178,7 +180,7 @@ def _meet_quotas(counts: DataFrame, sources: DataFrame) -> DataFrame:
         "lacking": F.expr("greatest(quota - drawn, 0)"),
     }
     balances = materialize(balances.withColumns(ledger))
-    laid = with_sums_before(counts, ["source_rank", "shard"], earlier=F.col("count"))
+    laid = with_sums_before(counts, ["source_rank", "shard"], tasks, earlier=F.col("count"))
     numbers = F.expr("explode(sequence(earlier - first_draw, earlier - first_draw + count - 1))")
     draws = laid.join(F.broadcast(balances), "source_rank").withColumn("draw", numbers)
 

@@ -28,16 +28,16 @@ def sum_before(value: Column | str, order: Sequence[Column | str], within: Seque
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def with_sums_before(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
+def with_sums_before(rows: DataFrame, order: Sequence[Column | str], tasks: int, **values: Column) -> DataFrame:
     """Add the sums of `values` over all earlier rows of a table of any size.
 
-    The order is cut into even ranges, which are stored so that a retried task sees the same ones. Only their totals,
-    `MAX_TASKS` rows at most, meet in one task and are broadcast.
+    The order is cut into one even range per task, and these are stored so that a retried task sees the same ones. Only
+    their totals meet in one task and are broadcast.
     """
-    tasks = task_count(rows)
     ranged = materialize(rows.repartitionByRange(tasks, *order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    bases = totals.select("_range", F.struct(*[sum_before(name, ["_range"]).alias(name) for name in values]).alias("_base"))
+    base = F.struct(*[sum_before(name, ["_range"]).alias(name) for name in values])
+    bases = totals.select("_range", base.alias("_base"))
     sums = {name: F.col("_base")[name] + sum_before(value, order, ["_range"]) for name, value in values.items()}
     placed = ranged.repartitionById(tasks, "_range").join(F.broadcast(bases), "_range")
     return placed.withColumns(sums).drop("_range", "_base")

@@ -37,10 +37,12 @@ def assign_shards(docs: DataFrame, shards: int, carry: Sequence[Column] = ()) ->
     sized = materialize(docs.select(row_key(), size, group, F.struct("doc_id", *carry).alias("carried")))
     firsts = materialize(sized.groupBy("group").agg(F.min("row_key.doc_id").alias("first_id")))
     grouped = materialize(join_large(sized, firsts, ["group"]))
-    laid = materialize(with_sums_before(grouped, ["first_id", "group", "row_key"], offset=F.col("size"), rank=F.lit(1)))
+    order = ["first_id", "group", "row_key"]
+    laid = materialize(with_sums_before(grouped, order, task_count(grouped), offset=F.col("size"), rank=F.lit(1)))
 
     rows, total = laid.selectExpr("count(*)", "nvl(sum(size), 0)").first()
-    starts = materialize(laid.groupBy("group").agg(*[F.min(name).alias(name) for name in ("offset", "rank")]).drop("group"))
+    first_places = [F.min(name).alias(name) for name in ("offset", "rank")]
+    starts = materialize(laid.groupBy("group").agg(*first_places).drop("group"))
     ranges = _shard_ranges(starts, _Outline(starts, rows, total).best_cuts(shards), shards, total)
     placed = locate(laid, "offset", ranges, total)
     return placed.selectExpr("carried.*", "row_key", "size", "shard", "rank - first_rank AS slot")
