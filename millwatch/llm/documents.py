@@ -32,7 +32,9 @@ def row_key() -> Column:
 
 def with_rows(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each decision the `row` of its `row_key`, once, however often that row is repeated."""
-    return docs.select(row_key(), whole_row()).dropDuplicates(["row_key"]).join(decisions, "row_key")
+    # A stored key has nullable fields. Left to the join, that cast would shuffle the texts a second time.
+    key = row_key().cast(decisions.schema["row_key"].dataType).alias("row_key")
+    return docs.select(key, whole_row()).dropDuplicates(["row_key"]).join(decisions, "row_key")
 
 
 def rewritten(rows: DataFrame, text: Column) -> DataFrame:
