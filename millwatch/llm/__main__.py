@@ -97,7 +97,7 @@ def format_chats(
     spark: SparkSession, turns: str, ranks: str, output: str, tree_tokens: int = chat_trees.TREE_TOKENS
 ) -> None:
     """Write conversations as prefix trees of tokens, with position ids, attention intervals and loss masks."""
-    chat_trees.build_trees(spark.read.parquet(turns), ranks, tree_tokens).write.parquet(output)
+    chat_trees.write_trees(chat_trees.build_trees(spark.read.parquet(turns), ranks, tree_tokens), output)
 
 
 COMMANDS = {

@@ -33,6 +33,13 @@ TREE_TOKENS = 8192
 TREE_MEMBERS = 1024
 ROWS_AT_ONCE = 128
 
+# Position ids count up by one. Without a dictionary, Parquet's second format stores just those steps.
+TREE_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#position_ids.list.element": "false",
+}
+
 
 def build_trees(turns: DataFrame, ranks_path: str, tree_tokens: int = TREE_TOKENS) -> DataFrame:
     """One row per tree: `ids`, `position_ids`, `loss_mask`, its `nodes`, and the last node of each of its `members`.
@@ -53,6 +60,12 @@ def build_trees(turns: DataFrame, ranks_path: str, tree_tokens: int = TREE_TOKEN
     return _map_rows(listed, lambda rows: _grow_trees(rows, tokenizer.get(), tree_tokens), TREES_DDL)
 
 
+def write_trees(trees: DataFrame, folder: str) -> DataFrame:
+    """Store trees as compact Parquet in a folder that does not exist yet, and return them as read from there."""
+    trees.write.options(**TREE_FILE_OPTIONS).parquet(folder)
+    return trees.sparkSession.read.schema(trees.schema).parquet(folder)
+
+
 def read_back(trees: DataFrame, ranks_path: str) -> DataFrame:
     """One row per conversation, from the tokens that its last node attends to.
 
