@@ -3,18 +3,20 @@
 Everything here is DataFrame functions. The texts are read once to judge them, and only hashes of lines are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.algorithms.joins import join_dimension
-from millwatch.llm.documents import WHITE_SPACE, WORD, or_empty, rewritten, row_key, with_rows, words
+from millwatch.llm.documents import WORD, or_empty, rewritten, row_key, with_rows, words
 from millwatch.sources.scratch import materialize
 from millwatch.sources.sizes import spread
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 3
+START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,15 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
     """All that the rules need to know of each document."""
     text = F.col("text")
     texts = docs.select("doc_id", row_key(), F.xxhash64(host).alias("host"), or_empty().alias("text"))
-    split = spread(texts, "row_key").withColumns({"words": words(text), "raw_lines": F.split(text, "\n")})
-    prepared = split.withColumns(
-        {
-            "windows": _sorted_windows(F.col("words")),
-            "worded_lines": F.filter("raw_lines", lambda line: line.rlike(WORD)),
-            "lines": _hashed_lines(F.col("raw_lines")),
-        }
+    prepared = (
+        spread(texts, "row_key")
+        .withColumn("raw_lines", F.split(text, "\n"))
+        .withColumn("worded_lines", F.filter("raw_lines", lambda line: line.rlike(WORD)))
+        .withColumn("words_by_line", F.transform("raw_lines", words))
+        .withColumn("lines", _hashed_lines(F.col("words_by_line")))
+        .withColumn("words", F.flatten("words_by_line"))
+        .withColumn("hashed_windows", _hashed_windows(F.col("words")))
+        .withColumn("windows", _likely_repeats(F.col("words"), F.col("hashed_windows")))
     )
     counts = {
         "n_words": F.size("words"),
@@ -89,36 +93,52 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
     return prepared.select("doc_id", "row_key", "host", F.xxhash64(text).alias("text_hash"), "lines", *statistics)
 
 
-def _hashed_lines(lines: Column) -> Column:
-    def normalised(line: Column) -> Column:
-        return F.lower(F.trim(F.regexp_replace(line, rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " ")))
-
+def _hashed_lines(words_by_line: Column) -> Column:
     def described(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), F.xxhash64(line).alias("line"), F.length(line).alias("chars"))
 
-    return F.filter(F.transform(F.transform(lines, normalised), described), lambda line: line["chars"] > 0)
+    normalised = F.transform(words_by_line, lambda tokens: F.lower(F.array_join(tokens, " ")))
+    return F.filter(F.transform(normalised, described), lambda line: line["chars"] > 0)
 
 
-def _sorted_windows(tokens: Column) -> Column:
-    """Every window of words with its start. Sorting puts equal ones side by side, in n log n steps for any text."""
+def _hashed_windows(tokens: Column) -> Column:
+    """Every window of words as one number, with its hash above its start, sorted. Numbers sort far faster than text."""
 
-    def window(first: Column, start: Column) -> Column:
+    def packed(first: Column, start: Column) -> Column:
         following = [tokens[start + step] for step in range(1, WINDOW_WORDS)]
-        return F.struct(F.concat_ws(" ", first, *following).alias("words"), start.alias("start"))
+        return F.shiftleft(F.xxhash64(first, *following), START_BITS).bitwiseOR(start)
 
     firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (WINDOW_WORDS - 1), F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    return F.sort_array(F.transform(firsts, packed))
 
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+def _likely_repeats(tokens: Column, hashed_windows: Column) -> Column:
+    """The windows that share a hash, spelled out and sorted, so that their words and not a collision decide."""
+
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *[tokens[start + step] for step in range(WINDOW_WORDS)])
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    sharing = _with_twins(hashed_windows, lambda packed: F.shiftright(packed, START_BITS))
+    return F.sort_array(F.transform(sharing, spelled_out))
+
 
+def _repeated_words(windows: Column) -> Column:
     def covered(window: Column) -> Column:
         return F.array(*[window["start"] + step for step in range(WINDOW_WORDS)])
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, has_twin), covered))))
+    repeated = _with_twins(windows, lambda window: window["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of an array, which is sorted by `key`, whose key occurs more than once."""
+
+    def has_twin(item: Column, place: Column) -> Column:
+        return (key(item) == key(F.get(items, place - 1))) | (key(item) == key(F.get(items, place + 1)))
+
+    return F.filter(items, has_twin)
 
 
 def _boilerplate(profiles: DataFrame, limits: Limits) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from millwatch.llm.line_quality import Limits, clean, judge
+from pyspark.sql import functions as F
+
+from millwatch.llm.line_quality import START_BITS, Limits, clean, judge
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
 
@@ -24,6 +26,13 @@ def test_statistics_of_odd_rows_equal_a_plain_loop(odd_docs):
     assert_same_rows(judge(odd_docs).select(*STATISTICS), expected)
 
 
+def test_windows_whose_hashes_collide_are_no_repeats(spark):
+    windows = spark.range(400_000).selectExpr("id", f"shiftleft(xxhash64(string(id), 'a', 'b'), {START_BITS}) AS hash")
+    one, other = windows.groupBy("hash").agg(F.collect_list("id").alias("ids")).where("size(ids) = 2").first().ids
+    rows = [(1, f"{one} a b {other} a b", None), (2, f"{one} a b {other} a b {one} a b", None)]
+    assert values(judge(documents(spark, rows)), "n_repeat_words", "doc_id") == [0, 6]
+
+
 def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark):
     notice, limits = prose(999, 30, 30), Limits(line_documents=3)
     respelled = "  " + notice.replace(" ", " \t").replace("k", "K")
