@@ -29,10 +29,14 @@ def of_metrics(readings: DataFrame, metrics: Sequence[str] = RISK_METRICS) -> Da
 
 
 def latest_values(readings: DataFrame, *keys: str | Column) -> DataFrame:
-    """Per key, the sent value of each risk metric's last usable reading in event time; null where there is none."""
-    return readings.groupBy(*keys).agg(
-        *[F.expr(f"max({_stamped(metric)}).value AS {metric}") for metric in RISK_METRICS]
-    )
+    """Per key, the sent value of each risk metric's last usable reading in event time; null where there is none.
+
+    The event order is one decimal, which has room for times within 170 million years of 1970. Unlike a struct it has a
+    fixed width, so Spark aggregates in a hash table and does not sort the readings.
+    """
+    ranked = readings.withColumn("_rank", F.expr(f"CAST(safe_ts AS decimal(19)) * {2**64} + record_id"))
+    latest = [F.expr(f"max_by(value, if(metric_name = '{name}', _rank, NULL)) AS {name}") for name in RISK_METRICS]
+    return ranked.groupBy(*keys).agg(*latest)
 
 
 def hourly_predictions(readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from millwatch.constants import DAY_MS
 from millwatch.jobs.hot_store import maintain, read_series
+from millwatch.operators.condition import latest_values
 from millwatch.operators.traffic import with_log_positions
 from millwatch.plans import aggregates, alerting, clocks, detection, enrichment, hot_store, ingestion, registry
 from millwatch.schemas import READINGS
@@ -40,6 +41,14 @@ def test_routing_by_asset_does_not_repeat_its_first_numbering(at_scale, odd_dir)
     assert steps.count("Scan") <= 2 and steps.count("Exchange") <= 3
 
 
+def test_latest_values_are_found_without_sorting_and_time_outranks_any_record_id(spark):
+    rows = [("a", T0, 2**63 - 1, 1.0), ("a", T0 + 1, -(2**63), 2.0), ("b", -5, -1, 3.0), ("b", -5, -2, 4.0)]
+    readings = spark.createDataFrame(rows, "asset_id string, safe_ts bigint, record_id bigint, value double")
+    latest = latest_values(readings.selectExpr("*", "'vibration' AS metric_name"), "asset_id")
+    assert not [step for step in operators(plan_of(latest)) if "Sort" in step]
+    assert sorted(latest.collect()) == [("a", 2.0, None, None), ("b", 3.0, None, None)]
+
+
 def test_an_as_of_join_shuffles_the_readings_only_if_the_versions_do_not_fit(at_scale, beyond_broadcast, odd_dir):
     shuffles_readings = re.compile(r"\) Exchange\nInput .*record_id").search
     assert not shuffles_readings(plan_of(enrichment.enrich_readings_as_of(at_scale, odd_dir)))
