@@ -14,7 +14,7 @@ from tests.building import alert_message, change, reading
 from tests.comparing import started_ahead, values
 from tests.running import Job
 
-BATCHES = 6
+BATCHES = 20
 ROWS_PER_BATCH = 50
 
 # Each job with the input that it holds, its other arguments, and an output that gets every row in the end.
