@@ -9,30 +9,46 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from millwatch.llm.workers import Memo
-
-# About 150 MB in each Python worker.
-MEMO_SEGMENTS = 650_000
+# What a Python worker remembers of segments and their ids before it starts over: about 800,000 words.
+MEMO_BYTES = 32 * 1024 * 1024
 
 
 class SegmentEncoder:
     """`cuts[a, b]` tells whether a text may be cut between the bytes a and b; `encode` gives the ids of segments."""
 
     def __init__(self, cuts: np.ndarray, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._cuts = cuts.ravel()
-        self._packed = Memo(lambda segments: (array("i", ids).tobytes() for ids in encode(segments)), MEMO_SEGMENTS)
+        self._cuts, self._encode = cuts.ravel(), encode
+        self._forget()
 
     def encode(self, texts: pa.Array, end_ids: Sequence[int] = ()) -> pa.ListArray:
         """The 32-bit ids of each text, followed by `end_ids`."""
         segments, firsts = self._cut(texts)
         distinct = segments.dictionary_encode()
-        packed = pa.array(self._packed.of(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        data, offsets = _buffers(packed.take(distinct.indices))
+        data, offsets = _buffers(self._packed_ids(distinct.dictionary).take(distinct.indices))
         bounds = offsets[firsts] // 4
         ids = np.insert(data.view(np.int32), bounds[1:].repeat(len(end_ids)), list(end_ids) * len(texts))
         return pa.ListArray.from_arrays(pa.array(bounds + len(end_ids) * np.arange(len(bounds)), pa.int32()), ids)
 
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each segment as bytes. The memo is two arrays, which take far less room than a dictionary."""
+        if self._known.nbytes + self._packed.nbytes > MEMO_BYTES:
+            self._forget()
+        asked = pc.index_in(self._known, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._known) + np.arange(len(missing))
+
+        new = distinct.take(missing)
+        packed = pa.array([array("i", ids).tobytes() for ids in self._encode(new.to_pylist())], pa.large_binary())
+        self._known, self._packed = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._packed, packed])
+        return self._packed.take(places)
+
+    def _forget(self) -> None:
+        self._known, self._packed = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All segments in order, and the number of them before each text and after the last."""
         data, offsets = _buffers(texts)

@@ -27,6 +27,9 @@ SPACE = "▁"
 # Each piece remembers the test's verdict for this many left neighbours.
 MEMO_NEIGHBOURS = 340
 
+# Text encoded at once. The working arrays are some forty times as large.
+CHUNK_BYTES = 1024 * 1024
+
 
 def encode(docs: DataFrame, model_path: str, add_end: bool = True, with_decoded: bool = False) -> DataFrame:
     """One row per document: `doc_id` and `ids`, and on request the text `decoded` from them in the same pass.
@@ -41,7 +44,7 @@ def encode(docs: DataFrame, model_path: str, add_end: bool = True, with_decoded:
         return [ids, codec.get().decode(ids)] if with_decoded else [ids]
 
     added = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return map_texts(spread(docs.select("doc_id", "text"), "doc_id"), "text", compute, added)
+    return map_texts(spread(docs.select("doc_id", "text"), "doc_id"), "text", compute, added, CHUNK_BYTES)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:

@@ -64,24 +64,32 @@ def vocabulary_bytes(path: str) -> bytes:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
 
 
-def map_texts(rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    added: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """Replace a text column by the columns that `compute` makes of it and that the DDL `added` declares.
 
-    `compute` gets valid UTF-8 without nulls. Rows keep their order.
+    `compute` gets valid UTF-8 without nulls, about `chunk_bytes` at a time. Rows keep their order. Workers outlive
+    their tasks, so the memory that a chunk needed is handed back to the system.
     """
     others = [field for field in rows.schema if field.name != column]
     schema = StructType([*others, *StructType.fromDDL(added)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch, column):
+            for chunk in _chunks(batch, column, chunk_bytes):
                 yield pa.record_batch([*chunk.drop_columns(column).columns, *compute(chunk[column])], schema.names)
+                pa.default_memory_pool().release_unused()
 
     return rows.withColumn(column, F.make_valid_utf8(or_empty(column))).mapInArrow(run, schema)
 
 
-def _chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def _chunks(batch: pa.RecordBatch, column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
-    _, firsts = np.unique(ends // CHUNK_BYTES, return_index=True)
+    _, firsts = np.unique(ends // chunk_bytes, return_index=True)
     for first, end in itertools.pairwise([*firsts, len(batch)]):
         yield batch.slice(first, end - first)
