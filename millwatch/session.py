@@ -19,6 +19,9 @@ class Setting:
 # Input of at most this many bytes on disk is not searched for hot keys, and is read again rather than stored.
 SMALL_INPUT_BYTES = Setting("spark.millwatch.smallInputBytes", 16 * 1024 * 1024)
 
+# A task that holds its rows in memory, to cache, sort or group them, is given about this many bytes on disk.
+TASK_INPUT_BYTES = Setting("spark.millwatch.taskInputBytes", 16 * 1024 * 1024)
+
 # A hot key is cut into slices of at least this many rows.
 MIN_SLICE_ROWS = Setting("spark.millwatch.minSliceRows", 50_000)
 
@@ -53,3 +56,14 @@ def build_session(
     """A session with the recommended settings. The library gives the same results on any other session."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A further session of the same application, with the settings of `spark` apart from the given ones."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session

@@ -1,10 +1,13 @@
 """Batch and streaming readers for the input tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwatch.schemas import Table
+from millwatch.session import TASK_INPUT_BYTES, session_like
 from millwatch.sources import jdbc, kafka
 
 
@@ -37,13 +40,29 @@ def read_complete_table(spark: SparkSession, data_dir: str, table: Table) -> Dat
 
 
 def read_stream(spark: SparkSession, location: str, table: Table, max_files: int | None = None) -> DataFrame:
-    """Stream a table from the Parquet files that appear under a folder, or from a `kafka://` topic."""
+    """Stream a table from the Parquet files that appear under a folder, or from a `kafka://` topic.
+
+    Files are read in small splits, because jobs cache their batches, and cached rows take ten times the room.
+    Spark asks a source's own session for the split size at every batch, so the source gets a session to itself.
+    """
     if kafka.is_topic(location):
         return kafka.as_table(kafka.read_topic(spark, location), table)
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(location)
+    reading = session_like(spark, {"spark.sql.files.maxPartitionBytes": str(TASK_INPUT_BYTES.of(spark))})
+    reader = reading.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
+    files = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(location)
+    return _stream_in(spark, files)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan it takes part in."""
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
+def _stream_in(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Another session's stream as a frame of `spark`, whose listeners and list of streams then see its query."""
+    view = f"millwatch_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.concurrency import SideBySide
 from millwatch.schemas import Table
-from millwatch.session import MIN_REPLAY_DELIVERIES
+from millwatch.session import MIN_REPLAY_DELIVERIES, TASK_INPUT_BYTES
 from millwatch.sources.arrivals import Arrivals
 from millwatch.sources.scratch import scratch_folder
 from millwatch.sources.sizes import useful_tasks
@@ -20,6 +20,9 @@ ROWS_PER_DELIVERY = 2_000_000_000
 # Up to this many deliveries, each task of the scan writes its own file for each. Beyond it, rows are gathered first.
 MAX_FILES_PER_TASK = 8
 
+# A file is split only between its row groups, so these must be smaller than what a task of the stream is to read.
+ROW_GROUPS_PER_TASK = 2
+
 
 def replay(job: Callable, spark: SparkSession, data_dir: str, **arguments) -> str:
     """Run a job's `run` function over the tables in `data_dir` to the end, and return its output folder.
@@ -51,6 +54,7 @@ def deliveries(spark: SparkSession, data_dir: str, tables: dict[str, Table]) ->
     with SideBySide(spark) as copies:
         for inbox, table in tables.items():
             writer = _with_delivery(read_table(spark, data_dir, table), table, starts).write.partitionBy("delivery")
+            writer = writer.option("parquet.block.size", TASK_INPUT_BYTES.of(spark) // ROW_GROUPS_PER_TASK)
             if inbox == first_inbox:
                 writer = writer.option("maxRecordsPerFile", rows_per_file)
             copies.start(writer.parquet, f"{inbox}/_waiting")

@@ -11,9 +11,10 @@ from millwatch.session import (
     MIN_REPLAY_DELIVERIES,
     MIN_SLICE_ROWS,
     SMALL_INPUT_BYTES,
+    TASK_INPUT_BYTES,
     build_session,
 )
-from tests.building import asset, stored_alert, write_tables
+from tests.building import asset, reading, stored_alert, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -57,6 +58,12 @@ def beyond_broadcast(spark: SparkSession) -> SparkSession:
     return _session_like(spark, settings | {"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark: SparkSession) -> SparkSession:
+    """A session whose tasks have room for about a thousand readings."""
+    return _session_like(spark, {TASK_INPUT_BYTES.key: 32_000, SMALL_INPUT_BYTES.key: -1, MIN_SLICE_ROWS.key: 200})
+
+
 @pytest.fixture(params=["spark", "at_scale"])
 def either_scale(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
@@ -96,6 +103,13 @@ def plant(tmp_path_factory: pytest.TempPathFactory) -> str:
     )
 
 
+@pytest.fixture(scope="session")
+def busy_day(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """12,000 readings of forty machines, all within one hour."""
+    readings = [reading(250 * n, n / 7, asset_id=f"machine-{n % 40}") for n in range(12_000)]
+    return write_tables(tmp_path_factory.mktemp("busy"), telemetry_raw=readings)
+
+
 def _session_like(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
     session = spark.newSession()
     for key, value in settings.items():
