@@ -13,9 +13,9 @@ class SideBySide:
     The actions join the caller's job group, so stopping a stream or cancelling a job stops them too.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, at_once: int | None = None):
         self._spark = spark
-        self._threads = ThreadPoolExecutor(thread_name_prefix="millwatch")
+        self._threads = ThreadPoolExecutor(at_once, thread_name_prefix="millwatch")
         self._started: list[Future] = []
 
     def __enter__(self) -> "SideBySide":

@@ -1,6 +1,7 @@
 """Rewriting the small files that frequent commits leave in a versioned table."""
 
 import functools
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -10,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.algorithms.skew import in_own_tasks
+from millwatch.concurrency import SideBySide
 from millwatch.constants import MAX_FILE_BYTES
+from millwatch.session import TASK_INPUT_BYTES
+from millwatch.sources.scratch import scratch_folder, scratch_scope
+from millwatch.sources.storage import Storage
 from millwatch.sources.versioned import Version, VersionedTable, partition_of
 
 # Shares of the largest allowed file size: what a rewrite aims for, and below what a segment's files count as small.
@@ -47,8 +52,7 @@ def compact(
         fragments = layout if rewrite_all and not attempt else _fragments(layout, max_file_bytes)
         if not fragments:
             break
-        file_counts = {key: _files_needed(files, max_file_bytes) for key, files in partition_files(fragments).items()}
-        staged = table.stage(_in_files(table.read(base, list(fragments)), base.partition_by, file_counts))
+        staged = _rewrite(table, base, fragments, max_file_bytes)
         layout = {segment: files for segment, files in layout.items() if segment not in fragments}
         layout |= segment_files(table, staged)
     if any(files.largest_bytes > max_file_bytes for files in layout.values()):
@@ -107,6 +111,44 @@ def _files_needed(files: Files, limit: int) -> int:
     return math.ceil(files.total_bytes / (limit * TARGET_SHARE)) + (files.largest_bytes > limit)
 
 
+def _rewrite(table: VersionedTable, base: Version, fragments: dict[str, Files], limit: int) -> list[str]:
+    """Stage the rows of some segments anew. Partitions whose files are small enough for a task to sort share a job."""
+
+    def rows_of(*partitions: str | None) -> DataFrame:
+        return table.read(base, [segment for segment in fragments if partition_of(segment) in partitions])
+
+    spark, small, writes = table.spark, {}, []
+    with SideBySide(spark) as jobs:
+        for partition, files in partition_files(fragments).items():
+            file_count = _files_needed(files, limit)
+            runs_per_file = math.ceil(files.total_bytes / TASK_INPUT_BYTES.of(spark) / max(file_count, 1))
+            if runs_per_file > 1:
+                writes.append(jobs.start(_stage_in_runs, table, rows_of(partition), file_count, runs_per_file))
+            else:
+                small[partition] = file_count
+        if small:
+            writes.append(jobs.start(table.stage, _in_files(rows_of(*small), base.partition_by, small)))
+    return [segment for write in writes for segment in write.result()]
+
+
+def _stage_in_runs(table: VersionedTable, rows: DataFrame, file_count: int, runs_per_file: int) -> list[str]:
+    """Sort one partition in many tasks, each a short run of its order, and string the runs together into files.
+
+    The task that writes a file only copies its runs one after the other, so no task holds a whole file's rows.
+    """
+    spark = table.spark
+    order = [*[name for name in CLUSTERING if name in rows.columns], F.hash(*rows.columns)]
+    with scratch_scope(), SideBySide(spark, spark.sparkContext.defaultParallelism) as jobs:
+        folder = scratch_folder(spark, "runs")
+        ordered = rows.repartitionByRange(file_count * runs_per_file, *order).sortWithinPartitions(*order)
+        ordered.write.parquet(folder, compression="zstd")
+        paths = [f"{folder}/{name}" for name in Storage(spark, folder).names(folder)]
+        runs = [spark.read.schema(rows.schema).parquet(path) for path in paths]
+        files = [functools.reduce(DataFrame.union, some) for some in itertools.batched(runs, runs_per_file)]
+        writes = [jobs.start(table.stage, file.coalesce(1)) for file in files]
+    return [segment for write in writes for segment in write.result()]
+
+
 def _in_files(rows: DataFrame, partition_by: str | None, file_counts: dict[str | None, int]) -> DataFrame:
     """A partition of several files is cut along `CLUSTERING`, so that each asset lies in as few of them as it can."""
     partition = F.col(partition_by).cast("string") if partition_by else F.lit("")

@@ -1,5 +1,8 @@
 """Building a Spark session, and the library's own session settings."""
 
+import contextlib
+import threading
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,6 +37,9 @@ MIN_REPLAY_DELIVERIES = Setting("spark.millwatch.minReplayDeliveries", 2)
 # While this is on, every stream compiles its code anew and starts Python workers of its own.
 ARTIFACT_ISOLATION = "spark.sql.artifact.isolation.enabled"
 
+# A task of a partitioned write keeps up to this many files open, and sorts its rows only if they need more.
+OPEN_FILES = Setting("spark.sql.maxConcurrentOutputFileWriters", 32)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     ARTIFACT_ISOLATION: "false",
@@ -49,6 +55,10 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By session and key: how many blocks override a setting, and the value that it had before the first of them.
+_overrides: dict[tuple[str, str], tuple[int, str | None]] = {}
+_overriding = threading.Lock()
+
 
 def build_session(
     name: str = "millwatch", master: str | None = None, settings: dict[str, str] | None = None
@@ -67,3 +77,29 @@ def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
+
+
+@contextlib.contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A block in which a setting has another value. Of blocks that overlap, the last to end restores the old one."""
+    setting = (spark._jsparkSession.sessionUUID(), key)
+    with _overriding:
+        blocks, original = _overrides.get(setting) or (0, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+        _overrides[setting] = (blocks + 1, original)
+    try:
+        yield
+    finally:
+        with _overriding:
+            blocks, _ = _overrides.pop(setting)
+            if blocks > 1:
+                _overrides[setting] = (blocks - 1, original)
+            elif original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)
+
+
+def unsorted_writes(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """A block whose partitioned writes pass each row straight to its file. By default a task first sorts them all."""
+    return overridden(spark, OPEN_FILES.key, str(OPEN_FILES.of(spark)))

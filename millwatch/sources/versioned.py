@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwatch.session import unsorted_writes
 from millwatch.sources.scratch import reusable
 from millwatch.sources.storage import Storage
 from millwatch.sources.tables import empty_frame
@@ -175,7 +176,8 @@ class VersionedTable:
         if not partition_by:
             rows.write.parquet(folder)
             return [write]
-        rows.write.partitionBy(partition_by).parquet(folder)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.partitionBy(partition_by).parquet(folder)
         segments = [f"{write}/{name}" for name in self.storage.names(folder)]
         if not segments:
             self.storage.remove_own(folder)

@@ -1,8 +1,9 @@
 """Compaction, scoring and the backfills, on a lake that frequent commits have fragmented."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from millwatch.constants import DAY_MS
+from millwatch.constants import DAY_MS, MAX_FILE_BYTES
 from millwatch.jobs import backfills, compaction, lake, scoring
 from millwatch.jobs.compaction import compact
 from millwatch.schemas import READINGS
@@ -11,6 +12,7 @@ from millwatch.sources.versioned import VersionedTable, partition_of
 from tests.building import T0, asset, change, frame, message, reading, write_tables
 from tests.comparing import assert_same_rows, values
 from tests.failing import crash_before_publishing
+from tests.watching import watch_partitioned_writes, watch_sorts
 
 
 def commit(table: VersionedTable, rows: list[dict]) -> None:
@@ -55,6 +57,25 @@ def test_a_large_partition_is_split_by_ranges_of_assets(table):
     assert files > 2 and placed.distinct().count() < 40 + files
 
 
+@pytest.mark.parametrize("limit, is_one_file", [(MAX_FILE_BYTES, True), (150_000, False)])
+def test_no_task_sorts_a_whole_large_file(small_tasks, busy_day, tmp_path, monkeypatch, limit, is_one_file):
+    table, scores = (VersionedTable(small_tasks, f"{tmp_path}/{name}") for name in ("lake", "scores"))
+    lake.load_raw(small_tasks, busy_day, table.location)
+    commit(table, [reading(0, None, asset_id=None)] * 2)
+    before = table.read().collect()
+    sorted_rows, writes = watch_sorts(monkeypatch, small_tasks), watch_partitioned_writes(monkeypatch)
+    scoring.compact_and_score(small_tasks, table.location, scores.location, limit)
+
+    assert max(sorted_rows) < 2_000 and writes == {"direct"}
+    assert_same_rows(table.read(), before)
+    assert_same_rows(scores.read().drop("predictive_wear_score"), before)
+    compacted, files = table.latest(), table.read().inputFiles()
+    assert (len(files) == 1) == is_one_file and compact(table, limit) == compacted
+    for file in files:
+        keys = pq.read_table(file, columns=list(compaction.CLUSTERING)).drop_null()
+        assert keys.equals(keys.sort_by([(name, "ascending") for name in compaction.CLUSTERING]))
+
+
 def test_a_table_without_partitions_becomes_one_file(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/plant history")
     for stop in (0, 2, 3):

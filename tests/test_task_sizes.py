@@ -3,6 +3,7 @@
 import pytest
 
 from millwatch.plans.index import ready_made_queries
+from millwatch.session import OPEN_FILES, unsorted_writes
 from millwatch.streaming import lake_ingest
 from millwatch.streaming.schedule import Until
 from tests.building import reading
@@ -33,3 +34,16 @@ def test_a_background_stream_reads_small_parts_and_belongs_to_its_session(small_
     finally:
         stream.stop()
     assert cached == [500] * 8 and small_tasks.conf.getAll == settings
+
+
+def test_writes_stay_unsorted_until_the_last_of_overlapping_blocks_ends(spark, tmp_path):
+    def sorts() -> bool:
+        return "Sort" in spark.sql("EXPLAIN INSERT INTO by_day SELECT id, id % 3 FROM range(9)").first()[0]
+
+    spark.sql(f"CREATE TABLE by_day (id bigint, day bigint) USING parquet PARTITIONED BY (day) LOCATION '{tmp_path}'")
+    earlier = unsorted_writes(spark)
+    earlier.__enter__()
+    with unsorted_writes(spark):
+        earlier.__exit__(None, None, None)
+        assert not sorts()
+    assert sorts() and spark.conf.get(OPEN_FILES.key, None) is None

@@ -1,7 +1,7 @@
 """Observing how a job shares its rows among tasks."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from millwatch.schemas import READINGS
 from millwatch.streaming.batches import MicroBatch
@@ -22,3 +22,28 @@ def watch_batches(monkeypatch: pytest.MonkeyPatch) -> list[int]:
 
     monkeypatch.setattr(MicroBatch, "run", count_and_run)
     return counts
+
+
+def watch_sorts(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[int]:
+    """A list that gets the number of rows in each task that is asked to sort."""
+    frames = type(spark.range(0))
+    counts, sort = [], frames.sortWithinPartitions
+
+    def count_and_sort(rows: DataFrame, *order) -> DataFrame:
+        counts.extend(rows_per_task(rows))
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frames, "sortWithinPartitions", count_and_sort)
+    return counts
+
+
+def watch_partitioned_writes(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """A set that gets 'sorted' or 'direct' for each partitioned write. Spark sorts unless files may stay open."""
+    kinds, partition_by = set(), DataFrameWriter.partitionBy
+
+    def note_and_partition(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        kinds.add("direct" if int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) else "sorted")
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_and_partition)
+    return kinds
