@@ -7,7 +7,8 @@ from millwatch.constants import MAX_FILE_BYTES
 from millwatch.functions.scores import wear_score
 from millwatch.jobs.compaction import TARGET_SHARE, compact
 from millwatch.sources.catalog import BATCH, read_current
-from millwatch.sources.versioned import VersionedTable, partition_of
+from millwatch.sources.sizes import tasks_to_fit
+from millwatch.sources.versioned import Version, VersionedTable, partition_of
 
 
 def compact_and_score(spark: SparkSession, lake: str, scores: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
@@ -32,8 +33,10 @@ def score_wear(spark: SparkSession, lake: str, scores: str, *, notes: dict | Non
     unseen = sorted(set(current.segments).difference(scored.notes.get("lake_segments", ())))
     if scored.number and not unseen:
         return
-    nearby = target.read(scored, scored.segments_in(set(map(partition_of, unseen)))) if scored.number else None
-    rows = _new_scores(source.read(current, unseen), nearby)
+    if nearby := scored.segments_in(set(map(partition_of, unseen))):
+        rows = _missing_scores(source, current, unseen, target.read(scored, nearby))
+    else:
+        rows = _new_scores(source.read(current, unseen), None)
     target.append(rows, {"scoring": scored.number}, {"lake_segments": current.segments, **(notes or {})})
 
 
@@ -78,6 +81,19 @@ def compact_and_score_in_catalog(
     _new_scores(readings, scored).write.saveAsTable(scores, mode="append", partitionBy=partitions)
 
 
+def _missing_scores(lake: VersionedTable, version: Version, segments: list[str], scored: DataFrame) -> DataFrame:
+    """Compare ids alone first, so that whole rows are joined only where a segment has both scored and new ones."""
+    stored, known = lake.read_by_segment(segments, "record_id"), scored.select("record_id")
+    if tasks := tasks_to_fit(stored):
+        stored, known = stored.repartition(tasks, "record_id"), known.repartition(tasks, "record_id")
+    marked = stored.join(known.distinct().withColumn("is_scored", F.lit(True)), "record_id", "left")
+    tallies = marked.groupBy("segment").agg(F.count("is_scored"), F.count("*")).collect()
+    begun = {segment for segment, done, _ in tallies if done}
+    new = lake.read(version, [segment for segment in segments if segment not in begun])
+    mixed = lake.read(version, [segment for segment, done, total in tallies if 0 < done < total])
+    return _new_scores(new, None).unionByName(_new_scores(mixed, scored))
+
+
 def _new_scores(readings: DataFrame, scored: DataFrame | None) -> DataFrame:
     unscored = readings if scored is None else readings.join(scored, "record_id", "left_anti")
     return unscored.withColumn("predictive_wear_score", wear_score())

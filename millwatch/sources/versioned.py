@@ -121,8 +121,12 @@ class VersionedTable:
 
     def count_by_segment(self, segments: Sequence[str]) -> DataFrame:
         """The `count` of rows in each `segment` that has any."""
+        return self.read_by_segment(segments).groupBy("segment").count()
+
+    def read_by_segment(self, segments: Sequence[str], *columns: str) -> DataFrame:
+        """For each row of some segments, the `segment` that it lies in and the given columns."""
         rows = self._scan(StructType.fromJson(self.latest().schema), segments)
-        return rows.groupBy(_segment_of(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"))).count()
+        return rows.select(_segment_of(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")), *columns)
 
     def list_files(self, folders: Sequence[str]) -> DataFrame:
         """The `segment`, `length` and `modificationTime` of the data files under some folders. None is opened."""

@@ -126,6 +126,24 @@ def test_each_reading_is_scored_once_across_stops_and_compactions(spark, table,
     assert_same_rows(scores.read(), table.read().selectExpr("*", "if(value > 3, 0.85D, 0.05D)"))
 
 
+def test_scoring_joins_whole_rows_only_where_compaction_mixed_old_and_new(spark, table, tmp_path, monkeypatch):
+    scores = VersionedTable(spark, f"{tmp_path}/scores")
+    scoring.score_wear(spark, table.location, scores.location)
+    commit(table, [reading(DAY_MS, 3.5)])
+    compact(table)
+    commit(table, [reading(0, 3.5)] * 2)
+    joined, new_scores = [], scoring._new_scores
+
+    def note_and_score(readings, scored):
+        joined.extend([] if scored is None else values(readings, "string(ingest_date)"))
+        return new_scores(readings, scored)
+
+    monkeypatch.setattr(scoring, "_new_scores", note_and_score)
+    scoring.score_wear(spark, table.location, scores.location)
+    assert joined == ["2025-03-25"] * 7
+    assert_same_rows(scores.read(), table.read().selectExpr("*", "if(value > 3, 0.85D, 0.05D)"))
+
+
 def test_the_hourly_batch_lists_only_the_partitions_written_since_its_last_run(spark, table, tmp_path, monkeypatch):
     scoring.compact_and_score(spark, table.location, f"{tmp_path}/scores")
     commit(table, [reading(DAY_MS)])
