@@ -8,11 +8,14 @@ from millwatch.streaming import lake_ingest
 from millwatch.streaming.schedule import Until
 from tests.building import reading
 from tests.running import Job
-from tests.watching import watch_batches
+from tests.watching import watch_batches, watch_partitioned_writes
 
 CACHING_QUERIES = [
     "hot_points_job",
 ]
+REPLAYING_QUERIES = [
+    "anomaly_alerts_job",
+]
 
 
 @pytest.mark.parametrize("name", CACHING_QUERIES)
@@ -47,3 +50,10 @@ def test_writes_stay_unsorted_until_the_last_of_overlapping_blocks_ends(spark, t
         earlier.__exit__(None, None, None)
         assert not sorts()
     assert sorts() and spark.conf.get(OPEN_FILES.key, None) is None
+
+
+@pytest.mark.parametrize("name", REPLAYING_QUERIES)
+def test_an_archive_is_cut_into_deliveries_without_sorting_it(spark, plant, monkeypatch, name):
+    writes = watch_partitioned_writes(monkeypatch)
+    ready_made_queries()[name](spark, plant)
+    assert writes == {"direct"}
