@@ -15,6 +15,7 @@ CACHING_QUERIES = [
 ]
 REPLAYING_QUERIES = [
     "anomaly_alerts_job",
+    "enrich_as_of_stream",
 ]
 
 
