@@ -16,6 +16,7 @@ CACHING_QUERIES = [
 REPLAYING_QUERIES = [
     "anomaly_alerts_job",
     "enrich_as_of_stream",
+    "ewma_alerts_stream",
 ]
 
 
