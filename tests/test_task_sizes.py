@@ -17,6 +17,7 @@ REPLAYING_QUERIES = [
     "anomaly_alerts_job",
     "enrich_as_of_stream",
     "ewma_alerts_stream",
+    "late_routing_stream",
 ]
 
 
