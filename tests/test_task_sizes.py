@@ -18,6 +18,7 @@ REPLAYING_QUERIES = [
     "enrich_as_of_stream",
     "ewma_alerts_stream",
     "late_routing_stream",
+    "model_serving_job",
 ]
 
 
