@@ -19,6 +19,7 @@ REPLAYING_QUERIES = [
     "ewma_alerts_stream",
     "late_routing_stream",
     "model_serving_job",
+    "risk_changes_stream",
 ]
 
 
