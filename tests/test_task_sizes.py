@@ -20,6 +20,7 @@ REPLAYING_QUERIES = [
     "late_routing_stream",
     "model_serving_job",
     "risk_changes_stream",
+    "sequence_warnings_stream",
 ]
 
 
