@@ -21,6 +21,7 @@ REPLAYING_QUERIES = [
     "model_serving_job",
     "risk_changes_stream",
     "sequence_warnings_stream",
+    "shared_watermark_windows_stream",
 ]
 
 
