@@ -22,6 +22,7 @@ REPLAYING_QUERIES = [
     "risk_changes_stream",
     "sequence_warnings_stream",
     "shared_watermark_windows_stream",
+    "silent_assets_stream",
 ]
 
 
