@@ -23,6 +23,7 @@ REPLAYING_QUERIES = [
     "sequence_warnings_stream",
     "shared_watermark_windows_stream",
     "silent_assets_stream",
+    "redelivery_filter_stream",
 ]
 
 
