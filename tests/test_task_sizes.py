@@ -12,6 +12,7 @@ from tests.watching import watch_batches, watch_partitioned_writes
 
 CACHING_QUERIES = [
     "hot_points_job",
+    "catalog_ingest_and_score_job",
 ]
 REPLAYING_QUERIES = [
     "anomaly_alerts_job",
