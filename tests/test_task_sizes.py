@@ -13,6 +13,7 @@ from tests.watching import watch_batches, watch_partitioned_writes
 CACHING_QUERIES = [
     "hot_points_job",
     "catalog_ingest_and_score_job",
+    "enrich_by_arrival_stream",
 ]
 REPLAYING_QUERIES = [
     "anomaly_alerts_job",
