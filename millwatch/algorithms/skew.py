@@ -33,15 +33,16 @@ SLICE = "_slice"
 Cut = tuple[int, ...]
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), tasks: int | None = None) -> list[Cut]:
     """The sorted cuts of all hot keys. `order` holds whole-number SQL expressions that are never null.
 
+    `tasks` is the number that will share the rows, if that is more than the session's own.
     A stream can be sampled only batch by batch, so a streaming frame has no cuts.
     """
     if rows.isStreaming or is_small(rows):
         return []
-    cuts = set()
-    for _, of_key in itertools.groupby(_sample(rows.selectExpr(_key_hash(keys), *order)), key=lambda place: place[0]):
+    cuts, sample = set(), _sample(rows.selectExpr(_key_hash(keys), *order), tasks or 1)
+    for _, of_key in itertools.groupby(sample, key=lambda place: place[0]):
         cuts.update(list(of_key)[SAMPLES_PER_SLICE : 1 - SAMPLES_PER_SLICE : SAMPLES_PER_SLICE])
     return sorted(cuts)
 
@@ -80,14 +81,14 @@ def in_own_tasks(rows: DataFrame, group: Column, task_counts: dict) -> DataFrame
     return rows.repartitionById(max(bounds[-1], 1), own[0] + F.pmod(F.hash(*rows.columns), own[1]))
 
 
-def _sample(places: DataFrame) -> list[Cut]:
+def _sample(places: DataFrame, min_tasks: int = 1) -> list[Cut]:
     """A sorted, uniform sample with `SAMPLES_PER_SLICE` rows per slice, from one pass over the rows.
 
     The rate comes from a low guess at their number, which spares counting them, and the surplus is thinned out in
     Spark. If a filter leaves fewer rows than guessed, a slice is still less work than a task's share of the scan.
     """
     spark, size = places.sparkSession, input_bytes(places)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, min_tasks)
     slices = min(tasks * SLICES_PER_TASK, MAX_SLICES)
     row_count = places.count() if size is None else size // WIDE_ROW_BYTES
     rate = SAMPLES_PER_SLICE / max(MIN_SLICE_ROWS.of(spark), row_count // slices)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.algorithms.grouping import aggregate_sparse
 from millwatch.algorithms.ordering import Ordering
 from millwatch.constants import MAX_CLOCK_DRIFT_MS
 from millwatch.functions.times import clamped
@@ -61,15 +62,13 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
     Copies agree in all seven sent fields; the event id alone is not enough, because counters restart at a reboot.
     """
     # The aggregation sorts, which is fastest if the first column tells most rows apart by its first eight bytes.
-    return (
-        readings.groupBy("event_ts", *[name for name in READING_FIELDS if name != "event_ts"])
-        .agg(
-            F.expr("min(struct(ingest_ts, record_id)) AS first"),
-            F.expr("count(*) AS delivery_count"),
-            F.expr("max(ingest_ts) AS last_ingest_ts"),
-        )
-        .select("first.record_id", *READING_FIELDS, "first.ingest_ts", "delivery_count", "last_ingest_ts")
-    )
+    return aggregate_sparse(
+        readings,
+        ["event_ts", *[name for name in READING_FIELDS if name != "event_ts"]],
+        F.expr("min(struct(ingest_ts, record_id)) AS first"),
+        F.expr("count(*) AS delivery_count"),
+        F.expr("max(ingest_ts) AS last_ingest_ts"),
+    ).select("first.record_id", *READING_FIELDS, "first.ingest_ts", "delivery_count", "last_ingest_ts")
 
 
 def missing_counter_ranges(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from millwatch.session import SMALL_INPUT_BYTES
+from millwatch.session import SMALL_INPUT_BYTES, TASK_INPUT_BYTES
 
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 128 * 1024
@@ -30,6 +30,16 @@ def useful_tasks(rows: DataFrame) -> int:
     return cores if size is None else min(cores, size // MIN_TASK_BYTES + 1)
 
 
+def tasks_to_fit(rows: DataFrame, growth: int = 1) -> int | None:
+    """Into how many tasks to cut a frame that is held in memory; None if one per core will do, or nobody can tell.
+
+    `growth` is how many times the room of its rows the work needs.
+    """
+    spark = rows.sparkSession
+    tasks = (input_bytes(rows) or 0) * growth // TASK_INPUT_BYTES.of(spark) + 1
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """Share out a small table, which Spark would scan in one or two tasks, ahead of costly work per row."""
     tasks = useful_tasks(rows)

@@ -1,14 +1,19 @@
 """What one task holds in memory follows from the settings, and not from the size of the table."""
 
+import math
+import re
+
 import pytest
 
+from millwatch.plans import ingestion
 from millwatch.plans.index import ready_made_queries
 from millwatch.session import OPEN_FILES, unsorted_writes
 from millwatch.streaming import lake_ingest
 from millwatch.streaming.schedule import Until
-from tests.building import reading
+from tests.building import reading, write_tables
+from tests.comparing import assert_matches_sql, plan_of
 from tests.running import Job
-from tests.watching import watch_batches, watch_partitioned_writes
+from tests.watching import rows_per_task, watch_batches, watch_partitioned_writes
 
 CACHING_QUERIES = [
     "hot_points_job",
@@ -68,3 +73,19 @@ def test_an_archive_is_cut_into_deliveries_without_sorting_it(spark, plant, monk
     writes = watch_partitioned_writes(monkeypatch)
     ready_made_queries()[name](spark, plant)
     assert writes == {"direct"}
+
+
+@pytest.fixture(scope="module")
+def redelivered(tmp_path_factory) -> str:
+    """Readings that come once, odd ones that come twice, and one that comes 3,000 times."""
+    once = [reading(700 * n, n / 7, asset_id=f"machine-{min(n % 10, 5)}") for n in range(6_000)]
+    odd = [reading(1, math.nan), reading(2, None), reading(3, event_id=None), reading(4, event_ts=None)]
+    sent = [*once, *odd * 2, *[reading(5_000)] * 3_000]
+    readings = [row | {"record_id": n, "ingest_ts": row["ingest_ts"] - n % 9} for n, row in enumerate(sent)]
+    return write_tables(tmp_path_factory.mktemp("redelivered"), telemetry_raw=readings)
+
+
+def test_copies_are_found_in_small_tasks_even_if_one_reading_has_thousands(small_tasks, redelivered):
+    firsts = ingestion.drop_redeliveries(small_tasks, redelivered)
+    assert re.search(r"NOT \(?xxhash64", plan_of(firsts)) and max(rows_per_task(firsts)) < 500
+    assert assert_matches_sql(firsts, ingestion.FIRST_DELIVERIES_SQL, redelivered) == 6_005
