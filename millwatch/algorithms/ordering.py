@@ -19,16 +19,17 @@ from millwatch.algorithms.skew import SLICE
 
 @dataclass(frozen=True)
 class Ordering:
-    """The order of rows within each key, and the cuts that split the hot keys."""
+    """The order of rows within each key, the cuts that split the hot keys and, if it is fixed, the task count."""
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[skew.Cut]
+    tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None) -> "Ordering":
         """Look for hot keys in `rows`. `order` holds whole-number SQL expressions that are never null."""
-        return cls(keys, order, skew.find_cuts(rows, keys, order))
+        return cls(keys, order, skew.find_cuts(rows, keys, order, tasks), tasks)
 
     def preceding(
         self,
@@ -47,7 +48,8 @@ class Ordering:
         terms = rows.withColumns({name: F.expr(term) for name, term in {**maxima, **sums}.items()})
         placed = self._place(terms, seed, folds)
         earlier_rows = _all_before(self._groups, [F.expr(term) for term in self.order])
-        result = placed.withColumns({name: fold(name).over(earlier_rows) for name, fold in folds.items()})
+        gathered = self._gather(placed) if self.tasks else placed
+        result = gathered.withColumns({name: fold(name).over(earlier_rows) for name, fold in folds.items()})
         if self.cuts:
             same_slice = " AND ".join(f"{name} <=> _of_{name}" for name in self._groups)
             result = result.join(F.broadcast(self._before_slices(placed, folds)), F.expr(same_slice), "left")
@@ -91,6 +93,9 @@ class Ordering:
             rows = rows.unionByName(seed.select(*self.keys, *state), allowMissingColumns=True)
         return skew.with_slices(rows, self.keys, self.order, self.cuts) if self.cuts else rows
 
+    def _gather(self, placed: DataFrame) -> DataFrame:
+        return placed.repartition(self.tasks, *self._groups) if self.tasks else placed.repartition(*self._groups)
+
     def _without_seeds(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"({self.order[0]}) IS NOT NULL")
 
@@ -117,7 +122,7 @@ class Ordering:
         seeded = set(placed.columns)
         states = {name: f"coalesce({name}, {term})" if name in seeded else term for name, term in start.items()}
         return (
-            placed.repartition(*self._groups)
+            self._gather(placed)
             .sortWithinPartitions(*self._groups, *[F.expr(term) for term in self.order])
             .withColumns({name: F.expr(term) for name, term in states.items()})
         )

@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.algorithms.grouping import aggregate_sparse
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return _pick(rows, keys, order, "max")
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sparse: bool = False) -> DataFrame:
+    """`sparse` says that few keys repeat, which `aggregate_sparse` makes use of. The result is the same."""
+    return _pick(rows, keys, order, "max", sparse)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return _pick(rows, keys, order, "min")
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str, sparse: bool = False) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({', '.join([*order, *others])})) AS _row"))
+    row = F.expr(f"{extreme}(struct({', '.join([*order, *others])})) AS _row")
+    picked = aggregate_sparse(rows, keys, row) if sparse else rows.groupBy(*keys).agg(row)
     return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -108,9 +108,10 @@ def _read_points(stored: DataFrame, asset_id: str | None, start_ms: int, stop_ms
     """A stream only appends, so the writes that it has replaced are left out here, after the filters."""
     in_days = stored.where(F.col("event_day").between(min(start_ms // DAY_MS, LAST_DAY), (stop_ms - 1) // DAY_MS))
     in_range = in_days.where(F.col("event_ts").between(start_ms, stop_ms - 1))
-    return _last_write_wins(in_range if asset_id is None else in_range.where(F.col("asset_id") == asset_id))
+    shown = in_range if asset_id is None else in_range.where(F.col("asset_id") == asset_id)
+    return _last_write_wins(shown, all_assets=asset_id is None)
 
 
-def _last_write_wins(stored: DataFrame, newer: DataFrame | None = None) -> DataFrame:
+def _last_write_wins(stored: DataFrame, newer: DataFrame | None = None, all_assets: bool = True) -> DataFrame:
     writes = stored if newer is None else stored.unionByName(newer)
-    return last_per_key(writes, ["event_ts", *POINT[:-1], "event_day"], ARRIVAL_ORDER)
+    return last_per_key(writes, ["event_ts", *POINT[:-1], "event_day"], ARRIVAL_ORDER, sparse=all_assets)

@@ -12,10 +12,14 @@ from millwatch.functions.times import period_number
 from millwatch.operators.condition import RISK_METRICS, of_metrics
 from millwatch.operators.readings import ARRIVAL_ORDER, SERIES, trusted
 from millwatch.sources.scratch import reusable
+from millwatch.sources.sizes import tasks_to_fit
 
 GRID_METRICS = (*RISK_METRICS, "rpm")
 MAX_BRIDGED_GAP_MS = 30_000
 
+# A task is given fewer readings if each of them may fill more grid times than this.
+STEPS_PER_READING = 8
+
 
 def resample(
     readings: DataFrame,
@@ -29,8 +33,10 @@ def resample(
     Each reading fills the grid back to its predecessor, so the grid is never joined and long gaps cost nothing.
     """
     sent = of_metrics(trusted(readings), metrics).select(*SERIES, "event_ts", *ARRIVAL_ORDER, "value")
-    points = reusable(last_per_key(sent, ["event_ts", *SERIES], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER))
-    paired = Ordering.of(points, SERIES, ["event_ts"]).preceding(points, maxima={"before": "struct(event_ts, value)"})
+    points = reusable(last_per_key(sent, ["event_ts", *SERIES], ARRIVAL_ORDER, sparse=True).drop(*ARRIVAL_ORDER))
+    tasks = tasks_to_fit(points, growth=max_gap_ms // (step_ms * STEPS_PER_READING) + 1)
+    ordering = Ordering.of(points, SERIES, ["event_ts"], tasks)
+    paired = ordering.preceding(points, maxima={"before": "struct(event_ts, value)"})
 
     is_bridged = F.expr(f"try_subtract(event_ts, before.event_ts) <= {max_gap_ms}")
     last, is_on_grid = period_number("event_ts", step_ms), F.col("event_ts") % step_ms == 0

@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from millwatch.plans import ingestion
+from millwatch.operators import resampling
+from millwatch.plans import aggregates, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
 from millwatch.session import OPEN_FILES, unsorted_writes
 from millwatch.streaming import lake_ingest
@@ -89,3 +90,17 @@ def test_copies_are_found_in_small_tasks_even_if_one_reading_has_thousands(small
     firsts = ingestion.drop_redeliveries(small_tasks, redelivered)
     assert re.search(r"NOT \(?xxhash64", plan_of(firsts)) and max(rows_per_task(firsts)) < 500
     assert assert_matches_sql(firsts, ingestion.FIRST_DELIVERIES_SQL, redelivered) == 6_005
+
+
+def test_readings_are_picked_and_resampled_in_as_many_tasks_as_their_size_needs(small_tasks, redelivered, monkeypatch):
+    picked, store = [], resampling.reusable
+    monkeypatch.setattr(resampling, "reusable", lambda rows: picked.extend(rows_per_task(rows)) or store(rows))
+    grid = aggregates.resampled_readings(small_tasks, redelivered)
+    (tasks,) = re.findall(r"hashpartitioning\(asset_id.*, (\d+)\), REPARTITION_BY_NUM", plan_of(grid))
+    assert max(picked) < 500 and int(tasks) > 8
+    assert assert_matches_sql(grid, aggregates.RESAMPLED_READINGS_SQL, redelivered)
+
+
+def test_the_last_write_of_a_point_wins_in_small_tasks_too(small_tasks, redelivered):
+    points = hot_store.hot_store_upsert_and_expire(small_tasks, redelivered)
+    assert assert_matches_sql(points, hot_store.HOT_POINTS_SQL, redelivered)
