@@ -25,6 +25,9 @@ SMALL_SHARE = 0.25
 # Rewritten rows compress differently, so their files are measured and, if need be, rewritten again.
 MAX_REWRITES = 5
 
+# A row that compresses well takes no less room in a sort, so each counts as at least this many stored bytes.
+MIN_ROW_BYTES = 32
+
 # Rows are sorted by these columns, where a table has them, so that a query for one asset skips most row groups.
 CLUSTERING = ("asset_id", "metric_name", "event_ts")
 
@@ -117,11 +120,14 @@ def _rewrite(table: VersionedTable, base: Version, fragments: dict[str, Files],
     def rows_of(*partitions: str | None) -> DataFrame:
         return table.read(base, [segment for segment in fragments if partition_of(segment) in partitions])
 
-    spark, small, writes = table.spark, {}, []
+    spark, small, writes, row_counts = table.spark, {}, [], defaultdict(int)
+    for segment, count in table.count_by_segment(list(fragments)).collect():
+        row_counts[partition_of(segment)] += count
     with SideBySide(spark) as jobs:
         for partition, files in partition_files(fragments).items():
             file_count = _files_needed(files, limit)
-            runs_per_file = math.ceil(files.total_bytes / TASK_INPUT_BYTES.of(spark) / max(file_count, 1))
+            size = max(files.total_bytes, row_counts[partition] * MIN_ROW_BYTES)
+            runs_per_file = math.ceil(size / TASK_INPUT_BYTES.of(spark) / max(file_count, 1))
             if runs_per_file > 1:
                 writes.append(jobs.start(_stage_in_runs, table, rows_of(partition), file_count, runs_per_file))
             else:

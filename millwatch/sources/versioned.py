@@ -120,13 +120,17 @@ class VersionedTable:
         return records.select("number", "operation", F.explode_outer("segments").alias("segment"))
 
     def count_by_segment(self, segments: Sequence[str]) -> DataFrame:
-        """The `count` of rows in each `segment` that has any."""
-        return self.read_by_segment(segments).groupBy("segment").count()
+        """The `count` of rows in each `segment` that has any. A path is taken apart once per file, not per row."""
+        rows = self._scan(StructType.fromJson(self.latest().schema), segments)
+        by_file = rows.select("_metadata.file_path").groupBy("file_path").count()
+        # If the segment could be null, a join on it would push a check for that down to every row of the scan.
+        segment = F.coalesce(_segment_of(_decoded("file_path")), F.lit("")).alias("segment")
+        return by_file.groupBy(segment).agg(F.sum("count").alias("count"))
 
     def read_by_segment(self, segments: Sequence[str], *columns: str) -> DataFrame:
         """For each row of some segments, the `segment` that it lies in and the given columns."""
         rows = self._scan(StructType.fromJson(self.latest().schema), segments)
-        return rows.select(_segment_of(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")), *columns)
+        return rows.select(_segment_of(_decoded("_metadata.file_path")), *columns)
 
     def list_files(self, folders: Sequence[str]) -> DataFrame:
         """The `segment`, `length` and `modificationTime` of the data files under some folders. None is opened."""
@@ -228,6 +232,10 @@ class VersionedTable:
         return self.spark.read.schema(schema).option("basePath", self.data_folder).parquet(*self.folders(segments))
 
 
+def _decoded(url: str) -> Column:
+    return F.expr(f"url_decode(replace({url}, '+', '%2B'))")
+
+
 def _segment_of(file: Column) -> Column:
     return F.regexp_extract(file, r"/(write=[^/]+(/[^/]+)?)/[^/]+$", 1).alias("segment")
 

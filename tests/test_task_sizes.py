@@ -9,6 +9,7 @@ from millwatch.operators import resampling
 from millwatch.plans import aggregates, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
 from millwatch.session import OPEN_FILES, unsorted_writes
+from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import lake_ingest
 from millwatch.streaming.schedule import Until
 from tests.building import reading, write_tables
@@ -104,3 +105,12 @@ def test_readings_are_picked_and_resampled_in_as_many_tasks_as_their_size_needs(
 def test_the_last_write_of_a_point_wins_in_small_tasks_too(small_tasks, redelivered):
     points = hot_store.hot_store_upsert_and_expire(small_tasks, redelivered)
     assert assert_matches_sql(points, hot_store.HOT_POINTS_SQL, redelivered)
+
+
+def test_rows_are_counted_by_file_before_any_path_is_taken_apart(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/a b+c", "day")
+    segments = table.append(spark.range(0, 10, 1, 3).selectExpr("id", "id % 2 AS day")).segments
+    counts = table.history([1]).join(table.count_by_segment(segments), "segment", "left").select("segment", "count")
+    by_file = counts._jdf.queryExecution().optimizedPlan().toString().rpartition("Aggregate")[2]
+    assert "regexp_extract" not in by_file.partition("\n")[2]
+    assert dict(counts.collect()) == dict.fromkeys(segments, 5)
