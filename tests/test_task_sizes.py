@@ -8,20 +8,28 @@ import pytest
 from millwatch.operators import resampling
 from millwatch.plans import aggregates, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
-from millwatch.session import OPEN_FILES, unsorted_writes
+from millwatch.session import MAX_BROADCAST_BYTES, OPEN_FILES, overridden, unsorted_writes
 from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import lake_ingest
 from millwatch.streaming.schedule import Until
 from tests.building import reading, write_tables
 from tests.comparing import assert_matches_sql, plan_of
 from tests.running import Job
-from tests.watching import rows_per_task, watch_batches, watch_partitioned_writes
+from tests.watching import rows_per_task, watch_batches, watch_ordered_passes, watch_partitioned_writes
 
 CACHING_QUERIES = [
     "hot_points_job",
     "catalog_ingest_and_score_job",
     "enrich_by_arrival_stream",
 ]
+ORDERING_QUERIES = [
+    "enrich_as_of_stream",
+    "ewma_alerts_stream",
+    "late_routing_stream",
+    "model_serving_job",
+    "risk_changes_stream",
+    "sequence_warnings_stream",
+]
 REPLAYING_QUERIES = [
     "anomaly_alerts_job",
     "enrich_as_of_stream",
@@ -114,3 +122,16 @@ def test_rows_are_counted_by_file_before_any_path_is_taken_apart(spark, tmp_path
     by_file = counts._jdf.queryExecution().optimizedPlan().toString().rpartition("Aggregate")[2]
     assert "regexp_extract" not in by_file.partition("\n")[2]
     assert dict(counts.collect()) == dict.fromkeys(segments, 5)
+
+
+@pytest.mark.parametrize("name", ORDERING_QUERIES)
+def test_a_large_batch_is_ordered_in_small_tasks_however_few_partitions_are_set(
+    small_tasks, busy_day, monkeypatch, name
+):
+    ordered = watch_ordered_passes(monkeypatch, small_tasks)
+    with (
+        overridden(small_tasks, "spark.sql.shuffle.partitions", "1"),
+        overridden(small_tasks, MAX_BROADCAST_BYTES.key, "-1"),
+    ):
+        ready_made_queries()[name](small_tasks, busy_day)
+    assert sum(ordered) >= 6_000 and max(ordered) < 2_500

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from millwatch.algorithms.ordering import Ordering
 from millwatch.schemas import READINGS
 from millwatch.streaming.batches import MicroBatch
 from tests.comparing import values
@@ -47,3 +48,16 @@ def watch_partitioned_writes(monkeypatch: pytest.MonkeyPatch) -> set[str]:
 
     monkeypatch.setattr(DataFrameWriter, "partitionBy", note_and_partition)
     return kinds
+
+
+def watch_ordered_passes(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[int]:
+    """A list that gets the number of rows in each task that sorts, be it for a window or for a recurrence."""
+    counts, preceding = watch_sorts(monkeypatch, spark), Ordering.preceding
+
+    def run_and_count(*arguments, **options) -> DataFrame:
+        result = preceding(*arguments, **options)
+        counts.extend(rows_per_task(result.localCheckpoint()))
+        return result
+
+    monkeypatch.setattr(Ordering, "preceding", run_and_count)
+    return counts
