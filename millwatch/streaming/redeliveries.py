@@ -1,8 +1,10 @@
 """Filtering redelivered readings out of the live stream. The output is the log `passed`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.algorithms.grouping import aggregate_sparse
 from millwatch.algorithms.joins import join_dimension
 from millwatch.algorithms.ordering import Ordering
 from millwatch.algorithms.picking import last_per_key
@@ -53,6 +55,7 @@ def _passes(readings: DataFrame) -> DataFrame:
 
 def _repeating(identified: DataFrame, remembered: DataFrame) -> DataFrame:
     """The only readings that need judging in order: those that came twice or are remembered, with their last pass."""
-    counts = identified.groupBy(*IDENTITY).count().hint("shuffle_hash")
-    known = counts.join(remembered, list(IDENTITY), "left").where("count > 1 OR passed_ts IS NOT NULL")
-    return last_per_key(known.drop("count"), IDENTITY, ["passed_ts"])
+    seen = identified.selectExpr(*IDENTITY, "true AS is_new").union(remembered.selectExpr(*IDENTITY, "false"))
+    counts = aggregate_sparse(seen, IDENTITY, F.expr("count(*) AS count"), F.expr("max(is_new) AS is_new"))
+    repeating = counts.where("count > 1 AND is_new").select(*IDENTITY)
+    return last_per_key(repeating.join(remembered, list(IDENTITY), "left"), IDENTITY, ["passed_ts"])

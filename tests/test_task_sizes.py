@@ -10,7 +10,7 @@ from millwatch.plans import aggregates, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
 from millwatch.session import MAX_BROADCAST_BYTES, OPEN_FILES, overridden, unsorted_writes
 from millwatch.sources.versioned import VersionedTable
-from millwatch.streaming import lake_ingest
+from millwatch.streaming import lake_ingest, redeliveries
 from millwatch.streaming.schedule import Until
 from tests.building import reading, write_tables
 from tests.comparing import assert_matches_sql, plan_of
@@ -135,3 +135,11 @@ def test_a_large_batch_is_ordered_in_small_tasks_however_few_partitions_are_set(
     ):
         ready_made_queries()[name](small_tasks, busy_day)
     assert sum(ordered) >= 6_000 and max(ordered) < 2_500
+
+
+def test_live_copies_are_counted_in_tasks_that_follow_the_size_of_the_batch(small_tasks, redelivered, monkeypatch):
+    plans, store = [], redeliveries.materialize
+    monkeypatch.setattr(redeliveries, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    passed = ingestion.redelivery_filter_stream(small_tasks, redelivered)
+    assert "REPARTITION_BY_NUM" in plans[0] and not any("ShuffledHashJoin" in plan for plan in plans)
+    assert assert_matches_sql(passed, ingestion.PASSED_READINGS_SQL, redelivered)
