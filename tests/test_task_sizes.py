@@ -8,9 +8,11 @@ import pytest
 from millwatch.operators import resampling
 from millwatch.plans import aggregates, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
+from millwatch.schemas import READINGS
 from millwatch.session import MAX_BROADCAST_BYTES, OPEN_FILES, overridden, unsorted_writes
 from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import lake_ingest, redeliveries
+from millwatch.streaming.batches import MicroBatch
 from millwatch.streaming.schedule import Until
 from tests.building import reading, write_tables
 from tests.comparing import assert_matches_sql, plan_of
@@ -143,3 +145,19 @@ def test_live_copies_are_counted_in_tasks_that_follow_the_size_of_the_batch(smal
     passed = ingestion.redelivery_filter_stream(small_tasks, redelivered)
     assert "REPARTITION_BY_NUM" in plans[0] and not any("ShuffledHashJoin" in plan for plan in plans)
     assert assert_matches_sql(passed, ingestion.PASSED_READINGS_SQL, redelivered)
+
+
+@pytest.mark.parametrize("name", ["catalog_ingest_and_score_job", "enrich_by_arrival_stream"])
+def test_a_second_input_adds_little_to_each_cached_reading(spark, busy_day, monkeypatch, name):
+    shares, run = [], MicroBatch.run
+
+    def cached_bytes(batch: MicroBatch, rows) -> int:
+        return int(str(batch.cache(rows).select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    def measure_and_run(batch: MicroBatch, step) -> None:
+        shares.append(cached_bytes(batch, batch._rows) / cached_bytes(batch, batch.rows(READINGS)))
+        run(batch, step)
+
+    monkeypatch.setattr(MicroBatch, "run", measure_and_run)
+    assert ready_made_queries()[name](spark, busy_day).count() == 12_000
+    assert max(shares) < 1.1
