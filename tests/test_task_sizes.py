@@ -6,7 +6,7 @@ import re
 import pytest
 
 from millwatch.operators import resampling
-from millwatch.plans import aggregates, hot_store, ingestion
+from millwatch.plans import aggregates, enrichment, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
 from millwatch.schemas import READINGS
 from millwatch.session import MAX_BROADCAST_BYTES, OPEN_FILES, overridden, unsorted_writes
@@ -161,3 +161,15 @@ def test_a_second_input_adds_little_to_each_cached_reading(spark, busy_day, monk
     monkeypatch.setattr(MicroBatch, "run", measure_and_run)
     assert ready_made_queries()[name](spark, busy_day).count() == 12_000
     assert max(shares) < 1.1
+
+
+@pytest.mark.parametrize("broadcast_bytes, caches_per_batch", [(MAX_BROADCAST_BYTES.default, 1), (-1, 3)])
+def test_the_live_core_caches_between_steps_only_for_joins_that_sort(
+    small_tasks, odd_dir, monkeypatch, broadcast_bytes, caches_per_batch
+):
+    batches, cache = [], MicroBatch.cache
+    monkeypatch.setattr(MicroBatch, "cache", lambda batch, rows: batches.append(batch.name) or cache(batch, rows))
+    with overridden(small_tasks, MAX_BROADCAST_BYTES.key, str(broadcast_bytes)):
+        minutes = enrichment.live_core_job(small_tasks, odd_dir)
+    assert assert_matches_sql(minutes, enrichment.LIVE_MINUTES_SQL, odd_dir)
+    assert set(map(batches.count, batches)) == {caches_per_batch}
