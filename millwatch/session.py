@@ -40,6 +40,9 @@ ARTIFACT_ISOLATION = "spark.sql.artifact.isolation.enabled"
 # A task of a partitioned write keeps up to this many files open, and sorts its rows only if they need more.
 OPEN_FILES = Setting("spark.sql.maxConcurrentOutputFileWriters", 32)
 
+# The most stored bytes that one task of a scan reads.
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     ARTIFACT_ISOLATION: "false",
@@ -103,3 +106,8 @@ def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 def unsorted_writes(spark: SparkSession) -> contextlib.AbstractContextManager:
     """A block whose partitioned writes pass each row straight to its file. By default a task first sorts them all."""
     return overridden(spark, OPEN_FILES.key, str(OPEN_FILES.of(spark)))
+
+
+def small_splits(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """A block whose scans give a task only as much as it can sort. By default its share grows with the table."""
+    return overridden(spark, SPLIT_BYTES, str(TASK_INPUT_BYTES.of(spark)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.concurrency import SideBySide
 from millwatch.schemas import Table
-from millwatch.session import MIN_REPLAY_DELIVERIES, TASK_INPUT_BYTES, unsorted_writes
+from millwatch.session import MIN_REPLAY_DELIVERIES, TASK_INPUT_BYTES, small_splits, unsorted_writes
 from millwatch.sources.arrivals import Arrivals
 from millwatch.sources.scratch import scratch_folder
 from millwatch.sources.sizes import useful_tasks
@@ -51,7 +51,8 @@ def deliveries(spark: SparkSession, data_dir: str, tables: dict[str, Table]) ->
     arrivals = Arrivals.of(archive, leading.arrival)
     starts = arrivals.starts(max(MIN_REPLAY_DELIVERIES.of(spark), arrivals.count // ROWS_PER_DELIVERY + 1))
     rows_per_file = arrivals.count // (len(starts) * useful_tasks(archive)) + 1
-    with unsorted_writes(spark), SideBySide(spark) as copies:
+    # A session that allows few open files still makes each task sort its rows by delivery.
+    with unsorted_writes(spark), small_splits(spark), SideBySide(spark) as copies:
         for inbox, table in tables.items():
             writer = _with_delivery(read_table(spark, data_dir, table), table, starts).write.partitionBy("delivery")
             writer = writer.option("parquet.block.size", TASK_INPUT_BYTES.of(spark) // ROW_GROUPS_PER_TASK)

@@ -3,13 +3,15 @@
 import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from millwatch.operators import resampling
-from millwatch.plans import aggregates, enrichment, hot_store, ingestion
+from millwatch.plans import aggregates, detection, enrichment, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
 from millwatch.schemas import READINGS
 from millwatch.session import MAX_BROADCAST_BYTES, OPEN_FILES, overridden, unsorted_writes
+from millwatch.sources.tables import table_path
 from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import lake_ingest, redeliveries
 from millwatch.streaming.batches import MicroBatch
@@ -17,7 +19,13 @@ from millwatch.streaming.schedule import Until
 from tests.building import reading, write_tables
 from tests.comparing import assert_matches_sql, plan_of
 from tests.running import Job
-from tests.watching import rows_per_task, watch_batches, watch_ordered_passes, watch_partitioned_writes
+from tests.watching import (
+    rows_per_task,
+    watch_batches,
+    watch_ordered_passes,
+    watch_partitioned_writes,
+    watch_partitioning_tasks,
+)
 
 CACHING_QUERIES = [
     "hot_points_job",
@@ -173,3 +181,22 @@ def test_the_live_core_caches_between_steps_only_for_joins_that_sort(
         minutes = enrichment.live_core_job(small_tasks, odd_dir)
     assert assert_matches_sql(minutes, enrichment.LIVE_MINUTES_SQL, odd_dir)
     assert set(map(batches.count, batches)) == {caches_per_batch}
+
+
+@pytest.fixture(scope="module")
+def long_archive(tmp_path_factory) -> str:
+    """12,000 readings of forty machines with a few spikes, in short row groups between which a scan can be split."""
+    sent = [reading(250 * n, n % 7 / 2 if n % 997 else 900.0, asset_id=f"machine-{n % 40}") for n in range(12_000)]
+    data_dir = write_tables(tmp_path_factory.mktemp("archive"), telemetry_raw=sent)
+    path = table_path(data_dir, READINGS)
+    pq.write_table(pq.read_table(path), path, row_group_size=250)
+    return data_dir
+
+
+def test_an_archive_is_cut_in_small_tasks_if_the_session_makes_them_sort(small_tasks, long_archive, monkeypatch):
+    written, settings = watch_partitioning_tasks(monkeypatch), small_tasks.conf.getAll
+    with overridden(small_tasks, OPEN_FILES.key, "0"):
+        alerts = detection.ewma_alerts_stream(small_tasks, long_archive)
+    assert sum(written) == 12_000 and max(written) < 2_500
+    assert small_tasks.conf.getAll == settings
+    assert assert_matches_sql(alerts, detection.EWMA_ALERTS_BY_ARRIVAL_SQL, long_archive)

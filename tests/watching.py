@@ -50,6 +50,18 @@ def watch_partitioned_writes(monkeypatch: pytest.MonkeyPatch) -> set[str]:
     return kinds
 
 
+def watch_partitioning_tasks(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that gets the number of rows in each task of every partitioned write."""
+    counts, partition_by = [], DataFrameWriter.partitionBy
+
+    def count_and_partition(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        counts.extend(rows_per_task(writer._df))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", count_and_partition)
+    return counts
+
+
 def watch_ordered_passes(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[int]:
     """A list that gets the number of rows in each task that sorts, be it for a window or for a recurrence."""
     counts, preceding = watch_sorts(monkeypatch, spark), Ordering.preceding
