@@ -17,6 +17,7 @@ from millwatch.operators.condition import RISK_METRICS, model_inputs, model_requ
 from millwatch.operators.failures import WARNING_HORIZON_HOURS, with_hours_to_failure
 from millwatch.operators.readings import ARRIVAL_ORDER
 from millwatch.schemas import FAILURE_REPORTS, READINGS
+from millwatch.session import small_splits
 from millwatch.sources.logs import AppendLog
 from millwatch.sources.scratch import materialize
 from millwatch.sources.tables import read_table, read_tables
@@ -75,7 +76,9 @@ def train(spark: SparkSession, data_dir: str, model: str, until_ms: int) -> None
         folder = table.storage.new_path(model, "forest-")
         forest.fit(examples.select(_features().alias("features"), label)).save(folder)
         notes |= {"forest": folder.rpartition("/")[2], "median_hours": median}
-    table.replace(newest_readings(inputs, order=ARRIVAL_ORDER), notes)
+    # To find the newest readings, each task of the scan sorts all that it reads.
+    with small_splits(spark):
+        table.replace(newest_readings(inputs, order=ARRIVAL_ORDER), notes)
 
 
 def evaluate(spark: SparkSession, data_dir: str, model: str, output: str) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from millwatch.constants import DAY_MS
+from millwatch.models import outlook
 from millwatch.operators import resampling
 from millwatch.plans import aggregates, detection, enrichment, hot_store, ingestion
 from millwatch.plans.index import ready_made_queries
@@ -16,7 +18,7 @@ from millwatch.sources.versioned import VersionedTable
 from millwatch.streaming import lake_ingest, redeliveries
 from millwatch.streaming.batches import MicroBatch
 from millwatch.streaming.schedule import Until
-from tests.building import reading, write_tables
+from tests.building import T0, reading, write_tables
 from tests.comparing import assert_matches_sql, plan_of
 from tests.running import Job
 from tests.watching import (
@@ -200,3 +202,15 @@ def test_an_archive_is_cut_in_small_tasks_if_the_session_makes_them_sort(small_t
     assert sum(written) == 12_000 and max(written) < 2_500
     assert small_tasks.conf.getAll == settings
     assert assert_matches_sql(alerts, detection.EWMA_ALERTS_BY_ARRIVAL_SQL, long_archive)
+
+
+def test_training_finds_the_last_values_in_small_tasks(small_tasks, long_archive, tmp_path, monkeypatch):
+    scanned, newest = [], outlook.newest_readings
+    monkeypatch.setattr(
+        outlook, "newest_readings", lambda rows, order: scanned.extend(rows_per_task(rows)) or newest(rows, order=order)
+    )
+    outlook.train(small_tasks, long_archive, f"{tmp_path}/model", T0 + DAY_MS)
+    assert sum(scanned) == 12_000 and max(scanned) < 2_500
+    last_values = outlook.OutlookModel.load(small_tasks, f"{tmp_path}/model").last_values
+    arrivals = dict(last_values.select("asset_id", "vibration.ingest_ts").collect())
+    assert arrivals == {f"machine-{n % 40}": T0 + 250 * n for n in range(11_960, 12_000)}
