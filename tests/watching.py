@@ -25,6 +25,14 @@ def watch_batches(monkeypatch: pytest.MonkeyPatch) -> list[int]:
     return counts
 
 
+def watch_caches(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[list[str]]:
+    """A list that gets the columns of each frame that is cached."""
+    frames = type(spark.range(0))
+    cached, persist = [], frames.persist
+    monkeypatch.setattr(frames, "persist", lambda rows: cached.append(rows.columns) or persist(rows))
+    return cached
+
+
 def watch_sorts(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[int]:
     """A list that gets the number of rows in each task that is asked to sort."""
     frames = type(spark.range(0))
