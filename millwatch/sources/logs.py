Write the routes of late_routing_stream from one ordered pass

Symptom: late_routing_stream cached every micro-batch a second time after judging it, only to scan that copy once for each route.
Evidence: On 4 million readings: 39 stages, 18 passes over cached batches that read 4776 MB, and 1048 CPU seconds a GB; a batch held 264 MB of readings beside 296 MB of judged ones.
Fix: The batch is cached once, with its clamped times, in the pass that notes its arrivals. The ordered pass writes on-time and late readings straight to two folders; the first becomes the log's batch, and only the late ones are read again to get their JSON records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 805 -> 994 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 50.44 -> 29.31 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3616 -> 3447 s, shuffle 10.74 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 238.77 -> 132.74 GB, longest task 4 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 978 -> 824 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 50.38 -> 29.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,9 +1,14 @@
 """Append-only outputs: ordinary Parquet or text folders that grow by whole, named batches."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.constants import POINTS_PER_BULK_FILE
+from millwatch.session import unsorted_writes
 from millwatch.sources.storage import Storage
+from millwatch.sources.tables import empty_frame
 
 
 def batch_name(writer: str, number: int) -> str:
@@ -45,6 +50,27 @@ class AppendLog:
         finally:
             self._storage.remove_own(staged)
 
+    @contextlib.contextmanager
+    def append_unflagged(self, rows: DataFrame, flag: str, batch: str) -> Iterator[DataFrame]:
+        """Append the rows whose boolean column `flag` is false. The block gets the others, and may read them.
+
+        The rows are computed once, and lose the flag, which is never null.
+        """
+        schema = rows.drop(flag).schema
+        nothing = empty_frame(self.spark, schema)
+        staged = self._storage.new_path(self.location, "_staged-")
+        unflagged, flagged = f"{staged}/{flag}=false", f"{staged}/{flag}=true"
+        try:
+            with unsorted_writes(rows.sparkSession):
+                rows.write.partitionBy(flag).parquet(staged)
+            if self._storage.exists(unflagged):
+                self._storage.publish(unflagged, self._folder(batch))
+            else:
+                self.append(nothing, batch)
+            yield self.spark.read.schema(schema).parquet(flagged) if self._storage.exists(flagged) else nothing
+        finally:
+            self._storage.remove_own(staged)
+
     def read(self, *batches: str) -> DataFrame:
         """The rows of the given batches, or of all."""
         folders = [self._folder(batch) for batch in batches] or [self.location]

@@ -199,6 +199,21 @@ class MicroBatch:
         """Append rows to the log of that name in the output folder."""
         self._writes.start(AppendLog(self.spark, f"{self._output}/{name}").append, rows, self.name)
 
+    def append_or_divert(
+        self, name: str, rows: DataFrame, flag: str, other: str, reshape: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Share rows between two logs without caching them: those with `flag` set go, reshaped, to the `other`.
+
+        Flagged rows are written twice, so they should be the fewer.
+        """
+        main, side = (AppendLog(self.spark, f"{self._output}/{log}") for log in (name, other))
+
+        def append_both() -> None:
+            with main.append_unflagged(rows, flag, self.name) as flagged:
+                side.append(reshape(flagged), self.name)
+
+        self._writes.start(append_both)
+
     def append_points(self, name: str, points: DataFrame, points_per_file: int) -> None:
         """Append the lines of points to the folder of text files of that name."""
         self._writes.start(PointLog(self.spark, f"{self._output}/{name}", points_per_file).append, points, self.name)
